@@ -68,6 +68,8 @@ def _fit_group(bins: pa.Table) -> pa.Table:
     nearest = np.where(np.sign(logits).prod(axis=0) > 0, np.abs(logits).min(axis=0), 0)
     widths = np.minimum(np.ptp(logits, axis=0), 1e30) * (bins["n"].to_numpy() > 2)
     error = widths**4 / 1536 * np.minimum(np.exp(-nearest), 1 / 8)
+    # On a scale that is far off, the moments themselves underflow or overflow.
+    in_scale = gain == 0 or (abs(gain) < 1e6 and np.abs(edges[:, error > 0]).max(initial=0) < 1e30)
     return pa.table(
         {
             "group": bins["group"][:1],
@@ -76,7 +78,7 @@ def _fit_group(bins: pa.Table) -> pa.Table:
             "slope": [gain * bins["slope"][0].as_py()],
             "intercept": [gain * bins["intercept"][0].as_py() + shift],
             "mean_loss": [loss],
-            "final": [error.max() <= LOSS_ERROR],
+            "final": [bool(in_scale and error.max() <= LOSS_ERROR)],
         }
     )
 

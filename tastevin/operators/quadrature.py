@@ -28,7 +28,8 @@ def binned_moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
         F.max("value").alias("high"),
         F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("std"),
-        F.skewness("value").alias("skew"),
+        # The shift rounds away a spread so tiny that its cube would be a zero divisor.
+        F.expr("skewness(value + 1)").alias("skew"),
     )
 
 
