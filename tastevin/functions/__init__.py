@@ -1,5 +1,6 @@
 """Scalar formulas, as Spark SQL text for ``selectExpr`` and ``expr``.
 
-Most of them are repeated for every feature. Text reaches the JVM in one call per column, whereas
-``Column`` arithmetic takes several calls per operator and would dominate the run time of short jobs.
+Most are repeated for every feature. Text reaches the JVM in one call, whereas ``Column`` arithmetic
+takes several per operator. The formulas are also kept short, with constants folded beforehand,
+because the JVM does not compile a generated method of more than 8,000 bytes.
 """

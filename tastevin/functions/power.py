@@ -1,7 +1,11 @@
-"""The power transform of Yeo and Johnson (2000) for values of either sign."""
+"""The power transform of Yeo and Johnson (2000) for values of either sign.
 
-# Below this size an exponent changes nothing that a double can show.
-NEGLIGIBLE_EXPONENT = 1e-20
+With the exponent L, a value x >= 0 becomes ``expm1(L * log1p(x)) / L``. Negative values mirror
+positive ones with the exponent 2 - L.
+"""
+
+# An exponent this small gives the transform's limit at zero, the logarithm, to the last bit.
+LEAST_EXPONENT = 1e-20
 
 
 def signed_log(value: str) -> str:
@@ -9,15 +13,14 @@ def signed_log(value: str) -> str:
     return f"(signum({value}) * log1p(abs({value})))"
 
 
-def box_cox_of_log(log_value: str, exponent: str) -> str:
-    """``(y^L - 1) / L`` given ``ln y``; accurate for exponents at or near zero."""
-    return (
-        f"if(abs({exponent}) < {NEGLIGIBLE_EXPONENT}D, {log_value},"
-        f" expm1(({exponent}) * ({log_value})) / ({exponent}))"
-    )
+def nonzero_exponent(exponent: str) -> str:
+    """The exponent, moved off zero so that the formula needs no special case."""
+    return f"if(abs({exponent}) < {LEAST_EXPONENT}D, {LEAST_EXPONENT}D, {exponent})"
 
 
-def yeo_johnson(value: str, exponent: str) -> str:
-    """The transformed value. Negative values mirror positive ones with the exponent ``2 - L``."""
-    own_exponent = f"if({value} < 0, 2 - {exponent}, {exponent})"
-    return f"(signum({value}) * {box_cox_of_log(f'log1p(abs({value}))', own_exponent)})"
+def yeo_johnson(value: str, above_zero: str, below_zero: str) -> str:
+    """The transformed value, given the non-zero exponents for both sides of zero."""
+    return (
+        f"if({value} < 0, -expm1({below_zero} * log1p(-{value})) / {below_zero},"
+        f" expm1({above_zero} * log1p({value})) / {above_zero})"
+    )

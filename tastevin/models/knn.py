@@ -5,6 +5,8 @@ from dataclasses import asdict, dataclass
 from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +16,6 @@ from tastevin.operators.neighbors import METRICS, NeighborJoin
 
 WEIGHTS = ("uniform", "distance")
 
-_WEIGHT = """CASE WHEN weights = 'uniform' THEN 1D
-                  WHEN neighbors[0].distance = 0 THEN double(voter.distance = 0)
-                  ELSE 1 / voter.distance END"""
-_SCORE = f"""aggregate(
-    slice(neighbors, 1, n_neighbors),
-    array(0D, 0D),
-    (tally, voter) -> if(
-        voter.label = 1, array(tally[0], tally[1] + {_WEIGHT}), array(tally[0] + {_WEIGHT}, tally[1])
-    ),
-    tally -> try_divide(tally[1], tally[0] + tally[1])
-)"""
-
 
 @dataclass(frozen=True)
 class NearestNeighbors:
@@ -105,15 +95,42 @@ def join_for(candidates: Sequence[NearestNeighbors]) -> NeighborJoin:
 
 def votes(matches: DataFrame, candidates: Sequence[NearestNeighbors]) -> DataFrame:
     """One row per query and ``candidate``, with its settings, ``prediction`` and ``score``."""
+    rules = [(each.n_neighbors, each.weights) for each in candidates]
+
+    def on_batch(neighbors: pa.Array) -> pa.Array:
+        shares = _positive_shares(neighbors, rules)
+        return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, len(rules)), shares.ravel())
+
     ballots = ", ".join(
         f"{at}, '{each.metric}', {each.n_neighbors}, '{each.weights}'"
         for at, each in enumerate(candidates)
     )
     stacked = f"stack({len(candidates)}, {ballots}) AS (candidate, wanted, n_neighbors, weights)"
     return (
-        matches.selectExpr("*", stacked)
+        matches.withColumn("shares", F.arrow_udf(on_batch, "array<double>")("neighbors"))
+        .selectExpr("*", stacked)
         .where("metric = wanted")
-        .withColumn("score", F.expr(_SCORE))
+        .withColumn("score", F.expr("shares[candidate]"))
         .withColumn("prediction", F.expr(predicted_class("score")))
-        .drop("wanted")
+        .drop("wanted", "shares")
     )
+
+
+def _positive_shares(neighbors: pa.Array, rules: Sequence[tuple[int, str]]) -> np.ndarray:
+    """For each list of neighbours (rows), class 1's share under each count and weighting (columns)."""
+    most = max(count for count, _ in rules)
+    present = np.arange(most) < neighbors.value_lengths().to_numpy()[:, None]
+    entries = pc.list_slice(neighbors, 0, most).flatten()
+    distances, labels = np.full(present.shape, np.inf), np.zeros(present.shape)
+    distances[present] = np.minimum(entries.field("distance"), 1e300)
+    labels[present] = entries.field("label")
+    touching = distances == 0
+    weightings = {
+        "uniform": present,
+        "distance": np.where(touching[:, :1], touching, 1 / (distances + touching)),
+    }
+    shares = {}
+    for name, weights in weightings.items():
+        ayes, noes = ((weights * (labels == label)).cumsum(axis=1) for label in (1, 0))
+        shares[name] = ayes / (ayes + noes)
+    return np.column_stack([shares[weighting][:, count - 1] for count, weighting in rules])

@@ -7,20 +7,11 @@ from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from tastevin.functions.numeric import (
-    finite,
-    is_finite,
-    number,
-    predicted_class,
-    quoted,
-    sigmoid,
-    vector,
-)
-from tastevin.functions.power import yeo_johnson
+from tastevin.functions.numeric import is_finite, number, predicted_class, quoted, sigmoid, vector
 from tastevin.models import newton
 from tastevin.models.stored import StoredAsRow
 from tastevin.models.training import TrainingSet
@@ -44,7 +35,7 @@ class LinearModel(StoredAsRow):
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and ``score``, which are null where a feature is missing."""
         terms = (f"{number(w)} * {quoted(name)}" for name, w in zip(self.features, self.coefs))
-        return _with_outcome(rows, " + ".join([*terms, number(self.intercept)]))
+        return with_outcome(rows, F.expr(" + ".join([*terms, number(self.intercept)])))
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """The coefficients, ranked by size. They are comparable when the features are scaled."""
@@ -125,36 +116,11 @@ def discriminants_by(rows: DataFrame, features: Sequence[str], by: Sequence[str]
     return moments.groupBy(*by).applyInArrow(solve, fitted).where("coefs IS NOT NULL")
 
 
-def power_transform_by_row(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Transform the features with the exponents that each row carries in ``lambdas``.
-
-    A result is null where the reading or its exponent is missing, or where it overflows.
-    """
-    transformed = {
-        name: F.expr(yeo_johnson(finite(quoted(name)), finite(f"get(lambdas, {at})")))
-        for at, name in enumerate(features)
-    }
-    checked = {name: F.expr(finite(quoted(name))) for name in features}
-    return rows.withColumns(transformed).withColumns(checked)
-
-
-def score_by_row(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Score each row with the model that it carries, so that one pass serves any number of models.
-
-    A model is the arrays ``lambdas``, ``means``, ``scales`` and ``coefs``, and an ``intercept``. The
-    outcome is null where any needed number is missing.
-    """
-    terms = []
-    for at, name in enumerate(features):
-        scale = f"if(get(scales, {at}) = 0, 1D, {finite(f'get(scales, {at})')})"
-        terms.append(f"({quoted(name)} - get(means, {at})) / {scale} * get(coefs, {at})")
-    return _with_outcome(power_transform_by_row(rows, features), " + ".join([*terms, "intercept"]))
-
-
-def _with_outcome(rows: DataFrame, logit: str) -> DataFrame:
+def with_outcome(rows: DataFrame, logit: Column) -> DataFrame:
+    """Add the ``prediction`` and ``score`` of a log-odds value, or nulls if it is no finite number."""
     score = f"if({is_finite('_logit')}, {sigmoid('_logit')}, NULL)"
     return (
-        rows.withColumn("_logit", F.expr(logit))
+        rows.withColumn("_logit", logit)
         .withColumns({"prediction": F.expr(predicted_class(score)), "score": F.expr(score)})
         .drop("_logit")
     )

@@ -1,14 +1,14 @@
 """A multilayer perceptron trained by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
-An epoch is one Spark job. Every shard runs mini-batch Adam (Kingma and Ba, 2015) over its own rows
+An epoch is one Spark job. Every shard runs mini-batch Adam over its own rows
 from the same start, and the results are averaged by row count. MLlib's network is no alternative: it
 has neither ReLU units, a weight penalty nor early stopping.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -16,52 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastevin.functions.arrays import apply_to_points, row_products
-from tastevin.functions.numeric import all_finite, predicted_class, sigmoid, vector
+from tastevin.functions.numeric import all_finite, vector
+from tastevin.models.linear import with_outcome
+from tastevin.models.network import BATCH_ROWS, Network, run_adam
 from tastevin.models.stored import StoredAsRow
 from tastevin.models.training import Fold, Shard, Shards, TrainingSet
 from tastevin.runtime import small_table
 
 log = logging.getLogger(__name__)
 
-BATCH_ROWS = 200
-# Adam's decay rates for the mean and the square of the gradient, and its guard against zero.
-MEAN_DECAY, SQUARE_DECAY, GUARD = 0.9, 0.999, 1e-8
 # One row in ten validates. Training ends after more than PATIENCE epochs in a row without MIN_GAIN.
 VALIDATION_STRIDE = 10
 PATIENCE = 10
 MIN_GAIN = 1e-4
-
-
-class Network(NamedTuple):
-    """ReLU layers of the given widths, from the input to one output, with flat parameters.
-
-    Calling it gives the log-odds of class 1.
-    """
-
-    widths: Sequence[int]
-    parameters: np.ndarray
-
-    @classmethod
-    def initial(cls, widths: Sequence[int], seed: int) -> "Network":
-        """A network with uniform random weights, scaled as by Glorot and Bengio (2010)."""
-        random = np.random.default_rng(seed)
-        draws = [
-            random.uniform(-1, 1, (inputs + 1) * outputs) * np.sqrt(6 / (inputs + outputs))
-            for inputs, outputs in pairwise(widths)
-        ]
-        return cls(widths, np.concatenate(draws))
-
-    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The weight matrix and the biases of each layer, as views of the parameters."""
-        views, start = [], 0
-        for inputs, outputs in pairwise(self.widths):
-            block = self.parameters[start : start + (inputs + 1) * outputs].reshape(-1, outputs)
-            views.append((block[:-1], block[-1]))
-            start += block.size
-        return views
-
-    def __call__(self, points: np.ndarray, product=np.matmul) -> np.ndarray:
-        return _activations(self.layers(), points, product)[-1][:, 0]
+# Averaging s shards shrinks an epoch's progress s times. Momentum 1 - 1/s between epochs wins that
+# back (Chen and Huo, 2016); it is limited to this value, above which training gets unsteady.
+MOST_MOMENTUM = 0.6
 
 
 @dataclass(frozen=True)
@@ -87,12 +57,7 @@ class NetworkModel(StoredAsRow):
             lambda points: network(np.nan_to_num(points, posinf=0, neginf=0), row_products),
             F.expr(vector(self.features)),
         )
-        score = f"if({all_finite(self.features)}, {sigmoid('_logit')}, NULL)"
-        return (
-            rows.withColumn("_logit", logit)
-            .withColumns({"prediction": F.expr(predicted_class(score)), "score": F.expr(score)})
-            .drop("_logit")
-        )
+        return with_outcome(rows, F.when(F.expr(all_finite(self.features)), logit))
 
     def loss_curve(self, spark: SparkSession) -> DataFrame:
         """One row per epoch, from 1; ``is_best`` marks the one whose weights were kept."""
@@ -163,6 +128,7 @@ class _Run:
     held_out: Fold | None
     best: Network
     state: np.ndarray
+    velocity: np.ndarray | float = 0.0
     steps: float = 0.0
     losses: list[float] = field(default_factory=list)
     accuracies: list[float] = field(default_factory=list)
@@ -184,7 +150,7 @@ class _Run:
         order = (seed, len(self.losses))
         return _Epoch(self.best.widths, self.state, self.steps, alpha, rate, self.held_out, order)
 
-    def advance(self, sums: np.ndarray) -> None:
+    def advance(self, sums: np.ndarray, momentum: float) -> None:
         """Take in a pass, which validated the last epoch's network and then trained the next."""
         hits, validated, trained, loss, steps = sums[:5].tolist()
         if self.losses:
@@ -198,7 +164,10 @@ class _Run:
                 raise ValueError(f"{self.settings} diverged or has no rows left to train on")
             self.losses.append(loss / trained)
             self.steps += steps / trained
-            self.state = (sums[5:] / trained).astype(np.float32).reshape(3, -1)
+            mixed = (sums[5:] / trained).reshape(3, -1)
+            self.velocity = momentum * self.velocity + mixed[0] - self.state[0]
+            mixed[0] += momentum * self.velocity
+            self.state = mixed.astype(np.float32)
 
 
 def _train(shards: Shards, runs: Sequence[_Run], seed: int) -> None:
@@ -207,7 +176,7 @@ def _train(shards: Shards, runs: Sequence[_Run], seed: int) -> None:
         epochs = [run.next_epoch(seed) for run in active]
         values = sum(run.state.size for run in active)
         for run, sums in zip(active, shards.total(_validate_and_train, epochs, values)):
-            run.advance(sums)
+            run.advance(sums, min(MOST_MOMENTUM, 1 - 1 / shards.count))
     if cut_short := sum(run.stale_epochs <= PATIENCE for run in runs):
         log.warning("%d of %d networks reached their last epoch still improving", cut_short, len(runs))
 
@@ -221,59 +190,9 @@ def _validate_and_train(shard: Shard, epochs: Sequence[_Epoch]) -> Iterator[np.n
         hits = shard.take(validating).hits(Network(epoch.widths, epoch.state[0].astype(np.float64)))
         random = np.random.default_rng([*epoch.seed, shard.number])
         order = random.permutation(np.flatnonzero(usable & ~validating))
-        state, loss, steps = _descend(epoch, shard.take(order))
+        rows, state = shard.take(order), epoch.state.copy()
+        settings = (epoch.alpha, epoch.learning_rate, epoch.steps)
+        loss = run_adam(epoch.widths, state, rows.points, rows.labels, *settings)
+        steps = math.ceil(len(order) / BATCH_ROWS)
         totals = [hits, validating.sum(), len(order), loss, steps * len(order)]
         yield np.concatenate([totals, state.ravel() * np.float64(len(order))])
-
-
-def _descend(epoch: _Epoch, rows: Shard) -> tuple[np.ndarray, float, int]:
-    """Run Adam over the rows in batches; return the new state, the summed loss and the steps made."""
-    state = epoch.state.copy()
-    parameters, mean, square = state
-    gradient, decay = np.zeros_like(state[:2])
-    layers, gradient_layers, decay_layers = (
-        Network(epoch.widths, flat).layers() for flat in (parameters, gradient, decay)
-    )
-    for weights, _ in decay_layers:
-        weights[:] = epoch.alpha / BATCH_ROWS
-    loss, steps = 0.0, 0
-    for steps, batch in enumerate(rows.chunks(BATCH_ROWS), 1):
-        pull = decay * parameters
-        loss += _backpropagate(layers, batch, gradient_layers)
-        loss += len(batch.labels) * float(pull @ parameters) / 2
-        gradient += pull
-        mean += (1 - MEAN_DECAY) * (gradient - mean)
-        square += (1 - SQUARE_DECAY) * (gradient * gradient - square)
-        age = epoch.steps + steps
-        rate = epoch.learning_rate * (1 - SQUARE_DECAY**age) ** 0.5 / (1 - MEAN_DECAY**age)
-        parameters -= rate * mean / (np.sqrt(square) + GUARD)
-        if steps % 16 == 1:
-            # The weights of dead units decay into subnormal numbers, which are very slow.
-            state *= np.abs(state) > np.float32([[1e-9], [1e-16], [1e-30]])
-    return state, loss, steps
-
-
-def _activations(layers: list, points: np.ndarray, product=np.matmul) -> list[np.ndarray]:
-    """The input, the output of every hidden layer, and the log-odds."""
-    outputs = [points]
-    for depth, (weights, biases) in enumerate(layers, 1):
-        output = product(outputs[-1], weights)
-        output += biases
-        outputs.append(np.maximum(output, 0, out=output) if depth < len(layers) else output)
-    return outputs
-
-
-def _backpropagate(layers: list, batch: Shard, gradient_layers: list) -> float:
-    """Fill in the gradient of the batch's mean log-loss, and return its summed log-loss."""
-    *inputs, logits = _activations(layers, batch.points.astype(layers[0][0].dtype))
-    signs = 1 - 2 * batch.labels[:, None]
-    losses = np.logaddexp(0, signs * logits)
-    error = np.expm1(-losses) * signs / -len(logits)
-    for depth in reversed(range(len(layers))):
-        weight_gradient, bias_gradient = gradient_layers[depth]
-        np.matmul(inputs[depth].T, error, out=weight_gradient)
-        error.sum(axis=0, out=bias_gradient)
-        if depth:
-            error = np.dot(error, layers[depth][0].T)
-            error *= inputs[depth] > 0
-    return float(losses.sum())

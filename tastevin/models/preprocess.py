@@ -1,6 +1,7 @@
 """Feature scaling: z-scores, by default after a Yeo-Johnson transform that removes skew."""
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
@@ -9,13 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastevin.functions.numeric import is_finite, number, quoted
-from tastevin.functions.power import box_cox_of_log, signed_log
+from tastevin.functions.numeric import INFINITY, finite, number, quoted
+from tastevin.functions.power import LEAST_EXPONENT, signed_log
 from tastevin.operators.prepare import readings, with_feature_names
 from tastevin.operators.quadrature import binned_moments, weighted_points
-from tastevin.runtime import small_table
+from tastevin.runtime import keep_code_compiled, small_table
 
-# A reading far outside the training range is held here, so that its square is still a number.
+# A reading far outside the training range is held near here, so that its square is still a number.
 LARGEST_SCORE = 1e150
 # A skewness below this size counts as zero, and a reduction is then measured against the stand-in.
 ZERO_SKEW = 1e-12
@@ -41,19 +42,24 @@ class Scaling:
     def sql(self) -> str:
         """The scaled feature, which is null where the reading is missing."""
         value = f"double({quoted(self.feature)})"
-        transformed = value if self.anchor is None else self._anchored(value)
-        score = f"({transformed} - {number(self.mean)}) / {number(self.scale)}"
-        bounded = f"greatest(least({score}, {LARGEST_SCORE}D), -{LARGEST_SCORE}D)"
-        return f"if({is_finite(value)}, {bounded}, NULL)"
+        if self.anchor is None:
+            score = f"({value} - {number(self.mean)}) * {number(1 / self.scale)}"
+        else:
+            score = self._power_score(value)
+        return f"if(abs({value}) < {INFINITY}, {score}, NULL)"
 
-    def _anchored(self, value: str) -> str:
-        """The transform on the anchor's side of zero, plus its continuation on the other side."""
-        side, near = (1, self.exponent) if self.anchor >= 0 else (-1, 2 - self.exponent)
-        anchor = number(abs(self.anchor))
-        own = box_cox_of_log(f"log1p(greatest({side} * {value}, 0D)) - {anchor}", number(near))
-        other = box_cox_of_log(f"log1p(abs({value}))", number(2 - near))
-        beyond_zero = f"if({side} * {value} < 0, exp(-{number(near)} * {anchor}) * {other}, 0D)"
-        return f"{side} * ({own} - {beyond_zero})"
+    def _power_score(self, value: str) -> str:
+        """One exponential on the anchor's side of zero, and another that continues it beyond."""
+        side, signed = (1, value) if self.anchor >= 0 else (-1, f"(-{value})")
+        anchor, own = abs(self.anchor), 1 + side * (self.exponent - 1)
+
+        def near(size: str) -> str:
+            growth = _growth(side / self.scale, own, size, anchor)
+            return f"{growth} - {number(self.mean / self.scale)}"
+
+        slope_at_zero = math.exp(min(-own * anchor - math.log(self.scale), math.log(LARGEST_SCORE)))
+        beyond = _growth(-side * slope_at_zero, 2 - own, f"-{signed}", 0)
+        return f"if({signed} < 0, {near('0D')} + {beyond}, {near(signed)})"
 
 
 @dataclass(frozen=True)
@@ -87,8 +93,14 @@ class Preprocessor:
             scalings[at] = _most_likely_scaling(features[at], frames[at][0], offsets, weights)
         return cls(tuple(scalings))
 
+    @property
+    def features(self) -> list[str]:
+        """The columns that are scaled."""
+        return [each.feature for each in self.scalings]
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace each feature by its scaled value."""
+        keep_code_compiled(rows.sparkSession)
         return rows.withColumns({each.feature: F.expr(each.sql()) for each in self.scalings})
 
     def skewness(self, rows: DataFrame) -> DataFrame:
@@ -96,24 +108,26 @@ class Preprocessor:
 
         It is null for a feature that is constant or has no values.
         """
-        pairs = ", ".join(
-            f"named_struct('raw', double({quoted(each.feature)}), 'scaled', {each.sql()})"
-            for each in self.scalings
-        )
-        every_feature = rows.sparkSession.range(len(self.scalings), numPartitions=1)
+        pairs = ", ".join(f"double({quoted(each.feature)}), {each.sql()}" for each in self.scalings)
+        places = f"explode(sequence(0, {len(self.scalings) - 1})) AS feature_pos"
+        no_readings = rows.sparkSession.range(1, numPartitions=1).selectExpr("NULL")
         values = (
-            rows.selectExpr(f"posexplode(array({pairs})) AS (feature_pos, pair)")
-            .where("pair.scaled IS NOT NULL")
-            .unionByName(every_feature.selectExpr("int(id) feature_pos"), allowMissingColumns=True)
+            rows.selectExpr(f"array({pairs}) AS pairs")
+            .union(no_readings)
+            .selectExpr("pairs", places)
+            .selectExpr(
+                "feature_pos",
+                f"{finite('pairs[2 * feature_pos]')} AS raw",
+                "pairs[2 * feature_pos + 1] AS scaled",
+            )
         )
-        varies = "min(pair.raw) < max(pair.raw)"
         return (
             values.groupBy("feature_pos")
             .agg(
-                F.expr(f"if({varies}, skewness(pair.raw), NULL) AS skew_before"),
-                F.expr(f"if({varies}, skewness(pair.scaled), NULL) AS skew_after"),
+                F.expr("if(min(raw) < max(raw), skewness(raw), NULL) AS skew_before"),
+                F.expr("if(min(raw) < max(raw), skewness(scaled), NULL) AS skew_after"),
             )
-            .transform(with_feature_names, [each.feature for each in self.scalings])
+            .transform(with_feature_names, self.features)
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -140,6 +154,18 @@ def mean_skew_reduction(skewness: DataFrame) -> DataFrame:
     )
 
 
+def _growth(slope: float, exponent: float, size: str, anchor: float) -> str:
+    """SQL for the transform of a size that has ``slope`` at ``anchor`` and stays in bounds."""
+    exponent = exponent or LEAST_EXPONENT
+    factor = slope / exponent
+    offset = f"(log1p({size}) - {number(anchor)})" if anchor else f"log1p({size})"
+    power = f"{number(exponent)} * {offset}"
+    ceiling = math.log1p(LARGEST_SCORE / max(abs(factor), 1 / LARGEST_SCORE))
+    if max(-exponent * anchor, exponent * math.log(sys.float_info.max)) > ceiling:
+        power = f"least({power}, {number(ceiling)})"
+    return f"{number(factor)} * expm1({power})"
+
+
 def _summarise_logs(values: DataFrame, frames: dict[int, tuple[float, float]]) -> dict[int, tuple]:
     """Per feature, weighted points that stand in for the offsets of its logarithms from their mean.
 

@@ -1,6 +1,7 @@
 """The search inside one task, between a bounded number of queries and stored points."""
 
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +13,13 @@ from tastevin.operators.neighbors.cells import Cells
 # Each distance, and the power to which it raises coordinate differences.
 METRICS = {"euclidean": 2, "manhattan": 1}
 
-BLOCK_POINTS = 5500
-# Distances are screened for about this many pairs at a time, which fits a processor cache.
-SCREENED_PAIRS = 2**17
+BLOCK_POINTS = 1400
+# A first radius comes from this many neighbouring blocks.
+HOME_BLOCKS = 4
+# Pairs are screened in strips of at most this many rows and columns, which fit a processor cache.
+STRIP_ROWS, STRIP_COLUMNS = 12, 6000
+# Candidate pairs are measured exactly this many at a time.
+MEASURED_PAIRS = 2**13
 # Beyond this many candidate pairs, the best are kept and the radii shrink.
 PENDING_PAIRS = 2**21
 
@@ -45,16 +50,16 @@ class Tile:
     def radii(self, queries: np.ndarray, folds: np.ndarray, power: int) -> np.ndarray:
         """For each query a distance that holds at least k matches, or infinity if none is known."""
         radii = np.full(len(queries), np.inf)
-        homes = self.blocks.locate(queries)
-        for home, fold in set(zip(homes.tolist(), folds.tolist())):
-            nearby = self.points[(self.homes == home) & (self.folds != fold)]
-            if len(nearby) < self.k:
-                nearby = self.points[self.folds != fold]
-            if len(nearby) >= self.k:
-                rows = np.flatnonzero((homes == home) & (folds == fold))
-                for part, bounds, _ in _lower_bounds(queries[rows], nearby, radii[rows], power):
-                    closest = nearby[np.argpartition(np.float32(bounds), self.k - 1)[:, : self.k]]
-                    radii[rows[part]] = _norms(closest - queries[rows[part], None], power).max(1)
+        homes = self.blocks.locate(queries) // HOME_BLOCKS
+        for home in np.unique(homes):
+            members = np.flatnonzero(self.homes // HOME_BLOCKS == home)
+            for fold in np.unique(folds[homes == home]):
+                rows = (homes == home) & (folds == fold)
+                nearby = self.points[members[self.folds[members] != fold]]
+                if len(nearby) < self.k:
+                    nearby = self.points[self.folds != fold]
+                if len(nearby) >= self.k:
+                    radii[rows] = _radii_among(queries[rows], nearby, self.k, power)
         return radii
 
     def nearest(
@@ -63,20 +68,24 @@ class Tile:
         """Up to k matches within each query's radius, sorted by query, distance and id."""
         radii = radii.copy()
         found, pending = [Pairs(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
-        for block, rows in self.blocks.within(queries, radii, power):
-            members = np.flatnonzero(self.homes == block)
-            screens = _lower_bounds(queries[rows], self.points[members], radii[rows], power)
-            for part, bounds, limits in screens:
-                query, stored = np.divmod(np.flatnonzero(bounds <= limits), len(members))
-                query, stored = rows[part][query], members[stored]
-                distance = _norms(self.points.take(stored, 0) - queries.take(query, 0), power)
-                kept = (distance <= radii[query]) & (self.folds[stored] != folds[query])
-                found.append(Pairs(query[kept], stored[kept], distance[kept]))
-                pending += len(found[-1].query)
-                if pending > PENDING_PAIRS:
-                    found, pending = [self._best(found, radii)], 0
+        for query, stored in self._candidates(queries, radii, power):
+            distance = _norms(self.points.take(stored, 0) - queries.take(query, 0), power)
+            kept = (distance <= radii[query]) & (self.folds[stored] != folds[query])
+            found.append(Pairs(query[kept], stored[kept], distance[kept]))
+            pending += len(found[-1].query)
+            if pending > PENDING_PAIRS:
+                found, pending = [self._best(found, radii)], 0
         return self._best(found, radii)
 
+    def _candidates(self, queries: np.ndarray, radii: np.ndarray, power: int) -> Iterator[tuple]:
+        """Batches of query and stored row numbers: all pairs within a radius, and a few more."""
+        for block, visitors in self.blocks.within(queries, radii, power):
+            hosts = _pieces(np.flatnonzero(self.homes == block), 2 * BLOCK_POINTS)
+            for rows, members in product(_pieces(visitors, STRIP_COLUMNS), hosts):
+                close = _close_pairs(queries[rows], self.points[members], radii[rows], power)
+                for places in _pieces(close, MEASURED_PAIRS):
+                    yield rows[places % len(rows)], members[places // len(rows)]
+
     def _best(self, found: list[Pairs], radii: np.ndarray) -> Pairs:
         """Keep the k best pairs of each query, and shrink its radius to the k-th of them."""
         query, stored, distance = map(np.concatenate, zip(*found))
@@ -88,6 +97,10 @@ class Tile:
         return Pairs(query[kept], stored[kept], distance[kept])
 
 
+def _pieces(numbers: np.ndarray, most: int) -> list[np.ndarray]:
+    return np.array_split(numbers, (len(numbers) - 1) // most + 1) if len(numbers) else []
+
+
 def _norms(differences: np.ndarray, power: int) -> np.ndarray:
     """True distances. They come from differences, so that equal points are at exactly zero."""
     if power == 1:
@@ -95,38 +108,69 @@ def _norms(differences: np.ndarray, power: int) -> np.ndarray:
     return np.sqrt(np.square(differences).sum(axis=-1))
 
 
-def _lower_bounds(
-    queries: np.ndarray, stored: np.ndarray, radii: np.ndarray, power: int
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Screen a few queries at a time against the stored points, in fast, low precision.
+def _radii_among(queries: np.ndarray, stored: np.ndarray, k: int, power: int) -> np.ndarray:
+    """Per query, the true distance to the farthest of the k points that seem closest."""
+    centre, unit = _frame(stored)
+    radii = np.empty(len(queries))
+    sides = ((queries - centre) / unit, (stored - centre) / unit)
+    for strip, rough, _ in _ROUGH[power](*sides, np.zeros(len(stored))):
+        closest = stored[np.argpartition(np.float32(rough), k - 1)[:, :k]]
+        radii[strip] = _norms(closest - queries[strip, None], power).max(axis=1)
+    return radii
 
-    Yields the queries' slice, a rough distance for each pair and a limit for each query. The rough
-    distance gives away more than its worst rounding error, so it is within the limit whenever the
-    true distance is within the radius.
-    """
-    centre = np.median(stored[:64], axis=0)
-    queries, stored = queries - centre, stored - centre
-    spreads = np.abs(stored).mean(axis=1)
-    unit = (np.median(spreads) or spreads.max() or 1.0) / 128
-    step = max(1, SCREENED_PAIRS // len(stored))
-    parts = [slice(at, at + step) for at in range(0, len(queries), step)]
-    width = stored.shape[1]
-    if power == 2:
-        near, far = (np.float32((side / unit).clip(-1e15, 1e15)) for side in (queries, stored))
-        shrink = 1 - 1e-6 * (width + 4)
-        near_squares, far_squares = (np.einsum("ij,ij->i", x, x) * shrink for x in (near, far))
-        left = np.column_stack([near, near_squares, np.ones_like(near_squares)])
-        right = np.vstack([-2 * far.T, np.ones_like(far_squares), far_squares]).copy()
-        limits = np.float32((radii[:, None] / unit).clip(1e-9, 1e19) ** 2 * 1.0001)
-        yield from ((part, left[part] @ right, limits[part]) for part in parts)
-        return
-    near, far = (np.int16(np.rint(side / unit).clip(-16383, 16383)) for side in (queries, stored))
-    far = far.T.copy()
-    limits = np.uint16(np.minimum(radii[:, None] / unit + width + 1, 65535))
-    for part in parts:
-        # A sum that wraps around only gets smaller, so it is still a lower bound.
-        bounds = np.zeros((len(near[part]), len(stored)), np.int16)
-        gaps = np.empty_like(bounds)
-        for axis in range(width):
-            bounds += np.abs(np.subtract(near[part, axis, None], far[axis], out=gaps), out=gaps)
-        yield part, bounds.view(np.uint16), limits[part]
+
+def _close_pairs(
+    queries: np.ndarray, stored: np.ndarray, radii: np.ndarray, power: int
+) -> np.ndarray:
+    """The pairs that may lie within a radius, as places in a matrix with one column per query."""
+    centre, unit = _frame(stored)
+    close = np.empty((len(stored), len(queries)), bool)
+    sides = ((stored - centre) / unit, (queries - centre) / unit)
+    for strip, rough, limits in _ROUGH[power](*sides, radii / unit):
+        np.less_equal(rough, limits, out=close[strip])
+    # Nearly all pairs are far, so the mask is searched eight places at a time.
+    packed = np.packbits(close)
+    groups = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[groups]).view(bool))
+    return groups[bits >> 3] << 3 | bits & 7
+
+
+def _frame(stored: np.ndarray) -> tuple[np.ndarray, float]:
+    """A centre and a unit in which low precision resolves the typical stored points."""
+    sample = stored[:: len(stored) // 64 + 1]
+    centre = np.median(sample, axis=0)
+    spreads = np.abs(sample - centre).sum(axis=1)
+    return centre, (np.quantile(spreads, 0.75) or spreads.max() or 1.0) / 1024
+
+
+def _rough_squares(rows: np.ndarray, columns: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
+    """Squared Euclidean distances from a single-precision matrix product."""
+    slack = 1e-6 * (rows.shape[1] + 4)
+    rows, columns = (np.float32(side.clip(-1e15, 1e15)) for side in (rows, columns))
+    row_terms, column_terms = (np.einsum("ij,ij->i", x, x) * (1 - slack) for x in (rows, columns))
+    column_terms -= np.float32(radii.clip(1e-9, 1e19) ** 2 * (1 + slack))
+    left = np.column_stack([-2 * rows, row_terms, np.ones_like(row_terms)])
+    right = np.array([*columns.T, np.ones_like(column_terms), column_terms])
+    rough = np.empty((STRIP_ROWS, len(columns)), np.float32)
+    for strip in (slice(at, at + STRIP_ROWS) for at in range(0, len(rows), STRIP_ROWS)):
+        yield strip, np.matmul(left[strip], right, out=rough[: len(left[strip])]), 0
+
+
+def _rough_sums(rows: np.ndarray, columns: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
+    """Manhattan distances in 16-bit integers. A sum that wraps around only gets smaller."""
+    rows, columns = (np.int16(np.rint(side).clip(-16383, 16383)) for side in (rows, columns))
+    limits = np.uint16(np.minimum(radii + rows.shape[1] + 1, 65535))
+    by_axis = columns.T.copy()
+    buffers = np.empty((2, STRIP_ROWS, len(columns)), np.int16)
+    for strip in (slice(at, at + STRIP_ROWS) for at in range(0, len(rows), STRIP_ROWS)):
+        rough, gaps = buffers[:, : len(rows[strip])]
+        rough[:] = 0
+        for ours, theirs in zip(rows[strip].T[:, :, None], by_axis):
+            rough += np.abs(np.subtract(ours, theirs, out=gaps), out=gaps)
+        yield strip, rough.view(np.uint16), limits
+
+
+# Each yields a strip of rows, its rough distances to all columns, and the columns' limits. A rough
+# distance gives away more than its worst rounding error, so a pair that truly lies within its
+# column's radius never exceeds the limit.
+_ROUGH = {2: _rough_squares, 1: _rough_sums}

@@ -13,6 +13,25 @@ from tastevin.runtime import concurrently
 from tastevin.sources.catalog import read_table
 from tastevin.sources.outputs import job_outputs, write_csv
 
+__all__ = [
+    "align_predictions",
+    "best_model",
+    "classification_metrics",
+    "comparison_report",
+    "confusion_matrix",
+    "cv_best_candidate",
+    "cv_candidate_scores",
+    "error_profile",
+    "family_comparison",
+    "label_cardinality",
+    "leaderboard",
+    "metrics_by_wine_type",
+    "platt_calibration",
+    "roc_auc_approx",
+    "roc_curve",
+    "roc_curve_approx",
+]
+
 STUDY = ["study_id"]
 MODEL = ["study_id", "model"]
 SEARCH = ["search_id"]

@@ -12,6 +12,8 @@ from tastevin.runtime import concurrently, materialize
 from tastevin.sources.catalog import read_table
 from tastevin.study import prepare
 
+__all__ = ["order_linear_study", "order_top_mean_diff"]
+
 HIGH_VALUE = 300_000
 
 # Sums of decimals do not depend on the order of the lines, so neither do labels and splits.

@@ -11,6 +11,18 @@ from tastevin.sources.catalog import FEATURES, read_table
 from tastevin.sources.outputs import job_outputs
 from tastevin.study import Prepared, preparation_tables, prepare
 
+__all__ = [
+    "feature_skewness",
+    "preprocess_train_test",
+    "signed_power_transform",
+    "skew_reduction",
+    "split_summary",
+    "standardize",
+    "stratified_folds",
+    "stratified_split",
+    "yeo_johnson_fit",
+]
+
 _SCALED_COLUMNS = ("row_id", "split", "label", *FEATURES)
 
 

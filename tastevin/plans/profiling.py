@@ -9,6 +9,22 @@ from tastevin.operators.boxplot import BoxPlots, approximate_boxes
 from tastevin.operators.prepare import complete, incomplete, reaches, with_label
 from tastevin.sources.catalog import FEATURES, GRADE, read_table
 
+__all__ = [
+    "binarize_target",
+    "box_outliers",
+    "box_stats",
+    "box_stats_approx",
+    "class_distribution",
+    "class_feature_stats",
+    "filter_class",
+    "imbalance_check",
+    "incomplete_rows",
+    "select_features",
+    "threshold_balance",
+    "top_mean_diff",
+    "top_mean_diff_by_type",
+]
+
 
 def labelled_wines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table with ``label``, which is 1 for a grade of 7 or more."""

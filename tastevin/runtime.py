@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -29,6 +29,22 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those defaults that the session has no value for, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+def keep_code_compiled(spark: SparkSession) -> None:
+    """Have Spark split a stage whose fused code is too long for the JVM's compiler.
+
+    A formula repeated for every feature soon passes that length, and would run many times slower.
+    """
+    fill_in_settings(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

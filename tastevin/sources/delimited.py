@@ -5,6 +5,7 @@ file was bad. Deliveries reorder, omit and add columns, so this reader matches t
 file, with built-in string and array functions.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastevin.functions.numeric import INFINITY, quoted
-from tastevin.runtime import materialize
+from tastevin.runtime import keep_code_compiled, materialize
 
 # Field texts that stand for "no value".
 NULL_WORDS = ("", "NA", "N/A", "NaN", "null")
@@ -22,6 +23,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The text between a field's quotes. Possessive, so that a long field needs no backtracking stack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_BARE_NUMBER = r"-?+[0-9]{1,18}+(?:\.[0-9]++)?+"
 
 
 @dataclass(frozen=True)
@@ -123,33 +125,33 @@ class DelimitedFormat:
         ``reason`` is null, ``too_many_fields`` or ``bad_value``. A rejected line keeps its
         ``line_text``, and ``column_name`` names its leftmost bad value.
         """
-        values = [f"numbers[{i}]" for i in range(len(self.fields))]
+        keep_code_compiled(lines.sparkSession)
+        values = [f"get(numbers, positions[{i}])" for i in range(len(self.fields))]
         faults = ", ".join(
-            f"if(NOT {field.accepts(values[i])}, positions[{i}], NULL)"
+            f"if(NOT {field.accepts(f'col{i + 1}')}, positions[{i}], NULL)"
             for i, field in enumerate(self.fields)
         )
-        # Exploding a one-element array keeps Catalyst from copying the parsing into later filters.
-        parsed = f"""inline(array(named_struct(
-            'too_long', size(cells) > size(header),
-            'numbers', transform(transform(positions, at -> get(cells, at)), cell -> CASE
-                WHEN cell IS NULL THEN NULL
-                WHEN cell RLIKE r'{DECIMAL}' THEN try_cast(cell AS double)
-                ELSE double('nan') END)
-        )))"""
+        numbers = F.when(self._is_plain, self._plain_cells.cast("array<double>")).otherwise(
+            F.transform(self._cells, _number_or_nan)
+        )
         reason = "CASE WHEN too_long THEN 'too_many_fields' WHEN fault >= 0 THEN 'bad_value' END"
         return (
             lines.where("NOT is_header")
-            .withColumn("cells", self._cells("line"))
-            .selectExpr("*", parsed)
+            .withColumn("numbers", numbers)
+            # Exploding one element keeps Catalyst from copying the parsing into later filters.
+            .selectExpr(
+                "*",
+                f"inline(array(struct({', '.join(values)}, size(numbers) > size(header) too_long)))",
+            )
             .withColumn("fault", F.expr(f"least({faults}, NULL)"))
             .withColumn("reason", F.expr(reason))
             .selectExpr(
                 *map(quoted, keys),
                 "line_no",
                 *(
-                    f"try_cast({value} AS {'int' if field.whole else 'double'})"
+                    f"try_cast(col{i + 1} AS {'int' if field.whole else 'double'})"
                     f" AS {quoted(field.column)}"
-                    for field, value in zip(self.fields, values)
+                    for i, field in enumerate(self.fields)
                 ),
                 "reason",
                 "if(too_long, NULL, get(header, fault)) AS column_name",
@@ -163,18 +165,23 @@ class DelimitedFormat:
         A column is ``string`` if a value is no finite number, ``bigint`` if it holds integers and
         no null, and otherwise ``double``. Lines with too many fields are ignored.
         """
+        split = F.when(F.col("plain"), self._plain_cells).otherwise(self._cells)
         cells = (
-            lines.withColumn("cells", F.explode(F.array(self._cells("line"))))
+            lines.withColumn("plain", self._is_plain)
+            .withColumn("split", split)
+            .withColumn("cells", F.explode(F.array("split")))
             .where("size(cells) <= size(header)")
-            .selectExpr("*", "posexplode(header) AS (column_pos, column_name)")
+            .selectExpr("*", "explode(sequence(0, size(header) - 1)) AS column_pos")
             .withColumn("cell", F.expr("if(is_header, NULL, get(cells, column_pos))"))
         )
-        numeric = f"cell RLIKE r'{DECIMAL}' AND abs(try_cast(cell AS double)) < {INFINITY}"
-        counts = cells.groupBy(*keys, "column_pos", "column_name").agg(
+        numeric = f"plain OR cell RLIKE r'{DECIMAL}' AND abs(try_cast(cell AS double)) < {INFINITY}"
+        whole = f"if(plain, NOT contains(cell, '.'), cell RLIKE r'{INTEGER}')"
+        column_name = F.expr("header[column_pos] AS column_name")
+        counts = cells.groupBy(*keys, "column_pos", column_name).agg(
             F.count("cell").alias("n_values"),
             F.expr("count_if(cell IS NULL AND NOT is_header)").alias("n_null"),
-            F.expr(f"count(*) FILTER (WHERE {numeric})").alias("n_numbers"),
-            F.expr(f"count(*) FILTER (WHERE cell RLIKE r'{INTEGER}')").alias("n_integers"),
+            F.expr(f"count(cell) FILTER (WHERE {numeric})").alias("n_numbers"),
+            F.expr(f"count(cell) FILTER (WHERE {whole})").alias("n_integers"),
         )
         return counts.selectExpr(
             *map(quoted, keys),
@@ -197,18 +204,30 @@ class DelimitedFormat:
 
     def _split(self, line: str) -> Column:
         """The unquoted fields of a line. An unclosed quote runs to the end of the line."""
-        mark = self.separator if self.separator.isalnum() else "\\" + self.separator
-        field = f'((?:"{_QUOTED_TEXT}"?+)?+[^{mark}]*+)'
-        raw = F.regexp_extract_all(F.concat(F.lit(self.separator), line), F.lit(mark + field))
-        has_quotes = F.col(line).contains('"')
-        return F.when(has_quotes, F.transform(raw, _unquote)).otherwise(F.split(line, mark))
-
-    def _cells(self, line: str) -> Column:
-        """The values of a line without surrounding spaces, and null for a null word."""
+        field = f'{self._mark}((?:"{_QUOTED_TEXT}"?+)?+[^{self._mark}]*+)'
+        raw = F.regexp_extract_all(F.concat(F.lit(self.separator), line), F.lit(field))
+        return F.transform(raw, _unquote)
+
+    @property
+    def _mark(self) -> str:
+        return re.escape(self.separator)
+
+    @property
+    def _cells(self) -> Column:
+        """The values of ``line`` without surrounding spaces, and null for a null word."""
         return F.transform(
-            self._split(line), lambda raw: F.when(~F.trim(raw).isin(*NULL_WORDS), F.trim(raw))
+            self._split("line"), lambda raw: F.when(~F.trim(raw).isin(*NULL_WORDS), F.trim(raw))
         )
 
+    @property
+    def _is_plain(self) -> Column:
+        """Whether ``line`` is only short bare numbers. Most are, and need no look at each field."""
+        return F.col("line").rlike(rf"\A{_BARE_NUMBER}(?:{self._mark}{_BARE_NUMBER})*+\z")
+
+    @property
+    def _plain_cells(self) -> Column:
+        return F.split("line", self._mark)
+
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed rows among parsed lines."""
@@ -223,8 +242,15 @@ def rejected(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _unquote(raw: Column) -> Column:
-    bare = F.regexp_replace(raw, rf'\A"({_QUOTED_TEXT})"?+', "$1")
-    return F.when(raw.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(raw)
+    """A field without its quotes. Text after the closing quote stays as it is."""
+    inner, rest = (F.regexp_extract(raw, rf'(?s)"({_QUOTED_TEXT})"?+(.*)', part) for part in (1, 2))
+    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(raw.startswith('"'), unquoted).otherwise(raw)
+
+
+def _number_or_nan(cell: Column) -> Column:
+    """A cell as a double, with NaN for text that is no decimal number; null stays null."""
+    return F.when(~cell.rlike(DECIMAL), float("nan")).otherwise(cell.try_cast("double"))
 
 
 def _non_empty_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:

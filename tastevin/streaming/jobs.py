@@ -20,6 +20,13 @@ from tastevin.sources.delimited import accepted, rejected
 from tastevin.sources.outputs import Outputs
 from tastevin.streaming.sinks import DISK_STATE, KeyedTable, catch_up
 
+__all__ = [
+    "stream_class_stats",
+    "stream_latest_scores",
+    "stream_load_files",
+    "stream_model_metrics",
+]
+
 
 def stream_load_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the labelled rows of newly delivered files to one table, and quarantine bad lines."""

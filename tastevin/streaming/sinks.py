@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastevin.runtime import cached, small_table
+from tastevin.runtime import cached, fill_in_settings, small_table
 from tastevin.sources.outputs import Outputs
 
 # Keeps state on the executors' disks, and uploads only its changes with each batch.
@@ -77,6 +77,9 @@ class KeyedTable:
             self._stage(batch, buckets)
             entry = small_table(self.outputs.spark, [(batch_id, buckets)], journal_schema)
             entry.write.parquet(self.outputs.path(journal), mode="append")
+        else:
+            # The rows are staged already, but a stateful stream must still compute its new state.
+            batch.write.format("noop").save(mode="append")
         staged = self.outputs.read(f"{self.name}_staged", self._bucketed_schema)
         swap = staged.write.option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
         swap.parquet(self.outputs.path(self.name), mode="overwrite")
@@ -104,9 +107,7 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings while a stream starts and takes its own copy of the session."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    unset = fill_in_settings(spark, settings)
     try:
         yield
     finally:

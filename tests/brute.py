@@ -43,19 +43,22 @@ def power_scores(training, values):
             for u in signed_logs
         ]
 
+    def average(numbers):
+        return sum(int(n) * number for n, number in zip(counts, numbers)) / len(training)
+
     def moments(exponent):
         # Enough digits to tell exp(exponent * u) - 1 from -1 for every value.
         getcontext().prec = 35 + int(max(abs(exponent * u) for u in points)) // 2
         transformed = transform(points, exponent)
-        mean = sum(w * y for w, y in zip(shares, transformed))
-        return mean, sum(w * (y - mean) ** 2 for w, y in zip(shares, transformed))
+        mean = average(transformed)
+        return mean, average((y - mean) ** 2 for y in transformed)
 
     def cost(exponent):
-        return moments(exponent)[1].ln() / 2 - exponent * sum(w * u for w, u in zip(shares, points))
+        return moments(exponent)[1].ln() / 2 - exponent * average(points)
 
     with localcontext(prec=35):
         distinct, counts = np.unique(training, return_counts=True)
-        points, shares = logs(distinct), [Decimal(int(n)) / len(training) for n in counts]
+        points = logs(distinct)
         low, middle, high = Decimal("-0.77"), Decimal("0.9"), Decimal("3.1")
         while cost(low) < cost(middle):
             low, middle, high = 2 * low, low, middle

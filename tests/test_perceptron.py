@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from tastevin.models.perceptron import Network, Perceptron, _backpropagate
-from tastevin.models.training import Shard
+from tastevin.models.network import Backpropagation, Network, run_adam
+from tastevin.models.perceptron import Perceptron
 from tests import brute
 from tests.support import rings, training_set
 
@@ -14,10 +14,9 @@ def mean_log_loss(network, points, labels):
 def test_backpropagation_matches_finite_differences():
     points, labels = rings(30)
     network = Network.initial((2, 6, 5, 4, 1), seed=0)
-    gradient = Network(network.widths, np.zeros_like(network.parameters))
-    loss = _backpropagate(network.layers(), Shard(0, points, labels, labels), gradient.layers())
-    assert loss == pytest.approx(30 * mean_log_loss(network, points, labels))
-    for nudge, slope in zip(np.eye(len(network.parameters)) * 1e-6, gradient.parameters):
+    backpropagation = Backpropagation(network)
+    assert backpropagation.run(points, labels) == pytest.approx(network(points))
+    for nudge, slope in zip(np.eye(len(network.parameters)) * 1e-6, backpropagation.gradient):
         up, down = (
             mean_log_loss(Network(network.widths, network.parameters + step), points, labels)
             for step in (nudge, -nudge)
@@ -25,13 +24,28 @@ def test_backpropagation_matches_finite_differences():
         assert slope == pytest.approx((up - down) / 2e-6, abs=1e-7)
 
 
+def test_adam_follows_its_published_update_rule():
+    points, labels = rings(500)
+    network = Network.initial((2, 4, 1), seed=0)
+    state = np.array([network.parameters, *np.zeros((2, len(network.parameters)))])
+    run_adam(network.widths, state, points, labels, alpha=0, learning_rate=0.1, earlier_steps=0)
+    backpropagation, mean, square = Backpropagation(network), 0, 0
+    for step, batch in enumerate(np.split(np.arange(500), [200, 400]), 1):
+        backpropagation.run(points[batch], labels[batch])
+        mean = 0.9 * mean + 0.1 * backpropagation.gradient
+        square = 0.999 * square + 0.001 * backpropagation.gradient**2
+        change = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        network.parameters[:] -= 0.1 * change
+    assert state[0] == pytest.approx(network.parameters)
+
+
 def test_the_loss_covers_nine_tenths_and_penalises_weights_but_not_biases(spark):
     points, labels = rings(500)
     frozen = Perceptron(alpha=2.0, hidden_layer_sizes=(5,), learning_rate_init=0.0, max_epochs=3)
     model = frozen.fit(training_set(spark, points, labels))
     network = Network(model.widths, np.array(model.parameters))
     trained = brute.fold_positions(range(500), labels) % 10 > 0
-    penalty = 2.0 / 400 * sum(np.square(weights).sum() for weights, _ in network.layers())
+    penalty = 2.0 / 400 * sum(np.square(layer[:-1]).sum() for layer in network.layers())
     expected = mean_log_loss(network, points[trained], labels[trained]) + penalty
     assert model.losses == pytest.approx([expected] * 3, rel=1e-5)
     assert not model.converged
