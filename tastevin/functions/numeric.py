@@ -35,6 +35,15 @@ def finite(value: str) -> str:
     return f"if(abs({value}) < {INFINITY}, {value}, NULL)"
 
 
+def hundredths(value: str) -> str:
+    """``value`` as a whole number of hundredths, with halves rounded away from zero.
+
+    Only values near a half go through ``round``, whose decimal arithmetic is slow.
+    """
+    nearest = f"rint(100 * {value})"
+    return f"if(abs(100 * {value} - {nearest}) < 0.4D, {nearest}, rint(100 * round({value}, 2)))"
+
+
 def share_or_zero(part: str, whole: str) -> str:
     """``part / whole``, with 0 for an empty whole."""
     return f"coalesce(try_divide({part}, {whole}), 0D)"

@@ -6,10 +6,9 @@ a search costs as many Spark jobs as its slowest single fit.
 """
 
 import math
-import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -124,7 +123,7 @@ class TrainingSet:
     features: Sequence[str]
     class_sizes: tuple[int, int]
     seed: int = SEED
-    _ordering: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
+    has_positions: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], seed: int = SEED) -> "TrainingSet":
@@ -147,15 +146,13 @@ class TrainingSet:
         """``row_id``, ``label`` and the features as the array ``point``."""
         return self.rows.selectExpr("row_id", "label", f"{vector(self.features)} AS point")
 
-    @property
-    def ordered(self) -> DataFrame:
-        """The points with their ``position`` in the fold order, computed once for all models."""
-        with self._ordering:
-            return self._ordered
-
     @cached_property
-    def _ordered(self) -> DataFrame:
-        return materialize(with_fold_order(self.points, self.class_sizes, self.seed))
+    def ordered(self) -> DataFrame:
+        """The points with their ``position`` in the fold order, which the rows may bring along."""
+        rows = self.rows
+        if not self.has_positions:
+            rows = materialize(with_fold_order(rows, self.class_sizes, self.seed))
+        return rows.selectExpr("row_id", "label", f"{vector(self.features)} AS point", "position")
 
     def require_both_classes(self) -> None:
         """Raise unless there is something to tell apart."""

@@ -12,8 +12,9 @@ reaches most cells; the join then stays exact and its tasks bounded, but it prun
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,18 +72,25 @@ class NeighborJoin:
         n_stored = stored.count() if n_stored is None else n_stored
         queries = _conformed(queries, -1).withColumn("metric", F.explode(F.lit(list(self.metrics))))
         stored = self._without_surplus_copies(_conformed(stored, -2))
-        if n_stored <= self.cell_points:
-            return self._in_one_cell(queries, stored, n_queries)
+        if n_stored > self.cell_points:
+            return self._across_cells(queries, materialize(stored))
+        # So few stored points make a single cell, and there is nothing to route or to merge.
+        slices = max(1, math.ceil(n_queries / self._queries_per_tile(queries, n_queries)))
+        layout = ("*", "0L AS first_tile", f"{slices} AS query_slices", "1 AS stored_slices")
+        sides = (queries.selectExpr(*layout), stored.selectExpr(*layout))
+        return self._on_tiles(*sides, slices, self._match, _MATCHES)
 
-        stored = materialize(stored)
+    def _across_cells(self, queries: DataFrame, stored: DataFrame) -> DataFrame:
         n_stored = stored.count()
         cells = Cells.of_table(stored, n_stored, ((n_stored - 1) // self.cell_points).bit_length())
-        stored, queries = (
-            materialize(side.withColumn("cell", cells.column())) for side in (stored, queries)
+        queries, stored = (
+            materialize(side.withColumn("cell", cells.column())) for side in (queries, stored)
         )
-        visits = materialize(self._visits(queries, stored, n_queries, cells))
-        visitors, hosts, n_tiles = self._sliced(visits, stored, visits.count(), cells.count)
-        return self._merged(_on_tiles(visitors, hosts, n_tiles, self._match, _MATCHES))
+        sizes = _cell_sizes(stored, cells.count)
+        at_home = self._sliced(queries, stored, sizes, for_radii=True)
+        visits = materialize(self._on_tiles(*at_home, partial(self._route, cells), _VISITS))
+        visiting = self._sliced(visits, stored, sizes, for_radii=False)
+        return self._merged(self._on_tiles(*visiting, self._match, _MATCHES))
 
     def _without_surplus_copies(self, stored: DataFrame) -> DataFrame:
         copies = Window.partitionBy(F.xxhash64("point"), "point", "fold").orderBy("row_id")
@@ -93,87 +101,88 @@ class NeighborJoin:
         cores = queries.sparkSession.sparkContext.defaultParallelism
         return min(self.tile_queries, max(FEWEST_TILE_QUERIES, math.ceil(n_queries / cores)))
 
-    def _in_one_cell(self, queries: DataFrame, stored: DataFrame, n_queries: int) -> DataFrame:
-        """With so few stored points there is nothing to route or to merge."""
-        n_tiles = max(1, math.ceil(n_queries / self._queries_per_tile(queries, n_queries)))
-        layout = ("*", "0 AS cell", f"{n_tiles} AS query_slices", "1 AS stored_slices")
-        sides = (queries.selectExpr(*layout), stored.selectExpr(*layout))
-        return _on_tiles(*sides, n_tiles, self._match, _MATCHES)
-
     def _sliced(
-        self, queries: DataFrame, stored: DataFrame, n_queries: int, n_cells: int
+        self, queries: DataFrame, stored: DataFrame, stored_sizes: np.ndarray, for_radii: bool
     ) -> tuple[DataFrame, DataFrame, int]:
-        """Tell both sides how many slices their cell needs, and estimate the number of tiles."""
-        per_tile = self._queries_per_tile(queries, n_queries)
-        slices = [
-            side.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {size})) AS {name}"))
-            for side, size, name in (
-                (queries, per_tile, "query_slices"),
-                (stored, 2 * self.cell_points, "stored_slices"),
-            )
-        ]
-        layout = broadcast_if_small(slices[0].join(slices[1], "cell"), n_cells)
-        n_tiles = n_queries // per_tile + n_cells
-        return queries.join(layout, "cell"), stored.join(layout, "cell"), n_tiles
-
-    def _visits(
-        self, queries: DataFrame, stored: DataFrame, n_queries: int, cells: Cells
-    ) -> DataFrame:
-        """Each query with its radius, once for every cell that it has to search."""
+        """Both sides with the slice counts and first tile number of their cell, and the tile count.
 
-        def route(rows: pa.Table) -> pa.Table:
-            visits = []
-            for _, asking, points, power, radii in self._requests(rows):
-                reached, senders = zip(*cells.within(points, self.reach * radii, power))
-                chosen = np.concatenate(senders)
-                cell = np.repeat(reached, [len(part) for part in senders])
-                visits.append(
-                    asking.select([*_QUERY_COLUMNS, "point"])
-                    .take(chosen)
-                    .append_column("radius", pa.array(radii[chosen]))
-                    .append_column("cell", pa.array(cell, pa.int32()))
-                )
-            return pa.concat_tables(visits or [pa.table({})])
-
-        queries, stored, n_tiles = self._sliced(queries, stored, n_queries, cells.count)
-        # Any k points bound a radius, so one slice of an overfull cell is enough here.
-        stored = stored.where("pmod(hash(row_id), stored_slices) = 0")
-        sides = (side.withColumn("stored_slices", F.lit(1)) for side in (queries, stored))
-        return _on_tiles(*sides, n_tiles, route, _VISITS)
-
-    def _match(self, rows: pa.Table) -> pa.Table:
+        Any k points bound a radius, so one stored slice of an overfull cell is enough for that.
+        """
+        query_sizes = _cell_sizes(queries, len(stored_sizes))
+        query_slices = -(-query_sizes // self._queries_per_tile(queries, query_sizes.sum()))
+        parts = np.maximum(1, -(-stored_sizes // (2 * self.cell_points)))
+        stored_slices = np.ones_like(parts) if for_radii else parts
+        tiles = query_slices * stored_slices
+        layout = {
+            "cell": np.arange(len(tiles), dtype=np.int32),
+            "first_tile": tiles.cumsum() - tiles,
+            "query_slices": query_slices,
+            "stored_slices": stored_slices,
+            "parts": parts,
+        }
+        visited = queries.sparkSession.createDataFrame(pa.table(layout).filter(tiles > 0))
+        visited = broadcast_if_small(visited, len(tiles))
+        hosts = stored.join(visited, "cell").where("pmod(hash(row_id), parts) < stored_slices")
+        return queries.join(visited, "cell"), hosts, max(1, int(tiles.sum()))
+
+    def _route(self, cells: Cells, tile: Tile | None, asking: pa.Table, power: int) -> pa.Table:
+        """Each query with its radius, once for every cell that it has to search."""
+        points = matrix(asking["point"])
+        radii = np.full(len(points), np.inf)
+        if tile:
+            distinct, copy_of = _distinct(asking)
+            radii = tile.radii(*_points_and_folds(distinct), power)[copy_of]
+        reached, senders = zip(*cells.within(points, self.reach * radii, power))
+        rows = np.concatenate(senders)
+        cell = np.repeat(np.int32(reached), [len(part) for part in senders])
+        visits = asking.select([*_QUERY_COLUMNS, "point"]).take(rows)
+        return visits.append_column("radius", [radii[rows]]).append_column("cell", [cell])
+
+    def _match(self, tile: Tile | None, asking: pa.Table, power: int) -> pa.Table:
         """The best matches within one tile, for the queries that have any."""
-        matches = []
-        for tile, asking, points, power, radii in self._requests(rows):
-            if tile is not None:
-                pairs = tile.nearest(points, asking["fold"].to_numpy(), power, radii)
-                matched, starts = np.unique(pairs.query, return_index=True)
-                entries = pa.StructArray.from_arrays(
-                    [pairs.distance, tile.ids[pairs.stored], tile.labels[pairs.stored]],
-                    ["distance", "row_id", "label"],
-                )
-                lists = pa.ListArray.from_arrays(np.append(starts, len(entries)), entries)
-                matches.append(
-                    asking.select(_QUERY_COLUMNS).take(matched).append_column("neighbors", lists)
-                )
-        return pa.concat_tables(matches or [pa.table({})])
-
-    def _requests(self, rows: pa.Table) -> Iterator[tuple]:
-        """Per metric: a tile's stored points, if any, and its queries, points, power and radii."""
-        stored = rows.filter(pc.field("metric").is_null())
-        tile = Tile(stored, self.k) if len(stored) else None
-        for metric in self.metrics:
-            asking, power = rows.filter(pc.field("metric") == metric), METRICS[metric]
-            if not len(asking):
-                continue
-            points = matrix(asking["point"])
-            if "radius" in rows.column_names:
-                radii = asking["radius"].to_numpy()
-            elif tile is None:
-                radii = np.full(len(points), np.inf)
-            else:
-                radii = tile.radii(points, asking["fold"].to_numpy(), power)
-            yield tile, asking, points, power, radii
+        if not tile:
+            return pa.table({})
+        distinct, copy_of = _distinct(asking)
+        request = (*_points_and_folds(distinct), power)
+        routed = "radius" in asking.column_names
+        pairs = tile.nearest(*request, np.array(distinct["radius"]) if routed else tile.radii(*request))
+        entries = pa.StructArray.from_arrays(
+            [pairs.distance, tile.ids[pairs.stored], tile.labels[pairs.stored]],
+            ["distance", "row_id", "label"],
+        )
+        starts = np.searchsorted(pairs.query, np.arange(len(distinct) + 1))
+        lists = pa.ListArray.from_arrays(starts, entries).take(copy_of)
+        matches = asking.select(_QUERY_COLUMNS).append_column("neighbors", lists)
+        return matches.filter(np.diff(starts)[copy_of] > 0)
+
+    def _on_tiles(
+        self, queries: DataFrame, stored: DataFrame, n_tiles: int, work: Callable, schema: str
+    ) -> DataFrame:
+        """Pair every query slice of a cell with every stored slice, and ``work`` on each metric."""
+
+        def on_tile(rows: pa.Table) -> pa.Table:
+            hosts = rows.filter(pc.field("metric").is_null())
+            tile = Tile(hosts, self.k) if len(hosts) else None
+            asking = {METRICS[name]: rows.filter(pc.field("metric") == name) for name in self.metrics}
+            results = [work(tile, part, power) for power, part in asking.items() if len(part)]
+            return pa.concat_tables(results or [pa.table({})])
+
+        own = "pmod(hash(row_id), {0}_slices) AS {0}_slice"
+        every = "explode(sequence(0, {0}_slices - 1)) AS {0}_slice"
+        rows = queries.selectExpr("*", own.format("query"), every.format("stored")).unionByName(
+            stored.selectExpr("*", own.format("stored"), every.format("query")),
+            allowMissingColumns=True,
+        )
+        needed = [name for name in (*_QUERY_COLUMNS, "point", "radius") if name in rows.columns]
+        tasks = min(n_tiles, MOST_TASKS)
+        # Tiles are light in bytes but heavy in work, so they are dealt out evenly, not by hash.
+        return (
+            rows.selectExpr(*needed, "first_tile + query_slice * stored_slices + stored_slice tile")
+            .selectExpr("*", f"int(tile % {tasks}) AS task")
+            .repartitionById(tasks, "task")
+            .groupBy("tile", "task")
+            .applyInArrow(on_tile, schema)
+        )
 
     def _merged(self, matches: DataFrame) -> DataFrame:
         """Only the k lists with the best heads can contribute, so a query gathers k^2 at most."""
@@ -198,27 +207,20 @@ def _conformed(rows: DataFrame, no_fold: int) -> DataFrame:
     )
 
 
-def _on_tiles(
-    queries: DataFrame,
-    stored: DataFrame,
-    n_tiles: int,
-    work: Callable[[pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Pair every query slice of a cell with every stored slice, and run ``work`` on each pair."""
-    own = "pmod(hash(row_id), {0}_slices) AS {0}_slice"
-    every = "explode(sequence(0, {0}_slices - 1)) AS {0}_slice"
-    rows = queries.selectExpr("*", own.format("query"), every.format("stored")).unionByName(
-        stored.selectExpr("*", own.format("stored"), every.format("query")),
-        allowMissingColumns=True,
-    )
-    # Tiles are small in bytes but heavy in work, so they are dealt out rather than left to coalesce.
-    tasks = min(n_tiles, MOST_TASKS)
-    return (
-        rows.selectExpr("*", "bigint(query_slice) * stored_slices + stored_slice AS tile")
-        .selectExpr("*", f"int(pmod(hash(cell) + tile, {tasks})) AS task")
-        .drop("query_slice", "query_slices", "stored_slice", "stored_slices")
-        .repartitionById(tasks, "task")
-        .groupBy("task", "cell", "tile")
-        .applyInArrow(lambda rows: work(rows), schema)
-    )
+def _cell_sizes(rows: DataFrame, n_cells: int) -> np.ndarray:
+    counts = rows.groupBy("cell").count().toArrow()
+    sizes = np.zeros(n_cells, np.int64)
+    sizes[counts["cell"].to_numpy()] = counts["count"]
+    return sizes
+
+
+def _points_and_folds(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return matrix(rows["point"]), rows["fold"].to_numpy()
+
+
+def _distinct(asking: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The distinct queries, so that copies are searched for once, and which one each row copies."""
+    keys = np.column_stack(_points_and_folds(asking))
+    as_bytes = keys.view(f"V{keys[0].nbytes}").ravel()
+    _, firsts, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return asking.take(firsts), copy_of

@@ -8,18 +8,22 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastevin.functions.power import signed_log
 from tastevin.operators.ordering import so_far
 from tastevin.runtime import small_table
 
 SEED = 42
-HASH_DIGITS = 32
-# Each pass of the search for a cut reads this many more hash digits, for 4,096 counts per class.
-DIGITS_PER_PASS = 3
-# Once no more rows than this share the cut's digits, their whole hashes are listed.
+# A hash's first digits are read as an integer, its rough place in the order.
+HASH_DIGITS, PLACE_DIGITS = 32, 15
+# Places are counted in bins whose width is their distance from the expected cut over this figure.
+# That makes fewer than 90,000 bins per class.
+BIN_FINENESS = 1024
+# A bin with no more rows than this may have its whole hashes listed.
 LISTED_HASHES = 65_536
 # Folds are numbered within hash buckets: 4,096 per class, or 65,536 above this many rows.
 FINE_BUCKETS_FROM = 2**32
@@ -62,16 +66,18 @@ def shuffle_key(purpose: str, seed: int) -> str:
 def split_rows(rows: DataFrame, test_share: float = 0.25, seed: int = SEED) -> Split:
     """Set ``test_share`` of the rows aside, rounded up, keeping the class shares.
 
-    The rows are never sorted or shuffled. Histograms of hash prefixes home in on the last training
-    hash of each class, in two scans for a hundred million rows and three for a trillion. The split
-    is then a comparison with that hash.
+    The rows are never sorted or shuffled. A histogram of the hashes, finest where the cut is expected,
+    finds the last training hash of each class: in one or two scans, even for a trillion rows. The
+    split is then a comparison with that hash.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
     key = shuffle_key("split", seed)
-    keys = rows.selectExpr("label", f"{key} AS key")
-    histograms = _prefix_counts(keys, ("", ""), DIGITS_PER_PASS)
-    sizes = [sum(count for _, count in histogram) for histogram in histograms]
+    keys = rows.selectExpr("label", f"{key} AS key").selectExpr(
+        "*", f"bigint(conv(left(key, {PLACE_DIGITS}), 16, 10)) AS place"
+    )
+    histograms = _histograms(keys, _bin_around(int((1 - test_share) * 16**PLACE_DIGITS)))
+    sizes = [sum(each.size for each in histogram) for histogram in histograms]
     quotas = training_quotas(sizes, test_share)
     cuts = _keys_at_ranks(keys, histograms, quotas)
     side = f"if({key} <= if(label = 0, '{cuts[0]}', '{cuts[1]}'), 'train', 'test')"
@@ -115,40 +121,57 @@ def with_fold_order(rows: DataFrame, class_sizes: Sequence[int], seed: int = SEE
     )
 
 
-def _prefix_counts(keys: DataFrame, within: Sequence[str | None], digits: int) -> list[list[tuple]]:
-    """Per class, the sorted counts of hash prefixes that extend that class's entry of ``within``."""
-    wanted = " OR ".join(
-        f"(label = {label} AND startswith(key, '{prefix}'))"
-        for label, prefix in enumerate(within)
-        if prefix is not None
-    )
-    chosen = keys.where(wanted) if any(within) else keys
-    table = chosen.groupBy("label", F.substring("key", 1, digits)).count().toArrow()
+class _Bin(NamedTuple):
+    """Rows that are neighbours in hash order. A bin of a single hash is named by it."""
+
+    name: int | str
+    first_place: int
+    last_place: int
+    size: int
+
+    @property
+    def last_key(self) -> str:
+        """A bound that the hashes of this bin do not exceed, while all later ones do."""
+        if isinstance(self.name, str):
+            return self.name
+        return f"{self.last_place:0{PLACE_DIGITS}x}".ljust(HASH_DIGITS, "f")
+
+
+def _bin_around(expected: int | str) -> str:
+    return f"floor({BIN_FINENESS} * {signed_log(f'place - {expected}')})"
+
+
+def _histograms(keys: DataFrame, name: str) -> list[list[_Bin]]:
+    """Each class's bins in hash order, given the SQL that names a row's bin."""
+    bins = keys.groupBy("label", F.expr(name).alias("name"))
+    table = bins.agg(F.min("place"), F.max("place"), F.count("*")).toArrow().sort_by("name")
     histograms = [[], []]
-    for label, prefix, count in zip(*(column.to_pylist() for column in table.columns)):
-        if label not in (0, 1) or prefix is None:
+    for label, *figures in zip(*(column.to_pylist() for column in table.columns)):
+        if label not in (0, 1) or None in figures:
             raise ValueError("Every row needs a row_id and a label of 0 or 1")
-        histograms[label].append((prefix, count))
-    return [sorted(histogram) for histogram in histograms]
+        histograms[label].append(_Bin(*figures))
+    return histograms
 
 
 def _keys_at_ranks(keys: DataFrame, histograms: list, ranks: Sequence[int]) -> list[str]:
-    """The hash at the given rank, from 1, within each class; the empty string for rank 0."""
-    digits = DIGITS_PER_PASS
+    """A bound on the first ``rank`` hashes of each class, opening up the bin it falls in as needed."""
     while True:
-        prefixes, ranks, counts = zip(*map(_locate, histograms, ranks))
-        if ranks == counts:
-            return [prefix.ljust(HASH_DIGITS, "f") if prefix else "" for prefix in prefixes]
-        if digits >= HASH_DIGITS:
+        bins, ranks = zip(*map(_locate, histograms, ranks))
+        if ranks == tuple(each.size for each in bins):
+            return [each.last_key for each in bins]
+        crowded = [each for each in bins if each.size > LISTED_HASHES]
+        if any(each.size > 1 and isinstance(each.name, str) for each in bins):
             raise ValueError("row_id must be unique")
-        digits = HASH_DIGITS if max(counts) <= LISTED_HASHES else digits + DIGITS_PER_PASS
-        histograms = _prefix_counts(keys, prefixes, digits)
-
-
-def _locate(histogram: list[tuple], rank: int) -> tuple[str | None, int, int]:
-    """The prefix that holds a rank, the rank within that prefix, and the prefix's row count."""
-    for prefix, count in histogram:
-        if 0 < rank <= count:
-            return prefix, rank, count
-        rank -= count
-    return None, 0, 0
+        first, last = (f"if(label = 0, {bins[0][end]}L, {bins[1][end]}L)" for end in (1, 2))
+        divisible = any(each.first_place < each.last_place for each in crowded)
+        name = _bin_around(f"({first} + {last}) DIV 2") if divisible else "key"
+        histograms = _histograms(keys.where(f"place BETWEEN {first} AND {last}"), name)
+
+
+def _locate(histogram: list[_Bin], rank: int) -> tuple[_Bin, int]:
+    """The bin that holds a rank, counted from 1, and the rank within it. Rank 0 has an empty bin."""
+    for each in histogram:
+        if 0 < rank <= each.size:
+            return each, rank
+        rank -= each.size
+    return _Bin("", 0, -1, 0), 0

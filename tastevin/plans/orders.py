@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastevin.functions.numeric import hundredths
 from tastevin.operators import profile
 from tastevin.operators.prepare import complete, with_label
 from tastevin.plans.classifiers import LINEAR_CLASSIFIERS
@@ -16,13 +17,12 @@ __all__ = ["order_linear_study", "order_top_mean_diff"]
 
 HIGH_VALUE = 300_000
 
-# Sums of decimals do not depend on the order of the lines, so neither do labels and splits.
-_EXACT_SUM = "sum(CAST({} AS decimal(28, 2)))".format
+# Sums of whole hundredths are exact, so no label depends on the order in which lines are added.
 ORDER_FEATURES = {
     "n_lines": "double(count(*))",
     "total_qty": "sum(l_quantity)",
-    "avg_discount": f"double({_EXACT_SUM('l_discount')}) / count(*)",
-    "avg_tax": f"double({_EXACT_SUM('l_tax')}) / count(*)",
+    "avg_discount": f"avg({hundredths('l_discount')}) / 100",
+    "avg_tax": f"avg({hundredths('l_tax')}) / 100",
     "max_price": "max(l_extendedprice)",
     "min_price": "min(l_extendedprice)",
 }
@@ -45,7 +45,7 @@ def order_linear_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_orders(lines: DataFrame) -> DataFrame:
     """One row per order, with its features and whether its prices sum to ``HIGH_VALUE``."""
-    aggregates = ORDER_FEATURES | {"revenue": _EXACT_SUM("l_extendedprice")}
+    aggregates = ORDER_FEATURES | {"revenue": f"sum({hundredths('l_extendedprice')}) / 100"}
     orders = (
         complete(lines, ["l_quantity", "l_extendedprice", "l_discount", "l_tax"])
         .groupBy(F.col("l_orderkey").alias("row_id"))

@@ -26,9 +26,9 @@ __all__ = [
 _SCALED_COLUMNS = ("row_id", "split", "label", *FEATURES)
 
 
-def prepared_wines(spark: SparkSession, data_dir: str, power: bool = True) -> Prepared:
-    """The wines split 75/25 and z-scored, by default after a power transform."""
-    return prepare(labelled_wines(spark, data_dir), FEATURES, power)
+def prepared_wines(spark: SparkSession, data_dir: str, **options) -> Prepared:
+    """The wines split 75/25 and scaled; the options are those of ``prepare``."""
+    return prepare(labelled_wines(spark, data_dir), FEATURES, **options)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

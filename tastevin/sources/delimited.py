@@ -5,25 +5,18 @@ file was bad. Deliveries reorder, omit and add columns, so this reader matches t
 file, with built-in string and array functions.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tastevin.functions import fields
 from tastevin.functions.numeric import INFINITY, quoted
 from tastevin.runtime import keep_code_compiled, materialize
 
-# Field texts that stand for "no value".
-NULL_WORDS = ("", "NA", "N/A", "NaN", "null")
-DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-INTEGER = r"\A[+-]?[0-9]{1,18}\z"
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
-# The text between a field's quotes. Possessive, so that a long field needs no backtracking stack.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_BARE_NUMBER = r"-?+[0-9]{1,18}+(?:\.[0-9]++)?+"
+# The first non-empty line of a text, after an optional byte-order mark.
+_FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
 @dataclass(frozen=True)
@@ -40,6 +33,10 @@ class Field:
             return f"({value} = rint({value}) AND {value} >= {-(2**31)} AND {value} < {2**31})"
         return f"(abs({value}) < {INFINITY})"
 
+    def typed(self, value: str) -> str:
+        """SQL that turns a parsed double into this column."""
+        return f"try_cast({value} AS {'int' if self.whole else 'double'}) AS {quoted(self.column)}"
+
 
 @dataclass(frozen=True)
 class DelimitedFormat:
@@ -53,35 +50,35 @@ class DelimitedFormat:
     fields: tuple[Field, ...]
     separator: str = ";"
 
+    def headers_of_texts(self, files: DataFrame, text: str) -> DataFrame:
+        """Replace the whole files in the column ``text`` by their ``header``, if they have one."""
+        first_line = f"nullif(regexp_extract({quoted(text)}, r'{_FIRST_LINE}'), '') AS header_line"
+        headers = self._with_header(files.selectExpr("*", first_line))
+        return headers.drop(text, "header_line", "positions")
+
     def lines_of_texts(self, files: DataFrame, text: str, chunk_lines: int = 1024) -> DataFrame:
         """The lines of a table that holds one whole file per row, in the column ``text``.
 
         Files are dealt out in chunks of lines, so that a very large one is parsed by many tasks.
         """
-        keys = [name for name in files.columns if name != text]
-        whole = F.col(text)
-        body = F.when(whole.startswith(BYTE_ORDER_MARK), F.substr(whole, F.lit(2))).otherwise(whole)
-        split = (
-            files.select(*keys, F.replace(body, F.lit("\r\n"), F.lit("\n")).alias("body"))
-            .withColumn("lines", F.split("body", "\n"))
-            .withColumn("header_no", F.regexp_instr("body", F.lit("[^\n]")))
-            .withColumn("header_line", F.expr("get(lines, header_no - 1)"))
-        )
-        chunks = self._with_header(split).selectExpr(
-            *map(quoted, keys),
-            "header",
-            "positions",
-            "header_no",
-            f"""inline(transform(
-                sequence(1, array_size(lines), {chunk_lines}),
-                start -> named_struct('start', start, 'chunk', slice(lines, start, {chunk_lines}))
-            ))""",
+        keys, text = [quoted(name) for name in files.columns if name != text], quoted(text)
+        unmarked = rf"if(startswith({text}, '\uFEFF'), substring({text}, 2), {text})"
+        chunk = f"named_struct('start', start, 'chunk', slice(lines, start, {chunk_lines}))"
+        chunks = (
+            files.selectExpr(*keys, rf"replace({unmarked}, '\r\n', '\n') AS body")
+            .selectExpr(*keys, r"split(body, '\n') lines", r"regexp_instr(body, '[^\n]') header_no")
+            .selectExpr(*keys, "lines", "header_no", "get(lines, header_no - 1) AS header_line")
+            .selectExpr(
+                *keys,
+                "header_no",
+                "header_line",
+                f"inline(transform(sequence(1, array_size(lines), {chunk_lines}), start -> {chunk}))",
+            )
         )
         return (
-            chunks.repartition(*keys, "start")
+            self._with_header(chunks.repartition(*keys, "start"))
             .selectExpr("*", "posexplode(chunk) AS (offset, line)")
-            .withColumn("line_no", F.expr("bigint(start + offset)"))
-            .transform(_non_empty_lines, keys)
+            .transform(_non_empty_lines, keys, "start + offset")
         )
 
     def lines_of_folder(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -113,11 +110,8 @@ class DelimitedFormat:
             .withColumn("header_no", F.min("head_no").over(in_file))
             .withColumn("header_line", F.min_by("head.line", "head_no").over(in_file))
         )
-        return (
-            raw.join(self._with_header(blocks), ["file_path", "block"])
-            .withColumn("line_no", F.expr("serial + shift"))
-            .transform(_non_empty_lines, ["file_path"])
-        )
+        lines = raw.join(self._with_header(blocks), ["file_path", "block"])
+        return _non_empty_lines(lines, ["file_path"], "serial + shift")
 
     def parse(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per data line: its typed fields, or why it is rejected.
@@ -126,33 +120,28 @@ class DelimitedFormat:
         ``line_text``, and ``column_name`` names its leftmost bad value.
         """
         keep_code_compiled(lines.sparkSession)
-        values = [f"get(numbers, positions[{i}])" for i in range(len(self.fields))]
+        line = ("line", self.separator)
+        numbers = f"""if({fields.is_plain(*line)},
+            CAST({fields.split_plain(*line)} AS array<double>),
+            transform({fields.split_values(*line)}, value -> {fields.to_number("value")}))"""
+        wanted = list(enumerate(self.fields))
+        values = ", ".join(f"get(numbers, positions[{at}]) AS value{at}" for at, _ in wanted)
         faults = ", ".join(
-            f"if(NOT {field.accepts(f'col{i + 1}')}, positions[{i}], NULL)"
-            for i, field in enumerate(self.fields)
-        )
-        numbers = F.when(self._is_plain, self._plain_cells.cast("array<double>")).otherwise(
-            F.transform(self._cells, _number_or_nan)
+            f"if(NOT {field.accepts(f'value{at}')}, positions[{at}], NULL)" for at, field in wanted
         )
         reason = "CASE WHEN too_long THEN 'too_many_fields' WHEN fault >= 0 THEN 'bad_value' END"
+        # Exploding a single element keeps Catalyst from copying the parsing into later filters.
+        once = f"inline(array(struct({values}, size(numbers) > size(header) AS too_long)))"
         return (
             lines.where("NOT is_header")
-            .withColumn("numbers", numbers)
-            # Exploding one element keeps Catalyst from copying the parsing into later filters.
-            .selectExpr(
-                "*",
-                f"inline(array(struct({', '.join(values)}, size(numbers) > size(header) too_long)))",
-            )
-            .withColumn("fault", F.expr(f"least({faults}, NULL)"))
-            .withColumn("reason", F.expr(reason))
+            .selectExpr("*", f"{numbers} AS numbers")
+            .selectExpr("*", once)
+            .selectExpr("*", f"least({faults}, NULL) AS fault")
+            .selectExpr("*", f"{reason} AS reason")
             .selectExpr(
                 *map(quoted, keys),
                 "line_no",
-                *(
-                    f"try_cast(col{i + 1} AS {'int' if field.whole else 'double'})"
-                    f" AS {quoted(field.column)}"
-                    for i, field in enumerate(self.fields)
-                ),
+                *(field.typed(f"value{at}") for at, field in wanted),
                 "reason",
                 "if(too_long, NULL, get(header, fault)) AS column_name",
                 "if(reason IS NULL, NULL, line) AS line_text",
@@ -165,23 +154,23 @@ class DelimitedFormat:
         A column is ``string`` if a value is no finite number, ``bigint`` if it holds integers and
         no null, and otherwise ``double``. Lines with too many fields are ignored.
         """
-        split = F.when(F.col("plain"), self._plain_cells).otherwise(self._cells)
+        line = ("line", self.separator)
+        split = f"if(plain, {fields.split_plain(*line)}, {fields.split_values(*line)})"
         cells = (
-            lines.withColumn("plain", self._is_plain)
-            .withColumn("split", split)
-            .withColumn("cells", F.explode(F.array("split")))
-            .where("size(cells) <= size(header)")
-            .selectExpr("*", "explode(sequence(0, size(header) - 1)) AS column_pos")
-            .withColumn("cell", F.expr("if(is_header, NULL, get(cells, column_pos))"))
+            lines.selectExpr("*", f"{fields.is_plain(*line)} AS plain")
+            .selectExpr("*", f"{split} AS cells")
+            .selectExpr(
+                "*",
+                "posexplode(if(size(cells) > size(header), NULL, header)) (column_pos, column_name)",
+            )
+            .selectExpr("*", "if(is_header, NULL, get(cells, column_pos)) AS cell")
         )
-        numeric = f"plain OR cell RLIKE r'{DECIMAL}' AND abs(try_cast(cell AS double)) < {INFINITY}"
-        whole = f"if(plain, NOT contains(cell, '.'), cell RLIKE r'{INTEGER}')"
-        column_name = F.expr("header[column_pos] AS column_name")
-        counts = cells.groupBy(*keys, "column_pos", column_name).agg(
-            F.count("cell").alias("n_values"),
-            F.expr("count_if(cell IS NULL AND NOT is_header)").alias("n_null"),
-            F.expr(f"count(cell) FILTER (WHERE {numeric})").alias("n_numbers"),
-            F.expr(f"count(cell) FILTER (WHERE {whole})").alias("n_integers"),
+        whole = f"if(plain, NOT contains(cell, '.'), {fields.is_integer('cell')})"
+        counts = cells.groupBy(*keys, "column_pos", "column_name").agg(
+            F.expr("count(cell) AS n_values"),
+            F.expr("count_if(cell IS NULL AND NOT is_header) AS n_null"),
+            F.expr(f"count(cell) FILTER (WHERE plain OR {fields.is_number('cell')}) AS n_numbers"),
+            F.expr(f"count(cell) FILTER (WHERE {whole}) AS n_integers"),
         )
         return counts.selectExpr(
             *map(quoted, keys),
@@ -196,37 +185,10 @@ class DelimitedFormat:
 
     def _with_header(self, rows: DataFrame) -> DataFrame:
         """Split ``header_line`` and find where each wanted field stands in it, or -1."""
+        names = F.expr(fields.split_fields("header_line", self.separator))
         wanted = F.lit([field.header for field in self.fields])
         positions = F.transform(wanted, lambda name: F.array_position("header", name) - 1)
-        return rows.withColumn("header", self._split("header_line")).withColumn(
-            "positions", positions.cast("array<int>")
-        )
-
-    def _split(self, line: str) -> Column:
-        """The unquoted fields of a line. An unclosed quote runs to the end of the line."""
-        field = f'{self._mark}((?:"{_QUOTED_TEXT}"?+)?+[^{self._mark}]*+)'
-        raw = F.regexp_extract_all(F.concat(F.lit(self.separator), line), F.lit(field))
-        return F.transform(raw, _unquote)
-
-    @property
-    def _mark(self) -> str:
-        return re.escape(self.separator)
-
-    @property
-    def _cells(self) -> Column:
-        """The values of ``line`` without surrounding spaces, and null for a null word."""
-        return F.transform(
-            self._split("line"), lambda raw: F.when(~F.trim(raw).isin(*NULL_WORDS), F.trim(raw))
-        )
-
-    @property
-    def _is_plain(self) -> Column:
-        """Whether ``line`` is only short bare numbers. Most are, and need no look at each field."""
-        return F.col("line").rlike(rf"\A{_BARE_NUMBER}(?:{self._mark}{_BARE_NUMBER})*+\z")
-
-    @property
-    def _plain_cells(self) -> Column:
-        return F.split("line", self._mark)
+        return rows.withColumn("header", names).withColumn("positions", positions.cast("array<int>"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -241,20 +203,12 @@ def rejected(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _unquote(raw: Column) -> Column:
-    """A field without its quotes. Text after the closing quote stays as it is."""
-    inner, rest = (F.regexp_extract(raw, rf'(?s)"({_QUOTED_TEXT})"?+(.*)', part) for part in (1, 2))
-    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
-    return F.when(raw.startswith('"'), unquoted).otherwise(raw)
-
-
-def _number_or_nan(cell: Column) -> Column:
-    """A cell as a double, with NaN for text that is no decimal number; null stays null."""
-    return F.when(~cell.rlike(DECIMAL), float("nan")).otherwise(cell.try_cast("double"))
-
-
-def _non_empty_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    is_header = F.expr("line_no = header_no").alias("is_header")
-    return lines.where("line != ''").select(
-        *keys, "header", "positions", "line_no", "line", is_header
+def _non_empty_lines(lines: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    return lines.where("line != ''").selectExpr(
+        *keys,
+        "header",
+        "positions",
+        f"bigint({number}) AS line_no",
+        "line",
+        f"{number} = header_no AS is_header",
     )

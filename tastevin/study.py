@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastevin.functions.numeric import quoted
 from tastevin.functions.text import settings_text
 from tastevin.models.knn import WEIGHTS, NearestNeighbors, NeighborModel
 from tastevin.models.linear import Discriminant, LinearModel, Logistic
@@ -19,8 +20,8 @@ from tastevin.models.training import TrainingSet
 from tastevin.operators import comparison, metrics, profile, roc
 from tastevin.operators.boxplot import BoxPlots
 from tastevin.operators.prepare import complete, incomplete, stack, with_feature_names
-from tastevin.operators.sampling import SEED, Split, split_rows
-from tastevin.runtime import concurrently, small_table
+from tastevin.operators.sampling import SEED, Split, split_rows, with_fold_order
+from tastevin.runtime import concurrently, materialize, small_table
 from tastevin.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -88,13 +89,17 @@ STANDARD_TUNINGS = {
 
 @dataclass(frozen=True)
 class Prepared:
-    """A split table before and after scaling, and the preprocessor fitted to its training rows."""
+    """A split table, the preprocessor fitted to its training rows, and those rows scaled."""
 
     raw: Split
     preprocessor: Preprocessor
-    scaled: Split
     train: TrainingSet
 
+    @cached_property
+    def scaled(self) -> Split:
+        """Both sides of the split after scaling."""
+        return replace(self.raw, rows=self.preprocessor.transform(self.raw.rows))
+
     @property
     def test(self) -> DataFrame:
         """The scaled test rows."""
@@ -134,20 +139,24 @@ def prepare(
     rows: DataFrame,
     features: Sequence[str],
     power: bool = True,
+    for_folds: bool = False,
     test_share: float = 0.25,
     seed: int = SEED,
 ) -> Prepared:
     """Split the complete rows, and scale both sides with figures from the training side alone.
 
-    Scaling happens once, before any cross-validation. ``rows`` is scanned several times, so store it
-    first if it is costly to compute.
+    Scaling happens once, before any cross-validation. With ``for_folds`` the training rows are put
+    in fold order and stored right away, so that all later passes read that copy. ``rows`` is scanned
+    several times; store it first if it is costly to compute.
     """
     raw = split_rows(complete(rows, features), test_share, seed)
-    preprocessor = Preprocessor.fit(raw.train, features, power)
-    scaled = replace(raw, rows=preprocessor.transform(raw.rows))
-    return Prepared(
-        raw, preprocessor, scaled, TrainingSet(scaled.train, features, raw.train_sizes, seed)
-    )
+    train = raw.train
+    if for_folds:
+        needed = train.select("row_id", "label", *map(quoted, features))
+        train = materialize(with_fold_order(needed, raw.train_sizes, seed))
+    preprocessor = Preprocessor.fit(train, features, power)
+    scaled = TrainingSet(preprocessor.transform(train), features, raw.train_sizes, seed, for_folds)
+    return Prepared(raw, preprocessor, scaled)
 
 
 def preparation_tables(rows: DataFrame, prepared: Prepared) -> dict[str, DataFrame]:
@@ -203,7 +212,8 @@ def run_study(
     rows influence nothing that is fitted or tuned; only the final ranking rests on them.
     """
     spark = outputs.spark
-    prepared = prepare(rows, features, test_share=test_share, seed=seed)
+    searches = any(len(tuning.candidates) > 1 for tuning in tunings.values())
+    prepared = prepare(rows, features, for_folds=searches, test_share=test_share, seed=seed)
 
     def fit_and_store(name: str) -> Fitted:
         result = tunings[name].fit(prepared.train)

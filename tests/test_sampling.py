@@ -36,7 +36,7 @@ def test_a_tied_spare_place_goes_to_class_0():
 
 
 def test_narrowing_over_many_passes_finds_the_same_split(spark, scattered, monkeypatch):
-    monkeypatch.setattr(sampling, "DIGITS_PER_PASS", 1)
+    monkeypatch.setattr(sampling, "BIN_FINENESS", 1)
     monkeypatch.setattr(sampling, "LISTED_HASHES", 2)
     ids = np.arange(-2000, 3001)
     labels = (ids % 7 == 0).astype(int)
@@ -54,6 +54,13 @@ def test_tiny_and_one_class_tables(spark, labels):
     assert sorted(row.row_id for row in split.train.collect()) == expected.tolist()
 
 
+def test_a_side_of_an_earlier_split_can_be_split_again(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "LISTED_HASHES", 2)
+    rows = spark.range(100_000).selectExpr("id AS row_id", "int(id % 5 = 0) AS label")
+    again = split_rows(split_rows(rows).test.drop("split"))
+    assert tuples(again.train.groupBy("label").count()) == [(0, 15_000), (1, 3750)]
+
+
 def test_another_seed_gives_another_split_of_the_same_size(spark):
     rows = small_table(spark, THIRTEEN, SCHEMA)
     first, second = (tuples(split_rows(rows, seed=seed).test) for seed in (1, 2))
