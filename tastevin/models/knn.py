@@ -51,8 +51,9 @@ class NearestNeighbors:
         rows = train.ordered.withColumn("fold", F.col("position") % len(folds))
         matches = join_for(candidates).run(rows, rows, train.size, train.size)
         scored = votes(matches, candidates).groupBy("candidate", "fold")
+        correct = F.expr("int(prediction = label)")
         accuracies = np.zeros((len(candidates), len(folds)))
-        for candidate, fold, accuracy in scored.agg(F.expr("avg(int(prediction = label))")).collect():
+        for candidate, fold, accuracy in scored.agg(F.avg(correct)).collect():
             accuracies[candidate, fold] = accuracy
         return accuracies
 
@@ -67,7 +68,7 @@ class NeighborModel:
     n_points: int | None = None
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` and ``score`` by ``row_id``; they are null where a feature is missing."""
+        """Add ``prediction`` and ``score`` by ``row_id``, or nulls where a feature is missing."""
         queries = rows.where(all_finite(self.features)).selectExpr(
             "row_id", f"{vector(self.features)} AS point"
         )
@@ -117,7 +118,7 @@ def votes(matches: DataFrame, candidates: Sequence[NearestNeighbors]) -> DataFra
 
 
 def _positive_shares(neighbors: pa.Array, rules: Sequence[tuple[int, str]]) -> np.ndarray:
-    """For each list of neighbours (rows), class 1's share under each count and weighting (columns)."""
+    """Class 1's share of each list of neighbours (rows) by count and weighting (columns)."""
     most = max(count for count, _ in rules)
     present = np.arange(most) < neighbors.value_lengths().to_numpy()[:, None]
     entries = pc.list_slice(neighbors, 0, most).flatten()

@@ -117,7 +117,7 @@ def discriminants_by(rows: DataFrame, features: Sequence[str], by: Sequence[str]
 
 
 def with_outcome(rows: DataFrame, logit: Column) -> DataFrame:
-    """Add the ``prediction`` and ``score`` of a log-odds value, or nulls if it is no finite number."""
+    """Add the ``prediction`` and ``score`` of a log-odds value, or nulls if it is not finite."""
     score = f"if({is_finite('_logit')}, {sigmoid('_logit')}, NULL)"
     return (
         rows.withColumn("_logit", logit)

@@ -58,7 +58,7 @@ class Backpropagation:
         self._zeros = [np.zeros_like(buffer) for buffer in self._inputs]
 
     def run(self, points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Set ``gradient`` to that of the batch's mean log-loss, and return the batch's log-odds."""
+        """Set ``gradient`` to that of the batch's mean log-loss, and return the log-odds."""
         size = len(labels)
         inputs = [buffer[:size] for buffer in self._inputs]
         inputs[0][:, :-1] = points

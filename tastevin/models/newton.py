@@ -1,8 +1,8 @@
 """Fitting many penalised linear classifiers at once, with Newton steps summed over the shards.
 
-Each fit minimises ``|w|^2 / 2 + c * sum(loss(margin))`` with a free intercept. Newton's method needs
-five to ten passes where MLlib's L-BFGS needs dozens per fit, and here the passes are shared. A
-Hessian is quadratic in the number of weights, which suits up to a few thousand of them.
+Each fit minimises ``|w|^2 / 2 + c * sum(loss(margin))`` with a free intercept. Newton's method
+needs five to ten passes where MLlib's L-BFGS needs dozens per fit, and here the passes are shared.
+A Hessian is quadratic in the number of weights, which suits up to a few thousand of them.
 """
 
 import logging
@@ -68,7 +68,7 @@ class Solution(NamedTuple):
 def minimize(
     shards: Shards, problems: Sequence[Problem], loss: Loss, tolerance: float, max_passes: int
 ) -> list[Solution]:
-    """Solve all problems. One drops out when a step would gain under ``tolerance`` of its objective.
+    """Solve all problems, each until a step would gain under ``tolerance`` of its objective.
 
     Neighbouring problems that share a basis also share the work of expanding the rows.
     """
@@ -163,7 +163,8 @@ def _derivatives(
             signs = 2.0 * chunk.labels - 1
             masks = {fold: chunk.outside(fold) for fold in {each.held_out for each in problems}}
             used = np.array([masks[each.held_out] for each in problems])
-            values, slopes, curvatures = (used * part for part in loss(signs * (weights @ design.T)))
+            margins = signs * (weights @ design.T)
+            values, slopes, curvatures = (used * part for part in loss(margins))
             totals += values.sum(axis=1)
             gradients += (signs * slopes) @ design
             for hessian, curvature in zip(hessians, curvatures):

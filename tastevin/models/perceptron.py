@@ -1,8 +1,8 @@
 """A multilayer perceptron trained by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
-An epoch is one Spark job. Every shard runs mini-batch Adam over its own rows
-from the same start, and the results are averaged by row count. MLlib's network is no alternative: it
-has neither ReLU units, a weight penalty nor early stopping.
+An epoch is one Spark job. Every shard runs mini-batch Adam over its own rows from the same start,
+and the results are averaged by row count. MLlib's network is no alternative: it has neither ReLU
+units, a weight penalty nor early stopping.
 """
 
 import logging
@@ -36,7 +36,7 @@ MOST_MOMENTUM = 0.6
 
 @dataclass(frozen=True)
 class NetworkModel(StoredAsRow):
-    """The network of the best epoch, and the training loss and validation accuracy of all epochs."""
+    """The network of the best epoch, and every epoch's training loss and validation accuracy."""
 
     SCHEMA = (
         "features array<string>, widths array<int>, parameters array<double>,"
@@ -101,7 +101,8 @@ class Perceptron:
         candidates: Sequence["Perceptron"], train: TrainingSet, n_folds: int
     ) -> np.ndarray:
         """The accuracy of each candidate (rows) in each held-out fold (columns)."""
-        runs = [_Run.start(each, train, fold) for fold in train.folds(n_folds) for each in candidates]
+        folds = train.folds(n_folds)
+        runs = [_Run.start(candidate, train, fold) for fold in folds for candidate in candidates]
         with train.shards(len(runs)) as shards:
             _train(shards, runs, train.seed)
             accuracies = shards.accuracies([(run.best, run.held_out) for run in runs])
@@ -109,7 +110,7 @@ class Perceptron:
 
 
 class _Epoch(NamedTuple):
-    """What a shard needs for one epoch of one network. ``state`` is parameters and Adam's moments."""
+    """What a shard needs to train one network for an epoch."""
 
     widths: Sequence[int]
     state: np.ndarray
@@ -136,7 +137,8 @@ class _Run:
 
     @classmethod
     def start(cls, settings: Perceptron, train: TrainingSet, held_out: Fold | None) -> "_Run":
-        network = Network.initial((len(train.features), *settings.hidden_layer_sizes, 1), train.seed)
+        widths = (len(train.features), *settings.hidden_layer_sizes, 1)
+        network = Network.initial(widths, train.seed)
         state = np.zeros((3, len(network.parameters)), np.float32)
         state[0] = network.parameters
         return cls(settings, held_out, network, state)
@@ -178,11 +180,11 @@ def _train(shards: Shards, runs: Sequence[_Run], seed: int) -> None:
         for run, sums in zip(active, shards.total(_validate_and_train, epochs, values)):
             run.advance(sums, min(MOST_MOMENTUM, 1 - 1 / shards.count))
     if cut_short := sum(run.stale_epochs <= PATIENCE for run in runs):
-        log.warning("%d of %d networks reached their last epoch still improving", cut_short, len(runs))
+        log.warning("%d of %d networks were still improving at the end", cut_short, len(runs))
 
 
 def _validate_and_train(shard: Shard, epochs: Sequence[_Epoch]) -> Iterator[np.ndarray]:
-    """Per network: validation hits and rows, trained rows, and row-weighted loss, steps and state."""
+    """Per network: validation hits and rows, trained rows, and row-weighted loss, steps, state."""
     for epoch in epochs:
         usable = shard.outside(epoch.held_out)
         turn = shard.positions // (epoch.held_out.count if epoch.held_out else 1)

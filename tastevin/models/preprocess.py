@@ -27,10 +27,10 @@ ZERO_SKEW_STAND_IN = 0.01
 class Scaling:
     """How one feature is scaled: ``(transformed - mean) / scale``.
 
-    The textbook transform rounds a narrow feature to one value once its exponent is large. So it is
+    The textbook transform maps a narrow feature to one double once its exponent is large. So it is
     shifted and stretched to pass through zero with slope 1 at ``anchor``, the mean signed logarithm
-    of the training values. ``mean`` and ``scale`` refer to that form; z-scores are the same in both.
-    Without an anchor, the feature is not transformed.
+    of the training values. ``mean`` and ``scale`` refer to that form; z-scores are the same in
+    both. Without an anchor, the feature is not transformed.
     """
 
     feature: str
@@ -202,7 +202,8 @@ def _most_likely_scaling(
     def moments(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         near = near[:, None]
         values = _box_cox(own, near)
-        values[:, beyond_zero] -= np.exp(-near * abs(anchor)) * _box_cox(other[beyond_zero], 2 - near)
+        slope_at_zero = np.exp(-near * abs(anchor))
+        values[:, beyond_zero] -= slope_at_zero * _box_cox(other[beyond_zero], 2 - near)
         mean = values @ weights
         return mean, np.square(values - mean[:, None]) @ weights
 

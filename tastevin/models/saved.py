@@ -1,8 +1,9 @@
 """Applying a whole table of saved linear models in one pass, each to the rows that name it.
 
 A model is a ``model_id``, an ``intercept`` and the arrays ``lambdas``, ``means``, ``scales`` and
-``coefs`` in feature order. Spark broadcasts the models only while their files are small; beyond that
-it shuffles, and splits the rows of a much-used model. A row without a usable model stays, with nulls.
+``coefs`` in feature order. Spark broadcasts the models only while their files are small; beyond
+that it shuffles, and splits the rows of a much-used model. A row without a usable model stays, with
+nulls.
 """
 
 from collections.abc import Sequence
@@ -48,8 +49,8 @@ def _transformed(
         for name, formula in needs.items()
     ]
     values = [
-        f"{yeo_johnson(quoted(name), f'_above{at}', f'_below{at}')} + 0 * {quoted(name)} AS _value{at}"
-        for at, name in enumerate(features)
+        f"{yeo_johnson(name, f'_above{at}', f'_below{at}')} + 0 * {name} AS _value{at}"
+        for at, name in enumerate(map(quoted, features))
     ]
     flat = models.selectExpr("model_id", "intercept AS _intercept", *numbers)
     # A negative exponent maps infinity to a number; adding 0 times the reading makes that NaN.

@@ -1,8 +1,8 @@
 """A support vector machine with a radial kernel, in time linear in the number of rows.
 
-The exact machine needs the kernel between all pairs of rows. Here the decision function is built from
-the kernel to a fixed number of landmark rows (the Nyström method; Williams and Seeger, 2001), which
-makes it a linear machine that is fitted to every row. Narrow kernels need more landmarks.
+The exact machine needs the kernel between all pairs of rows. Here the decision function is built
+from the kernel to a fixed number of landmark rows (the Nyström method; Williams and Seeger, 2001),
+which makes it a linear machine that is fitted to every row. Narrow kernels need more landmarks.
 """
 
 from collections.abc import Sequence

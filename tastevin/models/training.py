@@ -1,8 +1,8 @@
 """Training rows, and the cached shards that iterative models pass over.
 
 Every iterative model here has the same shape. Parameters go out, each shard works on its own rows,
-and the shards' results are summed. All candidates and folds of a search advance in the same pass, so
-a search costs as many Spark jobs as its slowest single fit.
+and the shards' results are summed. All candidates and folds of a search advance in the same pass,
+so a search costs as many Spark jobs as its slowest single fit.
 """
 
 import math
@@ -25,8 +25,8 @@ from tastevin.runtime import cached, materialize
 
 # A shard holds at most about this many feature values: 128 MiB.
 SHARD_VALUES = 2**24
-# Below that limit the number of shards grows as the square root of the rows over this figure, so that
-# more data gives both more shards and more work in each between two exchanges of results.
+# Below that limit the number of shards grows as the square root of the rows over this figure, so
+# that more data gives both more shards and more work in each between two exchanges of results.
 SHARD_GROWTH_ROWS = 5000
 # Shard results are summed on the executors, this many at a time, until they fit the collect limit.
 SUM_FAN_IN = 16
@@ -175,8 +175,8 @@ class TrainingSet:
     def shards(self, tasks: int, with_folds: bool = True) -> Iterator[Shards]:
         """Deal the rows into cached shards for passes that advance up to ``tasks`` fits.
 
-        The dealing depends only on the rows and the seed, so neither the cluster's size nor the loss
-        of an executor changes what is fitted.
+        The dealing depends only on the rows and the seed, so neither the cluster's size nor the
+        loss of an executor changes what is fitted.
         """
         count = max(
             2 ** math.ceil(math.log2(max(1, self.size / SHARD_GROWTH_ROWS)) / 2),
@@ -199,7 +199,7 @@ class TrainingSet:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition, which is one shard, into a row of raw arrays that passes need not convert."""
+    """Turn a partition, which is one shard, into one row of raw arrays, ready for every pass."""
     if batches := list(batches):
         rows = pa.Table.from_batches(batches)
         yield pa.record_batch(

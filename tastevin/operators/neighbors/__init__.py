@@ -1,4 +1,4 @@
-"""The nearest-neighbour join: ``join`` plans it, ``cells`` cuts space and ``tile`` runs in tasks."""
+"""The nearest-neighbour join: ``join`` lays it out, ``cells`` cuts space, ``tile`` searches."""
 
 from tastevin.operators.neighbors.join import NeighborJoin
 from tastevin.operators.neighbors.tile import METRICS

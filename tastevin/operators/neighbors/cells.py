@@ -12,7 +12,7 @@ from tastevin.functions.arrays import apply_to_points, matrix
 
 # The cuts are sent to every task, at ten bytes per cell, so their number is limited to 2^22.
 MAX_DEPTH = 22
-# One pass over the points adds this many levels, judging each new cell by so many sampled points.
+# One pass over the points adds this many levels, placing each new cell by so many sampled points.
 LEVELS_PER_PASS = 11
 SAMPLE_PER_CELL = 64
 # A cut must leave at least this share of its points on either side.

@@ -1,14 +1,14 @@
 """An exact nearest-neighbour join that neither forms all pairs nor broadcasts either side.
 
-1. Of stored rows with equal points only the k lowest ids can be anyone's neighbours, so a huge group
+1. Of stored rows with equal points only the k lowest ids can be neighbours, so a huge group
    of copies shrinks to k rows on the map side.
 2. Space is cut into cells that hold equally many stored points.
 3. In its own cell, each query finds a radius that is sure to hold k matches.
 4. The query is sent to those cells that the radius reaches, and their best matches are merged.
 
-Work is done in *tiles*: a slice of a cell's queries with a slice of its stored points. A crowded cell
-gets more slices, so every task is bounded however the rows cluster. In very many dimensions a radius
-reaches most cells; the join then stays exact and its tasks bounded, but it prunes little.
+Work is done in *tiles*: a slice of a cell's queries with a slice of its stored points. A crowded
+cell gets more slices, so every task is bounded however the rows cluster. In very many dimensions a
+radius reaches most cells; the join then stays exact and its tasks bounded, but it prunes little.
 """
 
 import math
@@ -42,8 +42,8 @@ _QUERY_COLUMNS = ["row_id", "label", "fold", "metric"]
 class NeighborJoin:
     """Finds the ``k`` nearest stored points of each query, under each of the ``metrics``.
 
-    A ``reach`` below 1 trades exactness for speed: a query then skips the cells that lie beyond that
-    share of its radius. It still gets k neighbours with their true distances.
+    A ``reach`` below 1 trades exactness for speed: a query then skips the cells that lie beyond
+    that share of its radius. It still gets k neighbours with their true distances.
     """
 
     k: int
@@ -65,8 +65,8 @@ class NeighborJoin:
     ) -> DataFrame:
         """One row per query and metric, with its ``neighbors`` by rising distance and then id.
 
-        Both sides have ``row_id``, a finite ``point`` and ``label``, which queries may lack. If both
-        have a ``fold``, rows of the same fold do not match. Known row counts save two scans.
+        Both sides have ``row_id``, a finite ``point`` and ``label``, which queries may lack. If
+        both have a ``fold``, rows of the same fold do not match. Known row counts save two scans.
         """
         n_queries = (queries.count() if n_queries is None else n_queries) * len(self.metrics)
         n_stored = stored.count() if n_stored is None else n_stored
@@ -145,7 +145,8 @@ class NeighborJoin:
         distinct, copy_of = _distinct(asking)
         request = (*_points_and_folds(distinct), power)
         routed = "radius" in asking.column_names
-        pairs = tile.nearest(*request, np.array(distinct["radius"]) if routed else tile.radii(*request))
+        radii = distinct["radius"].to_numpy() if routed else tile.radii(*request)
+        pairs = tile.nearest(*request, radii)
         entries = pa.StructArray.from_arrays(
             [pairs.distance, tile.ids[pairs.stored], tile.labels[pairs.stored]],
             ["distance", "row_id", "label"],
@@ -163,7 +164,9 @@ class NeighborJoin:
         def on_tile(rows: pa.Table) -> pa.Table:
             hosts = rows.filter(pc.field("metric").is_null())
             tile = Tile(hosts, self.k) if len(hosts) else None
-            asking = {METRICS[name]: rows.filter(pc.field("metric") == name) for name in self.metrics}
+            asking = {
+                METRICS[name]: rows.filter(pc.field("metric") == name) for name in self.metrics
+            }
             results = [work(tile, part, power) for power, part in asking.items() if len(part)]
             return pa.concat_tables(results or [pa.table({})])
 

@@ -1,8 +1,8 @@
 """Row numbers and running totals that never put a whole group into one task.
 
 A window over a group runs in a single task, however large the group is. Here a group is cut into
-*runs* of neighbouring rows. Windows work inside each run, and only one summary row per run meets the
-other summaries of its group.
+*runs* of neighbouring rows. Windows work inside each run, and only one summary row per run meets
+the other summaries of its group.
 """
 
 from collections.abc import Sequence

@@ -10,13 +10,13 @@ from tastevin.functions.numeric import all_finite, is_finite, quoted, vector
 
 
 def stack(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
-    """All rows of all tables, matched by column name, with each table's key in the column ``tag``."""
+    """All rows of all tables, matched by column name, with each table's key as ``tag``."""
     tagged = [rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items()]
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tagged)
 
 
 def reaches(rows: DataFrame, target: str = "quality", threshold: float = 7) -> Column:
-    """Whether a row's target is at least the threshold. NaN is not, although Spark sorts it last."""
+    """Whether a row's target is at least the threshold. NaN is not, though Spark sorts it last."""
     value = F.col(quoted(target))
     may_be_nan = dict(rows.dtypes)[target] in ("float", "double")
     return (value >= threshold) & ~F.isnan(value) if may_be_nan else value >= threshold

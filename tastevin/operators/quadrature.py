@@ -1,9 +1,9 @@
 """A mergeable summary of a column that reproduces the mean of any smooth function of it.
 
-Fitting one or two parameters to a column would take a scan per trial value. Instead, one aggregation
-sorts the values into narrow bins and keeps three moments of each. Two weighted points per bin match
-those moments (Gaussian quadrature), so a mean over the points misses the mean over all rows only by
-the fourth power of the bin width.
+Fitting one or two parameters to a column would take a scan per trial value. Instead, one
+aggregation sorts the values into narrow bins and keeps three moments of each. Two weighted points
+per bin match those moments (Gaussian quadrature), so a mean over the points misses the mean over
+all rows only by the fourth power of the bin width.
 """
 
 from collections.abc import Sequence
@@ -28,7 +28,7 @@ def binned_moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
         F.max("value").alias("high"),
         F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("std"),
-        # The shift rounds away a spread so tiny that its cube would be a zero divisor.
+        # The shift erases a spread so tiny that its cube would be a zero divisor.
         F.expr("skewness(value + 1)").alias("skew"),
     )
 

@@ -151,7 +151,7 @@ def _run_edges(runs: DataFrame, by: Sequence[str]) -> DataFrame:
         F.max("place").alias("length"),
         F.expr("max(turns) FILTER (WHERE place = 1) AS first_turns"),
         *(
-            F.expr(f"array(sum(n_pos) FILTER (WHERE {end}), sum(n_neg) FILTER (WHERE {end})) {name}")
+            F.expr(f"array(sum(if({end}, n_pos, 0)), sum(if({end}, n_neg, 0))) AS {name}")
             for name, end in (("first_step", "place = 1"), ("last_step", "turns IS NULL"))
         ),
     )

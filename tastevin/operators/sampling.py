@@ -1,7 +1,7 @@
 """Stratified splits and folds of exact size.
 
-Rows are shuffled by a seeded hash of ``row_id``. The outcome therefore depends neither on the layout
-of the input nor on the cluster, and a recomputed partition comes out the same.
+Rows are shuffled by a seeded hash of ``row_id``. The outcome therefore depends neither on the
+layout of the input nor on the cluster, and a recomputed partition comes out the same.
 """
 
 import math
@@ -66,9 +66,9 @@ def shuffle_key(purpose: str, seed: int) -> str:
 def split_rows(rows: DataFrame, test_share: float = 0.25, seed: int = SEED) -> Split:
     """Set ``test_share`` of the rows aside, rounded up, keeping the class shares.
 
-    The rows are never sorted or shuffled. A histogram of the hashes, finest where the cut is expected,
-    finds the last training hash of each class: in one or two scans, even for a trillion rows. The
-    split is then a comparison with that hash.
+    The rows are never sorted or shuffled. A histogram of the hashes, finest where the cut is
+    expected, finds the last training hash of each class: in one or two scans, even for a trillion
+    rows. The split is then a comparison with that hash.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
@@ -154,7 +154,7 @@ def _histograms(keys: DataFrame, name: str) -> list[list[_Bin]]:
 
 
 def _keys_at_ranks(keys: DataFrame, histograms: list, ranks: Sequence[int]) -> list[str]:
-    """A bound on the first ``rank`` hashes of each class, opening up the bin it falls in as needed."""
+    """A bound on the first ``rank`` hashes of each class, opening up its bin as needed."""
     while True:
         bins, ranks = zip(*map(_locate, histograms, ranks))
         if ranks == tuple(each.size for each in bins):
@@ -169,7 +169,7 @@ def _keys_at_ranks(keys: DataFrame, histograms: list, ranks: Sequence[int]) -> l
 
 
 def _locate(histogram: list[_Bin], rank: int) -> tuple[_Bin, int]:
-    """The bin that holds a rank, counted from 1, and the rank within it. Rank 0 has an empty bin."""
+    """The bin that holds a rank, counted from 1, and the rank within it; empty for rank 0."""
     for each in histogram:
         if 0 < rank <= each.size:
             return each, rank

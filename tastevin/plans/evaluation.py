@@ -1,4 +1,4 @@
-"""Jobs that judge the stored predictions of many studies and searches against the panel's grades."""
+"""Jobs that check the stored predictions of studies and searches against the panel's grades."""
 
 from functools import partial
 
@@ -75,7 +75,8 @@ def metrics_by_wine_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same metrics on each wine type alone, to show where a pooled model is weak."""
     by = [*MODEL, "wine_type"]
     rows = _graded(spark, data_dir).fillna({"wine_type": "unknown"})
-    return metrics.evaluate(rows, by).selectExpr(*by, "n", "tp + fn AS n_positive", *metrics.METRICS)
+    figures = metrics.evaluate(rows, by)
+    return figures.selectExpr(*by, "n", "tp + fn AS n_positive", *metrics.METRICS)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comparison_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every study's ranked, formatted model comparison, its winner and its error tendencies."""
+    """Write every study's ranked, formatted model comparison, its winner and error tendencies."""
     figures = metrics.evaluate(_graded(spark, data_dir), MODEL)
     settings = read_table(spark, data_dir, "study_models")
     with job_outputs(spark, "comparison_report", out_dir) as outputs:
@@ -131,7 +132,8 @@ def comparison_report(spark: SparkSession, data_dir: str, out_dir: str | None =
             "best_model": comparison.winners(results, STUDY),
             "error_tendencies": metrics.error_tendency(results, MODEL),
         }
-        write_report = partial(write_csv, report.orderBy(*STUDY, "rank"), outputs.path("comparison"))
+        in_order = report.orderBy(*STUDY, "rank")
+        write_report = partial(write_csv, in_order, outputs.path("comparison"))
         concurrently(spark, [write_report, partial(outputs.tables, verdicts)])
     return report
 

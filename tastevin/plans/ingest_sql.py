@@ -42,7 +42,7 @@ files AS (
             AND value IS DISTINCT FROM TRY_CAST(value AS INTEGER)) AS bad
     FROM lines JOIN header_fields USING (wine_type, file_id)
     WHERE line_no > header_no
-), judged AS (
+), verdicts AS (
     SELECT wine_type, file_id, line_no,
         CASE WHEN too_long THEN 'too_many_fields' WHEN bool_or(bad) THEN 'bad_value' END AS reason,
         arg_min(column_name, place) FILTER (bad AND NOT too_long) AS column_name,
@@ -51,7 +51,8 @@ files AS (
 ), observations AS (
     SELECT *, coalesce(quality >= 7, false)::INTEGER AS label
     FROM (SELECT wine_type, file_id, line_no, {_TYPED}
-          FROM cells SEMI JOIN (FROM judged WHERE reason IS NULL) USING (wine_type, file_id, line_no)
+          FROM cells
+          SEMI JOIN (FROM verdicts WHERE reason IS NULL) USING (wine_type, file_id, line_no)
           GROUP BY ALL)
 )"""
 
@@ -70,14 +71,14 @@ FROM header_fields
 LEFT JOIN (FROM cells WHERE NOT too_long) USING (wine_type, file_id, place, column_name)
 GROUP BY wine_type, file_id, place, column_name"""
 
-REJECTED_LINES = f"WITH {PARSED_FILES} SELECT * FROM judged WHERE reason IS NOT NULL"
+REJECTED_LINES = f"WITH {PARSED_FILES} SELECT * FROM verdicts WHERE reason IS NOT NULL"
 
 SOURCE_SHAPES = f"""
 WITH {PARSED_FILES}
 SELECT source,
     (SELECT count(*) FROM files WHERE source IN (wine_type, 'all')) AS n_files,
     (SELECT count(*) FROM observations WHERE source IN (wine_type, 'all')) AS n_rows,
-    (SELECT count(reason) FROM judged WHERE source IN (wine_type, 'all')) AS n_rejected,
+    (SELECT count(reason) FROM verdicts WHERE source IN (wine_type, 'all')) AS n_rejected,
     (SELECT count(DISTINCT column_name) FROM header_fields
      WHERE source IN (wine_type, 'all') AND column_name <> 'quality') AS n_features
 FROM (VALUES ('Tinto'), ('Branco'), ('all')) AS sources(source)"""

@@ -8,7 +8,8 @@ _SPLIT_WINES = f"""{LABELLED_WINES}, complete AS (
 ), shares AS (
     SELECT label, total - (total + 3) // 4 AS n_train,
         size * n_train // total AS places, size * n_train % total AS remainder
-    FROM (SELECT label, count(*) AS size, sum(count(*)) OVER () AS total FROM complete GROUP BY label)
+    FROM (SELECT label, count(*) AS size, sum(count(*)) OVER () AS total
+          FROM complete GROUP BY label)
 ), quotas AS (
     SELECT label, places + (row_number() OVER (ORDER BY remainder DESC, label)
         <= n_train - sum(places) OVER ())::INTEGER AS quota

@@ -19,7 +19,8 @@ readings AS (
     FROM powers
 ), terms AS (
     SELECT *, CASE WHEN isfinite(result) THEN result END AS transformed,
-        CASE WHEN scales[place] = 0 THEN 1 WHEN isfinite(scales[place]) THEN scales[place] END AS unit,
+        CASE WHEN scales[place] = 0 THEN 1
+             WHEN isfinite(scales[place]) THEN scales[place] END AS unit,
         (transformed - means[place]) / unit * coefs[place] AS term
     FROM unchecked
 )"""

@@ -69,7 +69,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 << 30
 ) -> DataFrame:
-    """The same table as a stream of its files. A backlog is worked off ``batch_bytes`` at a time."""
+    """The same table as a stream of its files, at most ``batch_bytes`` of them per batch."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a plain path to be a folder, while a pattern matches a lone file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -64,6 +64,7 @@ class DelimitedFormat:
         keys, text = [quoted(name) for name in files.columns if name != text], quoted(text)
         unmarked = rf"if(startswith({text}, '\uFEFF'), substring({text}, 2), {text})"
         chunk = f"named_struct('start', start, 'chunk', slice(lines, start, {chunk_lines}))"
+        starts = f"sequence(1, array_size(lines), {chunk_lines})"
         chunks = (
             files.selectExpr(*keys, rf"replace({unmarked}, '\r\n', '\n') AS body")
             .selectExpr(*keys, r"split(body, '\n') lines", r"regexp_instr(body, '[^\n]') header_no")
@@ -72,7 +73,7 @@ class DelimitedFormat:
                 *keys,
                 "header_no",
                 "header_line",
-                f"inline(transform(sequence(1, array_size(lines), {chunk_lines}), start -> {chunk}))",
+                f"inline(transform({starts}, start -> {chunk}))",
             )
         )
         return (
@@ -161,7 +162,8 @@ class DelimitedFormat:
             .selectExpr("*", f"{split} AS cells")
             .selectExpr(
                 "*",
-                "posexplode(if(size(cells) > size(header), NULL, header)) (column_pos, column_name)",
+                "posexplode(if(size(cells) > size(header), NULL, header))"
+                " AS (column_pos, column_name)",
             )
             .selectExpr("*", "if(is_header, NULL, get(cells, column_pos)) AS cell")
         )
@@ -188,7 +190,8 @@ class DelimitedFormat:
         names = F.expr(fields.split_fields("header_line", self.separator))
         wanted = F.lit([field.header for field in self.fields])
         positions = F.transform(wanted, lambda name: F.array_position("header", name) - 1)
-        return rows.withColumn("header", names).withColumn("positions", positions.cast("array<int>"))
+        named = rows.withColumn("header", names)
+        return named.withColumn("positions", positions.cast("array<int>"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming jobs over the tables of ``tastevin.sources.catalog``.
 
-Each call works off the files that arrived since the last call with the same ``out_dir``, and returns
-the table that it maintains. Run it as often as that table should be fresh. There are no watermarks:
-however late a row comes, it counts.
+Each call works off the files that arrived since the last call with the same ``out_dir``, and
+returns the table that it maintains. Run it as often as that table should be fresh. There are no
+watermarks: however late a row comes, it counts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +79,8 @@ def stream_model_metrics(
     """
     outputs = Outputs.of(spark, "stream_model_metrics", out_dir)
     graded = graded_predictions(
-        stream_table(spark, data_dir, "test_predictions"), read_table(spark, data_dir, "panel_grades")
+        stream_table(spark, data_dir, "test_predictions"),
+        read_table(spark, data_dir, "panel_grades"),
     )
     counts = metrics.outcome_counts(graded, MODEL, F.max("scored_at").alias("last_scored_at"))
     rates = metrics.with_rates(counts).select(

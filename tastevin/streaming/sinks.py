@@ -29,8 +29,8 @@ def catch_up(
 ) -> None:
     """Process all input that has arrived since the last run into this folder, then stop.
 
-    After a failure the unfinished batch comes again with the same rows and number, so ``write`` must
-    be idempotent. ``settings`` apply to this stream unless the session has its own.
+    After a failure the unfinished batch comes again with the same rows and number, so ``write``
+    must be idempotent. ``settings`` apply to this stream unless the session has its own.
     """
     with _session_defaults(outputs.spark, settings or {}):
         query = (

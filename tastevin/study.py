@@ -44,7 +44,7 @@ class Fitted:
 
 @dataclass(frozen=True)
 class Tuning:
-    """The candidates for one kind of classifier, and the number of folds that judge them."""
+    """The candidates for one kind of classifier, and the number of folds that score them."""
 
     candidates: Sequence[Classifier]
     n_folds: int = 5
@@ -122,7 +122,7 @@ class Prepared:
     def predict(self, models: Mapping[str, Model]) -> DataFrame:
         """The test predictions of several models as one table."""
         columns = ("row_id", "label", "prediction", "score")
-        scored = {name: model.transform(self.test).select(*columns) for name, model in models.items()}
+        scored = {name: each.transform(self.test).select(*columns) for name, each in models.items()}
         return stack(scored, "model")
 
 
@@ -146,8 +146,8 @@ def prepare(
     """Split the complete rows, and scale both sides with figures from the training side alone.
 
     Scaling happens once, before any cross-validation. With ``for_folds`` the training rows are put
-    in fold order and stored right away, so that all later passes read that copy. ``rows`` is scanned
-    several times; store it first if it is costly to compute.
+    in fold order and stored right away, so that all later passes read that copy. ``rows`` is
+    scanned several times; store it first if it is costly to compute.
     """
     raw = split_rows(complete(rows, features), test_share, seed)
     train = raw.train
@@ -188,7 +188,8 @@ def explore(
 
     def write_boxes() -> None:
         boxes = BoxPlots.of(rows, features)
-        outputs.tables({"box_stats": titled(boxes.stats()), "box_outliers": titled(boxes.outliers())})
+        stats, outliers = titled(boxes.stats()), titled(boxes.outliers())
+        outputs.tables({"box_stats": stats, "box_outliers": outliers})
 
     def write_balance() -> None:
         balance = outputs.table("class_balance", profile.class_balance(rows))
@@ -208,8 +209,8 @@ def run_study(
 ) -> Study:
     """Tune, refit and test each classifier on rows with ``row_id`` and ``label``; write it all.
 
-    The classifiers train side by side, so one's pauses between passes are filled by the others. Test
-    rows influence nothing that is fitted or tuned; only the final ranking rests on them.
+    The classifiers train side by side, so one's pauses between passes are filled by the others.
+    Test rows influence nothing that is fitted or tuned; only the final ranking rests on them.
     """
     spark = outputs.spark
     searches = any(len(tuning.candidates) > 1 for tuning in tunings.values())

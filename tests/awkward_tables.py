@@ -17,7 +17,8 @@ ODD_FIELDS = [
     *("nan", "NULL", "inf", "1e999", "12d", "0x10", "7,4", "<0.01", "1.2.3", "٣", "-", "\t6"),
     *("6.5", "3000000000", '"a;b"', '"say ""6"""', "1234567890123456789"),
 ]
-WINE_TYPES = ["Tinto", "Branco", "tinto", " Rosé, ", 'say "sec"', "two\nlines", "a\r\nb\rc", "", "\\"]
+WINE_TYPES = ["Tinto", "Branco", "tinto", " Rosé, ", 'say "sec"', "", "\\"]
+WINE_TYPES += ["two\nlines", "a\r\nb\rc"]
 MODELS = ["logistic", "lda", "svm", "knn", "nn", "LDA", "árvore, nº 2"]
 START = datetime(2024, 3, 1)
 
@@ -53,7 +54,8 @@ def delivered_files(dice: random.Random) -> list[tuple]:
     """Files with shuffled, missing, repeated and stray columns; one holds most of the lines."""
     texts = [None, "", "\n\r\n", MARK, ";".join(HEADERS), "pH\n \n;\n3.1"]
     for n_lines in [2500, *(dice.randrange(1, 30) for _ in range(25))]:
-        names = dice.sample([*HEADERS, "pH", "remark", "ALCOHOL", " density", ""], dice.randint(9, 17))
+        known_and_stray = [*HEADERS, "pH", "remark", "ALCOHOL", " density", ""]
+        names = dice.sample(known_and_stray, dice.randint(9, 17))
         lines = [";".join(f'"{name}"' if dice.random() < 0.5 else name for name in names)]
         for _ in range(n_lines):
             width = dice.choice([len(names)] * 8 + [0, 3, len(names) + 1])

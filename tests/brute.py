@@ -30,7 +30,7 @@ def fold_positions(row_ids, labels):
 
 
 def power_scores(training, values):
-    """The textbook Yeo-Johnson exponent and z-scores, in decimals so long that nothing collapses."""
+    """The textbook Yeo-Johnson exponent and z-scores, in decimals too long to collapse."""
 
     def logs(column):
         return [(Decimal(abs(x)) + 1).ln().copy_sign(Decimal(x)) for x in map(float, column)]

@@ -17,7 +17,8 @@ TWO_FIELDS = DelimitedFormat((Field("pH", "ph"), Field("quality", "quality", who
 
 
 def lines_of(spark, *texts, layout=TWO_FIELDS):
-    return layout.lines_of_texts(small_table(spark, enumerate(texts), "file int, text string"), "text")
+    files = small_table(spark, enumerate(texts), "file int, text string")
+    return layout.lines_of_texts(files, "text")
 
 
 def test_worked_example(spark):
@@ -48,7 +49,8 @@ def test_worked_example(spark):
 @pytest.mark.parametrize("separator", [";", "|", "\t"])
 def test_fields_are_split_like_pythons_csv_module_even_when_quotes_are_broken(spark, separator):
     dice, layout = random.Random(1), DelimitedFormat(TWO_FIELDS.fields, separator)
-    headers = ["".join(dice.choices(f'""{separator}á \\', k=dice.randint(1, 9))) for _ in range(1500)]
+    alphabet = f'""{separator}á \\'
+    headers = ["".join(dice.choices(alphabet, k=dice.randint(1, 9))) for _ in range(1500)]
     found = lines_of(spark, *headers, layout=layout).select("file", "header").collect()
     assert dict(found) == {
         at: next(csv.reader([header], delimiter=separator)) for at, header in enumerate(headers)

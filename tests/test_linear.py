@@ -20,7 +20,8 @@ def noisy_plane(n_rows=600, seed=1):
 def test_worked_example(spark):
     train = training_set(spark, *SEVEN_POINTS)
     logistic, lda = Logistic().fit(train), Discriminant().fit(train)
-    assert [*logistic.coefs, logistic.intercept] == pytest.approx([1.168399, 0.458302, -2.700712], 1e-5)
+    expected = [1.168399, 0.458302, -2.700712]
+    assert [*logistic.coefs, logistic.intercept] == pytest.approx(expected, 1e-5)
     assert [*lda.coefs, lda.intercept] == pytest.approx([6.304348, 0.652174, -11.166305], 1e-5)
     scored = lda.transform(labelled_points(spark, [(1.5, 1.5)], [0])[0]).first()
     assert (scored.prediction, scored.score) == pytest.approx((0, 0.324861), 1e-5)

@@ -100,7 +100,8 @@ def test_a_short_reach_keeps_most_neighbours_and_true_distances(spark):
     queries, stored = np.split(np.random.default_rng(4).normal(size=(8300, 11)), [300])
     ids = np.arange(len(stored))
     join = NeighborJoin(19, reach=0.55, cell_points=128)
-    matches = sorted(join.run(table(spark, queries, ids[:300]), table(spark, stored, ids)).collect())
+    asking, known = table(spark, queries, ids[:300]), table(spark, stored, ids)
+    matches = sorted(join.run(asking, known).collect())
     found = np.array([match.neighbors for match in matches])
     distances, rows = found[..., 0], found[..., 1].astype(int)
     np.testing.assert_allclose(distances, np.linalg.norm(stored[rows] - queries[:, None], axis=2))

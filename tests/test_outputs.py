@@ -64,7 +64,7 @@ def test_the_comparison_file_holds_the_returned_text_in_order(spark, tmp_path):
         write_table(spark, tmp_path, name, tables[name])
     for _ in range(2):
         report = evaluation.comparison_report(spark, str(tmp_path), str(tmp_path / "out"))
-    expected = [report.columns, *([str(value) for value in row] for row in sorted(report.collect()))]
+    expected = [report.columns, *(list(map(str, row)) for row in sorted(report.collect()))]
     assert read_report(tmp_path / "out" / "comparison") == expected
 
 
@@ -75,7 +75,8 @@ def test_a_second_export_replaces_the_first_and_nothing_else(spark, data_root, t
         for _ in range(2)
     )
     assert_rows(second, first)
-    assert read_report(tmp_path / "wines_csv")[0] == ["row_id", "wine_type", *DISPLAY_NAMES.values()]
+    header, *_ = read_report(tmp_path / "wines_csv")
+    assert header == ["row_id", "wine_type", *DISPLAY_NAMES.values()]
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 

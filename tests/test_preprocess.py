@@ -103,4 +103,5 @@ def test_survives_storage_and_unusual_column_names(spark, tmp_path):
     preprocessor.to_table(spark).write.parquet(str(tmp_path / "saved"))
     restored = Preprocessor.from_table(spark.read.parquet(str(tmp_path / "saved")))
     assert restored == preprocessor
-    assert sum(row[name] for row in restored.transform(rows).collect()) == pytest.approx(0, abs=1e-9)
+    scores = [row[name] for row in restored.transform(rows).collect()]
+    assert sum(scores) == pytest.approx(0, abs=1e-9)

@@ -23,7 +23,9 @@ def test_tables_are_stacked_by_column_name_and_keep_repeats(spark):
     assert tuples(stack(tables, "source")) == expected
 
 
-@pytest.mark.parametrize(("positives", "flagged"), [(29, True), (30, False), (70, False), (71, True)])
+@pytest.mark.parametrize(
+    ("positives", "flagged"), [(29, True), (30, False), (70, False), (71, True)]
+)
 def test_the_limits_of_balance_are_still_balanced(spark, positives, flagged):
     rows = spark.range(100).selectExpr(f"int(id < {positives}) AS label")
     assert profile.class_balance(rows).first().imbalanced is flagged

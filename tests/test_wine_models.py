@@ -55,7 +55,8 @@ def study_of(ids, raw, labels):
 def wines(data_dir):
     rows = pd.read_parquet(data_dir / "wines.parquet").sort_values("row_id")
     rows = rows[np.isfinite(rows[FEATURES]).all(axis=1)]
-    study = study_of(rows.row_id.to_numpy(), rows[FEATURES].to_numpy(), (rows.quality >= 7).to_numpy(int))
+    labels = (rows.quality >= 7).to_numpy(int)
+    study = study_of(rows.row_id.to_numpy(), rows[FEATURES].to_numpy(), labels)
     study.types = rows.wine_type.to_numpy()
     return study
 
@@ -79,7 +80,7 @@ def assert_figures(row, study, scores):
 
 
 def assert_first_best_is_marked(search):
-    assert search.mean_accuracy.tolist() == pytest.approx(search.fold_accuracies.map(np.mean).tolist())
+    np.testing.assert_allclose(search.mean_accuracy, search.fold_accuracies.map(np.mean))
     assert search.index[search.is_best].tolist() == [search.mean_accuracy.round(12).idxmax()]
 
 
@@ -156,7 +157,8 @@ def test_saved_copies_score_new_measurements(run, wines, data_dir):
     weights, intercept = wines.lines["logistic"]
     found = run(scoring.fit_save_score_new, *scoring.MEASUREMENT_KEY)
     assert (found.score.notna() == usable).all() and (found.prediction.notna() == usable).all()
-    np.testing.assert_allclose(found.score[usable], brute.sigmoid(scaled @ weights + intercept), 1e-4)
+    expected = brute.sigmoid(scaled @ weights + intercept)
+    np.testing.assert_allclose(found.score[usable], expected, 1e-4)
 
 
 def test_neighbours_and_their_votes(run, wines):
@@ -182,7 +184,7 @@ def test_neighbour_search_and_study(run, wines):
     search = run(classifiers.knn_grid_search, "candidate")
     assert len(search) == 36
     assert_first_best_is_marked(search)
-    points, ids, labels = (column[wines.train] for column in (wines.scaled, wines.ids, wines.labels))
+    points, ids, labels = (part[wines.train] for part in (wines.scaled, wines.ids, wines.labels))
     for metric, candidates in search.groupby("metric"):
         for fold in range(5):
             held = wines.positions % 5 == fold
@@ -228,7 +230,8 @@ def test_kernel_search_and_study(run, wines, logistic_accuracies):
     best = search[search.is_best].iloc[0]
     points, labels, exact = wines.scaled[wines.train], wines.labels[wines.train], []
     for held in (wines.positions % 3 == fold for fold in range(3)):
-        margins = brute.exact_svm_margins(points[~held], labels[~held], points[held], best.c, best.gamma)
+        sides = (points[~held], labels[~held], points[held])
+        margins = brute.exact_svm_margins(*sides, best.c, best.gamma)
         exact.append(np.mean((margins > 0) == labels[held]))
     assert best.mean_accuracy > max(logistic_accuracies.mean(axis=1).max(), np.mean(exact) - 0.02)
     result = run(studies.svm_study).iloc[0]
