@@ -91,8 +91,9 @@ def minimize(
             descent.advance(sums, tolerance)
             if pass_loss is not loss:
                 descent.objective, descent.converged = np.inf, False
-    if unfinished := sum(not descent.converged for descent in descents):
-        log.warning("%d of %d fits did not converge", unfinished, len(descents))
+    converged = sum(descent.converged for descent in descents)
+    level = logging.INFO if converged == len(descents) else logging.WARNING
+    log.log(level, "%d of %d fits converged within %d passes", converged, len(descents), max_passes)
     return [Solution(each.problem.basis, each.weights(), each.converged) for each in descents]
 
 

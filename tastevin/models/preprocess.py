@@ -86,7 +86,7 @@ class Preprocessor:
             at = row.feature_pos
             varies = row.low < row.high and row.std > 0
             scalings[at] = Scaling(features[at], *((row.mean, row.std) if varies else (row.low,)))
-            if power and varies and row.log_std > 0:
+            if power and row.low < row.high and row.log_std > 0:
                 # A single outlier can make the deviation sqrt(n) times too large for the rest.
                 frames[at] = (row.log_mean, row.log_std / math.sqrt(row.n))
         for at, (offsets, weights) in _summarise_logs(values, frames).items():

@@ -20,15 +20,6 @@ RATES = {
 METRICS = (*RATES, "roc_auc")
 
 
-def join_truth(outputs: DataFrame, truth: DataFrame, on: str, by: Sequence[str]) -> DataFrame:
-    """Give stored model outputs their samples' true labels, counting repeated deliveries once.
-
-    Repeats are removed first, which collapses them on the map side, so a row delivered a billion
-    times does not become a hot join key.
-    """
-    return outputs.dropDuplicates([*by, on]).join(truth, on)
-
-
 def outcome_counts(predictions: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
     """``tp``, ``fp``, ``tn`` and ``fn`` per group, and any ``extra`` aggregates."""
     cells = [

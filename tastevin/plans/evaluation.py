@@ -39,13 +39,8 @@ CANDIDATE = ["search_id", "candidate"]
 
 
 def graded_predictions(predictions: DataFrame, grades: DataFrame) -> DataFrame:
-    """Test predictions with their true labels, as a table or as a stream.
-
-    Repeats count once, failed and ungraded predictions are left out, and a score that is no finite
-    number becomes null.
-    """
-    usable = predictions.where("prediction IN (0, 1)").withColumn("score", F.expr(finite("score")))
-    return metrics.join_truth(usable, with_label(grades), "sample_id", MODEL)
+    """Distinct predictions with their true labels; failed and ungraded ones are left out."""
+    return with_label(grades).join(predictions.where("prediction IN (0, 1)"), "sample_id")
 
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +135,8 @@ def comparison_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def cv_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates of every search, ranked by the mean accuracy of their stored folds."""
-    predictions = read_table(spark, data_dir, "cv_predictions").where("prediction IN (0, 1)")
-    graded = metrics.join_truth(predictions, _truth(spark, data_dir), "sample_id", CANDIDATE)
+    predictions = _without_repeats(spark, data_dir, "cv_predictions", CANDIDATE)
+    graded = graded_predictions(predictions, read_table(spark, data_dir, "panel_grades"))
     return comparison.rank_candidates(graded, SEARCH)
 
 
@@ -154,18 +149,20 @@ def cv_best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every study, the sigmoid that turns its machine's margins into probabilities."""
-    margins = read_table(spark, data_dir, "oof_margins").where(is_finite("margin"))
-    graded = metrics.join_truth(margins, _truth(spark, data_dir), "sample_id", STUDY)
-    return fit_sigmoids(graded, STUDY)
+    margins = _without_repeats(spark, data_dir, "oof_margins", STUDY).where(is_finite("margin"))
+    truth = with_label(read_table(spark, data_dir, "panel_grades"))
+    return fit_sigmoids(margins.join(truth, "sample_id"), STUDY)
 
 
-def _truth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_label(read_table(spark, data_dir, "panel_grades"))
+def _without_repeats(spark: SparkSession, data_dir: str, table: str, by: list[str]) -> DataFrame:
+    """Repeats go first, on the map side, so that a flood of one row is no hot join key."""
+    return read_table(spark, data_dir, table).dropDuplicates([*by, "sample_id"])
 
 
 def _graded(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = (read_table(spark, data_dir, name) for name in ("test_predictions", "panel_grades"))
-    return graded_predictions(*tables)
+    predictions = _without_repeats(spark, data_dir, "test_predictions", MODEL)
+    graded = graded_predictions(predictions, read_table(spark, data_dir, "panel_grades"))
+    return graded.withColumn("score", F.expr(finite("score")))
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,10 +93,11 @@ def broadcast_if_small(lookup: DataFrame, most_rows: int) -> DataFrame:
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
-    """A table of a few fitted values or settings, held in the plan so that it costs no job."""
+    """A table of a few fitted values or settings, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

@@ -71,5 +71,7 @@ def stream_table(
 ) -> DataFrame:
     """The same table as a stream of its files, at most ``batch_bytes`` of them per batch."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark would skip a file whose timestamp is a week older than the newest.
+    reader = reader.option("maxFileAge", "36500d")
     # A file stream takes a plain path to be a folder, while a pattern matches a lone file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

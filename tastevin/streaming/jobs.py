@@ -5,6 +5,9 @@ returns the table that it maintains. Run it as often as that table should be fre
 watermarks: however late a row comes, it counts.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,13 @@ from tastevin.runtime import cached
 from tastevin.sources.catalog import FEATURES, read_table, stream_table
 from tastevin.sources.delimited import accepted, rejected
 from tastevin.sources.outputs import Outputs
-from tastevin.streaming.sinks import DISK_STATE, KeyedTable, catch_up
+from tastevin.streaming.sinks import (
+    DISK_STATE,
+    KeyedTable,
+    catch_up,
+    newest_per_key,
+    with_first_arrival,
+)
 
 __all__ = [
     "stream_class_stats",
@@ -65,7 +74,8 @@ def stream_latest_scores(
         stream_table(spark, data_dir, "new_wines"), read_table(spark, data_dir, "saved_models")
     )
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = KeyedTable(outputs, "latest_scores", scored.schema, ["lot_id"], "measured_at", buckets)
+    newest = partial(newest_per_key, version="measured_at")
+    table = KeyedTable(outputs, "latest_scores", scored.schema, ["lot_id"], newest, buckets)
     catch_up(scored, table.upsert, outputs)
     return table.read()
 
@@ -78,14 +88,29 @@ def stream_model_metrics(
     A repeat may come at any time, so the key of every prediction stays in the state, on disk.
     """
     outputs = Outputs.of(spark, "stream_model_metrics", out_dir)
-    graded = graded_predictions(
-        stream_table(spark, data_dir, "test_predictions"),
-        read_table(spark, data_dir, "panel_grades"),
-    )
-    counts = metrics.outcome_counts(graded, MODEL, F.max("scored_at").alias("last_scored_at"))
-    rates = metrics.with_rates(counts).select(
-        *MODEL, *metrics.CELLS, *metrics.RATES, "last_scored_at"
+    grades = read_table(spark, data_dir, "panel_grades")
+    predictions = stream_table(spark, data_dir, "test_predictions")
+    arrivals = with_first_arrival(predictions, [*MODEL, "sample_id"])
+
+    def new_counts(batch: DataFrame) -> DataFrame:
+        graded = graded_predictions(batch.where("is_new"), grades)
+        return metrics.outcome_counts(graded, MODEL, F.max("scored_at").alias("last_scored_at"))
+
+    schema = _add_counts(new_counts(arrivals), MODEL).schema
+    table = KeyedTable(outputs, "model_metrics", schema, MODEL, _add_counts)
+    catch_up(
+        arrivals,
+        lambda batch, batch_id: table.upsert(new_counts(batch), batch_id),
+        outputs,
+        "update",
+        DISK_STATE,
     )
-    table = KeyedTable(outputs, "model_metrics", rates.schema, MODEL, "tp + fp + tn + fn")
-    catch_up(rates, table.upsert, outputs, "update", DISK_STATE)
     return table.read()
+
+
+def _add_counts(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    sums = counts.groupBy(*key).agg(
+        *(F.sum(cell).alias(cell) for cell in metrics.CELLS),
+        F.max("last_scored_at").alias("last_scored_at"),
+    )
+    return metrics.with_rates(sums).select(*key, *metrics.CELLS, *metrics.RATES, "last_scored_at")

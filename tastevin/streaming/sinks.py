@@ -48,7 +48,9 @@ def catch_up(
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table that keeps, for each key, the row with the greatest ``version``.
+    """A Parquet table with one row per key, into which the batches of a stream are merged.
+
+    ``merge(rows, key)`` reduces old and new rows alike to one row per key.
 
     Keys are hashed into ``buckets`` folders, and a batch rewrites only those that it touches. Their
     new content is staged and journalled first. If a run stops while swapping them in, the replayed
@@ -61,7 +63,7 @@ class KeyedTable:
     name: str
     schema: StructType
     key: Sequence[str]
-    version: str
+    merge: Callable[[DataFrame, Sequence[str]], DataFrame]
     buckets: int = 8
 
     def read(self) -> DataFrame:
@@ -86,12 +88,13 @@ class KeyedTable:
 
     def _stage(self, batch: DataFrame, buckets: int) -> None:
         bucket = F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")
-        with cached(batch.withColumn("bucket", bucket)) as changes:
+        key = ["bucket", *self.key]
+        # Merging the batch on its own first thins out hot keys, so that all buckets are even.
+        with cached(self.merge(batch.withColumn("bucket", bucket), key)) as changes:
             touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
             current = self.outputs.read(self.name, self._bucketed_schema)
-            rows = changes.unionByName(current.where(F.col("bucket").isin(touched)))
-            newest = newest_per_key(rows, self.key, self.version).hint("rebalance", "bucket")
-            self.outputs.table(f"{self.name}_staged", newest)
+            rows = current.where(F.col("bucket").isin(touched)).unionByName(changes)
+            self.outputs.table(f"{self.name}_staged", self.merge(rows.repartition("bucket"), key))
 
     @property
     def _bucketed_schema(self) -> StructType:
@@ -100,10 +103,25 @@ class KeyedTable:
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Each key's row of greatest ``version``. Spark thins a hot key out before the shuffle."""
-    newest_first = Window.partitionBy(*key).orderBy(F.expr(version).desc())
+    newest_first = Window.partitionBy(*key).orderBy(F.desc(version))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def with_first_arrival(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each batch's distinct rows, with ``is_new`` unless an earlier batch held the same key.
+
+    Run it in update mode. Unlike a streaming ``dropDuplicates``, an aggregation collapses copies
+    before the shuffle, so a flood of one row cannot pile up in one task.
+    """
+    values = [F.max(name).alias(name) for name in stream.columns if name not in key]
+    # In a stream, the current timestamp is that of the batch, and it is the same in a replay.
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*key)
+        .agg(*values, F.expr("min(_batch_time) = max(_batch_time) AS is_new"))
+    )
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings while a stream starts and takes its own copy of the session."""

@@ -1,5 +1,6 @@
 """What whole jobs leave in their output folders, and how they are started."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,9 @@ import pytest
 
 from tastevin import cli, runtime
 from tastevin.plans import evaluation, ingest, scoring, studies
+from tastevin.runtime import small_table
 from tastevin.sources.catalog import DISPLAY_NAMES
+from tastevin.sources.outputs import read_csv, write_csv
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_rows, labelled_points, read_report, rings, tuples, write_table
 
@@ -105,3 +108,15 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
     assert Path(runtime.shared_folder(session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
         runtime.shared_folder(session("yarn", {}))
+
+
+def test_any_text_and_any_double_survive_a_csv_file(spark, tmp_path):
+    dice, schema = random.Random(3), "row_id bigint, text string, number double"
+    # Made-up texts of the characters that CSV readers treat specially.
+    texts = ["".join(dice.choices('",\\ \t\r\n#é\'', k=dice.randint(0, 5))) for _ in range(4000)]
+    rows = [
+        (at, text, dice.uniform(-1, 1) * 10.0 ** dice.randint(-320, 308))
+        for at, text in enumerate([None, "null", *texts])
+    ]
+    write_csv(small_table(spark, rows, schema), str(tmp_path / "texts"))
+    assert sorted(read_csv(spark, str(tmp_path / "texts"), schema).collect()) == rows

@@ -1,6 +1,8 @@
 """Streams that get their input in several batches, and that stop at the worst moments."""
 
+import os
 import shutil
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +14,7 @@ from tastevin.streaming import jobs, jobs_sql, sinks
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, tuples, write_table
 
+YEARS_AGO = 10**9
 STREAMS = {
     jobs.stream_load_files: (["red_files", "white_files"], jobs_sql.LOADED_OBSERVATIONS),
     jobs.stream_class_stats: (["wines"], jobs_sql.CLASS_MOMENTS),
@@ -38,6 +41,8 @@ def test_late_repeated_and_replayed_input_counts_once(spark, tmp_path, monkeypat
     def deliver(part):
         for name in streamed:
             write_table(spark, data_dir, name, tables[name][part::3], f"part-{part}")
+            if part == 2:
+                os.utime(f"{data_dir}/{name}.parquet/part-2.parquet", (YEARS_AGO, YEARS_AGO))
 
     deliver(0)
     assert_matches_sql(job(spark, data_dir, out_dir), data_dir, statement)
@@ -55,10 +60,10 @@ def test_late_repeated_and_replayed_input_counts_once(spark, tmp_path, monkeypat
 
 def test_an_upsert_touches_only_its_buckets_and_survives_a_broken_swap(spark, tmp_path):
     def batch(rows):
-        return small_table(spark, rows, "lot bigint, version int")
+        return small_table(spark, rows, "lot bigint, day int")
 
-    outputs = Outputs(spark, str(tmp_path))
-    table = sinks.KeyedTable(outputs, "lots", batch([]).schema, ["lot"], "version")
+    outputs, newest = Outputs(spark, str(tmp_path)), partial(sinks.newest_per_key, version="day")
+    table = sinks.KeyedTable(outputs, "lots", batch([]).schema, ["lot"], newest)
     table.upsert(batch([(lot, 1) for lot in range(40)]), 0)
     before = set(tmp_path.glob("lots/*/*.parquet"))
     table.upsert(batch([(7, 3), (7, 2)]), 1)
@@ -66,7 +71,7 @@ def test_an_upsert_touches_only_its_buckets_and_survives_a_broken_swap(spark, tm
     # As if the run had stopped between removing the old bucket and moving the new one in.
     shutil.rmtree(rewritten)
     table.upsert(batch([(7, 3), (7, 2)]), 1)
-    resized = sinks.KeyedTable(outputs, "lots", table.schema, ["lot"], "version", buckets=3)
+    resized = sinks.KeyedTable(outputs, "lots", table.schema, ["lot"], newest, buckets=3)
     resized.upsert(batch([(lot, 2) for lot in range(10)]), 2)
     expected = {lot: 1 + (lot < 10) for lot in range(40)} | {7: 3}
     assert sorted(tuples(table.read())) == list(expected.items())
