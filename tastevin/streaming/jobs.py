@@ -89,7 +89,7 @@ def stream_model_metrics(
     """
     outputs = Outputs.of(spark, "stream_model_metrics", out_dir)
     grades = read_table(spark, data_dir, "panel_grades")
-    predictions = stream_table(spark, data_dir, "test_predictions")
+    predictions = stream_table(spark, data_dir, "test_predictions").drop("score")
     arrivals = with_first_arrival(predictions, [*MODEL, "sample_id"])
 
     def new_counts(batch: DataFrame) -> DataFrame:

@@ -32,10 +32,17 @@ def catch_up(
     After a failure the unfinished batch comes again with the same rows and number, so ``write``
     must be idempotent. ``settings`` apply to this stream unless the session has its own.
     """
+
+    def write_computed(batch: DataFrame, batch_id: int) -> None:
+        # A stream's state moves on only if all of the batch is computed, whatever the writer reads.
+        with cached(batch):
+            batch.count()
+            write(batch, batch_id)
+
     with _session_defaults(outputs.spark, settings or {}):
         query = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(write)
+            .foreachBatch(write if mode == "append" else write_computed)
             .option("checkpointLocation", outputs.path("progress"))
             .trigger(availableNow=True)
             .start()
@@ -79,9 +86,6 @@ class KeyedTable:
             self._stage(batch, buckets)
             entry = small_table(self.outputs.spark, [(batch_id, buckets)], journal_schema)
             entry.write.parquet(self.outputs.path(journal), mode="append")
-        else:
-            # The rows are staged already, but a stateful stream must still compute its new state.
-            batch.write.format("noop").save(mode="append")
         staged = self.outputs.read(f"{self.name}_staged", self._bucketed_schema)
         swap = staged.write.option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
         swap.parquet(self.outputs.path(self.name), mode="overwrite")
