@@ -143,6 +143,11 @@ class KernelMachine:
 
 
 def _landmarks(train: TrainingSet, count: int) -> np.ndarray:
-    """``count`` rows at even steps through the fold order: a seeded, stratified sample."""
-    chosen = train.ordered.where(f"position * {count} % {train.size} < {count}")
-    return matrix(chosen.select("position", "point").toArrow().sort_by("position")["point"])
+    """Up to ``count`` distinct points at even steps through the seeded, stratified fold order.
+
+    Four times as many are fetched, in case most rows are copies of a few.
+    """
+    chosen = train.ordered.where(f"position * {4 * count} % {train.size} < {4 * count}")
+    points = matrix(chosen.select("position", "point").toArrow().sort_by("position")["point"])
+    distinct = np.sort(np.unique(points, axis=0, return_index=True)[1])
+    return points[distinct[np.arange(len(distinct)) * count % len(distinct) < count]]

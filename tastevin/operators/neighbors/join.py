@@ -12,7 +12,7 @@ radius reaches most cells; the join then stays exact and its tasks bounded, but
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -125,23 +125,24 @@ class NeighborJoin:
         hosts = stored.join(visited, "cell").where("pmod(hash(row_id), parts) < stored_slices")
         return queries.join(visited, "cell"), hosts, max(1, int(tiles.sum()))
 
-    def _route(self, cells: Cells, tile: Tile | None, asking: pa.Table, power: int) -> pa.Table:
+    def _route(
+        self, cells: Cells, tile: Tile | None, asking: pa.RecordBatch, power: int
+    ) -> Iterator[pa.RecordBatch]:
         """Each query with its radius, once for every cell that it has to search."""
-        points = matrix(asking["point"])
-        radii = np.full(len(points), np.inf)
+        radii = np.full(len(asking), np.inf)
         if tile:
             distinct, copy_of = _distinct(asking)
             radii = tile.radii(*_points_and_folds(distinct), power)[copy_of]
-        reached, senders = zip(*cells.within(points, self.reach * radii, power))
-        rows = np.concatenate(senders)
-        cell = np.repeat(np.int32(reached), [len(part) for part in senders])
-        visits = asking.select([*_QUERY_COLUMNS, "point"]).take(rows)
-        return visits.append_column("radius", [radii[rows]]).append_column("cell", [cell])
+        visits = asking.select([*_QUERY_COLUMNS, "point"]).append_column("radius", pa.array(radii))
+        for cell, rows in cells.within(matrix(asking["point"]), self.reach * radii, power):
+            yield visits.take(rows).append_column("cell", pa.repeat(np.int32(cell), len(rows)))
 
-    def _match(self, tile: Tile | None, asking: pa.Table, power: int) -> pa.Table:
+    def _match(
+        self, tile: Tile | None, asking: pa.RecordBatch, power: int
+    ) -> Iterator[pa.RecordBatch]:
         """The best matches within one tile, for the queries that have any."""
         if not tile:
-            return pa.table({})
+            return
         distinct, copy_of = _distinct(asking)
         request = (*_points_and_folds(distinct), power)
         routed = "radius" in asking.column_names
@@ -154,21 +155,20 @@ class NeighborJoin:
         starts = np.searchsorted(pairs.query, np.arange(len(distinct) + 1))
         lists = pa.ListArray.from_arrays(starts, entries).take(copy_of)
         matches = asking.select(_QUERY_COLUMNS).append_column("neighbors", lists)
-        return matches.filter(np.diff(starts)[copy_of] > 0)
+        yield matches.filter(np.diff(starts)[copy_of] > 0)
 
     def _on_tiles(
         self, queries: DataFrame, stored: DataFrame, n_tiles: int, work: Callable, schema: str
     ) -> DataFrame:
         """Pair every query slice of a cell with every stored slice, and ``work`` on each metric."""
 
-        def on_tile(rows: pa.Table) -> pa.Table:
-            hosts = rows.filter(pc.field("metric").is_null())
+        def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.concat_batches(list(batches))
+            hosts = rows.filter(rows["metric"].is_null())
             tile = Tile(hosts, self.k) if len(hosts) else None
-            asking = {
-                METRICS[name]: rows.filter(pc.field("metric") == name) for name in self.metrics
-            }
-            results = [work(tile, part, power) for power, part in asking.items() if len(part)]
-            return pa.concat_tables(results or [pa.table({})])
+            for metric in self.metrics:
+                if len(asking := rows.filter(pc.equal(rows["metric"], metric))):
+                    yield from work(tile, asking, METRICS[metric])
 
         own = "pmod(hash(row_id), {0}_slices) AS {0}_slice"
         every = "explode(sequence(0, {0}_slices - 1)) AS {0}_slice"
@@ -200,6 +200,7 @@ class NeighborJoin:
 
 
 def _conformed(rows: DataFrame, no_fold: int) -> DataFrame:
+    """The columns that tiles expect. ``no_fold`` differs between the sides, so it bars no match."""
     label = "label" if "label" in rows.columns else "NULL"
     fold = "fold" if "fold" in rows.columns else no_fold
     return rows.selectExpr(
@@ -217,11 +218,11 @@ def _cell_sizes(rows: DataFrame, n_cells: int) -> np.ndarray:
     return sizes
 
 
-def _points_and_folds(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _points_and_folds(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return matrix(rows["point"]), rows["fold"].to_numpy()
 
 
-def _distinct(asking: pa.Table) -> tuple[pa.Table, np.ndarray]:
+def _distinct(asking: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
     """The distinct queries, so that copies are searched for once, and which one each row copies."""
     keys = np.column_stack(_points_and_folds(asking))
     as_bytes = keys.view(f"V{keys[0].nbytes}").ravel()

@@ -38,7 +38,7 @@ class Tile:
     A query never matches a stored point of its own fold.
     """
 
-    def __init__(self, rows: pa.Table, k: int):
+    def __init__(self, rows: pa.RecordBatch, k: int):
         self.k = k
         self.points = matrix(rows["point"])
         self.ids, self.labels, self.folds = (

@@ -85,7 +85,8 @@ class KeyedTable:
             buckets = last.buckets if last else self.buckets
             self._stage(batch, buckets)
             entry = small_table(self.outputs.spark, [(batch_id, buckets)], journal_schema)
-            entry.write.parquet(self.outputs.path(journal), mode="append")
+            # Two slots take turns, so the journal stays small and one entry is always intact.
+            self.outputs.table(f"{journal}/slot={batch_id % 2}", entry)
         staged = self.outputs.read(f"{self.name}_staged", self._bucketed_schema)
         swap = staged.write.option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
         swap.parquet(self.outputs.path(self.name), mode="overwrite")

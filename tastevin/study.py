@@ -65,7 +65,12 @@ class Tuning:
 STANDARD_TUNINGS = {
     "logistic": Tuning(grid(Logistic, c=[10 ** (-3 + 2 * step / 3) for step in range(10)]), 5),
     "lda": Tuning([Discriminant()]),
-    "svm": Tuning(log_uniform_draws(KernelMachine, 15, c=(0.01, 1000), gamma=(0.0001, 10)), 3),
+    "svm": Tuning(
+        log_uniform_draws(
+            partial(KernelMachine, n_landmarks=256), 15, c=(0.01, 1000), gamma=(0.0001, 10)
+        ),
+        3,
+    ),
     "knn": Tuning(
         grid(
             NearestNeighbors,
