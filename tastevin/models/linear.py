@@ -132,7 +132,7 @@ class _PlainBasis(NamedTuple):
     def expand(self, points: np.ndarray) -> np.ndarray:
         return np.column_stack([points, np.ones(len(points))])
 
-    def directions(self) -> np.ndarray:
+    def penalty(self) -> np.ndarray:
         return np.eye(self.width)
 
 

@@ -7,7 +7,7 @@ A Hessian is quadratic in the number of weights, which suits up to a few thousan
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple, Protocol
@@ -18,6 +18,11 @@ from tastevin.models.training import Fold, Shard, Shards
 
 log = logging.getLogger(__name__)
 
+# Steps for more weights than this are solved side by side on the executors, at the cost of a stage.
+FEW_WEIGHTS = 64
+# Directions of a penalty that are weaker than this, against its strongest, would drown in rounding.
+WEAKEST_DIRECTION = 1e-7
+
 # A loss maps margins, which are positive for correct rows, to its values, slopes and curvatures.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -37,13 +42,15 @@ def smooth_hinge(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 class Basis(Protocol):
-    """The features in which a classifier is linear."""
+    """The ``width`` features in which a classifier is linear."""
+
+    width: int
 
     def expand(self, points: np.ndarray) -> np.ndarray:
         """The features of each point, followed by a constant 1 for the intercept."""
 
-    def directions(self) -> np.ndarray:
-        """Weight vectors, as columns, along which the penalty is a plain sum of squares."""
+    def penalty(self) -> np.ndarray:
+        """The matrix P for which ``w P w`` is the squared length of the weights."""
 
 
 class Problem(NamedTuple):
@@ -54,6 +61,10 @@ class Problem(NamedTuple):
     held_out: Fold | None = None
 
 
+# A problem and the weights at which its objective is measured.
+Trial = tuple[Problem, np.ndarray]
+
+
 class Solution(NamedTuple):
     """Fitted weights, the intercept last. Calling it gives the decision values of points."""
 
@@ -72,29 +83,22 @@ def minimize(
 
     Neighbouring problems that share a basis also share the work of expanding the rows.
     """
-    descents = []
-    for _, group in groupby(problems, key=lambda problem: id(problem.basis)):
-        group = list(group)
-        frame = np.pad(group[0].basis.directions(), (0, 1))
-        frame[-1, -1] = 1
-        descents += [_Descent(problem, frame) for problem in group]
+    descents = [_Descent.start(problem) for problem in problems]
     for passes_made in range(max_passes):
         active = [descent for descent in descents if not descent.converged]
         if not active:
             break
         # A hinge has no curvature at the origin, so every fit starts with a step on the log-loss.
         pass_loss = loss if passes_made else log_loss
-        trials = [(descent.problem, descent.weights()) for descent in active]
-        values = sum((len(weights) + 2) ** 2 // 2 for _, weights in trials)
-        totals = shards.total(partial(_derivatives, pass_loss), trials, values)
-        for descent, sums in zip(active, totals):
-            descent.advance(sums, tolerance)
+        trials = [(descent.problem, descent.weights) for descent in active]
+        for descent, report in zip(active, _newton_steps(shards, trials, pass_loss)):
+            descent.advance(report, tolerance)
             if pass_loss is not loss:
                 descent.objective, descent.converged = np.inf, False
     converged = sum(descent.converged for descent in descents)
     level = logging.INFO if converged == len(descents) else logging.WARNING
     log.log(level, "%d of %d fits converged within %d passes", converged, len(descents), max_passes)
-    return [Solution(each.problem.basis, each.weights(), each.converged) for each in descents]
+    return [Solution(each.problem.basis, each.weights, each.converged) for each in descents]
 
 
 def cross_validate(
@@ -108,50 +112,68 @@ def cross_validate(
 
 @dataclass
 class _Descent:
-    """The state of one fit, in the coordinates of ``frame``: the best point and a step from it."""
+    """The state of one fit: the best weights so far, and the step from them that is tried next."""
 
     problem: Problem
-    frame: np.ndarray
-    best: np.ndarray = field(init=False)
-    step: np.ndarray = field(init=False)
+    best: np.ndarray
+    step: np.ndarray | float = 0.0
     objective: float = np.inf
     promised_gain: float = 0.0
     converged: bool = False
 
-    def __post_init__(self) -> None:
-        self.best = self.step = np.zeros(self.frame.shape[1])
+    @classmethod
+    def start(cls, problem: Problem) -> "_Descent":
+        return cls(problem, np.zeros(problem.basis.width + 1))
 
+    @property
     def weights(self) -> np.ndarray:
-        return self.frame @ (self.best + self.step)
-
-    def advance(self, sums: np.ndarray, tolerance: float) -> None:
-        """Take in the sums at the end of the step, then shorten that step or plan the next."""
-        c, size = self.problem.c, len(self.frame)
-        here = self.best + self.step
-        penalised = np.append(np.ones(len(here) - 1), 0)
-        objective = c * sums[0] + here[:-1] @ here[:-1] / 2
-        if objective > self.objective:
+        return self.best + self.step
+
+    def advance(self, report: np.ndarray, tolerance: float) -> None:
+        """Go on from the weights just tried or, if they are worse, shorten the step to them."""
+        objective, gain, step = report[0], report[1], report[2:]
+        if objective <= self.objective:
+            self.best, self.step = self.weights, step
+            self.objective, self.promised_gain = objective, gain
+            self.converged = bool(abs(gain) <= tolerance * objective)
+        else:
+            # The lowest point of the parabola through what is known along the step.
             lowest = self.promised_gain / (objective - self.objective + 2 * self.promised_gain)
-            self.step = self.step * max(lowest, 0.1)
-            self.promised_gain *= max(lowest, 0.1)
-            return
-        curvature = np.empty((size, size))
-        curvature[_triangle(size)] = curvature.T[_triangle(size)] = sums[1 + size :]
-        hessian = c * self.frame.T @ curvature @ self.frame + np.diag(penalised)
-        hessian[-1, -1] = hessian[-1, -1] or c
-        gradient = c * self.frame.T @ sums[1 : 1 + size] + penalised * here
-        self.best, self.step, self.objective = here, -np.linalg.solve(hessian, gradient), objective
-        self.promised_gain = -gradient @ self.step / 2
-        self.converged = bool(abs(self.promised_gain) <= tolerance * objective)
+            self.step = self.step * max(0.1, lowest)
+            self.promised_gain *= max(0.1, lowest)
+
+
+def _newton_steps(shards: Shards, trials: Sequence[Trial], loss: Loss) -> list[np.ndarray]:
+    work, sizes = partial(_derivatives, loss), [len(weights) for _, weights in trials]
+    values = sum((size + 2) ** 2 // 2 for size in sizes)
+    if max(sizes) > FEW_WEIGHTS:
+        return shards.total(work, trials, values, _newton_step)
+    return list(map(_newton_step, trials, shards.total(work, trials, values)))
+
+
+def _newton_step(trial: Trial, sums: np.ndarray) -> np.ndarray:
+    """From a trial's summed derivatives: its objective, the gain that a step promises, the step."""
+    (basis, c, _), weights = trial
+    size, penalty = len(weights), np.pad(basis.penalty(), (0, 1))
+    # In these coordinates the penalty is a plain sum of squares, and the Hessian well conditioned.
+    strengths, directions = np.linalg.eigh(penalty)
+    kept = strengths > WEAKEST_DIRECTION * strengths[-1]
+    frame = np.column_stack([directions[:, kept] / np.sqrt(strengths[kept]), np.eye(size)[-1]])
+    curvature = np.empty((size, size))
+    curvature[_triangle(size)] = curvature.T[_triangle(size)] = sums[1 + size :]
+    hessian = frame.T @ (c * curvature + penalty) @ frame
+    hessian[-1, -1] = hessian[-1, -1] or c
+    gradient = frame.T @ (c * sums[1 : 1 + size] + penalty @ weights)
+    step = -np.linalg.solve(hessian, gradient)
+    objective = c * sums[0] + weights @ penalty @ weights / 2
+    return np.concatenate([[objective, -gradient @ step / 2], frame @ step])
 
 
 def _triangle(size: int) -> np.ndarray:
     return np.tri(size, dtype=bool)
 
 
-def _derivatives(
-    loss: Loss, shard: Shard, trials: Sequence[tuple[Problem, np.ndarray]]
-) -> Iterator[np.ndarray]:
+def _derivatives(loss: Loss, shard: Shard, trials: Sequence[Trial]) -> Iterator[np.ndarray]:
     """For each trial, the shard's summed loss, its gradient and one triangle of its Hessian."""
     for _, group in groupby(trials, key=lambda trial: id(trial[0].basis)):
         problems, weights = zip(*group)

@@ -22,8 +22,6 @@ from tastevin.models.stored import StoredAsRow
 from tastevin.models.training import Fold, TrainingSet
 
 CALIBRATION_FOLDS = 5
-# Weaker directions of the landmarks' kernel, relative to the strongest, would drown in rounding.
-WEAKEST_DIRECTION = 1e-7
 
 _solve = partial(newton.minimize, loss=newton.smooth_hinge, tolerance=1e-3, max_passes=100)
 
@@ -34,6 +32,11 @@ class KernelBasis(NamedTuple):
     landmarks: np.ndarray
     gamma: float
 
+    @property
+    def width(self) -> int:
+        """The number of landmarks."""
+        return len(self.landmarks)
+
     def expand(self, points: np.ndarray, product=np.matmul) -> np.ndarray:
         """The kernel values and a constant 1, with all exponents from one matrix product."""
         marks = self.landmarks
@@ -43,11 +46,9 @@ class KernelBasis(NamedTuple):
         # The floor keeps products of kernel values clear of subnormal numbers, which are very slow.
         return np.exp(np.clip(exponents, -200, 0, out=exponents), out=exponents)
 
-    def directions(self) -> np.ndarray:
-        """Combinations of landmarks that are orthonormal in the kernel's own space."""
-        strengths, vectors = np.linalg.eigh(self.expand(self.landmarks)[:, :-1])
-        kept = strengths > WEAKEST_DIRECTION * strengths[-1]
-        return vectors[:, kept] / np.sqrt(strengths[kept])
+    def penalty(self) -> np.ndarray:
+        """The kernel among the landmarks, which measures length in the kernel's own space."""
+        return self.expand(self.landmarks)[:, :-1]
 
 
 @dataclass(frozen=True)

@@ -82,26 +82,35 @@ class Shards:
     count: int
     lanes: int
 
-    def total(self, work: Callable, tasks: Sequence, result_values: int) -> list[np.ndarray]:
+    def total(
+        self, work: Callable, tasks: Sequence, result_values: int, finish: Callable | None = None
+    ) -> list[np.ndarray]:
         """One pass: sum over all shards what ``work(shard, tasks)`` yields for each task.
 
         Tasks hold model parameters and results hold about ``result_values`` numbers per shard;
-        neither grows with the rows.
+        neither grows with the rows. ``finish(task, sums)`` replaces each total on the executors.
         """
         context = self.blocks.sparkSession.sparkContext
-        shared = context.broadcast(cloudpickle.dumps((work, list(tasks))))
+        shared = context.broadcast(cloudpickle.dumps((work, finish, list(tasks))))
+        collectable = max(1, min(COLLECTED_SHARDS, COLLECTED_VALUES // result_values))
+
+        def summed(results: DataFrame, parts: int, last: Broadcast | None) -> DataFrame:
+            slots = min(parts * len(tasks), max(4 * parts, context.defaultParallelism))
+            return (
+                results.selectExpr("task", f"shard % {parts} AS shard", "result")
+                .selectExpr("*", f"int((shard * {len(tasks)}L + task) % {slots}) AS slot")
+                .repartitionById(slots, "slot")
+                .groupBy("task", "shard", "slot")
+                .applyInArrow(lambda rows: _add_results(rows, last), _RESULTS)
+            )
+
         try:
             results = self.blocks.mapInArrow(partial(_work_on_blocks, shared, self.lanes), _RESULTS)
             parts = self.count
-            while parts > max(1, min(COLLECTED_SHARDS, COLLECTED_VALUES // result_values)):
+            while parts > (SUM_FAN_IN if finish else collectable):
                 parts = math.ceil(parts / SUM_FAN_IN)
-                results = (
-                    results.withColumn("shard", F.col("shard") % parts)
-                    .repartition(parts * min(len(tasks), SUM_FAN_IN), "task", "shard")
-                    .groupBy("task", "shard")
-                    .applyInArrow(_add_results, _RESULTS)
-                )
-            table = results.toArrow()
+                results = summed(results, parts, None)
+            table = (summed(results, 1, shared) if finish else results).toArrow()
         finally:
             shared.destroy()
         sums = [0.0] * len(tasks)
@@ -216,7 +225,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _work_on_blocks(
     shared: Broadcast, lanes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    work, tasks = cloudpickle.loads(shared.value)
+    work, _, tasks = cloudpickle.loads(shared.value)
     for block in (block for batch in batches for block in batch.to_pylist()):
         labels = np.frombuffer(block["labels"], np.int8)
         points = np.frombuffer(block["points"]).reshape(len(labels), -1)
@@ -226,9 +235,14 @@ def _work_on_blocks(
             yield _result_row(task, shard.number, result)
 
 
-def _add_results(key: tuple, rows: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(result.as_buffer()) for result in rows["result"])
-    return pa.table(_result_row(key[0].as_py(), key[1].as_py(), total))
+def _add_results(rows: pa.Table, finish_with: Broadcast | None) -> pa.Table:
+    task, shard = rows["task"][0].as_py(), rows["shard"][0].as_py()
+    # Sorted, so that the sum does not depend on the order in which the shuffle delivers them.
+    total = sum(map(np.frombuffer, sorted(rows["result"].to_pylist())))
+    if finish_with:
+        _, finish, tasks = cloudpickle.loads(finish_with.value)
+        total = finish(tasks[task], total)
+    return pa.table(_result_row(task, shard, total))
 
 
 def _result_row(task: int, shard: int, result: Sequence[float]) -> pa.RecordBatch:

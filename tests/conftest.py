@@ -6,12 +6,18 @@ import pytest
 from tastevin.runtime import build_session
 from tests.support import settings
 
+# The tests run thousands of tiny jobs, whose time goes to starting up rather than to their rows.
+SMALL_JOBS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.log.level": "ERROR",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.log.level": "ERROR"}
-    )
+    session = build_session("local[*]", SMALL_JOBS)
     yield session
     session.stop()
 
