@@ -139,10 +139,16 @@ class _PlainBasis(NamedTuple):
 def _class_covariances(
     rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group, class and feature: the count, the mean and that row of the covariance matrix."""
-    covariances = ", ".join(f"covar_pop(_value, {quoted(name)})" for name in features)
+    """Per group, class and feature: the count, the mean and its share of the covariance matrix.
+
+    The matrix is symmetric, so each feature meets only itself and the next half, counted in a ring.
+    """
+    width = len(features)
+    partners = (f"_point[(feature_pos + {step}) % {width}]" for step in range(width // 2 + 1))
+    covariances = ", ".join(f"covar_pop(_value, {partner})" for partner in partners)
     return (
-        rows.selectExpr("*", f"posexplode({vector(features)}) AS (feature_pos, _value)")
+        rows.selectExpr(*map(quoted, by), "label", f"{vector(features)} AS _point")
+        .selectExpr("*", "posexplode_outer(_point) AS (feature_pos, _value)")
         .groupBy(*by, "label", "feature_pos")
         .agg(
             F.count("*").alias("n"),
@@ -158,8 +164,11 @@ def _discriminant(moments: pa.Table) -> tuple[list[float], float]:
     width = len(moments) // 2
     sizes = moments["n"].to_numpy()[::width]
     means = moments["mean"].to_numpy().reshape(2, width)
-    covariances = np.reshape(moments["covariances"].to_pylist(), (2, width, width))
-    pooled = np.tensordot(sizes, covariances, 1) / max(sizes.sum() - 2, 1)
+    covariances = np.reshape(moments["covariances"].to_pylist(), (2, width, -1))
+    own, step = np.indices(covariances.shape[1:])
+    pooled, partner = np.empty((width, width)), (own + step) % width
+    pooled[own, partner] = pooled[partner, own] = np.tensordot(sizes, covariances, 1)
+    pooled /= max(sizes.sum() - 2, 1)
     # Constant and collinear features have no spread but rounding noise, which must not be inverted.
     varies = np.diag(pooled) > 1e-24 * np.square(means).max(axis=0)
     inverse = np.linalg.pinv(pooled * np.outer(varies, varies), rcond=1e-12, hermitian=True)

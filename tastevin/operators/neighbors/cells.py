@@ -19,6 +19,11 @@ SAMPLE_PER_CELL = 64
 LEAST_SHARE = 0.05
 
 
+def depth_for(n_points: int, cell_points: int) -> int:
+    """How often points must be halved until at most ``cell_points`` are left."""
+    return (max(n_points - 1, 0) // cell_points).bit_length()
+
+
 class Cells(NamedTuple):
     """Repeated median cuts, as a complete binary tree whose node ``i`` has children ``2i, 2i + 1``.
 

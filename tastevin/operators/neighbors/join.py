@@ -3,8 +3,8 @@
 1. Of stored rows with equal points only the k lowest ids can be neighbours, so a huge group
    of copies shrinks to k rows on the map side.
 2. Space is cut into cells that hold equally many stored points.
-3. In its own cell, each query finds a radius that is sure to hold k matches.
-4. The query is sent to those cells that the radius reaches, and their best matches are merged.
+3. Each query finds the k best matches in its own cell. The farthest of them sets its radius.
+4. It is sent on to the other cells that this radius reaches, and all its matches are merged.
 
 Work is done in *tiles*: a slice of a cell's queries with a slice of its stored points. A crowded
 cell gets more slices, so every task is bounded however the rows cluster. In very many dimensions a
@@ -21,9 +21,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tastevin.functions.arrays import matrix
-from tastevin.operators.neighbors.cells import Cells
+from tastevin.operators.neighbors.cells import Cells, depth_for
 from tastevin.operators.neighbors.tile import METRICS, Tile
 from tastevin.runtime import broadcast_if_small, materialize
 
@@ -33,8 +35,8 @@ FEWEST_TILE_QUERIES = 512
 MOST_TASKS = 200_000
 
 _QUERY = "row_id bigint, label int, fold int, metric string"
-_VISITS = f"{_QUERY}, point array<double>, radius double, cell int"
 _MATCHES = f"{_QUERY}, neighbors array<struct<distance: double, row_id: bigint, label: int>>"
+_MATCHES_AND_VISITS = f"{_MATCHES}, point array<double>, radius double, cell int"
 _QUERY_COLUMNS = ["row_id", "label", "fold", "metric"]
 
 
@@ -82,15 +84,18 @@ class NeighborJoin:
 
     def _across_cells(self, queries: DataFrame, stored: DataFrame) -> DataFrame:
         n_stored = stored.count()
-        cells = Cells.of_table(stored, n_stored, ((n_stored - 1) // self.cell_points).bit_length())
+        cells = Cells.of_table(stored, n_stored, depth_for(n_stored, self.cell_points))
         queries, stored = (
             materialize(side.withColumn("cell", cells.column())) for side in (queries, stored)
         )
         sizes = _cell_sizes(stored, cells.count)
-        at_home = self._sliced(queries, stored, sizes, for_radii=True)
-        visits = materialize(self._on_tiles(*at_home, partial(self._route, cells), _VISITS))
-        visiting = self._sliced(visits, stored, sizes, for_radii=False)
-        return self._merged(self._on_tiles(*visiting, self._match, _MATCHES))
+        at_home = self._sliced(queries, stored, sizes, one_slice=True)
+        first = materialize(
+            self._on_tiles(*at_home, partial(self._match_and_route, cells), _MATCHES_AND_VISITS)
+        )
+        visiting = self._sliced(first.where("cell IS NOT NULL"), stored, sizes, one_slice=False)
+        further = self._on_tiles(*visiting, self._match, _MATCHES)
+        return self._merged(first.where("cell IS NULL").select(*further.columns).union(further))
 
     def _without_surplus_copies(self, stored: DataFrame) -> DataFrame:
         copies = Window.partitionBy(F.xxhash64("point"), "point", "fold").orderBy("row_id")
@@ -102,16 +107,16 @@ class NeighborJoin:
         return min(self.tile_queries, max(FEWEST_TILE_QUERIES, math.ceil(n_queries / cores)))
 
     def _sliced(
-        self, queries: DataFrame, stored: DataFrame, stored_sizes: np.ndarray, for_radii: bool
+        self, queries: DataFrame, stored: DataFrame, stored_sizes: np.ndarray, one_slice: bool
     ) -> tuple[DataFrame, DataFrame, int]:
         """Both sides with the slice counts and first tile number of their cell, and the tile count.
 
-        Any k points bound a radius, so one stored slice of an overfull cell is enough for that.
+        An overfull cell has several ``parts``. With ``one_slice`` only the first of them is used.
         """
         query_sizes = _cell_sizes(queries, len(stored_sizes))
         query_slices = -(-query_sizes // self._queries_per_tile(queries, query_sizes.sum()))
         parts = np.maximum(1, -(-stored_sizes // (2 * self.cell_points)))
-        stored_slices = np.ones_like(parts) if for_radii else parts
+        stored_slices = np.ones_like(parts) if one_slice else parts
         tiles = query_slices * stored_slices
         layout = {
             "cell": np.arange(len(tiles), dtype=np.int32),
@@ -125,50 +130,37 @@ class NeighborJoin:
         hosts = stored.join(visited, "cell").where("pmod(hash(row_id), parts) < stored_slices")
         return queries.join(visited, "cell"), hosts, max(1, int(tiles.sum()))
 
-    def _route(
-        self, cells: Cells, tile: Tile | None, asking: pa.RecordBatch, power: int
+    def _match_and_route(
+        self, cells: Cells, tile: Tile, asking: pa.RecordBatch, power: int
     ) -> Iterator[pa.RecordBatch]:
-        """Each query with its radius, once for every cell that it has to search."""
-        radii = np.full(len(asking), np.inf)
-        if tile:
-            distinct, copy_of = _distinct(asking)
-            radii = tile.radii(*_points_and_folds(distinct), power)[copy_of]
+        """The matches in the queries' own cell, and then a row for each further cell to search."""
+        lists, radii = _nearest_lists(tile, asking, power)
+        # One part of an overfull cell gives a valid radius, but the cell must be searched again.
+        settled = asking["cell"][0].as_py() if asking["parts"][0].as_py() == 1 else None
+        if settled is not None:
+            yield _matched(asking, lists)
         visits = asking.select([*_QUERY_COLUMNS, "point"]).append_column("radius", pa.array(radii))
         for cell, rows in cells.within(matrix(asking["point"]), self.reach * radii, power):
-            yield visits.take(rows).append_column("cell", pa.repeat(np.int32(cell), len(rows)))
+            if cell != settled:
+                yield visits.take(rows).append_column("cell", pa.repeat(np.int32(cell), len(rows)))
 
-    def _match(
-        self, tile: Tile | None, asking: pa.RecordBatch, power: int
-    ) -> Iterator[pa.RecordBatch]:
+    def _match(self, tile: Tile, asking: pa.RecordBatch, power: int) -> Iterator[pa.RecordBatch]:
         """The best matches within one tile, for the queries that have any."""
-        if not tile:
-            return
-        distinct, copy_of = _distinct(asking)
-        request = (*_points_and_folds(distinct), power)
-        routed = "radius" in asking.column_names
-        radii = distinct["radius"].to_numpy() if routed else tile.radii(*request)
-        pairs = tile.nearest(*request, radii)
-        entries = pa.StructArray.from_arrays(
-            [pairs.distance, tile.ids[pairs.stored], tile.labels[pairs.stored]],
-            ["distance", "row_id", "label"],
-        )
-        starts = np.searchsorted(pairs.query, np.arange(len(distinct) + 1))
-        lists = pa.ListArray.from_arrays(starts, entries).take(copy_of)
-        matches = asking.select(_QUERY_COLUMNS).append_column("neighbors", lists)
-        yield matches.filter(np.diff(starts)[copy_of] > 0)
+        yield _matched(asking, _nearest_lists(tile, asking, power)[0])
 
     def _on_tiles(
         self, queries: DataFrame, stored: DataFrame, n_tiles: int, work: Callable, schema: str
     ) -> DataFrame:
         """Pair every query slice of a cell with every stored slice, and ``work`` on each metric."""
+        fields = to_arrow_schema(StructType.fromDDL(schema))
 
         def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.concat_batches(list(batches))
-            hosts = rows.filter(rows["metric"].is_null())
-            tile = Tile(hosts, self.k) if len(hosts) else None
+            tile = Tile(rows.filter(rows["metric"].is_null()), self.k)
             for metric in self.metrics:
                 if len(asking := rows.filter(pc.equal(rows["metric"], metric))):
-                    yield from work(tile, asking, METRICS[metric])
+                    for result in work(tile, asking, METRICS[metric]):
+                        yield _padded(result, fields)
 
         own = "pmod(hash(row_id), {0}_slices) AS {0}_slice"
         every = "explode(sequence(0, {0}_slices - 1)) AS {0}_slice"
@@ -176,7 +168,8 @@ class NeighborJoin:
             stored.selectExpr("*", own.format("stored"), every.format("query")),
             allowMissingColumns=True,
         )
-        needed = [name for name in (*_QUERY_COLUMNS, "point", "radius") if name in rows.columns]
+        routing = [name for name in ("radius", "cell", "parts") if name in rows.columns]
+        needed = (*_QUERY_COLUMNS, "point", *routing)
         tasks = min(n_tiles, MOST_TASKS)
         # Tiles are light in bytes but heavy in work, so they are dealt out evenly, not by hash.
         return (
@@ -218,13 +211,36 @@ def _cell_sizes(rows: DataFrame, n_cells: int) -> np.ndarray:
     return sizes
 
 
-def _points_and_folds(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return matrix(rows["point"]), rows["fold"].to_numpy()
+def _nearest_lists(tile: Tile, asking: pa.RecordBatch, power: int) -> tuple[pa.Array, np.ndarray]:
+    """Each query's list of matches, and a radius that is sure to hold k of them.
 
-
-def _distinct(asking: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The distinct queries, so that copies are searched for once, and which one each row copies."""
-    keys = np.column_stack(_points_and_folds(asking))
+    Copies of a query are searched for once.
+    """
+    points, folds = matrix(asking["point"]), asking["fold"].to_numpy()
+    keys = np.column_stack([points, folds])
     as_bytes = keys.view(f"V{keys[0].nbytes}").ravel()
     _, firsts, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
-    return asking.take(firsts), copy_of
+    request = (points[firsts], folds[firsts], power)
+    routed = "radius" in asking.column_names
+    radii = asking["radius"].to_numpy()[firsts] if routed else tile.radii(*request)
+    pairs = tile.nearest(*request, radii)
+    entries = pa.StructArray.from_arrays(
+        [pairs.distance, tile.ids[pairs.stored], tile.labels[pairs.stored]],
+        ["distance", "row_id", "label"],
+    )
+    starts = np.searchsorted(pairs.query, np.arange(len(firsts) + 1))
+    return pa.ListArray.from_arrays(starts, entries).take(copy_of), radii[copy_of]
+
+
+def _matched(asking: pa.RecordBatch, lists: pa.Array) -> pa.RecordBatch:
+    matches = asking.select(_QUERY_COLUMNS).append_column("neighbors", lists)
+    return matches.filter(pc.greater(lists.value_lengths(), 0))
+
+
+def _padded(rows: pa.RecordBatch, fields: pa.Schema) -> pa.RecordBatch:
+    """The rows with all of ``fields``, and nulls in those that they lack."""
+    columns = [
+        rows[field.name] if field.name in rows.column_names else pa.nulls(len(rows), field.type)
+        for field in fields
+    ]
+    return pa.record_batch(columns, schema=fields)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from tastevin.functions.arrays import matrix
-from tastevin.operators.neighbors.cells import Cells
+from tastevin.operators.neighbors.cells import Cells, depth_for
 
 # Each distance, and the power to which it raises coordinate differences.
 METRICS = {"euclidean": 2, "manhattan": 1}
@@ -40,11 +40,11 @@ class Tile:
 
     def __init__(self, rows: pa.RecordBatch, k: int):
         self.k = k
-        self.points = matrix(rows["point"])
+        self.points = matrix(rows["point"]) if len(rows) else np.empty((0, 0))
         self.ids, self.labels, self.folds = (
             rows[name].to_numpy() for name in ("row_id", "label", "fold")
         )
-        self.blocks = Cells.of_matrix(self.points, ((len(rows) - 1) // BLOCK_POINTS).bit_length())
+        self.blocks = Cells.of_matrix(self.points, depth_for(len(rows), BLOCK_POINTS))
         self.homes = self.blocks.locate(self.points)
 
     def radii(self, queries: np.ndarray, folds: np.ndarray, power: int) -> np.ndarray:
@@ -65,8 +65,10 @@ class Tile:
     def nearest(
         self, queries: np.ndarray, folds: np.ndarray, power: int, radii: np.ndarray
     ) -> Pairs:
-        """Up to k matches within each query's radius, sorted by query, distance and id."""
-        radii = radii.copy()
+        """Up to k matches within each query's radius, sorted by query, distance and id.
+
+        Where there are k, the query's entry in ``radii`` shrinks to the last of them.
+        """
         found, pending = [Pairs(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
         for query, stored in self._candidates(queries, radii, power):
             distance = _norms(self.points.take(stored, 0) - queries.take(query, 0), power)

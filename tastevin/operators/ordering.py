@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tastevin.runtime import materialize
 
+RUN_ROWS = 2**16
+
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0, without gaps, in the given order."""
@@ -31,14 +33,14 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 
 
 def ordered_runs(rows: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
-    """Add ``run``, which names a stretch of a group's rows and rises with ``order``.
+    """Add ``run``, which names a stretch of at most RUN_ROWS of a group's rows, in ``order``.
 
-    The stretches come from Spark's range partitioning, so they are even whatever the sizes of the
-    groups and the spread of the values. Aggregate ties first, since they stay together. The cuts
-    are sampled: materialize the result before using it twice in one plan.
+    The stretches are cut from Spark's distributed sort, so they are even whatever the sizes of the
+    groups and the spread of the values. Aggregate ties first, or a cut may part them. The sort
+    samples its ranges: materialize the result before using it twice in one plan.
     """
-    run = F.struct(*by, F.spark_partition_id().alias("_part"))
-    return rows.repartitionByRange(*by, order).withColumn("run", run)
+    stretch = F.expr(f"monotonically_increasing_id() DIV {RUN_ROWS} AS _stretch")
+    return rows.orderBy(*by, order).withColumn("run", F.struct(stretch, *by))
 
 
 def so_far(partition: Sequence[str], order: Column | str) -> WindowSpec:

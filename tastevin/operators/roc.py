@@ -97,6 +97,7 @@ def approximate_curve(
                 "tp": F.sum("n_pos").over(up_to_here) - F.col("n_pos"),
                 "fp": F.sum("n_neg").over(up_to_here) - F.col("n_neg"),
                 "positives": F.sum("n_pos").over(Window.partitionBy(*by)),
+                "negatives": F.sum("n_neg").over(Window.partitionBy(*by)),
             }
         )
         .where("n_neg > 0 AND positives > 0")
@@ -105,16 +106,16 @@ def approximate_curve(
     # a vertical rise is read at its top. The last segment also owns the end of the curve.
     owned = segments.selectExpr(
         "*",
-        f"int(ceil(fp * {intervals} / {SKETCH_POINTS})) AS first_point",
-        f"int(ceil((fp + n_neg) * {intervals} / {SKETCH_POINTS}))"
-        f" - int(fp + n_neg < {SKETCH_POINTS}) AS last_point",
+        f"int(ceil(try_divide(fp * {intervals}, negatives))) AS first_point",
+        f"int(ceil(try_divide((fp + n_neg) * {intervals}, negatives)))"
+        " - int(fp + n_neg < negatives) AS last_point",
     ).where("first_point <= last_point")
-    height = f"tp + n_pos * (point_no * {SKETCH_POINTS} / {intervals} - fp) / n_neg"
+    height = f"tp + n_pos * (point_no * negatives / {intervals} - fp) / n_neg"
     return owned.withColumn("point_no", F.explode(F.sequence("first_point", "last_point"))).select(
         *by,
         "point_no",
         F.expr(f"point_no / {intervals} AS fpr"),
-        F.expr(f"if(point_no = {intervals}, 1D, ({height}) / {SKETCH_POINTS}) AS tpr"),
+        F.expr(f"if(point_no = {intervals}, 1D, ({height}) / positives) AS tpr"),
     )
 
 
@@ -182,8 +183,11 @@ def _sketched_steps(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count("score").alias("n"),
         F.expr(f"percentile_approx(score, array({shares}), {SKETCH_ACCURACY}) AS quantiles"),
     )
+    # The quantiles of a small class repeat each of its scores, so one per row is enough, and exact.
+    size = f"if(n > {SKETCH_POINTS // 2}, {SKETCH_POINTS}, greatest(int(n), 1))"
     return (
-        sketches.selectExpr("*", "posexplode_outer(quantiles) AS (place, score)")
+        sketches.selectExpr("*", f"explode(sequence(0, {size} - 1)) AS place")
+        .selectExpr("*", f"quantiles[int((place + 0.5D) * {SKETCH_POINTS} / {size})] AS score")
         .groupBy(*by, "score")
         .agg(
             F.expr("count(score) FILTER (WHERE label = 1) AS n_pos"),

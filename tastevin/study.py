@@ -28,6 +28,13 @@ log = logging.getLogger(__name__)
 
 Classifier = Logistic | Discriminant | KernelMachine | NearestNeighbors | Perceptron
 Model = LinearModel | KernelModel | NeighborModel | NetworkModel
+# The column by which each kind of stored model is recognised.
+_STORED_KINDS = {
+    "coefs": LinearModel,
+    "landmarks": KernelModel,
+    "point": NeighborModel,
+    "widths": NetworkModel,
+}
 
 # What every study reports about a model's test, in order.
 TEST_FIGURES = ("n_train", "n_test", *metrics.CELLS, *metrics.METRICS)
@@ -260,6 +267,15 @@ def conclude(study: Study, outputs: Outputs) -> DataFrame:
     return results.select("model", "model_pos", "family", "rank", params, *TEST_FIGURES)
 
 
+def score_with_saved(rows: DataFrame, folder: str, model: str) -> DataFrame:
+    """Score raw rows with the preprocessor and one of the models in a study's output folder."""
+    read = rows.sparkSession.read.parquet
+    preprocessor = Preprocessor.from_table(read(f"{folder}/preprocessor"))
+    table = read(f"{folder}/{model}_model")
+    (kind,) = (kind for column, kind in _STORED_KINDS.items() if column in table.columns)
+    return kind.from_table(table).transform(preprocessor.transform(rows))
+
+
 def _store_model(name: str, fitted: Fitted, outputs: Outputs, titles: Sequence[str]) -> None:
     """Write a model, its search, and what its kind can tell about itself."""
     spark, model = outputs.spark, fitted.model

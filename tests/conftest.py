@@ -29,8 +29,9 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def scattered(spark):
+def scattered(spark, monkeypatch):
     """Keep even tiny shuffles spread over many tasks, as they would be with large data."""
+    monkeypatch.setattr("tastevin.operators.ordering.RUN_ROWS", 4)
     spread = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from tastevin import cli, runtime
-from tastevin.plans import evaluation, ingest, scoring, studies
+from tastevin.plans import evaluation, ingest, studies
 from tastevin.runtime import small_table
 from tastevin.sources.catalog import DISPLAY_NAMES
 from tastevin.sources.outputs import read_csv, write_csv
+from tastevin.study import score_with_saved
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_rows, labelled_points, read_report, rings, tuples, write_table
 
@@ -52,11 +53,14 @@ def test_a_whole_study_after_a_stopped_run(spark, data_root, tmp_path, monkeypat
     header, *lines = read_report(tmp_path / "class_statistics")
     assert header == ["feature", "mean_0", "std_0", "mean_1", "std_1", "mean_diff"]
     assert [line[0] for line in lines] == studies.TITLES
-    raw = stored("observations").withColumnsRenamed({v: k for k, v in DISPLAY_NAMES.items()})
     for model in ("logistic", "lda"):
         sizes = [float(line[2]) for line in read_report(tmp_path / f"{model}_coefficients")[1:]]
         assert len(sizes) == 11 and sizes == sorted(sizes, reverse=True)
-        rescored = scoring.score_with_saved(raw, str(tmp_path), model).select("row_pos", "score")
+
+    columns = {title: name for name, title in DISPLAY_NAMES.items()} | {"row_pos": "row_id"}
+    raw = stored("observations").withColumnsRenamed(columns)
+    for model in (row.model for row in ranked):
+        rescored = score_with_saved(raw, str(tmp_path), model).select("row_id", "score")
         tested = stored("predictions").where(f"model = '{model}'").select("row_id", "score")
         assert set(tested.collect()) <= set(rescored.collect())
 
