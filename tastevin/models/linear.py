@@ -15,8 +15,7 @@ from tastevin.functions.numeric import is_finite, number, predicted_class, quote
 from tastevin.models import newton
 from tastevin.models.stored import StoredAsRow
 from tastevin.models.training import TrainingSet
-from tastevin.operators.prepare import with_feature_names
-from tastevin.operators.profile import rank_by_size
+from tastevin.runtime import small_table
 
 _solve_logistic = partial(newton.minimize, loss=newton.log_loss, tolerance=1e-8, max_passes=1000)
 
@@ -39,16 +38,13 @@ class LinearModel(StoredAsRow):
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """The coefficients, ranked by size. They are comparable when the features are scaled."""
-        coefs = (
-            self.to_table(spark)
-            .selectExpr("posexplode(coefs) AS (feature_pos, coef)", "intercept")
-            .withColumn("abs_coef", F.abs("coef"))
-        )
-        return (
-            rank_by_size(coefs, "coef")
-            .select("feature_pos", "coef", "abs_coef", "rank", "intercept")
-            .transform(with_feature_names, self.features)
-        )
+        by_size = sorted(enumerate(self.coefs), key=lambda entry: -abs(entry[1]))
+        rows = [
+            (at, self.features[at], coef, abs(coef), rank, self.intercept)
+            for rank, (at, coef) in enumerate(by_size, 1)
+        ]
+        figures = "coef double, abs_coef double, rank int, intercept double"
+        return small_table(spark, rows, f"feature_pos int, feature string, {figures}")
 
 
 @dataclass(frozen=True)

@@ -79,6 +79,15 @@ def read_report(folder) -> list[list[str]]:
         return list(csv.reader(stream))
 
 
+def lose_executor_data(spark):
+    """Drop every shuffle output and cached block, as the loss of all executors would."""
+    context = spark.sparkContext._jsc
+    environment = context.env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(context.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def plan_of(frame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
