@@ -32,6 +32,8 @@ MIN_GAIN = 1e-4
 # Averaging s shards shrinks an epoch's progress s times. Momentum 1 - 1/s between epochs wins that
 # back (Chen and Huo, 2016); it is limited to this value, above which training gets unsteady.
 MOST_MOMENTUM = 0.6
+# Shards that make more steps per epoch get far enough alone, so momentum fades beyond this many.
+MOMENTUM_STEPS = 250
 
 
 @dataclass(frozen=True)
@@ -166,6 +168,7 @@ class _Run:
                 raise ValueError(f"{self.settings} diverged or has no rows left to train on")
             self.losses.append(loss / trained)
             self.steps += steps / trained
+            momentum *= min(1, MOMENTUM_STEPS * trained / steps)
             mixed = (sums[5:] / trained).reshape(3, -1)
             self.velocity = momentum * self.velocity + mixed[0] - self.state[0]
             mixed[0] += momentum * self.velocity
