@@ -23,7 +23,7 @@ from tastevin.plans import (
 from tastevin.runtime import build_session
 from tastevin.sources.outputs import job_outputs
 from tastevin.streaming import jobs as streams
-from tastevin.study import STANDARD_TUNINGS, conclude, explore, run_study
+from tastevin.study import ADDED_COLUMNS, STANDARD_TUNINGS, conclude, explore, run_study
 
 _JOB_MODULES = (
     studies,
@@ -97,8 +97,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _own_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     table = with_label(spark.read.parquet(options.table), options.target, options.threshold)
-    # The features get neutral names, so that none can clash with a column that the study adds.
-    features = [f"feature_{at}" for at in range(len(options.features))]
+    features = [f"{name}_" if name.lower() in ADDED_COLUMNS else name for name in options.features]
     rows = table.select(*map(quoted, [options.key, "label", *options.features]))
     rows = rows.toDF("row_id", "label", *features)
     tunings = {name: STANDARD_TUNINGS[name] for name in options.models}

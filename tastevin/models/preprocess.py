@@ -2,7 +2,7 @@
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -28,9 +28,9 @@ class Scaling:
     """How one feature is scaled: ``(transformed - mean) / scale``.
 
     The textbook transform maps a narrow feature to one double once its exponent is large. So it is
-    shifted and stretched to pass through zero with slope 1 at ``anchor``, the mean signed logarithm
-    of the training values. ``mean`` and ``scale`` refer to that form; z-scores are the same in
-    both. Without an anchor, the feature is not transformed.
+    shifted and stretched to pass through zero with slope 1 at ``anchor``, about the mean signed
+    logarithm of the training values. ``mean`` and ``scale`` refer to that form; z-scores are the
+    same in both. Without an anchor, the feature is not transformed.
     """
 
     feature: str
@@ -88,7 +88,8 @@ class Preprocessor:
             scalings[at] = Scaling(features[at], *((row.mean, row.std) if varies else (row.low,)))
             if power and row.low < row.high and row.log_std > 0:
                 # A single outlier can make the deviation sqrt(n) times too large for the rest.
-                frames[at] = (row.log_mean, row.log_std / math.sqrt(row.n))
+                unit = 2.0 ** math.floor(math.log2(row.log_std / math.sqrt(row.n)))
+                frames[at] = (round(row.log_mean / unit) * unit, unit)
         for at, (offsets, weights) in _summarise_logs(values, frames).items():
             scalings[at] = _most_likely_scaling(features[at], frames[at][0], offsets, weights)
         return cls(tuple(scalings))
@@ -191,8 +192,9 @@ def _most_likely_scaling(
 ) -> Scaling:
     """Find the exponent of greatest likelihood, which gives the anchored form its least variance.
 
-    The likelihood is concave, so ever finer grids close in on it. They are spaced by ``sinh``,
-    because the exponent has no bound.
+    The likelihood is concave, and it is searched on a ``sinh`` scale because the exponent has no
+    bound. The last digits of the results depend on the order of summation, and are dropped so that
+    models trained on the scaled features can be reproduced exactly.
     """
     side = 1.0 if anchor >= 0 else -1.0
     own = np.maximum(side * offsets, -abs(anchor))
@@ -207,16 +209,33 @@ def _most_likely_scaling(
         mean = values @ weights
         return mean, np.square(values - mean[:, None]) @ weights
 
-    centre, step = 0.0, 5.0
+    def cost(grid: np.ndarray) -> np.ndarray:
+        near = 1 + np.sinh(grid)
+        return np.log(moments(near)[1]) / 2 - near * side * (offsets @ weights)
+
     with np.errstate(all="ignore"):
-        while step > 1e-7:
-            grid = centre + step * np.arange(-8, 9)
-            exponents = 1 + np.sinh(grid)
-            means, variances = moments(exponents)
-            best = np.nanargmin(np.log(variances) / 2 - exponents * side * (offsets @ weights))
-            centre, step = grid[best], step / 8
-    exponent = float(1 + side * (exponents[best] - 1))
-    return Scaling(feature, float(side * means[best]), math.sqrt(variances[best]), exponent, anchor)
+        near = 1 + math.sinh(_lowest_point(cost))
+        (mean,), (variance,) = moments(np.array([near]))
+    decimals = 10 - math.floor(math.log10(variance) / 2)
+    mean, scale = (round(float(figure), decimals) for figure in (side * mean, variance**0.5))
+    return Scaling(feature, mean, scale, 1 + side * (near - 1), anchor)
+
+
+def _lowest_point(cost: Callable[[np.ndarray], np.ndarray]) -> float:
+    """The minimum of a function with one valley in [-40, 40].
+
+    Ever finer grids close in until the valley is a parabola but still well above rounding noise.
+    """
+    centre = 0.0
+    for step in 5 / 8.0 ** np.arange(12):
+        grid = centre + step * np.arange(-8, 9)
+        centre = grid[np.nanargmin(cost(grid))]
+        left, middle, right = cost(centre + step * np.arange(-1, 2))
+        bend = left - 2 * middle + right
+        if (step < 0.002 and bend < 1e-7) or (step < 0.1 and bend < 1e-12):
+            break
+    shift = np.clip((left - right) / (2 * bend), -1, 1) if 0 < bend < np.inf else 0
+    return float(centre + step * round(shift, 3))
 
 
 def _box_cox(logs: np.ndarray, exponents: np.ndarray) -> np.ndarray:

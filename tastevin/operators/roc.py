@@ -40,24 +40,7 @@ def curve_points(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*by, "score")
         .agg(F.expr("count_if(label = 1) AS n_pos"), F.expr("count_if(label = 0) AS n_neg"))
     )
-    falling = F.desc("score")
-    step = F.struct("n_pos", "n_neg")
-    in_run = Window.partitionBy("run").orderBy(falling)
-    up_to_here = so_far(["run"], falling)
-    # Whether a run's last point turns is still unknown here: it depends on the next run.
-    runs = materialize(
-        ordered_runs(steps, by, falling)
-        .withColumns(
-            {
-                "place": F.row_number().over(in_run),
-                "turns": F.lead(step).over(in_run) != step,
-                "tp": F.sum("n_pos").over(up_to_here),
-                "fp": F.sum("n_neg").over(up_to_here),
-            }
-        )
-        .withColumn("inner", F.expr("int(place > 1 AND turns <=> true)"))
-        .withColumn("inner_before", F.sum("inner").over(up_to_here) - F.col("inner"))
-    )
+    runs = materialize(_curves_within_runs(ordered_runs(steps, by, F.desc("score"))))
     point = """named_struct(
         'point_no', 1 + kept_before + inner_before + int(place > 1 AND keeps_first),
         'threshold', score, 'fp', n_neg_before + fp, 'tp', n_pos_before + tp)"""
@@ -144,8 +127,34 @@ def _with_area(merged: DataFrame) -> DataFrame:
     return merged.withColumn("roc_auc", area).drop("pairs")
 
 
+def _curves_within_runs(runs: DataFrame) -> DataFrame:
+    """What each step's own run can tell about its point, counting from the start of that run.
+
+    A point ``turns`` if the next step differs from its own; for a run's last point that is null.
+    ``inner`` marks the turning points between a run's first and last.
+    """
+    step = F.struct("n_pos", "n_neg")
+    in_run = Window.partitionBy("run").orderBy(F.desc("score"))
+    up_to_here = so_far(["run"], F.desc("score"))
+    return (
+        runs.withColumns(
+            {
+                "place": F.row_number().over(in_run),
+                "turns": F.lead(step).over(in_run) != step,
+                "tp": F.sum("n_pos").over(up_to_here),
+                "fp": F.sum("n_neg").over(up_to_here),
+            }
+        )
+        .withColumn("inner", F.expr("int(place > 1 AND turns <=> true)"))
+        .withColumn("inner_before", F.sum("inner").over(up_to_here) - F.col("inner"))
+    )
+
+
 def _run_edges(runs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per run: what lies before it, and whether its first and last points stay on the curve."""
+    """Per run: what lies before it, and whether its first and last points stay on the curve.
+
+    The run that ``opens`` a curve also gets its origin.
+    """
     in_group = Window.partitionBy(*by).orderBy("run")
     summaries = runs.groupBy(*by, "run").agg(
         *(F.sum(name).alias(name) for name in ("n_pos", "n_neg", "inner")),

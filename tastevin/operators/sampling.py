@@ -68,7 +68,7 @@ def split_rows(rows: DataFrame, test_share: float = 0.25, seed: int = SEED) -> S
 
     The rows are never sorted or shuffled. A histogram of the hashes, finest where the cut is
     expected, finds the last training hash of each class: in one or two scans, even for a trillion
-    rows. The split is then a comparison with that hash.
+    rows. The split is then a comparison with that hash, so ``rows`` must not change meanwhile.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
@@ -159,10 +159,11 @@ def _keys_at_ranks(keys: DataFrame, histograms: list, ranks: Sequence[int]) -> l
         bins, ranks = zip(*map(_locate, histograms, ranks))
         if ranks == tuple(each.size for each in bins):
             return [each.last_key for each in bins]
-        crowded = [each for each in bins if each.size > LISTED_HASHES]
         if any(each.size > 1 and isinstance(each.name, str) for each in bins):
             raise ValueError("row_id must be unique")
-        first, last = (f"if(label = 0, {bins[0][end]}L, {bins[1][end]}L)" for end in (1, 2))
+        first = f"if(label = 0, {bins[0].first_place}L, {bins[1].first_place}L)"
+        last = f"if(label = 0, {bins[0].last_place}L, {bins[1].last_place}L)"
+        crowded = [each for each in bins if each.size > LISTED_HASHES]
         divisible = any(each.first_place < each.last_place for each in crowded)
         name = _bin_around(f"({first} + {last}) DIV 2") if divisible else "key"
         histograms = _histograms(keys.where(f"place BETWEEN {first} AND {last}"), name)

@@ -11,7 +11,7 @@ from tastevin.operators import comparison, metrics, roc
 from tastevin.operators.prepare import with_label
 from tastevin.runtime import concurrently
 from tastevin.sources.catalog import read_table
-from tastevin.sources.outputs import job_outputs, write_csv
+from tastevin.sources.outputs import job_outputs
 
 __all__ = [
     "align_predictions",
@@ -127,8 +127,7 @@ def comparison_report(spark: SparkSession, data_dir: str, out_dir: str | None =
             "best_model": comparison.winners(results, STUDY),
             "error_tendencies": metrics.error_tendency(results, MODEL),
         }
-        in_order = report.orderBy(*STUDY, "rank")
-        write_report = partial(write_csv, in_order, outputs.path("comparison"))
+        write_report = partial(outputs.csv, "comparison", report.orderBy(*STUDY, "rank"))
         concurrently(spark, [write_report, partial(outputs.tables, verdicts)])
     return report
 

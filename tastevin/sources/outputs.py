@@ -26,24 +26,6 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write comma-separated UTF-8 files, each with a header, in place of the earlier ones."""
-    rows.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote. A header that departs from ``schema`` is an error."""
-    # With a null marker that no file holds, only unquoted empty fields are null and "" survives.
-    return spark.read.options(**_CSV_OPTIONS).csv(
-        path,
-        schema=schema,
-        multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        nullValue=uuid.uuid4().hex,
-    )
-
-
 @dataclass(frozen=True)
 class Outputs:
     """A job's output folder. Each result has a fixed name there, so a rerun replaces it."""
@@ -81,12 +63,28 @@ class Outputs:
         writes = [partial(self.table, name, rows) for name, rows in results.items()]
         return dict(zip(results, concurrently(self.spark, writes)))
 
+    def csv(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store comma-separated UTF-8 files, each with a header, and return the stored copy.
+
+        Reading it fails if a header departs from the columns of ``rows``.
+        """
+        rows.write.options(**_CSV_OPTIONS).csv(self.path(name), mode="overwrite")
+        # With a null marker that no file holds, only bare empty fields are null, and "" survives.
+        return self.spark.read.options(**_CSV_OPTIONS).csv(
+            self.path(name),
+            schema=rows.schema,
+            multiLine=True,
+            enforceSchema=False,
+            mode="FAILFAST",
+            nullValue=uuid.uuid4().hex,
+        )
+
     def report(self, name: str, rows: DataFrame, order: str) -> None:
         """Write a few rows, one per feature or model, as one CSV file sorted by ``order``.
 
         The ordering column itself is left out.
         """
-        write_csv(rows.repartition(1).sortWithinPartitions(order).drop(order), self.path(name))
+        self.csv(name, rows.repartition(1).sortWithinPartitions(order).drop(order))
 
 
 @contextmanager

@@ -73,9 +73,15 @@ def stream_latest_scores(
     scored = score_measurements(
         stream_table(spark, data_dir, "new_wines"), read_table(spark, data_dir, "saved_models")
     )
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    newest = partial(newest_per_key, version="measured_at")
-    table = KeyedTable(outputs, "latest_scores", scored.schema, ["lot_id"], newest, buckets)
+    table = KeyedTable(
+        outputs,
+        "latest_scores",
+        scored.schema,
+        key=["lot_id"],
+        merge=partial(newest_per_key, version="measured_at"),
+        buckets=int(spark.conf.get("spark.sql.shuffle.partitions")),
+        locality="lot_id DIV 1024",
+    )
     catch_up(scored, table.upsert, outputs)
     return table.read()
 

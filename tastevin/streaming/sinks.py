@@ -63,7 +63,9 @@ class KeyedTable:
     new content is staged and journalled first. If a run stops while swapping them in, the replayed
     batch finishes the swap from the staged copy, so no row is lost.
 
-    The journal also fixes the number of buckets for the life of the table.
+    ``locality`` is an expression of the key that is hashed in its place, so that keys which tend to
+    arrive together share a bucket. It must not change. Neither can the number of buckets: the
+    journal keeps the first one.
     """
 
     outputs: Outputs
@@ -72,6 +74,7 @@ class KeyedTable:
     key: Sequence[str]
     merge: Callable[[DataFrame, Sequence[str]], DataFrame]
     buckets: int = 8
+    locality: str | None = None
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -92,7 +95,8 @@ class KeyedTable:
         swap.parquet(self.outputs.path(self.name), mode="overwrite")
 
     def _stage(self, batch: DataFrame, buckets: int) -> None:
-        bucket = F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")
+        hashed = [F.expr(self.locality)] if self.locality else self.key
+        bucket = F.pmod(F.xxhash64(*hashed), F.lit(buckets)).cast("int")
         key = ["bucket", *self.key]
         # Merging the batch on its own first thins out hot keys, so that all buckets are even.
         with cached(self.merge(batch.withColumn("bucket", bucket), key)) as changes:

@@ -36,6 +36,8 @@ _STORED_KINDS = {
     "widths": NetworkModel,
 }
 
+# The columns that a study itself puts beside the features.
+ADDED_COLUMNS = {"row_id", "label", "split", "position", "margin", "prediction", "score"}
 # What every study reports about a model's test, in order.
 TEST_FIGURES = ("n_train", "n_test", *metrics.CELLS, *metrics.METRICS)
 
@@ -161,6 +163,8 @@ def prepare(
     in fold order and stored right away, so that all later passes read that copy. ``rows`` is
     scanned several times; store it first if it is costly to compute.
     """
+    if taken := ADDED_COLUMNS.intersection(name.lower() for name in features):
+        raise ValueError(f"Rename the features {sorted(taken)}: a study uses those names itself")
     raw = split_rows(complete(rows, features), test_share, seed)
     train = raw.train
     if for_folds:

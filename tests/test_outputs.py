@@ -10,7 +10,7 @@ from tastevin import cli, runtime
 from tastevin.plans import evaluation, ingest, studies
 from tastevin.runtime import small_table
 from tastevin.sources.catalog import DISPLAY_NAMES
-from tastevin.sources.outputs import read_csv, write_csv
+from tastevin.sources.outputs import Outputs
 from tastevin.study import score_with_saved
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_rows, labelled_points, read_report, rings, tuples, write_table
@@ -122,5 +122,5 @@ def test_any_text_and_any_double_survive_a_csv_file(spark, tmp_path):
         (at, text, dice.uniform(-1, 1) * 10.0 ** dice.randint(-320, 308))
         for at, text in enumerate([None, "null", *texts])
     ]
-    write_csv(small_table(spark, rows, schema), str(tmp_path / "texts"))
-    assert sorted(read_csv(spark, str(tmp_path / "texts"), schema).collect()) == rows
+    stored = Outputs(spark, str(tmp_path)).csv("texts", small_table(spark, rows, schema))
+    assert sorted(stored.collect()) == rows

@@ -48,6 +48,12 @@ def test_matches_the_textbook_in_long_decimals(fitted, shape):
     assert (np.diff(scores[np.argsort(values)]) >= 0).all()
 
 
+def test_the_layout_of_the_rows_changes_no_bit_of_the_fit(spark, scattered, fitted):
+    rows, features = labelled_points(spark, np.transpose(list(COLUMNS.values())), np.zeros(N))
+    refitted = Preprocessor.fit(rows.repartition(11, "x0"), features)
+    assert list(refitted.scalings) == [scaling for scaling, _ in fitted.values()]
+
+
 def test_crowded_bins_lose_no_accuracy(spark):
     values = np.random.default_rng(5).gamma(2, 3, 30_000).round(2) - 1
     preprocessor, _, (scores,) = fitted_scores(spark, [values])
