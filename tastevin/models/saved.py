@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tastevin.functions.numeric import finite, quoted
 from tastevin.functions.power import nonzero_exponent, yeo_johnson
 from tastevin.models.linear import with_outcome
-from tastevin.runtime import keep_code_compiled
 
 # What the formulas need of a model for one feature. It is cleaned once per model, not once per row.
 _EXPONENT = finite("get(lambdas, {at})")
@@ -42,7 +41,6 @@ def _transformed(
     rows: DataFrame, models: DataFrame, features: Sequence[str], needs: dict[str, str]
 ) -> DataFrame:
     """The rows beside their models' numbers, and their transformed features as ``_value<i>``."""
-    keep_code_compiled(rows.sparkSession)
     numbers = [
         f"{formula.format(at=at)} AS {name}{at}"
         for at in range(len(features))

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANER_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 BROADCAST_ROWS = 1_000_000
 
 
@@ -23,7 +25,9 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        CLEANER_SETTING: "true",
+        # A formula repeated for every feature soon makes a stage too long for the JVM's compiler.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     builder = SparkSession.builder.appName("tastevin").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -37,14 +41,6 @@ def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[s
     return unset
 
 
-def keep_code_compiled(spark: SparkSession) -> None:
-    """Have Spark split a stage whose fused code is too long for the JVM's compiler.
-
-    A formula repeated for every feature soon passes that length, and would run many times slower.
-    """
-    fill_in_settings(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"})
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -69,6 +65,8 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot change them."""
     shared_folder(rows.sparkSession)
+    if rows.sparkSession.conf.get(CLEANER_SETTING, "false").lower() != "true":
+        warnings.warn(f"Checkpoints pile up unless the session starts with {CLEANER_SETTING}=true")
     return rows.checkpoint()
 
 
