@@ -3,6 +3,7 @@
 import html
 import re
 import zlib
+from collections.abc import Set
 from itertools import groupby
 from operator import attrgetter
 
@@ -21,14 +22,14 @@ _INLINE = frozenset(
 _IGNORED = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
-# For a start tag, the open elements that it ends besides a paragraph.
+# For a start tag, the open elements that it ends, unless one of the second set lies between.
 _ENDS = {
-    "li": {"li"},
-    **dict.fromkeys(("dt", "dd"), {"dt", "dd"}),
-    **dict.fromkeys(("td", "th"), {"td", "th"}),
-    "tr": {"td", "th", "tr"},
-    "option": {"option"},
-    **dict.fromkeys(HEADINGS, HEADINGS),
+    "li": ({"li"}, {"ul", "ol", "menu", "table"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl", "table"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
+    "tr": ({"tr"}, {"table"}),
+    "option": ({"option"}, {"select"}),
+    **dict.fromkeys(HEADINGS, (HEADINGS, {"table"})),
 }
 _LIST_MEMBERS = frozenset(("p", "li", "option"))
 
@@ -123,30 +124,37 @@ class _Page:
 
     def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            return self.pieces.append(" ")
+            self.pieces.append(" ")
+            return
         node = _Element(tag, attributes)
         if tag == "a":
             self.in_link = "href" in attributes.lower()
         if tag in _INLINE and not node.aside and tag != self.open[-1].tag:
-            return None
+            return
         self.end_block()
-        if tag not in _INLINE:
-            while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()):
-                self.open.pop()
+        if tag not in _INLINE and self.open[-1].tag == "p":
+            self.open.pop()
+        if tag in _ENDS:
+            self._close(*_ENDS[tag])
         if tag != "hr" and not attributes.endswith("/") and len(self.open) < MAX_DEPTH:
             self.open[-1].children.append(node)
             self.open.append(node)
             if tag in ("main", "article", "h1"):
                 self._acquit_surroundings(tag)
-        return None
 
     def end(self, tag: str) -> None:
         if tag == "a" or tag not in _INLINE:
             self.in_link = False
         if tag not in _INLINE:
             self.end_block()
+        self._close({tag})
+
+    def _close(self, tags: Set[str], barriers: Set[str] = frozenset()) -> None:
+        """End the innermost open element with one of the tags, and all within it."""
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
+            if self.open[depth].tag in barriers:
+                break
+            if self.open[depth].tag in tags:
                 self.end_block()
                 del self.open[depth:]
                 break
