@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
+import pyarrow as pa
 
 SLOT_BITS = 21
 _LOG_LIMIT = 30.0
+# Holds back rare features, so that what words have in common is learned before the single words.
+_DAMPING = 20.0
 
 
 @dataclass(frozen=True)
@@ -21,6 +25,12 @@ class Chains:
         """From a row of 64-bit hashes per feature."""
         return cls((hashes >> (64 - SLOT_BITS)).astype(np.int32), bounds)
 
+    def compacted(self) -> tuple[np.ndarray, "Chains"]:
+        """The slots in use, and the same chains with their slots numbered among those."""
+        numbered = pa.array(self.slots.ravel()).dictionary_encode()
+        renumbered = numbered.indices.to_numpy().reshape(self.slots.shape)
+        return numbered.dictionary.to_numpy(), Chains(renumbered, self.bounds)
+
 
 @dataclass(frozen=True)
 class ChainCrf:
@@ -36,22 +46,23 @@ class ChainCrf:
     def fit(
         cls,
         batches: Sequence[tuple[Chains, np.ndarray]],
-        epochs: int = 8,
-        least_steps: int = 200,
-        rate: float = 0.3,
-        penalty: float = 0.05,
+        epochs: int = 6,
+        least_steps: int = 150,
+        rate: float = 0.8,
+        penalty: float = 0.1,
     ) -> "ChainCrf":
         """Maximise the L2-penalised likelihood of tagged batches with AdaGrad, in their order."""
         crf = cls(np.zeros(1 << SLOT_BITS, np.float32), np.full(2, -6.0))
-        squares, transition_squares = np.full(len(crf.weights), 0.1, np.float32), np.ones(2)
-        used = [np.flatnonzero(np.bincount(chains.slots.ravel())) for chains, _ in batches]
-        for step in range(max(epochs * len(batches), least_steps) if batches else 0):
-            (chains, tags), slots = batches[step % len(batches)], used[step % len(batches)]
-            slopes, transition_slopes = crf.gradient(chains, tags)
-            slopes = slopes[slots] + penalty / len(batches) * crf.weights[slots]
-            squares[slots] += slopes**2
+        squares = np.full(len(crf.weights), _DAMPING, np.float32)
+        transition_squares = np.full(2, _DAMPING)
+        batches = [(*chains.compacted(), tags) for chains, tags in batches]
+        for slots, chains, tags in islice(cycle(batches), max(epochs * len(batches), least_steps)):
+            weights = crf.weights[slots]
+            slopes, transition_slopes = cls(weights, crf.transitions).gradient(chains, tags)
+            slopes = slopes + penalty / len(batches) * weights
+            squares[slots] = summed = squares[slots] + slopes**2
             transition_squares += transition_slopes**2
-            crf.weights[slots] -= rate * slopes / np.sqrt(squares[slots])
+            crf.weights[slots] = weights - rate * slopes / np.sqrt(summed)
             crf.transitions[:] -= rate * transition_slopes / np.sqrt(transition_squares)
         return crf
 
@@ -60,7 +71,7 @@ class ChainCrf:
 
         With two tags, a forward or backward message is one number: the odds of inside to outside.
         """
-        scores = self.weights[chains.slots].sum(axis=0, dtype=np.float64)
+        scores = self.weights.take(chains.slots).sum(axis=0, dtype=np.float64)
         emitted = np.exp(scores.clip(-_LOG_LIMIT, _LOG_LIMIT))
         enter, stay = np.exp(self.transitions)
         linked = np.ones(len(emitted) + 1)

@@ -78,7 +78,7 @@ def spell(texts: pa.Array, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """One symbol per code point, with a separator after every text; and the bounds of the texts."""
     strings = decoded(texts)
     points = np.frombuffer(" ".join([*strings, ""]).encode("utf-32-le"), np.uint32)
-    return alphabet[points], bounds_of([len(text) + 1 for text in strings])
+    return alphabet.take(points), bounds_of([len(text) + 1 for text in strings])
 
 
 @dataclass(frozen=True)

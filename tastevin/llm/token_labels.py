@@ -1,9 +1,12 @@
 """Turn labels of whole texts into labels of their words, to train a tagger on.
 
-A cue is a word, or the start of one, that is found almost only in positive texts and too often for
-chance. The words that bear a cue in a positive text are tagged.
+A cue is a word, or the start of one, that is found, or found repeatedly, almost only in positive
+texts and too often for chance. The words that bear a cue in a positive text are tagged.
 """
 
+from collections.abc import Iterator
+from operator import itemgetter
+
 import numpy as np
 
 from tastevin.llm.symbols import distinct_within, scramble
@@ -11,10 +14,11 @@ from tastevin.llm.symbols import distinct_within, scramble
 # How many times more often a cue must be found in positive texts than in negative ones.
 LEAST_RATIO = 10
 _MARGIN = 1.0
+_OCCURRENCES = (1, 2)
 
 
 def label_words(features: np.ndarray, bounds: np.ndarray, positive: np.ndarray) -> np.ndarray:
-    """A tag per word, from a row of hashes per kind of feature; the first row is the whole word.
+    """A tag per word, from a row of 31-bit hashes per kind of feature, the first of whole words.
 
     The search is repeated for the positive texts that no cue explains yet, among which rarer cues
     stand out.
@@ -24,10 +28,11 @@ def label_words(features: np.ndarray, bounds: np.ndarray, positive: np.ndarray)
     cued, unexplained = np.zeros(len(text_of), bool), positive.copy()
     while unexplained.any() and not positive.all():
         contrast = _Contrast(weights * unexplained, weights * ~positive)
-        for _, bar, words in sorted(contrast.candidates(features, bounds), key=lambda c: -c[0]):
+        candidates = [found for row in features for found in contrast.candidates(row, text_of)]
+        for _, bar, words in sorted(candidates, key=itemgetter(0), reverse=True):
             # A short prefix must earn its place with words that better cues have not taken.
             fresh = words[~cued[words]]
-            if contrast.evidence_of(np.unique(text_of[fresh])) > bar:
+            if contrast.evidence_of(text_of[fresh]) > bar:
                 cued[fresh] = True
         if not unexplained[text_of[cued]].any():
             break
@@ -48,23 +53,24 @@ class _Contrast:
         ratio = _entropy(pooled) * self.totals.sum() - (_entropy(rates) * self.totals).sum(axis=0)
         return np.where(rates[0] >= LEAST_RATIO * rates[1], ratio, 0)
 
-    def evidence_of(self, texts: np.ndarray) -> float:
-        """The evidence for a feature that exactly these texts hold."""
-        return self.evidence(self.groups[:, texts].sum(axis=1, keepdims=True))[0]
+    def evidence_of(self, text_of: np.ndarray) -> float:
+        """The evidence for a feature, given the text of each of its occurrences."""
+        texts, counts = np.unique(text_of, return_counts=True)
+        holders = [self.groups[:, texts[counts >= least]].sum(axis=1) for least in _OCCURRENCES]
+        return self.evidence(np.transpose(holders)).max()
 
-    def candidates(self, features: np.ndarray, bounds: np.ndarray):
+    def candidates(self, row: np.ndarray, text_of: np.ndarray) -> Iterator[tuple]:
         """The evidence, the bar it clears and the words of each promising feature.
 
         The bar grows with the number of features that are as frequent and so had the same chance.
         """
-        for row in features:
-            held, held_bounds = distinct_within(row, bounds)
-            values, which = np.unique(held, return_inverse=True)
-            sizes = np.diff(held_bounds)
-            holders = np.array([np.bincount(which, np.repeat(of, sizes)) for of in self.groups])
+        pairs, counts = np.unique(row.astype(np.int64) << 32 | text_of, return_counts=True)
+        for least in _OCCURRENCES:
+            features, texts = np.divmod(pairs[counts >= least], 1 << 32)
+            firsts = np.flatnonzero(np.diff(features, prepend=-1))
+            values, holders = features[firsts], np.add.reduceat(self.groups[:, texts], firsts, 1)
             frequency, evidence = holders.sum(axis=0), self.evidence(holders)
-            rivals = len(values) - np.searchsorted(np.sort(frequency), frequency)
-            bars = np.log(rivals) + _MARGIN
+            bars = np.log(len(values) - np.searchsorted(np.sort(frequency), frequency)) + _MARGIN
             promising = np.flatnonzero(evidence > bars)
             words = np.flatnonzero(np.isin(row, values[promising]))
             for at in promising:

@@ -17,7 +17,8 @@ from tastevin.llm.token_labels import label_words
 from tastevin.runtime import materialize
 
 THRESHOLD = 0.3
-# A word's features are itself and its first so many characters, which lets stems generalise.
+# A word's features are itself and its first so many characters. A stem that is seen with many
+# different endings thus carries over to new ones.
 PREFIXES = (3, 4, 5, 6, 7, 9)
 # Less likely words are not added up, or any text would become toxic by its length alone.
 _NOTABLE = 0.2
@@ -143,10 +144,14 @@ def _spans(tagged: np.ndarray, words: Words) -> pa.ListArray:
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, prevalence: float) -> tuple[float, float]:
-    """Ridge logistic regression on one feature, with the classes weighted as before sampling."""
+    """Ridge logistic regression on one feature, with the classes weighted as before sampling.
+
+    A toxic text in which the tagger sees nothing cannot tell how much evidence is enough.
+    """
     inputs = np.column_stack([np.ones(len(toxic)), np.log1p(evidence)])
     sampled_shares = np.where(toxic, toxic.mean(), 1 - toxic.mean())
     weights = np.where(toxic, prevalence, 1 - prevalence) / sampled_shares
+    weights *= ~toxic | (evidence >= _NOTABLE)
     ridge, curve = np.diag([0.01, 0.1]), np.zeros(2)
     for _ in range(30):
         chances = _sigmoid(inputs @ curve)
