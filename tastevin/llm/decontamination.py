@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastevin.llm.expressions import bind, or_empty
-from tastevin.runtime import broadcast_if_small, materialize
+from tastevin.llm.lookups import stored_lookup
+from tastevin.runtime import materialize
 
 # After lower-casing: digits, a to z, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -77,12 +78,10 @@ class Decontaminator:
     def drop_contaminated(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows, with all their columns and repeats, in which no window occurs."""
         hit = self.overlaps(documents, benchmark).where("n_hit > 0")
-        hit = materialize(hit.select("doc_id", "text_hash"))
+        hit = stored_lookup(hit.select("doc_id", "text_hash")).alias("hit")
         same_id = F.equal_null("document.doc_id", "hit.doc_id")
         same_text = F.xxhash64("document.text") == F.col("hit.text_hash")
-        return documents.alias("document").join(
-            broadcast_if_small(hit, hit.count()).alias("hit"), same_id & same_text, "left_anti"
-        )
+        return documents.alias("document").join(hit, same_id & same_text, "left_anti")
 
     def _windows(self, benchmark: DataFrame) -> DataFrame:
         """Each distinct ``window`` with its ``item_ids`` and the ``width`` of its shingles."""

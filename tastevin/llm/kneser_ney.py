@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastevin.llm.lookups import by_core, summary_lookup
 from tastevin.llm.symbols import letter_alphabet, runs_of, scramble, segment_sums, spell
 from tastevin.runtime import materialize
 
@@ -108,8 +109,9 @@ def fit_models(examples: DataFrame, max_grams: int) -> dict[str, CharacterModel]
     counts = _counts(examples)
     shares = counts.groupBy("lang", "count").agg(F.count("*").alias("n_grams"))
     from_top = F.sum("n_grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
-    quota = max_grams // max(counts.select("lang").distinct().count(), 1)
-    floors = shares.withColumn("size", from_top).where(F.col("size") <= quota).groupBy("lang")
+    n_languages = counts.select("lang").distinct().count()
+    fitting = shares.withColumn("size", from_top).where(F.col("size") * n_languages <= max_grams)
+    floors = fitting.groupBy("lang").agg(F.min("count").alias("floor"))
 
     ones, twos = (F.count_if(F.col("count") == n) for n in (1, 2))
     discount = (ones + 1) / (ones + 2 * twos + 2)
@@ -117,10 +119,10 @@ def fit_models(examples: DataFrame, max_grams: int) -> dict[str, CharacterModel]
     counts = counts.withColumn("context", F.shiftrightunsigned("gram", _BITS))
     totals = counts.groupBy("lang", "length", "context").agg(F.sum("count").alias("total"))
     kept = (
-        counts.join(floors.agg(F.min("count").alias("floor")), "lang")
+        counts.join(summary_lookup(floors, n_languages), "lang")
         .where("count >= floor")
-        .join(discounts, ["lang", "length"])
-        .join(totals, ["lang", "length", "context"])
+        .join(summary_lookup(discounts, ORDER * n_languages), ["lang", "length"])
+        .join(summary_lookup(totals), ["lang", "length", "context"])
         .selectExpr("lang", "length", "gram", "(count - discount) / total AS chance")
         .toArrow()
         .sort_by("gram")
@@ -134,12 +136,12 @@ def _counts(examples: DataFrame) -> DataFrame:
     partial = examples.select("lang", "text").mapInArrow(
         _count_batches, "lang string, gram bigint, count bigint"
     )
-    level = materialize(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+    level = by_core(materialize(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))))
     levels = [level.withColumn("length", F.lit(ORDER))]
     for length in range(ORDER - 1, 0, -1):
         level = level.groupBy("lang", F.col("gram").bitwiseAND(_mask(length)).alias("gram")).count()
         levels.append(level.withColumn("length", F.lit(length)))
-    return materialize(reduce(DataFrame.union, levels))
+    return by_core(materialize(reduce(DataFrame.union, levels)))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

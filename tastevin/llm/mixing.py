@@ -88,15 +88,17 @@ class Mixture:
         cells = materialize(documents.groupBy(*values).agg(mass))
         n_cells, total = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
         n_tasks = n_cells // _CELLS_PER_TASK + 1
+        cells = cells.coalesce(n_tasks)
         weight = F.when(F.col("tokens") > 0, self.token_share).otherwise(0.0)
         raked = cells.withColumn("weight", weight)
         for at, target in enumerate(self.targets.values()):
-            goals = _goals(cells.coalesce(n_tasks), at, target, total * self.token_share)
+            goals = _goals(cells, at, target, total * self.token_share)
+            goals = broadcast_if_small(goals, n_cells)
             raked = raked.join(goals, F.equal_null(f"value_{at}", "level")).drop("level")
 
         miss = math.inf
         for _ in range(math.ceil(self.max_sweeps / _SWEEPS_PER_JOB)):
-            raked = materialize(self._sweeps(raked.repartition(n_tasks)))
+            raked = materialize(self._sweeps(raked.coalesce(n_tasks)))
             previous, miss = miss, raked.agg(F.zeroifnull(F.max("miss"))).first()[0]
             if miss <= self.tolerance or abs(previous - miss) <= self.tolerance * miss:
                 break

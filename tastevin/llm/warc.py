@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tastevin.llm.capture_index import BLOCK_CAPTURES, CAPTURE, CaptureIndex
 from tastevin.llm.expressions import or_empty
+from tastevin.llm.lookups import stored_lookup, summary_lookup
 from tastevin.llm.members import new_file, read_members
 from tastevin.llm.records import map_records
 from tastevin.llm.urls import sort_key
-from tastevin.runtime import broadcast_if_small, materialize
+from tastevin.runtime import materialize
 
 MIN_REVISIT_BYTES = 1_000
 RECORD = (
@@ -68,9 +69,9 @@ class Archive:
         ).withColumn("digest", F.unhex(F.sha1("payload")))
         copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
         originals = copies.agg(F.max("page_id").alias("original"), F.min("page_id").alias("least"))
-        originals = materialize(originals.where("least < original").drop("least"))
+        originals = stored_lookup(originals.where("least < original").drop("least"))
         revisits = F.col("page_id") < F.col("original")
-        rows = rows.join(broadcast_if_small(originals, originals.count()), "digest", "left").select(
+        rows = rows.join(originals, "digest", "left").select(
             *("page_id", "url", "key", "digest", "payload"),
             F.when(revisits, F.col("original")).alias("refers_to"),
         )
@@ -109,8 +110,9 @@ def resolve_revisits(records: DataFrame, column: str = "payload") -> DataFrame:
     """Give each revisit the ``column`` of its response, or null if that is not among the rows."""
     is_revisit = F.col("record_type") == "revisit"
     responses, revisits = records.where(~is_revisit), records.where(is_revisit)
-    needed = responses.join(revisits.select("payload_digest"), "payload_digest", "left_semi")
-    values = needed.groupBy("payload_digest").agg(F.first(column).alias(column))
+    wanted = summary_lookup(revisits.select("payload_digest").distinct())
+    needed = responses.join(wanted, "payload_digest", "left_semi")
+    values = summary_lookup(needed.groupBy("payload_digest").agg(F.first(column).alias(column)))
     return responses.unionByName(revisits.drop(column).join(values, "payload_digest", "left"))
 
 
