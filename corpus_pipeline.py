@@ -20,7 +20,8 @@ from tastevin.sources.outputs import job_outputs
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxic spans from the labelled documents, and drop every row that scores as toxic."""
-    return drop_toxic(docs, ToxicityTrainer().fit(docs, read_table(spark, sf_dir, "labels")))
+    examples = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, ToxicityTrainer().fit(*examples))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
