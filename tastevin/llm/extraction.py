@@ -22,7 +22,7 @@ from tastevin.runtime import materialize
 # The page layouts of one host are generalised by up to so many tasks before their results meet.
 LANES = 512
 BROADCAST_BYTES = 64 << 20
-_LAYOUTS_IN_MEMORY = 1_000
+_LAYOUTS_IN_MEMORY = 300
 _PARTIAL = "host string, lane bigint, turn bigint, wrapper binary"
 _PROSE_TAGS = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
 _MOSTLY_LINKS = 0.7
@@ -109,11 +109,15 @@ def _extract(pages: Iterator[dict]) -> Iterator[dict]:
 
 
 def _present(term: Term, in_article: bool = False) -> Term | None:
-    """What the page has of a term, without its furniture. An article's header keeps its titles."""
+    """What the page has of a term, without its furniture.
+
+    A header keeps its title if it lies in an article, or if the title changes from page to page.
+    """
     children = term.children
     if term.symbol.endswith(ASIDE):
-        titled = in_article and "header" in term.symbol
-        children = [part for part in term.walk() if titled and part.tag == "h1" and part is not term]
+        inner = (part for child in children for part in child.walk() if part.tag == "h1")
+        titles = inner if "header" in term.symbol else ()
+        children = [title for title in titles if in_article or _varies(title)]
     in_article = in_article or term.tag == "article"
     children = tuple(kept for child in children if (kept := _present(child, in_article)))
     return term._replace(children=children) if children or term.blocks else None
@@ -153,7 +157,7 @@ def _main_part(region: Term) -> Term | None:
 
 
 def _weight(term: Term) -> float:
-    """The characters of running text that a page usually has in a term, or in one of its records."""
+    """How much running text a page usually has in a term, or in one of its records."""
     if term.symbol == TEXT:
         return 0.0 if _is_furniture(term) else (term.chars - term.link_chars) / term.pages
     weight = sum(map(_weight, term.children))
@@ -170,6 +174,10 @@ def _content(term: Term, beside_prose: bool = False, in_heading: bool = False) -
             yield from _content(child, beside_prose, in_heading or term.tag in HEADINGS)
 
 
+def _varies(term: Term) -> bool:
+    return any(part.symbol == TEXT and part.text is None for part in term.walk())
+
+
 def _is_furniture(slot: Term) -> bool:
     """Whether a text term is the same beside different articles, or mostly holds links."""
     constant = slot.text is not None and slot.story is None

@@ -25,6 +25,9 @@ LAYOUTS = {
     "named": """<div id="top">{menu}</div>{notice}<div class="page has-sidebar"><div class="post">
         <h1>{title}</h1><div class="entry">{body}<div class="ad-slot">{advert}</div></div></div>
         <div class="sidebar">{advert}</div></div><div class="comment-list">{comments}</div>""",
+    "titled": """<div class="site-header"><h1>The Site</h1>{menu}</div>{notice}
+        <div class="entry-header"><h1>{title}</h1><p>{short}</p></div><div>{body}</div>
+        <div id="replies">{comments}</div><div class="sponsor">{advert}</div>""",
     "obscure": """<div class="qa">{menu}</div>{notice}<div class="qb"><div class="qc">
         <h1>{title}</h1>{body}<div class="qd">Do tell your friends about us.</div></div>
         <div class="qe">{comments}</div><div class="qf">{advert}</div></div>
@@ -124,9 +127,9 @@ def test_each_host_gets_its_own_wrapper_and_odd_rows_stay(spark):
         for source, article in site(layout):
             rows.append((len(rows), f"https://{layout}.example/{len(rows)}", source))
             expected.append((*rows[-1][:2], article))
-    rows += [rows[0], (None, None, "<p>alone"), (-1, "https://bare.example/", None), (-2, "", "")]
-    expected += [expected[0], (None, None, "alone"), (-1, "https://bare.example/", ""), (-2, "", "")]
-    table = pages(spark, rows).withColumns({"host": F.lit(1), "wrapper": F.lit(2), "text": F.lit(3)})
+    rows += [rows[0], (None, None, "<p>alone"), (-1, "http://bare.example", None), (-2, "", "")]
+    expected += [expected[0], (None, None, "alone"), (-1, "http://bare.example", ""), (-2, "", "")]
+    table = pages(spark, rows).withColumns(dict.fromkeys(("host", "wrapper", "text"), F.lit(1)))
     wrappers = infer_wrappers(table)
     assert Counter(tuples(extract_text(table, wrappers))) == Counter(expected)
     assert tuples(wrappers) == tuples(infer_wrappers(table.coalesce(1)))
