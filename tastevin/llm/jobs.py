@@ -16,6 +16,17 @@ from tastevin.llm.toxicity import THRESHOLD, ToxicityTrainer
 from tastevin.llm.warc import Archive, resolve_revisits
 from tastevin.runtime import fresh_folder, materialize
 
+__all__ = [
+    "benchmark_overlap",
+    "language_id",
+    "main_text",
+    "near_duplicates",
+    "personal_data",
+    "source_mix",
+    "toxicity_scores",
+    "warc_round_trip",
+]
+
 # Words that give away what a document is about; one without any is "general".
 TOPIC_KEYWORDS = {
     "legal": ("copyright", "licence", "license", "licensed", "rights", "warranty"),
@@ -49,11 +60,11 @@ def with_mixing_columns(documents: DataFrame) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten-word passages of the benchmark, and from where."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return (
         Decontaminator()
-        .overlaps(documents, benchmark)
+        .overlaps(*tables)
         .select(
             *("doc_id", "n_words", "n_hit"),
             F.size("item_ids").cast("bigint").alias("n_items"),

@@ -159,7 +159,8 @@ def _model_of(kept: pa.Table) -> CharacterModel:
     lengths, grams, chances = (kept[name].to_numpy() for name in ("length", "gram", "chance"))
     discounted, left_over = [], []
     for length in range(1, ORDER + 1):
-        own_grams, own_chances = grams.view(np.uint64)[lengths == length], chances[lengths == length]
+        own = lengths == length
+        own_grams, own_chances = grams.view(np.uint64)[own], chances[own]
         contexts, context_of = np.unique(own_grams >> _BITS, return_inverse=True)
         spent = np.bincount(context_of, own_chances)
         discounted.append(HashArray.of(own_grams, own_chances))

@@ -14,7 +14,7 @@ from tastevin.llm.symbols import runs_of
 from tastevin.runtime import materialize
 
 UNDETERMINED = "und"
-# Beyond about this many symbols, a text's cross-entropy varies by its subject rather than by chance.
+# Beyond about this many symbols, a text's cross-entropy varies by subject more than by chance.
 _STEADY_SYMBOLS = 200
 # Models that know their few training texts by heart would otherwise reject everything else.
 _LEAST_LIMIT = 8.0
@@ -45,8 +45,8 @@ class LanguageIdentifier:
         size of the models, not what is counted. Repeated rows each count.
         """
         examples = examples.select("lang", "text").dropna()
-        identifier = cls(kneser_ney.fit_models(examples, max_grams))
-        return identifier._calibrated(examples, false_rejections) if identifier.models else identifier
+        counted = cls(kneser_ney.fit_models(examples, max_grams))
+        return counted._calibrated(examples, false_rejections) if counted.models else counted
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Add, or replace, the columns below for the whole ``text``. Every row stays.

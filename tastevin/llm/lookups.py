@@ -1,4 +1,4 @@
-"""The side of a join that has one row per key, set up so that a hot key on the other does no harm."""
+"""The side of a join that has one row per key, set up for hot keys on the other side."""
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,7 @@ _TASKS_PER_CORE = 2
 
 
 def summary_lookup(summary: DataFrame, most_rows: float = float("inf")) -> DataFrame:
-    """A narrow aggregate of at most ``most_rows`` rows: broadcast if those are few, else dealt anew.
+    """A narrow aggregate of at most ``most_rows`` rows: broadcast if few, else dealt anew.
 
     Adaptive execution splits a hot key only if both sides of the join are shuffled for it, which an
     aggregate on the same key would not be.

@@ -134,7 +134,7 @@ def topic_by_keywords(
         def tally(rank: int, topic: str) -> Column:
             wanted = [word.lower() for word in keywords[topic]]
             hits = F.size(F.filter(words, lambda word: F.lower(word).isin(wanted)))
-            return F.struct(hits.alias("n"), F.lit(-rank).alias("rank"), F.lit(topic).alias("topic"))
+            return F.struct(hits, F.lit(-rank), F.lit(topic).alias("topic"))
 
         tallies = F.array(*(tally(rank, topic) for rank, topic in enumerate(keywords)))
         return F.when(F.size(words) > 0, F.array_max(tallies).topic).otherwise(default)

@@ -70,7 +70,8 @@ class Recognizer:
         score = F.lit(self.score)
         for words, change in ((self.supporting, SUPPORT), (self.doubting, -DOUBT)):
             if words:
-                score += F.when(context.rlike(rf"(?iu)\b({'|'.join(words)})\b"), change).otherwise(0)
+                nearby = context.rlike(rf"(?iu)\b({'|'.join(words)})\b")
+                score += F.when(nearby, change).otherwise(0)
         return F.round(F.greatest(F.least(score, F.lit(1.0)), F.lit(0.0)), 6)
 
 

@@ -1,6 +1,6 @@
 """Toxicity scores and offending spans from a conditional random field over words.
 
-The field is fitted on a bounded sample of labelled documents. Scoring is one scan without a shuffle.
+It is fitted on a bounded sample of labelled documents. Scoring is one scan without a shuffle.
 """
 
 from collections.abc import Iterator

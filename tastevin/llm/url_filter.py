@@ -70,7 +70,8 @@ class UrlClassifier:
         )
         grams = _grams(host_of("url"), path_of("url"), buckets).alias("grams")
         model = best = cls([0.0] * buckets)
-        with cached(materialize(blocked.union(allowed).select("blocked", grams)).coalesce(1)) as rows:
+        sample = materialize(blocked.union(allowed).select("blocked", grams))
+        with cached(sample.coalesce(1)) as rows:
             sizes = dict(rows.groupBy("blocked").count().collect())
             size = F.when(F.col("blocked"), sizes.get(True, 1)).otherwise(sizes.get(False, 1))
             length, lowest, earlier = 4.0, math.inf, None

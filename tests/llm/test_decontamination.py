@@ -6,11 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tastevin.llm import jobs
+from tastevin.llm import jobs, jobs_sql
 from tastevin.llm.decontamination import Decontaminator
 from tastevin.runtime import small_table
 from tests.llm.corpora import LOWER, ODD_TEXTS, Writer, documents, stored_rows
-from tests.support import plan_of, tuples
+from tests.support import assert_matches_sql, plan_of, tuples
 
 
 def words_of(text):
@@ -54,6 +54,7 @@ def test_the_job_equals_sliding_every_window(spark, corpus_dir):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(result))
     assert sorted(tuples(result)) == sorted(expected)
     assert any(row[-1] for row in expected)
+    assert_matches_sql(result, corpus_dir, jobs_sql.BENCHMARK_OVERLAPS)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [128 << 20, 6_000])
@@ -62,7 +63,7 @@ def test_short_items_odd_texts_and_passages_across_stretches(spark, broadcast_by
     passage = writer.text(30)
     items = [(10, passage), (9, passage), (9, passage), (1, "ONE"), (2, "one, two"), (3, "é")]
     items += [(4, None), (5, "?!"), (None, "a a a a"), (6, "É É")]
-    shifted = [f"{writer.text(at)} {passage.upper()}. {writer.text(9)}" for at in range(220, 262, 3)]
+    shifted = [f"{writer.text(n)} {passage.upper()}. {writer.text(9)}" for n in range(220, 262, 3)]
     nine = " ".join(passage.split()[:9])
     rows = [*enumerate([*shifted, nine, passage.replace(" ", "_"), *ODD_TEXTS]), (None, passage)]
     table = documents(spark, rows + rows[:2]).withColumns({"at": F.lit(1), "window": F.lit(2)})
@@ -85,7 +86,7 @@ def test_partial_containment_finds_every_edited_window(spark):
     search = Decontaminator(shingle_words=2, containment=0.6)
     items = benchmark(spark, [(1, " ".join(item))])
     found = search.overlaps(documents(spark, enumerate(texts)), items).select("doc_id", "n_hit")
-    assert dict(tuples(found)) == {at: 10 * contained(text.split()) for at, text in enumerate(texts)}
+    assert sorted(tuples(found)) == list(enumerate(10 * contained(text.split()) for text in texts))
 
 
 def test_dropping_leaves_clean_rows_as_they_are(spark):

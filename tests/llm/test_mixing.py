@@ -52,7 +52,8 @@ def test_contradicting_targets_are_reported(spark, caplog):
     with caplog.at_level(logging.WARNING):
         cells = mixture.rake(small_table(spark, rows, SCHEMA))
     assert "misses a target" in caplog.text
-    assert dict(tuples(cells.select("lang", "probability"))) == pytest.approx({"en": 0.2, "de": 0.8})
+    probabilities = dict(tuples(cells.select("lang", "probability")))
+    assert probabilities == pytest.approx({"en": 0.2, "de": 0.8})
 
 
 def test_an_empty_table_gives_an_empty_one(spark):

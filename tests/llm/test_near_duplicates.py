@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastevin.llm import jobs
+from tastevin.llm import jobs, jobs_sql
 from tastevin.llm.components import connected_components
 from tastevin.llm.minhash import MinHash
 from tastevin.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tastevin.runtime import small_table
 from tests.llm.corpora import LOWER, ODD_TEXTS, Writer, documents, stored_rows
-from tests.support import lose_executor_data, tuples
+from tests.support import assert_matches_sql, lose_executor_data, tuples
 
 
 def shingles(text, width):
@@ -36,7 +36,9 @@ def by_all_pairs(rows, width, percent):
 def test_the_job_equals_comparing_all_pairs(spark, corpus_dir):
     expected = by_all_pairs(stored_rows(corpus_dir, "documents", "doc_id", "text"), 3, 85)
     assert sum(not kept for *_, kept in expected) > 50
-    assert sorted(tuples(jobs.near_duplicates(spark, corpus_dir))) == expected
+    result = jobs.near_duplicates(spark, corpus_dir)
+    assert sorted(tuples(result)) == expected
+    assert_matches_sql(result, corpus_dir, jobs_sql.NEAR_DUPLICATE_GROUPS)
 
 
 def test_hot_groups_cut_into_small_blocks_lose_no_link(spark, monkeypatch):
@@ -89,7 +91,7 @@ def test_estimates_are_corrected_for_chance_agreement(spark, bits):
 
 def test_components_of_a_long_chain_and_a_star(spark):
     nodes = Writer().random.sample(range(200), 200)
-    links = [*zip(nodes, nodes[1:]), *((999, at) for at in range(500, 600)), (7000, 7000), (1, None)]
+    links = [*zip(nodes, nodes[1:]), *((999, at) for at in range(500, 600)), (700, 700), (1, None)]
     roots = connected_components(small_table(spark, links, "a bigint, b bigint"))
     expected = dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(501, 600), 999], 500)
     assert sorted(tuples(roots)) == sorted(expected.items())

@@ -52,8 +52,8 @@ def test_the_gradient_equals_finite_differences(tiny):
 
     def loss(values):
         moved = ChainCrf(values[:6], values[6:])
-        pairs = zip(parts, taggings)
-        return sum(all_paths(moved, part)[2] - path_score(moved, part, tags) for part, tags in pairs)
+        scores = (path_score(moved, *pair) for pair in zip(parts, taggings))
+        return sum(all_paths(moved, part)[2] for part in parts) - sum(scores)
 
     values = np.concatenate([crf.weights, crf.transitions])
     expected = [(loss(values + step) - loss(values - step)) / 2e-6 for step in np.eye(8) * 1e-6]

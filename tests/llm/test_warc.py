@@ -1,5 +1,4 @@
 import gzip
-import hashlib
 import re
 import shutil
 from collections import Counter
@@ -9,11 +8,11 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tastevin.llm import jobs
+from tastevin.llm import jobs, jobs_sql
 from tastevin.llm.warc import Archive, resolve_revisits
 from tastevin.runtime import small_table
-from tests.llm.corpora import ODD_TEXTS, Writer, pages, stored_rows
-from tests.support import lose_executor_data, tuples
+from tests.llm.corpora import ODD_TEXTS, Writer, pages
+from tests.support import assert_matches_sql, lose_executor_data, tuples
 
 AT_LIMIT, BELOW_LIMIT = "é" * 500, "x" * 999
 ROWS = [
@@ -82,12 +81,5 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
 
 
 def test_the_job_describes_every_page(spark, corpus_dir):
-    stored = sorted(stored_rows(corpus_dir, "pages", "page_id", "html"))
-    payloads = {page_id: (html or "").encode() for page_id, html in stored}
-    last = {payload: page_id for page_id, payload in payloads.items() if len(payload) >= 1000}
-    expected = []
-    for page_id, payload in payloads.items():
-        original = last.get(payload, page_id)
-        kind = ("response", None) if original == page_id else ("revisit", original)
-        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
-    assert sorted(tuples(jobs.warc_round_trip(spark, corpus_dir))) == expected
+    result = jobs.warc_round_trip(spark, corpus_dir)
+    assert_matches_sql(result, corpus_dir, jobs_sql.ARCHIVED_RECORDS)
