@@ -12,7 +12,6 @@ import math
 import string
 from dataclasses import dataclass
 from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,7 +131,7 @@ class Decontaminator:
             documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
             .select("doc_id", "text_hash", stretches)
             .select("*", F.posexplode_outer("stretch").alias("at", "word"))
-            .withColumn("width", F.explode(F.lit(widths)))
+            .withColumn("width", F.explode(F.lit(widths)) if widths[1:] else F.lit(widths[0]))
             .withColumn("shingle", self._shingle("stretch", "at"))
             .drop("word", "width")
         )
@@ -153,29 +152,29 @@ class Decontaminator:
         ranked = members.join(frequencies, "key", "left")
         ranked = ranked.withColumn("rank", F.row_number().over(rarity))
         return ranked.where(F.col("rank") <= self._prefix_size()).select(
-            *("key", "offset", "window", "n_shingles", "item_ids"), self._needed().alias("needed")
+            "key", "offset", "window", "width", "n_shingles", "item_ids"
         )
 
     def _occurrences(self, shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
-        """A row per occurrence, and at least one per document so that clean ones are reported."""
+        """A row per candidate and at least one per document; only occurrences have a ``span``."""
         start, length = F.col("at") - F.col("offset"), F.size("window")
         fits = start.between(0, _STRETCH_WORDS - 1) & (start + length <= F.size("stretch"))
-        agrees = [
-            (length <= step) | (F.get("window", step) == F.get("stretch", start + step))
-            for step in range(self.window_words)
-        ]
-        in_place = (
-            reduce(and_, agrees[first : first + self.shingle_words], F.col("n_shingles") > first)
-            for first in range(self.window_words - self.shingle_words + 1)
-        )
-        contained = reduce(add, (found.cast("int") for found in in_place)) >= F.col("needed")
-        matches = (F.col("shingle") == F.col("key")) & fits & contained
-        occurs, first = F.col("key").isNotNull(), F.col("origin") + start
+        matches = F.col("shingle") == F.col("key")
+        joined = shingles.join(F.broadcast(prefixes), matches & fits, "left")
+        candidates = joined.where("key IS NOT NULL OR origin + coalesce(at, 0) = 0")
+
+        # Verifying after the join keeps the loop over all words small enough to be compiled.
+        def in_place(first: Column) -> Column:
+            return F.slice("window", first, "width") == F.slice("stretch", start + first, "width")
+
+        found = F.size(F.filter(F.sequence(F.lit(1), "n_shingles"), in_place))
+        first = F.col("origin") + start
         span = F.struct(first.alias("first"), (first + length - 1).alias("last"))
-        return (
-            shingles.join(F.broadcast(prefixes), matches, "left")
-            .where(occurs | (F.col("origin") + F.zeroifnull("at") == 0))
-            .select("doc_id", "text_hash", "n_words", "item_ids", F.when(occurs, span).alias("span"))
+        occurs = F.col("key").isNotNull() & (found >= self._needed())
+        return candidates.select(
+            *("doc_id", "text_hash", "n_words"),
+            F.when(occurs, F.col("item_ids")).alias("item_ids"),
+            F.when(occurs, span).alias("span"),
         )
 
 
