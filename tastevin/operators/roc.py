@@ -192,8 +192,8 @@ def _sketched_steps(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count("score").alias("n"),
         F.expr(f"percentile_approx(score, array({shares}), {SKETCH_ACCURACY}) AS quantiles"),
     )
-    # The quantiles of a small class repeat each of its scores, so one per row is enough, and exact.
-    size = f"if(n > {SKETCH_POINTS // 2}, {SKETCH_POINTS}, greatest(int(n), 1))"
+    # Quantiles beyond one per row would only repeat scores.
+    size = f"int(least(greatest(n, 1), {SKETCH_POINTS}))"
     return (
         sketches.selectExpr("*", f"explode(sequence(0, {size} - 1)) AS place")
         .selectExpr("*", f"quantiles[int((place + 0.5D) * {SKETCH_POINTS} / {size})] AS score")
