@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tastevin.models.newton import log_loss
 from tastevin.operators.quadrature import binned_moments, weighted_points
-from tastevin.runtime import broadcast_if_small, materialize
+from tastevin.runtime import broadcast_if_small, cached, materialize
 
 # The first scan bins the margins as if this were the slope.
 FIRST_SLOPE = 16.0
@@ -29,9 +29,13 @@ def fit_sigmoids(margins: DataFrame, by: Sequence[str]) -> DataFrame:
     Targets are softened to ``(n_pos + 1) / (n_pos + 2)`` and ``1 / (n_neg + 2)``, which keeps the
     fit finite for separable classes. One scan reduces each group, however large, to binned moments,
     and the groups are solved side by side on those. Where the bins prove too coarse for the sigmoid
-    found, that group is scanned again with bins cut to fit it.
+    found, that group is scanned again with bins cut to fit it. ``margins`` is computed once.
     """
-    rows = margins.select(F.struct(*by).alias("group"), "label", "margin")
+    with cached(margins.select(F.struct(*by).alias("group"), "label", "margin")) as rows:
+        return _fit_groups(rows)
+
+
+def _fit_groups(rows: DataFrame) -> DataFrame:
     schema = StructType([rows.schema["group"], *StructType.fromDDL(f"{_FITTED}, final boolean")])
     pending = rows.withColumns({"slope": F.lit(FIRST_SLOPE), "intercept": F.lit(0.0)})
     finished = []

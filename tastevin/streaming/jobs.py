@@ -98,19 +98,19 @@ def stream_model_metrics(
     predictions = stream_table(spark, data_dir, "test_predictions").drop("score")
     arrivals = with_first_arrival(predictions, [*MODEL, "sample_id"])
 
-    def new_counts(batch: DataFrame) -> DataFrame:
-        graded = graded_predictions(batch.where("is_new"), grades)
+    def new_counts(batch: DataFrame, known: DataFrame) -> DataFrame:
+        graded = graded_predictions(batch.where("is_new"), known)
         return metrics.outcome_counts(graded, MODEL, F.max("scored_at").alias("last_scored_at"))
 
-    schema = _add_counts(new_counts(arrivals), MODEL).schema
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The range reaches the scan, so a small batch reads only its part of the grades.
+        low, high = batch.where("is_new").agg(F.min("sample_id"), F.max("sample_id")).first()
+        in_range = grades.where(F.col("sample_id").between(low, high))
+        table.upsert(new_counts(batch, in_range), batch_id)
+
+    schema = _add_counts(new_counts(arrivals, grades), MODEL).schema
     table = KeyedTable(outputs, "model_metrics", schema, MODEL, _add_counts)
-    catch_up(
-        arrivals,
-        lambda batch, batch_id: table.upsert(new_counts(batch), batch_id),
-        outputs,
-        "update",
-        DISK_STATE,
-    )
+    catch_up(arrivals, merge, outputs, "update", DISK_STATE)
     return table.read()
 
 
