@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tastevin.functions.numeric import all_finite, predicted_class, vector
 from tastevin.models.training import TrainingSet
 from tastevin.operators.neighbors import METRICS, NeighborJoin
+from tastevin.runtime import materialize
 
 WEIGHTS = ("uniform", "distance")
 
@@ -36,26 +37,26 @@ class NearestNeighbors:
 
     def fit(self, train: TrainingSet) -> "NeighborModel":
         """The model is the training table itself, which stays distributed."""
-        return NeighborModel(list(train.features), self, train.points, train.size)
+        return NeighborModel(list(train.features), self, train.points)
 
     @staticmethod
     def cross_validate(
         candidates: Sequence["NearestNeighbors"], train: TrainingSet, n_folds: int
-    ) -> np.ndarray:
-        """The accuracy of each candidate (rows) in each held-out fold (columns).
+    ) -> dict[str, np.ndarray]:
+        """The ``accuracy`` of each candidate (rows) in each held-out fold (columns).
 
         One join finds every row's neighbours outside its own fold, for the largest count asked for.
         All candidates and folds are scored from that.
         """
         folds = train.folds(n_folds, both_classes=False)
         rows = train.ordered.withColumn("fold", F.col("position") % len(folds))
-        matches = join_for(candidates).run(rows, rows, train.size, train.size)
+        matches = join_for(candidates).run(rows, rows)
         scored = votes(matches, candidates).groupBy("candidate", "fold")
         correct = F.expr("int(prediction = label)")
         accuracies = np.zeros((len(candidates), len(folds)))
         for candidate, fold, accuracy in scored.agg(F.avg(correct)).collect():
             accuracies[candidate, fold] = accuracy
-        return accuracies
+        return {"accuracy": accuracies}
 
 
 @dataclass(frozen=True)
@@ -65,14 +66,19 @@ class NeighborModel:
     features: list[str]
     settings: NearestNeighbors
     points: DataFrame
-    n_points: int | None = None
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` and ``score`` by ``row_id``, or nulls where a feature is missing."""
+        """Add ``prediction`` and ``score``, which are null where a feature is missing.
+
+        A ``row_id`` must be unique. Rows without that column are stored once to number them.
+        """
+        if "row_id" not in rows.columns:
+            numbered = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+            return self.transform(numbered).drop("row_id")
         queries = rows.where(all_finite(self.features)).selectExpr(
             "row_id", f"{vector(self.features)} AS point"
         )
-        matches = join_for([self.settings]).run(queries, self.points, n_stored=self.n_points)
+        matches = join_for([self.settings]).run(queries, self.points)
         outcomes = votes(matches, [self.settings]).select("row_id", "prediction", "score")
         return rows.join(outcomes, "row_id", "left")
 

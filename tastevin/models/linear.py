@@ -1,6 +1,6 @@
 """Logistic regression and the linear discriminant, and scoring with linear models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, NamedTuple
@@ -67,13 +67,13 @@ class Logistic:
     @staticmethod
     def cross_validate(
         candidates: Sequence["Logistic"], train: TrainingSet, n_folds: int
-    ) -> np.ndarray:
-        """The accuracy of each candidate (rows) in each held-out fold (columns)."""
+    ) -> dict[str, np.ndarray]:
+        """Accuracy and convergence by candidate (rows) and held-out fold (columns)."""
         folds = train.folds(n_folds)
         basis = _PlainBasis(len(train.features))
-        problems = [newton.Problem(basis, candidate.c) for candidate in candidates]
-        with train.shards(len(problems) * n_folds) as shards:
-            return newton.cross_validate(shards, problems, folds, _solve_logistic)
+        fits = [newton.Problem(basis, each.c, fold) for each in candidates for fold in folds]
+        with train.shards(len(fits)) as shards:
+            return newton.cross_validate(shards, fits, n_folds, _solve_logistic)
 
 
 @dataclass(frozen=True)
@@ -128,6 +128,9 @@ class _PlainBasis(NamedTuple):
     def expand(self, points: np.ndarray) -> np.ndarray:
         return np.column_stack([points, np.ones(len(points))])
 
+    def approximation_error(self, batches: Iterable[np.ndarray]) -> float:
+        return 0.0
+
     def penalty(self) -> np.ndarray:
         return np.eye(self.width)
 

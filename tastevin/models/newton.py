@@ -6,7 +6,7 @@ A Hessian is quadratic in the number of weights, which suits up to a few thousan
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -52,6 +52,9 @@ class Basis(Protocol):
     def penalty(self) -> np.ndarray:
         """The matrix P for which ``w P w`` is the squared length of the weights."""
 
+    def approximation_error(self, batches: Iterable[np.ndarray]) -> float:
+        """The sum over some points of what the features fail to represent, each from 0 to 1."""
+
 
 class Problem(NamedTuple):
     """One fit: its features, the weight of the loss against the penalty, and the fold left out."""
@@ -102,12 +105,29 @@ def minimize(
 
 
 def cross_validate(
-    shards: Shards, problems: Sequence[Problem], folds: Sequence[Fold], solve: Callable
-) -> np.ndarray:
-    """The held-out accuracy of each problem (rows) in each fold (columns) under ``solve``."""
-    fits = [problem._replace(held_out=fold) for problem in problems for fold in folds]
-    deciders = [(solution, fit.held_out) for fit, solution in zip(fits, solve(shards, fits))]
-    return shards.accuracies(deciders).reshape(len(problems), len(folds))
+    shards: Shards, fits: Sequence[Problem], n_folds: int, solve: Callable
+) -> dict[str, np.ndarray]:
+    """Solve each candidate's fits, given fold by fold, and measure them on the held-out rows.
+
+    Returns ``accuracy``, ``converged`` and the basis's mean ``approximation_error``, each with a
+    row per candidate and a column per fold.
+    """
+    solutions = solve(shards, fits)
+    tested = [(solution, fit.held_out) for fit, solution in zip(fits, solutions)]
+    rows, hits, errors = np.transpose(shards.total(_held_out_sums, tested, 3 * len(fits)))
+    measures = {
+        "accuracy": hits / rows,
+        "converged": np.array([solution.converged for solution in solutions]),
+        "approximation_error": errors / rows,
+    }
+    return {name: values.reshape(-1, n_folds) for name, values in measures.items()}
+
+
+def _held_out_sums(shard: Shard, tested: Sequence[tuple[Solution, Fold]]) -> Iterator[tuple]:
+    for solution, fold in tested:
+        held_out = shard.take(~shard.outside(fold))
+        error = solution.basis.approximation_error(part.points for part in held_out.chunks())
+        yield len(held_out.labels), held_out.hits(solution), error
 
 
 @dataclass
@@ -181,7 +201,8 @@ def _derivatives(loss: Loss, shard: Shard, trials: Sequence[Trial]) -> Iterator[
         size = weights.shape[1]
         totals, gradients = np.zeros(len(problems)), np.zeros_like(weights)
         hessians = np.zeros((len(problems), size, size))
-        for chunk in shard.chunks():
+        needed = np.any([shard.outside(each.held_out) for each in problems], axis=0)
+        for chunk in shard.take(needed).chunks():
             design = problems[0].basis.expand(chunk.points)
             signs = 2.0 * chunk.labels - 1
             masks = {fold: chunk.outside(fold) for fold in {each.held_out for each in problems}}

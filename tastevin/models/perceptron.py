@@ -29,11 +29,6 @@ log = logging.getLogger(__name__)
 VALIDATION_STRIDE = 10
 PATIENCE = 10
 MIN_GAIN = 1e-4
-# Averaging s shards shrinks an epoch's progress s times. Momentum 1 - 1/s between epochs wins that
-# back (Chen and Huo, 2016); it is limited to this value, above which training gets unsteady.
-MOST_MOMENTUM = 0.6
-# Shards that make more steps per epoch get far enough alone, so momentum fades beyond this many.
-MOMENTUM_STEPS = 250
 
 
 @dataclass(frozen=True)
@@ -74,7 +69,12 @@ class NetworkModel(StoredAsRow):
 
 @dataclass(frozen=True)
 class Perceptron:
-    """A network that minimises the mean log-loss plus ``alpha / 400`` times its squared weights."""
+    """A network that minimises the mean log-loss plus ``alpha / 400`` times its squared weights.
+
+    The rows are dealt into shards of at most about ``shard_rows``, each trained by one task.
+    Averaging the shards shrinks an epoch's progress, and Nesterov ``momentum`` between epochs wins
+    it back (Chen and Huo, 2016). The rule is the same for any number of rows.
+    """
 
     TUNED: ClassVar = ("alpha", "hidden_layer_sizes", "learning_rate_init")
 
@@ -82,12 +82,14 @@ class Perceptron:
     hidden_layer_sizes: tuple[int, ...] = (100, 50)
     learning_rate_init: float = 1e-3
     max_epochs: int = 500
+    momentum: float = 0.6
+    shard_rows: int = 20_000
 
     def fit(self, train: TrainingSet) -> NetworkModel:
         """Train on nine tenths of the rows until accuracy on a stratified tenth stops rising."""
         train.require_both_classes()
         run = _Run.start(self, train, None)
-        with train.shards(1) as shards:
+        with train.shards(1, count=math.ceil(train.size / self.shard_rows)) as shards:
             _train(shards, [run], train.seed)
         return NetworkModel(
             list(train.features),
@@ -101,14 +103,18 @@ class Perceptron:
     @staticmethod
     def cross_validate(
         candidates: Sequence["Perceptron"], train: TrainingSet, n_folds: int
-    ) -> np.ndarray:
-        """The accuracy of each candidate (rows) in each held-out fold (columns)."""
+    ) -> dict[str, np.ndarray]:
+        """The ``accuracy`` of each candidate (rows) in each held-out fold (columns).
+
+        The candidates share their shards, so they must agree in ``shard_rows``.
+        """
         folds = train.folds(n_folds)
         runs = [_Run.start(candidate, train, fold) for fold in folds for candidate in candidates]
-        with train.shards(len(runs)) as shards:
+        (shard_rows,) = {candidate.shard_rows for candidate in candidates}
+        with train.shards(len(runs), count=math.ceil(train.size / shard_rows)) as shards:
             _train(shards, runs, train.seed)
             accuracies = shards.accuracies([(run.best, run.held_out) for run in runs])
-        return accuracies.reshape(n_folds, len(candidates)).T
+        return {"accuracy": accuracies.reshape(n_folds, len(candidates)).T}
 
 
 class _Epoch(NamedTuple):
@@ -154,7 +160,7 @@ class _Run:
         order = (seed, len(self.losses))
         return _Epoch(self.best.widths, self.state, self.steps, alpha, rate, self.held_out, order)
 
-    def advance(self, sums: np.ndarray, momentum: float) -> None:
+    def advance(self, sums: np.ndarray) -> None:
         """Take in a pass, which validated the last epoch's network and then trained the next."""
         hits, validated, trained, loss, steps = sums[:5].tolist()
         if self.losses:
@@ -168,8 +174,7 @@ class _Run:
                 raise ValueError(f"{self.settings} diverged or has no rows left to train on")
             self.losses.append(loss / trained)
             self.steps += steps / trained
-            momentum *= min(1, MOMENTUM_STEPS * trained / steps)
-            mixed = (sums[5:] / trained).reshape(3, -1)
+            momentum, mixed = self.settings.momentum, (sums[5:] / trained).reshape(3, -1)
             self.velocity = momentum * self.velocity + mixed[0] - self.state[0]
             mixed[0] += momentum * self.velocity
             self.state = mixed.astype(np.float32)
@@ -181,7 +186,7 @@ def _train(shards: Shards, runs: Sequence[_Run], seed: int) -> None:
         epochs = [run.next_epoch(seed) for run in active]
         values = sum(run.state.size for run in active)
         for run, sums in zip(active, shards.total(_validate_and_train, epochs, values)):
-            run.advance(sums, min(MOST_MOMENTUM, 1 - 1 / shards.count))
+            run.advance(sums)
     if cut_short := sum(run.stale_epochs <= PATIENCE for run in runs):
         log.warning("%d of %d networks were still improving at the end", cut_short, len(runs))
 
@@ -200,4 +205,4 @@ def _validate_and_train(shard: Shard, epochs: Sequence[_Epoch]) -> Iterator[np.n
         loss = run_adam(epoch.widths, state, rows.points, rows.labels, *settings)
         steps = math.ceil(len(order) / BATCH_ROWS)
         totals = [hits, validating.sum(), len(order), loss, steps * len(order)]
-        yield np.concatenate([totals, state.ravel() * np.float64(len(order))])
+        yield np.concatenate([totals, state.ravel() * len(order)], dtype=np.float32)

@@ -5,13 +5,13 @@ from the kernel to a fixed number of landmark rows (the Nyström method; William
 which makes it a linear machine that is fitted to every row. Narrow kernels need more landmarks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastevin.functions.arrays import apply_to_points, matrix, row_products
@@ -50,6 +50,14 @@ class KernelBasis(NamedTuple):
         """The kernel among the landmarks, which measures length in the kernel's own space."""
         return self.expand(self.landmarks)[:, :-1]
 
+    def approximation_error(self, batches: Iterable[np.ndarray]) -> float:
+        """The summed squared distance of points from the landmarks' span, in the kernel's space."""
+        strengths, directions = np.linalg.eigh(self.penalty())
+        kept = strengths > newton.WEAKEST_DIRECTION * strengths[-1]
+        frame = directions[:, kept] / np.sqrt(strengths[kept])
+        within = (self.expand(points)[:, :-1] @ frame for points in batches)
+        return float(sum(len(part) - np.square(part).sum() for part in within))
+
 
 @dataclass(frozen=True)
 class KernelModel(StoredAsRow):
@@ -102,22 +110,24 @@ class KernelMachine:
         The five machines that give those margins are trained in the same passes as the final one.
         """
         train.require_both_classes()
-        basis = KernelBasis(_landmarks(train, self.n_landmarks), self.gamma)
         folds = [Fold(index, CALIBRATION_FOLDS) for index in range(CALIBRATION_FOLDS)]
-        problems = [newton.Problem(basis, self.c, fold) for fold in (None, *folds)]
+        marks = landmarks(train, folds, self.n_landmarks)
+        problems = [self._problem(marks, fold) for fold in (None, *folds)]
         with train.shards(len(problems)) as shards:
             final, *by_fold = _solve(shards, problems)
-        fold_weights = np.array([solution.weights for solution in by_fold])
 
         def unseen_margins(points: np.ndarray, fold: np.ndarray) -> np.ndarray:
-            return np.choose(fold, fold_weights @ basis.expand(points).T)
+            margins = np.empty(len(points))
+            for index, machine in enumerate(by_fold):
+                margins[fold == index] = machine(points[fold == index])
+            return margins
 
         margin = apply_to_points(unseen_margins, F.col("point"), F.col("position") % len(folds))
         margins = train.ordered.select(F.lit("svm").alias("model"), "label", margin.alias("margin"))
         (fitted,) = fit_sigmoids(margins, ["model"]).collect()
         return KernelModel(
             list(train.features),
-            basis.landmarks.tolist(),
+            final.basis.landmarks.tolist(),
             self.gamma,
             final.weights.tolist(),
             fitted.slope,
@@ -128,27 +138,37 @@ class KernelMachine:
     @staticmethod
     def cross_validate(
         candidates: Sequence["KernelMachine"], train: TrainingSet, n_folds: int
-    ) -> np.ndarray:
-        """The accuracy of each candidate (rows) in each held-out fold (columns).
+    ) -> dict[str, np.ndarray]:
+        """Accuracy, convergence and approximation error by candidate (rows) and fold (columns).
 
         Accuracy needs only the margin's sign, so candidates are not calibrated.
         """
         folds = train.folds(n_folds)
-        marks = {n: _landmarks(train, n) for n in {each.n_landmarks for each in candidates}}
-        problems = [
-            newton.Problem(KernelBasis(marks[each.n_landmarks], each.gamma), each.c)
-            for each in candidates
-        ]
-        with train.shards(len(problems)) as shards:
-            return newton.cross_validate(shards, problems, folds, _solve)
+        marks = landmarks(train, folds, max(each.n_landmarks for each in candidates))
+        fits = [each._problem(marks, fold) for each in candidates for fold in folds]
+        with train.shards(len(fits)) as shards:
+            return newton.cross_validate(shards, fits, n_folds, _solve)
+
+    def _problem(self, marks: dict[Fold | None, np.ndarray], fold: Fold | None) -> newton.Problem:
+        basis = KernelBasis(marks[fold][: self.n_landmarks], self.gamma)
+        return newton.Problem(basis, self.c, fold)
 
 
-def _landmarks(train: TrainingSet, count: int) -> np.ndarray:
-    """Up to ``count`` distinct points at even steps through the seeded, stratified fold order.
+def landmarks(
+    train: TrainingSet, folds: Sequence[Fold], count: int
+) -> dict[Fold | None, np.ndarray]:
+    """For each held-out fold, and for none, the first ``count`` distinct points outside it.
 
-    Four times as many are fetched, in case most rows are copies of a few.
+    Points are in the order of a seeded hash. One job finds the first of every fold.
     """
-    chosen = train.ordered.where(f"position * {4 * count} % {train.size} < {4 * count}")
-    points = matrix(chosen.select("position", "point").toArrow().sort_by("position")["point"])
-    distinct = np.sort(np.unique(points, axis=0, return_index=True)[1])
-    return points[distinct[np.arange(len(distinct)) * count % len(distinct) < count]]
+    turn = F.min(F.xxhash64(F.lit("landmark"), F.lit(train.seed), "row_id")).alias("turn")
+    distinct = train.ordered.groupBy((F.col("position") % len(folds)).alias("fold"), "point")
+    rank = F.row_number().over(Window.partitionBy("fold").orderBy("turn"))
+    firsts = distinct.agg(turn).withColumn("rank", rank).where(F.col("rank") <= count)
+    table = firsts.toArrow().sort_by("turn")
+
+    def outside(fold: Fold | None) -> np.ndarray:
+        points = matrix(table["point"])[table["fold"].to_numpy() != (fold.index if fold else -1)]
+        return points[np.sort(np.unique(points, axis=0, return_index=True)[1])[:count]]
+
+    return {fold: outside(fold) for fold in (None, *folds)}

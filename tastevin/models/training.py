@@ -34,7 +34,7 @@ COLLECTED_VALUES = 2**24
 COLLECTED_SHARDS = 1024
 
 _PACKED = "shard int, lane int, points binary, labels binary, positions binary"
-_RESULTS = "task int, shard int, result binary"
+_RESULTS = "task int, shard int, dtype string, result binary"
 
 
 class Fold(NamedTuple):
@@ -97,7 +97,7 @@ class Shards:
         def summed(results: DataFrame, parts: int, last: Broadcast | None) -> DataFrame:
             slots = min(parts * len(tasks), max(4 * parts, context.defaultParallelism))
             return (
-                results.selectExpr("task", f"shard % {parts} AS shard", "result")
+                results.selectExpr("task", f"shard % {parts} AS shard", "dtype", "result")
                 .selectExpr("*", f"int((shard * {len(tasks)}L + task) % {slots}) AS slot")
                 .repartitionById(slots, "slot")
                 .groupBy("task", "shard", "slot")
@@ -113,9 +113,10 @@ class Shards:
             table = (summed(results, 1, shared) if finish else results).toArrow()
         finally:
             shared.destroy()
-        sums = [0.0] * len(tasks)
+        sums = [np.float64(0)] * len(tasks)
         for row in np.argsort(table["shard"], kind="stable"):
-            sums[table["task"][row].as_py()] += np.frombuffer(table["result"][row].as_buffer())
+            task, dtype = (table[name][row].as_py() for name in ("task", "dtype"))
+            sums[task] += np.frombuffer(table["result"][row].as_buffer(), dtype)
         return sums
 
     def accuracies(self, deciders: Sequence[tuple[Callable, Fold]]) -> np.ndarray:
@@ -181,13 +182,16 @@ class TrainingSet:
         return [Fold(index, count) for index in range(count)]
 
     @contextmanager
-    def shards(self, tasks: int, with_folds: bool = True) -> Iterator[Shards]:
+    def shards(
+        self, tasks: int, with_folds: bool = True, count: int | None = None
+    ) -> Iterator[Shards]:
         """Deal the rows into cached shards for passes that advance up to ``tasks`` fits.
 
         The dealing depends only on the rows and the seed, so neither the cluster's size nor the
-        loss of an executor changes what is fitted.
+        loss of an executor changes what is fitted. A model whose result depends on the number of
+        shards names its own ``count``.
         """
-        count = max(
+        count = count or max(
             2 ** math.ceil(math.log2(max(1, self.size / SHARD_GROWTH_ROWS)) / 2),
             math.ceil(self.size * len(self.features) / SHARD_VALUES),
         )
@@ -238,7 +242,8 @@ def _work_on_blocks(
 def _add_results(rows: pa.Table, finish_with: Broadcast | None) -> pa.Table:
     task, shard = rows["task"][0].as_py(), rows["shard"][0].as_py()
     # Sorted, so that the sum does not depend on the order in which the shuffle delivers them.
-    total = sum(map(np.frombuffer, sorted(rows["result"].to_pylist())))
+    dtype, results = rows["dtype"][0].as_py(), sorted(rows["result"].to_pylist())
+    total = sum((np.frombuffer(result, dtype) for result in results), np.float64(0))
     if finish_with:
         _, finish, tasks = cloudpickle.loads(finish_with.value)
         total = finish(tasks[task], total)
@@ -246,11 +251,14 @@ def _add_results(rows: pa.Table, finish_with: Broadcast | None) -> pa.Table:
 
 
 def _result_row(task: int, shard: int, result: Sequence[float]) -> pa.RecordBatch:
+    """A result travels in its own precision, and all sums are made in double precision."""
+    result = np.asarray(result)
     return pa.record_batch(
         {
             "task": pa.array([task], pa.int32()),
             "shard": pa.array([shard], pa.int32()),
-            "result": [np.asarray(result, np.float64).tobytes()],
+            "dtype": [result.dtype.str],
+            "result": [result.tobytes()],
         }
     )
 

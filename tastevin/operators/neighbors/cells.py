@@ -15,8 +15,6 @@ MAX_DEPTH = 22
 # One pass over the points adds this many levels, placing each new cell by so many sampled points.
 LEVELS_PER_PASS = 11
 SAMPLE_PER_CELL = 64
-# A cut must leave at least this share of its points on either side.
-LEAST_SHARE = 0.05
 
 
 def depth_for(n_points: int, cell_points: int) -> int:
@@ -52,7 +50,7 @@ class Cells(NamedTuple):
             # Points that tie with the median may all go to either side.
             options = np.array([medians, np.nextafter(medians, -np.inf)])
             shares = 0.5 - np.abs((sample[:, None] > options).mean(axis=0) - 0.5)
-            merits = (shares >= LEAST_SHARE) * shares * np.abs(sample - medians).mean(axis=0)
+            merits = shares * np.abs(sample - medians).mean(axis=0)
             if merits.max() > 0:
                 option, axis = np.unravel_index(merits.argmax(), merits.shape)
                 cells.axes[node], cells.cuts[node] = axis, options[option, axis]
@@ -120,15 +118,22 @@ class Cells(NamedTuple):
                     pending.append((2 * node + side, half, rows[near], left[near]))
 
     def _subdivided(self, sample: DataFrame, levels: int) -> "Cells":
-        def cut(key: tuple, rows: pa.Table) -> pa.Table:
-            below = Cells.of_matrix(matrix(rows.sort_by("row_id")["point"]), levels)
+        most = 2 * SAMPLE_PER_CELL * max(1 << levels, 256)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Where cuts part few points, as in sparse data, one cell gets most of the sample.
+            rows = next(batches).sort_by("turn")[:most]
+            for batch in batches:
+                rows = pa.concat_batches([rows, batch]).sort_by("turn")[:most]
+            below = Cells.of_matrix(matrix(rows["point"]), levels)
             # A node at level l below the cell moves by 2^l places for each cell before that one.
             nodes = np.arange(1, below.count)
             strides = np.repeat(2 ** np.arange(levels), 2 ** np.arange(levels))
-            nodes = nodes + (self.count + key[0].as_py() - 1) * strides
-            return pa.table({"node": nodes, "axis": below.axes[1:], "cut": below.cuts[1:]})
+            nodes = nodes + (self.count + rows["cell"][0].as_py() - 1) * strides
+            yield pa.record_batch({"node": nodes, "axis": below.axes[1:], "cut": below.cuts[1:]})
 
-        grouped = sample.select(self.column().alias("cell"), "row_id", "point").groupBy("cell")
+        turn = F.xxhash64("row_id").alias("turn")
+        grouped = sample.select(self.column().alias("cell"), turn, "point").groupBy("cell")
         found = grouped.applyInArrow(cut, "node bigint, axis smallint, cut double").toArrow()
         deeper = Cells.uncut(self.depth + levels)
         deeper.axes[: self.count], deeper.cuts[: self.count] = self

@@ -6,6 +6,8 @@
 3. Each query finds the k best matches in its own cell. The farthest of them sets its radius.
 4. It is sent on to the other cells that this radius reaches, and all its matches are merged.
 
+The steps are the same at every size. Only one row per query is stored between them.
+
 Work is done in *tiles*: a slice of a cell's queries with a slice of its stored points. A crowded
 cell gets more slices, so every task is bounded however the rows cluster. In very many dimensions a
 radius reaches most cells; the join then stays exact and its tasks bounded, but it prunes little.
@@ -14,7 +16,7 @@ radius reaches most cells; the join then stays exact and its tasks bounded, but
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,66 +38,84 @@ MOST_TASKS = 200_000
 
 _QUERY = "row_id bigint, label int, fold int, metric string"
 _MATCHES = f"{_QUERY}, neighbors array<struct<distance: double, row_id: bigint, label: int>>"
-_MATCHES_AND_VISITS = f"{_MATCHES}, point array<double>, radius double, cell int"
+_SEARCH = "point array<double>, radius double, cell int"
 _QUERY_COLUMNS = ["row_id", "label", "fold", "metric"]
 
 
+class _Space(NamedTuple):
+    """The stored points with their ``cell``, and how many each cell holds."""
+
+    cells: Cells
+    points: DataFrame
+    sizes: np.ndarray
+
+
 @dataclass(frozen=True)
 class NeighborJoin:
     """Finds the ``k`` nearest stored points of each query, under each of the ``metrics``.
 
     A ``reach`` below 1 trades exactness for speed: a query then skips the cells that lie beyond
-    that share of its radius. It still gets k neighbours with their true distances.
+    that share of its radius. It still gets k neighbours with their true distances. Space is cut
+    into at least ``least_cells`` cells, and into more if they would exceed ``cell_points``.
     """
 
     k: int
     metrics: Sequence[str] = ("euclidean",)
     reach: float = 1.0
     cell_points: int = 2**17
+    least_cells: int = 8
     tile_queries: int = 2**16
 
     def __post_init__(self) -> None:
         if self.k < 1 or not set(self.metrics) <= set(METRICS):
             raise ValueError(f"Needs k >= 1 and metrics among {sorted(METRICS)}: {self}")
 
-    def run(
-        self,
-        queries: DataFrame,
-        stored: DataFrame,
-        n_queries: int | None = None,
-        n_stored: int | None = None,
-    ) -> DataFrame:
+    def run(self, queries: DataFrame, stored: DataFrame) -> DataFrame:
         """One row per query and metric, with its ``neighbors`` by rising distance and then id.
 
         Both sides have ``row_id``, a finite ``point`` and ``label``, which queries may lack. If
-        both have a ``fold``, rows of the same fold do not match. Known row counts save two scans.
+        both have a ``fold``, rows of the same fold do not match.
         """
-        n_queries = (queries.count() if n_queries is None else n_queries) * len(self.metrics)
-        n_stored = stored.count() if n_stored is None else n_stored
-        queries = _conformed(queries, -1).withColumn("metric", F.explode(F.lit(list(self.metrics))))
-        stored = self._without_surplus_copies(_conformed(stored, -2))
-        if n_stored > self.cell_points:
-            return self._across_cells(queries, materialize(stored))
-        # So few stored points make a single cell, and there is nothing to route or to merge.
-        slices = max(1, math.ceil(n_queries / self._queries_per_tile(queries, n_queries)))
-        layout = ("*", "0L AS first_tile", f"{slices} AS query_slices", "1 AS stored_slices")
-        sides = (queries.selectExpr(*layout), stored.selectExpr(*layout))
-        return self._on_tiles(*sides, slices, self._match, _MATCHES)
-
-    def _across_cells(self, queries: DataFrame, stored: DataFrame) -> DataFrame:
-        n_stored = stored.count()
-        cells = Cells.of_table(stored, n_stored, depth_for(n_stored, self.cell_points))
-        queries, stored = (
-            materialize(side.withColumn("cell", cells.column())) for side in (queries, stored)
-        )
-        sizes = _cell_sizes(stored, cells.count)
-        at_home = self._sliced(queries, stored, sizes, one_slice=True)
-        first = materialize(
-            self._on_tiles(*at_home, partial(self._match_and_route, cells), _MATCHES_AND_VISITS)
-        )
-        visiting = self._sliced(first.where("cell IS NOT NULL"), stored, sizes, one_slice=False)
+        space = self._space(stored)
+        first = self._at_home(queries, space)
+        visiting = self._sliced(self._onward(first, space.cells), space, one_slice=False)
         further = self._on_tiles(*visiting, self._match, _MATCHES)
-        return self._merged(first.where("cell IS NULL").select(*further.columns).union(further))
+        found = first.select(*further.columns).where("size(neighbors) > 0")
+        return self._merged(found.union(further))
+
+    def visits(self, queries: DataFrame, stored: DataFrame) -> DataFrame:
+        """A row for each further ``cell`` that a query would be sent to: what the join costs."""
+        space = self._space(stored)
+        return self._onward(self._at_home(queries, space), space.cells)
+
+    def _space(self, stored: DataFrame) -> _Space:
+        points = materialize(self._without_surplus_copies(_conformed(stored, -2)))
+        n_points = points.count()
+        depth = max(depth_for(n_points, self.cell_points), depth_for(self.least_cells, 1))
+        cells = Cells.of_table(points, n_points, depth)
+        points = points.withColumn("cell", cells.column())
+        return _Space(cells, points, _cell_sizes(points, cells.count))
+
+    def _at_home(self, queries: DataFrame, space: _Space) -> DataFrame:
+        """Each query's matches in its own cell, and the radius within which better ones may lie."""
+        located = materialize(_conformed(queries, -1).withColumn("cell", space.cells.column()))
+        asking = located.withColumn("metric", F.explode(F.lit(list(self.metrics))))
+        tiles = self._sliced(asking, space, one_slice=True)
+        return materialize(self._on_tiles(*tiles, self._match_at_home, f"{_MATCHES}, {_SEARCH}"))
+
+    def _onward(self, first: DataFrame, cells: Cells) -> DataFrame:
+        """A row per query and cell within its radius, but for the ``cell`` that it has settled."""
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, metric in ((batch, metric) for batch in batches for metric in self.metrics):
+                if len(asking := batch.filter(pc.equal(batch["metric"], metric))):
+                    settled, visitors = asking["cell"].to_numpy(), asking.drop_columns("cell")
+                    points, radii = matrix(asking["point"]), asking["radius"].to_numpy()
+                    for cell, near in cells.within(points, self.reach * radii, METRICS[metric]):
+                        rows = visitors.take(near[settled[near] != cell])
+                        yield rows.append_column("cell", pa.repeat(np.int32(cell), len(rows)))
+
+        return first.drop("neighbors").mapInArrow(route, f"{_QUERY}, {_SEARCH}")
 
     def _without_surplus_copies(self, stored: DataFrame) -> DataFrame:
         copies = Window.partitionBy(F.xxhash64("point"), "point", "fold").orderBy("row_id")
@@ -107,15 +127,15 @@ class NeighborJoin:
         return min(self.tile_queries, max(FEWEST_TILE_QUERIES, math.ceil(n_queries / cores)))
 
     def _sliced(
-        self, queries: DataFrame, stored: DataFrame, stored_sizes: np.ndarray, one_slice: bool
+        self, queries: DataFrame, space: _Space, one_slice: bool
     ) -> tuple[DataFrame, DataFrame, int]:
         """Both sides with the slice counts and first tile number of their cell, and the tile count.
 
         An overfull cell has several ``parts``. With ``one_slice`` only the first of them is used.
         """
-        query_sizes = _cell_sizes(queries, len(stored_sizes))
+        query_sizes = _cell_sizes(queries, space.cells.count)
         query_slices = -(-query_sizes // self._queries_per_tile(queries, query_sizes.sum()))
-        parts = np.maximum(1, -(-stored_sizes // (2 * self.cell_points)))
+        parts = np.maximum(1, -(-space.sizes // (2 * self.cell_points)))
         stored_slices = np.ones_like(parts) if one_slice else parts
         tiles = query_slices * stored_slices
         layout = {
@@ -127,26 +147,25 @@ class NeighborJoin:
         }
         visited = queries.sparkSession.createDataFrame(pa.table(layout).filter(tiles > 0))
         visited = broadcast_if_small(visited, len(tiles))
-        hosts = stored.join(visited, "cell").where("pmod(hash(row_id), parts) < stored_slices")
+        hosts = space.points.join(visited, "cell")
+        hosts = hosts.where("pmod(hash(row_id), parts) < stored_slices")
         return queries.join(visited, "cell"), hosts, max(1, int(tiles.sum()))
 
-    def _match_and_route(
-        self, cells: Cells, tile: Tile, asking: pa.RecordBatch, power: int
-    ) -> Iterator[pa.RecordBatch]:
-        """The matches in the queries' own cell, and then a row for each further cell to search."""
+    def _match_at_home(self, tile: Tile, asking: pa.RecordBatch, power: int) -> pa.RecordBatch:
+        """Every query with its matches, its radius and the ``cell`` that is settled, or -1."""
         lists, radii = _nearest_lists(tile, asking, power)
+        settled = asking["cell"]
         # One part of an overfull cell gives a valid radius, but the cell must be searched again.
-        settled = asking["cell"][0].as_py() if asking["parts"][0].as_py() == 1 else None
-        if settled is not None:
-            yield _matched(asking, lists)
-        visits = asking.select([*_QUERY_COLUMNS, "point"]).append_column("radius", pa.array(radii))
-        for cell, rows in cells.within(matrix(asking["point"]), self.reach * radii, power):
-            if cell != settled:
-                yield visits.take(rows).append_column("cell", pa.repeat(np.int32(cell), len(rows)))
-
-    def _match(self, tile: Tile, asking: pa.RecordBatch, power: int) -> Iterator[pa.RecordBatch]:
+        if asking["parts"][0].as_py() > 1:
+            lists, settled = pa.nulls(len(lists), lists.type), pa.repeat(np.int32(-1), len(lists))
+        found = {"neighbors": lists, "point": asking["point"], "radius": radii, "cell": settled}
+        return pa.record_batch({name: asking[name] for name in _QUERY_COLUMNS} | found)
+
+    def _match(self, tile: Tile, asking: pa.RecordBatch, power: int) -> pa.RecordBatch:
         """The best matches within one tile, for the queries that have any."""
-        yield _matched(asking, _nearest_lists(tile, asking, power)[0])
+        lists, _ = _nearest_lists(tile, asking, power)
+        matches = asking.select(_QUERY_COLUMNS).append_column("neighbors", lists)
+        return matches.filter(pc.greater(lists.value_lengths(), 0))
 
     def _on_tiles(
         self, queries: DataFrame, stored: DataFrame, n_tiles: int, work: Callable, schema: str
@@ -159,8 +178,7 @@ class NeighborJoin:
             tile = Tile(rows.filter(rows["metric"].is_null()), self.k)
             for metric in self.metrics:
                 if len(asking := rows.filter(pc.equal(rows["metric"], metric))):
-                    for result in work(tile, asking, METRICS[metric]):
-                        yield _padded(result, fields)
+                    yield work(tile, asking, METRICS[metric]).cast(fields)
 
         own = "pmod(hash(row_id), {0}_slices) AS {0}_slice"
         every = "explode(sequence(0, {0}_slices - 1)) AS {0}_slice"
@@ -230,17 +248,3 @@ def _nearest_lists(tile: Tile, asking: pa.RecordBatch, power: int) -> tuple[pa.A
     )
     starts = np.searchsorted(pairs.query, np.arange(len(firsts) + 1))
     return pa.ListArray.from_arrays(starts, entries).take(copy_of), radii[copy_of]
-
-
-def _matched(asking: pa.RecordBatch, lists: pa.Array) -> pa.RecordBatch:
-    matches = asking.select(_QUERY_COLUMNS).append_column("neighbors", lists)
-    return matches.filter(pc.greater(lists.value_lengths(), 0))
-
-
-def _padded(rows: pa.RecordBatch, fields: pa.Schema) -> pa.RecordBatch:
-    """The rows with all of ``fields``, and nulls in those that they lack."""
-    columns = [
-        rows[field.name] if field.name in rows.column_names else pa.nulls(len(rows), field.type)
-        for field in fields
-    ]
-    return pa.record_batch(columns, schema=fields)

@@ -54,7 +54,8 @@ def test_cross_validation_equals_separate_fits(spark):
     found = Logistic.cross_validate(
         [Logistic(c) for c in strengths], training_set(spark, points, labels), 4
     )
-    for (candidate, fold), accuracy in np.ndenumerate(found):
+    assert found["converged"].all()
+    for (candidate, fold), accuracy in np.ndenumerate(found["accuracy"]):
         held = folds == fold
         weights, intercept = brute.logistic(points[~held], labels[~held], strengths[candidate])
         assert accuracy == np.mean((points[held] @ weights + intercept > 0) == labels[held])

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -23,8 +25,9 @@ CLOUDS = {
     "grid with many ties": RANDOM.integers(0, 4, (900, 4)).astype(float),
     "wild outliers": RANDOM.standard_cauchy((900, 3)) ** 7,
     "no good cut": np.eye(70)[RANDOM.integers(0, 70, 900)] * RANDOM.integers(1, 9, (900, 1)),
+    "sparse": RANDOM.normal(size=(900, 40)) * (RANDOM.random((900, 40)) < 0.04),
 }
-LAYOUTS = {"one cell": {}, "many cells": {"cell_points": 40, "tile_queries": 200}}
+LAYOUTS = {"few cells": {}, "many cells": {"cell_points": 40, "tile_queries": 200}}
 
 
 def table(spark, points, ids):
@@ -73,6 +76,11 @@ def test_cells_cut_over_several_passes_are_even_and_prune(spark, monkeypatch):
     assert visits < 3 * len(points)
 
 
+def test_sparse_points_are_still_cut():
+    sparse = CLOUDS["sparse"]
+    assert np.bincount(cells.Cells.of_matrix(sparse, 11).locate(sparse)).max() < 0.8 * len(sparse)
+
+
 @settings(max_examples=150, deadline=None)
 @given(
     arrays(
@@ -108,6 +116,8 @@ def test_a_short_reach_keeps_most_neighbours_and_true_distances(spark):
     assert all(len(set(row)) == 19 for row in rows)
     exact = brute.nearest(queries, stored, ids, 19, "euclidean")[1]
     assert 0.9 < np.mean(distances <= exact[:, -1:] + 1e-9) < 1
+    exhaustive = replace(join, reach=1.0)
+    assert join.visits(asking, known).count() < 0.6 * exhaustive.visits(asking, known).count()
 
 
 def test_worked_example_of_votes(spark):
@@ -138,7 +148,7 @@ def test_cross_validation_equals_separate_searches(spark, monkeypatch, layout):
     folds = brute.fold_positions(ids, labels) % 3
     voters = grid(NearestNeighbors, metric=METRICS, n_neighbors=[1, 7], weights=WEIGHTS)
     found = NearestNeighbors.cross_validate(voters, training_set(spark, points, labels), 3)
-    for (candidate, fold), accuracy in np.ndenumerate(found):
+    for (candidate, fold), accuracy in np.ndenumerate(found["accuracy"]):
         voter, held = voters[candidate], folds == fold
         rows, distances = brute.nearest(
             points[held], points[~held], ids[~held], voter.n_neighbors, voter.metric

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tastevin.models.perceptron import Perceptron
 from tastevin.plans import classifiers, evaluation, neighbors, orders, preparation, scoring, studies
 from tastevin.sources.catalog import FEATURES
 from tests import brute
@@ -177,7 +178,7 @@ def test_approximate_neighbours(run, wines):
     found = run(neighbors.knn_join_approx, "row_id", "rank").distance.to_numpy().reshape(-1, 19)
     sides = (wines.z[~wines.train], wines.z[wines.train], wines.ids[wines.train])
     _, exact = brute.nearest(*sides, 19, "euclidean")
-    assert np.mean(found <= exact[:, -1:] + 1e-9) >= 0.9
+    assert 0.9 <= np.mean(found <= exact[:, -1:] + 1e-9) < 1
 
 
 def test_neighbour_search_and_study(run, wines):
@@ -252,6 +253,14 @@ def test_network_scores_and_stopping_rule(run, wines):
     assert 0 < curve.loss.iloc[-1] < min(curve.loss[0], -shares @ np.log(shares))
 
 
+@pytest.mark.parametrize("shard_rows", [1_000, 4_000])
+def test_the_network_learns_as_well_from_smaller_shards(spark, data_dir, wines, shard_rows):
+    prepared = preparation.prepared_wines(spark, str(data_dir))
+    model = Perceptron(shard_rows=shard_rows).fit(prepared.train)
+    found = model.transform(prepared.test).toPandas()
+    assert brute.auc(found.label, found.score) >= wines.lda_auc + 0.02
+
+
 def test_network_search_and_study(run, wines, logistic_accuracies):
     search = run(classifiers.mlp_grid_search, "candidate")
     assert len(search) == 18
