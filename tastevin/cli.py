@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastevin.functions.numeric import quoted
 from tastevin.operators.prepare import with_label
+from tastevin.operators.sampling import SEED
 from tastevin.plans import (
     classifiers,
     evaluation,
+    folders,
     ingest,
     neighbors,
     orders,
@@ -23,7 +25,15 @@ from tastevin.plans import (
 from tastevin.runtime import build_session
 from tastevin.sources.outputs import job_outputs
 from tastevin.streaming import jobs as streams
-from tastevin.study import ADDED_COLUMNS, STANDARD_TUNINGS, conclude, explore, run_study
+from tastevin.study import (
+    ADDED_COLUMNS,
+    STANDARD_TUNINGS,
+    TEST_SHARE,
+    conclude,
+    explore,
+    run_study,
+    score_with_winner,
+)
 
 _JOB_MODULES = (
     studies,
@@ -40,6 +50,18 @@ _JOB_MODULES = (
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__
 }
+_COMMANDS = JOBS | {name: getattr(folders, name) for name in folders.__all__}
+# How a job's parameter is given on the command line.
+_ARGUMENTS = {
+    "data_dir": ("data_dir", {"help": "folder with one <table>.parquet per table"}),
+    "red_dir": ("red_dir", {"help": "folder with the files of red wines"}),
+    "white_dir": ("white_dir", {"help": "folder with the files of white wines"}),
+    "out_dir": ("--out", {"dest": "out_dir", "help": "folder for the job's tables and reports"}),
+    "threshold": ("--threshold", {"type": float, "help": "least grade of class 1"}),
+    "thresholds": ("--thresholds", {"type": int, "nargs": "+", "help": "least grades of class 1"}),
+    "test_share": ("--test-share", {"type": float, "help": "share of the rows kept for testing"}),
+    "seed": ("--seed", {"type": int, "help": "seed of the split, the folds and the training"}),
+}
 
 
 def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -59,16 +81,22 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     own.add_argument("--threshold", required=True, type=float, help="least target of class 1")
     own.add_argument("--models", nargs="+", choices=STANDARD_TUNINGS, default=STANDARD_TUNINGS)
     own.add_argument("--out", required=True, help="folder for tables and reports")
+    _add_argument(own, "test_share", TEST_SHARE)
+    _add_argument(own, "seed", SEED)
 
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job)
+    score = commands.add_parser("score", parents=[common], help="Score with a study's winner.")
+    score.add_argument("study", help="output folder of a finished study")
+    score.add_argument("table", help="Parquet file or folder with the study's features")
+    score.add_argument("--save", help="new Parquet folder for the whole result")
+
+    for name, job in _COMMANDS.items():
+        about, parameters = inspect.getdoc(job), _parameters(job)
         command = commands.add_parser(
             name, parents=[common], help=about.splitlines()[0], description=about
         )
-        command.add_argument("data_dir", help="folder with one <table>.parquet per table")
-        if "out_dir" in inspect.signature(job).parameters:
-            command.add_argument("--out", help="folder for the job's tables and reports")
-        else:
+        for parameter in parameters.values():
+            _add_argument(command, parameter.name, parameter.default)
+        if "out_dir" not in parameters:
             command.add_argument("--save", help="new Parquet folder for the whole result")
     return parser.parse_args(arguments)
 
@@ -77,10 +105,12 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the chosen job and return its result."""
     if options.job == "study":
         return _own_study(spark, options)
-    if "out" in options:
-        return JOBS[options.job](spark, options.data_dir, options.out)
-    result = JOBS[options.job](spark, options.data_dir)
-    if options.save:
+    if options.job == "score":
+        result = score_with_winner(spark.read.parquet(options.table), options.study)
+    else:
+        job = _COMMANDS[options.job]
+        result = job(spark, **{name: getattr(options, name) for name in _parameters(job)})
+    if getattr(options, "save", None):
         result.write.parquet(options.save)
         return spark.read.parquet(options.save)
     return result
@@ -95,6 +125,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run(spark, options).show(options.rows, truncate=False)
 
 
+def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    _, *after_session = inspect.signature(job).parameters.items()
+    return dict(after_session)
+
+
+def _add_argument(command: argparse.ArgumentParser, parameter: str, default: object) -> None:
+    flag, settings = _ARGUMENTS[parameter]
+    command.add_argument(flag, default=default, **settings)
+
+
 def _own_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     table = with_label(spark.read.parquet(options.table), options.target, options.threshold)
     features = [f"{name}_" if name.lower() in ADDED_COLUMNS else name for name in options.features]
@@ -103,4 +143,5 @@ def _own_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     tunings = {name: STANDARD_TUNINGS[name] for name in options.models}
     with job_outputs(spark, "study", options.out) as outputs:
         explore(rows, features, outputs, options.features)
-        return conclude(run_study(rows, features, outputs, tunings, options.features), outputs)
+        settings = (options.features, options.test_share, options.seed)
+        return conclude(run_study(rows, features, outputs, tunings, *settings), outputs)

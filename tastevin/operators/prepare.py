@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tastevin.functions.numeric import all_finite, is_finite, quoted, vector
 
+# The least grade of a high-quality wine, unless a job is told otherwise.
+HIGH_GRADE = 7
+
 
 def stack(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """All rows of all tables, matched by column name, with each table's key as ``tag``."""
@@ -15,14 +18,16 @@ def stack(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tagged)
 
 
-def reaches(rows: DataFrame, target: str = "quality", threshold: float = 7) -> Column:
+def reaches(rows: DataFrame, target: str = "quality", threshold: float = HIGH_GRADE) -> Column:
     """Whether a row's target is at least the threshold. NaN is not, though Spark sorts it last."""
     value = F.col(quoted(target))
     may_be_nan = dict(rows.dtypes)[target] in ("float", "double")
     return (value >= threshold) & ~F.isnan(value) if may_be_nan else value >= threshold
 
 
-def with_label(rows: DataFrame, target: str = "quality", threshold: float = 7) -> DataFrame:
+def with_label(
+    rows: DataFrame, target: str = "quality", threshold: float = HIGH_GRADE
+) -> DataFrame:
     """Add ``label``: 1 when the target reaches the threshold, else 0, also when it is missing."""
     return rows.withColumn("label", F.when(reaches(rows, target, threshold), 1).otherwise(0))
 

@@ -74,7 +74,7 @@ def preprocess_train_test(
                 "train": prepared.scaled.train.select(*_SCALED_COLUMNS),
                 "test": prepared.scaled.test.select(*_SCALED_COLUMNS),
                 "skew_reduction": prepared.skew_reduction(),
-                **preparation_tables(wines, prepared),
+                **preparation_tables(wines, prepared, outputs),
             }
         )
     return stored["train"].union(stored["test"])

@@ -1,4 +1,7 @@
-"""Jobs that label, validate and profile the wines. All rows count, in raw units."""
+"""Jobs that label, validate and profile the wines. All rows count, in raw units.
+
+A wine is of class 1 if its grade is at least ``threshold``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from tastevin.functions.numeric import vector
 from tastevin.operators import profile
 from tastevin.operators.boxplot import BoxPlots, approximate_boxes
-from tastevin.operators.prepare import complete, incomplete, reaches, with_label
+from tastevin.operators.prepare import HIGH_GRADE, complete, incomplete, reaches, with_label
 from tastevin.sources.catalog import FEATURES, GRADE, read_table
 
 __all__ = [
@@ -26,42 +29,44 @@ __all__ = [
 ]
 
 
-def labelled_wines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observation table with ``label``, which is 1 for a grade of 7 or more."""
-    return with_label(read_table(spark, data_dir, "wines"))
+def labelled_wines(spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE) -> DataFrame:
+    """The observation table with ``label``, which is 1 from the threshold up."""
+    return with_label(read_table(spark, data_dir, "wines"), GRADE, threshold)
 
 
-def binarize_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def binarize_target(spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE) -> DataFrame:
     """Each wine's grade and the binary label made from it; an ungraded wine is class 0."""
-    return labelled_wines(spark, data_dir).select("row_id", GRADE, "label")
+    return labelled_wines(spark, data_dir, threshold).select("row_id", GRADE, "label")
 
 
-def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_features(spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE) -> DataFrame:
     """The feature vector and label of every wine whose readings are complete."""
-    wines = complete(labelled_wines(spark, data_dir), FEATURES)
+    wines = complete(labelled_wines(spark, data_dir, threshold), FEATURES)
     return wines.selectExpr("row_id", f"{vector(FEATURES)} AS features", "label")
 
 
-def filter_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_class(spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE) -> DataFrame:
     """The high-quality wines, unchanged."""
     wines = read_table(spark, data_dir, "wines")
-    return wines.where(reaches(wines))
+    return wines.where(reaches(wines, GRADE, threshold))
 
 
-def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def incomplete_rows(spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE) -> DataFrame:
     """The wines that no classifier accepts, and which readings they lack."""
-    wines = incomplete(labelled_wines(spark, data_dir), FEATURES)
+    wines = incomplete(labelled_wines(spark, data_dir, threshold), FEATURES)
     return wines.select("row_id", "label", "n_missing", "missing_features")
 
 
-def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_distribution(
+    spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE
+) -> DataFrame:
     """The number and percentage of wines in each class."""
-    return profile.class_shares(imbalance_check(spark, data_dir))
+    return profile.class_shares(imbalance_check(spark, data_dir, threshold))
 
 
-def imbalance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def imbalance_check(spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE) -> DataFrame:
     """The share of high-quality wines, flagged when it is so lopsided that accuracy misleads."""
-    return profile.class_balance(labelled_wines(spark, data_dir))
+    return profile.class_balance(labelled_wines(spark, data_dir, threshold))
 
 
 def threshold_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,33 +74,40 @@ def threshold_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.balance_by_threshold(read_table(spark, data_dir, "wines"), GRADE)
 
 
-def class_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_feature_stats(
+    spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE
+) -> DataFrame:
     """Each feature's count, mean and deviation in both classes, and the difference of the means."""
-    return profile.class_contrast(labelled_wines(spark, data_dir), FEATURES)
+    return profile.class_contrast(labelled_wines(spark, data_dir, threshold), FEATURES)
 
 
-def top_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_mean_diff(spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE) -> DataFrame:
     """The five features whose class means differ most."""
-    return profile.top_features(class_feature_stats(spark, data_dir), "mean_diff")
+    return profile.top_features(class_feature_stats(spark, data_dir, threshold), "mean_diff")
 
 
-def top_mean_diff_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_mean_diff_by_type(
+    spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE
+) -> DataFrame:
     """For each wine type, the five features whose class means differ most."""
-    contrast = profile.class_contrast(labelled_wines(spark, data_dir), FEATURES, ["wine_type"])
+    wines = labelled_wines(spark, data_dir, threshold)
+    contrast = profile.class_contrast(wines, FEATURES, ["wine_type"])
     top = profile.top_features(contrast, "mean_diff", ["wine_type"])
     return top.withColumn("abs_diff", F.abs("mean_diff"))
 
 
-def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_stats(spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of each feature in each class."""
-    return BoxPlots.of(labelled_wines(spark, data_dir), FEATURES).stats()
+    return BoxPlots.of(labelled_wines(spark, data_dir, threshold), FEATURES).stats()
 
 
-def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_outliers(spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE) -> DataFrame:
     """Every reading that lies beyond the whiskers of its feature and class."""
-    return BoxPlots.of(labelled_wines(spark, data_dir), FEATURES).outliers()
+    return BoxPlots.of(labelled_wines(spark, data_dir, threshold), FEATURES).outliers()
 
 
-def box_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_stats_approx(
+    spark: SparkSession, data_dir: str, threshold: float = HIGH_GRADE
+) -> DataFrame:
     """Estimated quartiles and fences of each feature in each class, from a single scan."""
-    return approximate_boxes(labelled_wines(spark, data_dir), FEATURES)
+    return approximate_boxes(labelled_wines(spark, data_dir, threshold), FEATURES)

@@ -26,9 +26,13 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         CLEANER_SETTING: "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A formula repeated for every feature soon makes a stage too long for the JVM's compiler.
         "spark.sql.codegen.hugeMethodLimit": "8000",
     }
+    if master and _is_local(master):
+        # Quicker than TCP, but a cluster's temporary paths may be too long for a socket's name.
+        defaults["spark.python.unix.domain.socket.enabled"] = "true"
     builder = SparkSession.builder.appName("tastevin").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -49,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tastevin-")
     if context.getCheckpointDir() is None:
@@ -104,3 +108,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
     with ThreadPoolExecutor(max(len(targets), 1)) as pool:
         futures = [pool.submit(target) for target in targets]
         return [future.result() for future in futures]
+
+
+def _is_local(master: str) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", master))

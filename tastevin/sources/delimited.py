@@ -8,7 +8,7 @@ file, with built-in string and array functions.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastevin.functions import fields
@@ -82,15 +82,17 @@ class DelimitedFormat:
             .transform(_non_empty_lines, keys, "start + offset")
         )
 
-    def lines_of_folder(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The lines of every file below ``folder``, keyed by ``file_path``.
+    def lines_of_folder(self, folder: str, files: DataFrame) -> DataFrame:
+        """The lines of the undamaged ``files`` that ``list_files`` found, keyed by ``file_path``.
 
         Spark splits large files into blocks as usual. Each block then learns its file's header and
-        the number of lines before it. A file that cannot be read is logged and skipped.
+        the number of lines before it.
         """
-        reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+        # A filter on the path prunes the listing, so a damaged file is never opened.
+        damaged = [row.file_path for row in files.where("damaged").collect()]
+        text = files.sparkSession.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         raw = materialize(
-            reader.text(folder, lineSep="\n").select(
+            text.where(~F.col("_metadata.file_path").isin(damaged)).select(
                 "_metadata.file_path",
                 F.col("_metadata.file_block_start").alias("block"),
                 F.monotonically_increasing_id().alias("serial"),

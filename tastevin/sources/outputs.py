@@ -4,17 +4,19 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastevin.runtime import concurrently, fresh_folder, small_table
 
 log = logging.getLogger(__name__)
 
+_STATUS = "job string, status string, run_id string"
 # Plain CSV: quotes are doubled, and neither spaces nor line breaks within values are touched.
 _CSV_OPTIONS = {
     "header": True,
@@ -32,6 +34,7 @@ class Outputs:
 
     spark: SparkSession
     folder: str
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
     def of(cls, spark: SparkSession, job: str, folder: str | None = None) -> "Outputs":
@@ -40,6 +43,26 @@ class Outputs:
         log.info("%s writes to %s", job, folder)
         return cls(spark, str(folder).rstrip("/"))
 
+    @classmethod
+    def finished(cls, spark: SparkSession, folder: str) -> "Outputs":
+        """The outputs of the last run into ``folder``; an error unless that run was completed."""
+        folder = str(folder).rstrip("/")
+        status = cls(spark, folder).read("status", _STATUS).first()
+        if not status or status.status != "complete":
+            raise ValueError(f"The last run into {folder} did not finish")
+        return cls(spark, folder, status.run_id)
+
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """Mark a table as this run's, for tables that are wrong beside those of another run."""
+        return rows.withColumn("run_id", F.lit(self.run_id))
+
+    def read_stamped(self, name: str) -> DataFrame:
+        """A stored table without its mark; an error if a different run left it."""
+        table = self.spark.read.parquet(self.path(name))
+        if "run_id" not in table.columns or table.select("run_id").first() != (self.run_id,):
+            raise ValueError(f"{self.path(name)} was left by a different run")
+        return table.drop("run_id")
+
     def path(self, name: str) -> str:
         """Where the result called ``name`` lies."""
         return f"{self.folder}/{name}"
@@ -95,7 +118,6 @@ def job_outputs(spark: SparkSession, job: str, folder: str | None = None) -> Ite
     Readers can thus tell a full set from what a stopped run left behind.
     """
     outputs = Outputs.of(spark, job, folder)
-    schema = "job string, status string"
-    outputs.table("status", small_table(spark, [(job, "running")], schema))
+    outputs.table("status", small_table(spark, [(job, "running", outputs.run_id)], _STATUS))
     yield outputs
-    outputs.table("status", small_table(spark, [(job, "complete")], schema))
+    outputs.table("status", small_table(spark, [(job, "complete", outputs.run_id)], _STATUS))

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ _STORED_KINDS = {
     "widths": NetworkModel,
 }
 
+TEST_SHARE = 0.25
 # The columns that a study itself puts beside the features.
 ADDED_COLUMNS = {"row_id", "label", "split", "position", "margin", "prediction", "score"}
 # What every study reports about a model's test, in order.
@@ -74,12 +75,7 @@ class Tuning:
 STANDARD_TUNINGS = {
     "logistic": Tuning(grid(Logistic, c=[10 ** (-3 + 2 * step / 3) for step in range(10)]), 5),
     "lda": Tuning([Discriminant()]),
-    "svm": Tuning(
-        log_uniform_draws(
-            partial(KernelMachine, n_landmarks=256), 15, c=(0.01, 1000), gamma=(0.0001, 10)
-        ),
-        3,
-    ),
+    "svm": Tuning(log_uniform_draws(KernelMachine, 15, c=(0.01, 1000), gamma=(0.0001, 10)), 3),
     "knn": Tuning(
         grid(
             NearestNeighbors,
@@ -154,7 +150,7 @@ def prepare(
     features: Sequence[str],
     power: bool = True,
     for_folds: bool = False,
-    test_share: float = 0.25,
+    test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> Prepared:
     """Split the complete rows, and scale both sides with figures from the training side alone.
@@ -175,12 +171,14 @@ def prepare(
     return Prepared(raw, preprocessor, scaled)
 
 
-def preparation_tables(rows: DataFrame, prepared: Prepared) -> dict[str, DataFrame]:
+def preparation_tables(
+    rows: DataFrame, prepared: Prepared, outputs: Outputs
+) -> dict[str, DataFrame]:
     """What is worth keeping about the preparation of ``rows``, by output name."""
     return {
         "incomplete_rows": incomplete(rows, prepared.train.features),
         "split_summary": prepared.raw.summary(),
-        "preprocessor": prepared.preprocessor.to_table(rows.sparkSession),
+        "preprocessor": outputs.stamped(prepared.preprocessor.to_table(outputs.spark)),
     }
 
 
@@ -220,7 +218,7 @@ def run_study(
     outputs: Outputs,
     tunings: Mapping[str, Tuning] = STANDARD_TUNINGS,
     titles: Sequence[str] | None = None,
-    test_share: float = 0.25,
+    test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> Study:
     """Tune, refit and test each classifier on rows with ``row_id`` and ``label``; write it all.
@@ -231,18 +229,19 @@ def run_study(
     spark = outputs.spark
     searches = any(len(tuning.candidates) > 1 for tuning in tunings.values())
     prepared = prepare(rows, features, for_folds=searches, test_share=test_share, seed=seed)
+    scored = {}
 
     def fit_and_store(name: str) -> Fitted:
         result = tunings[name].fit(prepared.train)
         _store_model(name, result, outputs, titles or features)
+        scored[name] = prepared.predict({name: result.model})
         return result
 
     steps = [partial(fit_and_store, name) for name in tunings]
-    steps.append(partial(outputs.tables, preparation_tables(rows, prepared)))
+    steps.append(partial(outputs.tables, preparation_tables(rows, prepared, outputs)))
     fitted = dict(zip(tunings, concurrently(spark, steps)))
 
-    models = {name: result.model for name, result in fitted.items()}
-    predictions = outputs.table("predictions", prepared.predict(models))
+    predictions = outputs.table("predictions", reduce(DataFrame.union, map(scored.get, tunings)))
 
     def write_results() -> DataFrame:
         figures = prepared.evaluate(predictions).join(_settings_table(outputs, fitted), "model")
@@ -271,11 +270,23 @@ def conclude(study: Study, outputs: Outputs) -> DataFrame:
     return results.select("model", "model_pos", "family", "rank", params, *TEST_FIGURES)
 
 
+def score_with_winner(rows: DataFrame, folder: str) -> DataFrame:
+    """Score raw rows with a finished study's best model, and add its ``model`` and ``params``."""
+    results = Outputs.finished(rows.sparkSession, folder).path("results")
+    winner = rows.sparkSession.read.parquet(results).where("rank = 1")
+    model, params = winner.selectExpr("model", settings_text("model", "params")).first()
+    scored = score_with_saved(rows, folder, model)
+    return scored.withColumns({"model": F.lit(model), "params": F.lit(params)})
+
+
 def score_with_saved(rows: DataFrame, folder: str, model: str) -> DataFrame:
-    """Score raw rows with the preprocessor and one of the models in a study's output folder."""
-    read = rows.sparkSession.read.parquet
-    preprocessor = Preprocessor.from_table(read(f"{folder}/preprocessor"))
-    table = read(f"{folder}/{model}_model")
+    """Score raw rows with the preprocessor and one of the models in a study's output folder.
+
+    Refuses a folder whose last run did not finish, and anything that an earlier run left there.
+    """
+    outputs = Outputs.finished(rows.sparkSession, folder)
+    preprocessor = Preprocessor.from_table(outputs.read_stamped("preprocessor"))
+    table = outputs.read_stamped(f"{model}_model")
     (kind,) = (kind for column, kind in _STORED_KINDS.items() if column in table.columns)
     return kind.from_table(table).transform(preprocessor.transform(rows))
 
@@ -283,10 +294,12 @@ def score_with_saved(rows: DataFrame, folder: str, model: str) -> DataFrame:
 def _store_model(name: str, fitted: Fitted, outputs: Outputs, titles: Sequence[str]) -> None:
     """Write a model, its search, and what its kind can tell about itself."""
     spark, model = outputs.spark, fitted.model
-    tables = {f"{name}_model": model.to_table(spark)}
+    tables = {f"{name}_model": outputs.stamped(model.to_table(spark))}
     reports = []
     if fitted.search:
         tables[f"{name}_search"] = fitted.search.to_table(spark)
+    if fitted.search and fitted.search.checks:
+        tables[f"{name}_search_checks"] = fitted.search.checks_table(spark)
     if isinstance(model, NetworkModel):
         tables[f"{name}_loss_curve"] = model.loss_curve(spark)
     if isinstance(model, LinearModel):

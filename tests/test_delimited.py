@@ -1,14 +1,18 @@
 """Reading delivered files. All file contents here, the corrupted ones too, are made up."""
 
+import bz2
 import csv
+import gzip
 import random
+from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
-from tastevin.plans import ingest
+from tastevin import cli
+from tastevin.plans import folders, ingest
 from tastevin.runtime import small_table
-from tastevin.sources.catalog import WINE_FILES
 from tastevin.sources.delimited import DelimitedFormat, Field, accepted, rejected
 from tests.awkward_tables import MARK, delivered_files
 from tests.support import settings, tuples, write_table
@@ -77,8 +81,43 @@ def test_a_folder_reads_like_a_table_even_when_files_are_split(spark, tmp_path):
     (tmp_path / "folder" / "truncated.csv.gz").write_bytes(b"not gzip")
     (tmp_path / "folder" / "latin1.csv").write_bytes("pH\n3°".encode("latin-1"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "9001"}):
-        rows = ingest.scan_folder(spark, str(tmp_path / "folder"))
-    file_id = F.regexp_extract("file_path", r"(\d+)\.csv", 1).cast("bigint")
-    from_table = ingest.csv_scan(spark, write_table(spark, tmp_path, "white_files", files))
-    assert tuples(rows.withColumn("file_path", file_id)) == tuples(from_table)
-    assert rows.columns[2:] == [field.column for field in WINE_FILES.fields]
+        folders.load_folders(spark, *[str(tmp_path / "folder")] * 2, str(tmp_path / "out"))
+    for table in ("red_files", "white_files"):
+        write_table(spark, tmp_path, table, files)
+    rows = spark.read.parquet(str(tmp_path / "out" / "observations"))
+    assert tuples(rows) == tuples(ingest.load_and_label(spark, str(tmp_path)))
+
+
+def test_every_file_and_bad_line_of_a_folder_is_accounted_for(spark, tmp_path):
+    long = ("pH;quality\n" + "".join(f"{at};7\n" for at in range(100_000))).encode()
+    contents = {
+        "10 +é%.csv": b"pH;quality\n3;6\nsour;7\n",
+        "9.csv.gz": gzip.compress(b"quality\n5\n1;2\n"),
+        "empty.csv": b"",
+        "whole.csv.bz2": bz2.compress(b"pH"),
+        "half é.csv.gz": gzip.compress(long)[:100_000],
+        "half.csv.bz2": bz2.compress(long)[:10_000],
+        "checksum.csv.gz": gzip.compress(long)[:-8] + bytes(8),
+    }
+    red, white, out = (tmp_path / name for name in ("red", "white", "out"))
+    red.mkdir()
+    white.mkdir()
+    for name, content in contents.items():
+        (red / name).write_bytes(content)
+    command = ["load_folders", str(red), str(white), "--out", str(out), "--threshold", "6"]
+    audit = cli.run(spark, cli.parse(command)).drop("wine_type")
+    damaged = ["checksum.csv.gz", "half é.csv.gz", "half.csv.bz2"]
+    assert {name: tuple(rest) for name, *rest in audit.collect()} == {
+        "10 +é%.csv": (False, 1, 1, 1, 1),
+        "9.csv.gz": (False, 1, 1, 1, 0),
+        **dict.fromkeys(["empty.csv", "whole.csv.bz2"], (False, 0, 0, 0, 0)),
+        **dict.fromkeys(damaged, (True, 0, 0, 0, 0)),
+    }
+    quarantine = spark.read.parquet(str(out / "quarantine")).collect()
+    assert sorted((unquote(Path(r.file_path).name), r.line_no, r.reason) for r in quarantine) == [
+        ("10 +é%.csv", 3, "bad_value"),
+        ("9.csv.gz", 3, "too_many_fields"),
+        *((name, None, "damaged_file") for name in damaged),
+    ]
+    rows = spark.read.parquet(str(out / "observations"))
+    assert tuples(rows.select("row_pos", "file_id", "label")) == [(0, 9, 0), (1, 10, 1)]

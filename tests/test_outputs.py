@@ -7,13 +7,21 @@ from types import SimpleNamespace
 import pytest
 
 from tastevin import cli, runtime
-from tastevin.plans import evaluation, ingest, studies
+from tastevin.plans import evaluation, ingest, scoring, studies
 from tastevin.runtime import small_table
-from tastevin.sources.catalog import DISPLAY_NAMES
-from tastevin.sources.outputs import Outputs
-from tastevin.study import score_with_saved
+from tastevin.sources.catalog import DISPLAY_NAMES, read_table
+from tastevin.sources.outputs import Outputs, job_outputs
+from tastevin.study import STANDARD_TUNINGS, run_study, score_with_saved, score_with_winner
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_rows, labelled_points, read_report, rings, tuples, write_table
+from tests.support import (
+    assert_rows,
+    labelled_points,
+    read_report,
+    rings,
+    settings,
+    tuples,
+    write_table,
+)
 
 
 def status(spark, folder) -> str:
@@ -31,6 +39,8 @@ def test_a_whole_study_after_a_stopped_run(spark, data_root, tmp_path, monkeypat
         patch.setattr(studies, "run_study", stop)
         studies.classification_study(spark, str(data_root / "sf0.01"), str(tmp_path))
     assert status(spark, tmp_path) == "running"
+    with pytest.raises(ValueError, match="did not finish"):
+        score_with_winner(spark.range(1), str(tmp_path))
 
     results = studies.classification_study(spark, str(data_root / "sf0.001"), str(tmp_path))
     ranked = results.orderBy("rank").collect()
@@ -57,13 +67,43 @@ def test_a_whole_study_after_a_stopped_run(spark, data_root, tmp_path, monkeypat
         sizes = [float(line[2]) for line in read_report(tmp_path / f"{model}_coefficients")[1:]]
         assert len(sizes) == 11 and sizes == sorted(sizes, reverse=True)
 
-    columns = {title: name for name, title in DISPLAY_NAMES.items()} | {"row_pos": "row_id"}
-    raw = stored("observations").withColumnsRenamed(columns)
+    raw = stored("observations").withColumnsRenamed({b: a for a, b in DISPLAY_NAMES.items()})
+    classes = [raw.where(f"label = {label}").count() for label in (0, 1)]
+    assert tuples(stored("row_counts")) == [(sum(classes), *classes)]
     for model in (row.model for row in ranked):
-        rescored = score_with_saved(raw, str(tmp_path), model).select("row_id", "score")
+        rescored = score_with_saved(raw, str(tmp_path), model).select("row_pos", "score")
         tested = stored("predictions").where(f"model = '{model}'").select("row_id", "score")
         assert set(tested.collect()) <= set(rescored.collect())
 
+    monkeypatch.setattr(scoring, "classification_study", lambda *_: results)
+    scored = scoring.score_with_best_model(spark, str(data_root / "sf0.001"), str(tmp_path))
+    measurements = read_table(spark, str(data_root / "sf0.001"), "new_wines").distinct()
+    expected = score_with_saved(measurements, str(tmp_path), ranked[0].model)
+    outcome = ["lot_id", "measured_at", "prediction", "score"]
+    assert tuples(scored.select("model", "params", *outcome)) == [
+        (ranked[0].model, ranked[0].params, *row) for row in tuples(expected.select(outcome))
+    ]
+
+
+def test_a_model_left_by_an_earlier_run_is_refused(spark, tmp_path):
+    rows, features = labelled_points(spark, *rings(60))
+    for name in ("earlier", "later"):
+        with job_outputs(spark, "study", str(tmp_path)) as outputs:
+            run_study(rows, features, outputs, {name: STANDARD_TUNINGS["lda"]})
+    assert score_with_winner(rows, str(tmp_path)).first().model == "later"
+    with pytest.raises(ValueError, match="left by a different run"):
+        score_with_saved(rows, str(tmp_path), "earlier")
+
+
+def test_a_job_leaves_the_session_as_it_was(spark, data_root):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    with settings(spark, {name: "8000"}):
+        spark.conf.unset(name)
+        before = spark.conf.getAll
+        scoring.batch_score(spark, str(data_root / "sf0.001"))
+        ingest.csv_scan(spark, str(data_root / "sf0.001"))
+        assert spark.conf.getAll == before
+
 
 def test_the_comparison_file_holds_the_returned_text_in_order(spark, tmp_path):
     tables = awkward_tables()
