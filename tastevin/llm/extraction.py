@@ -91,11 +91,11 @@ def _generalised(partials: DataFrame) -> DataFrame:
     def fold(rows: Iterator[dict]) -> Iterator[dict]:
         for (host, lane), in_lane in groupby(rows, itemgetter("host", "lane")):
             turns = (
-                reduce(generalise, (unpack(row["wrapper"]) for row in equal))
+                trimmed(reduce(generalise, (unpack(row["wrapper"]) for row in equal)))
                 for _, equal in groupby(in_lane, itemgetter("turn"))
             )
             wrapper = reduce(lambda so_far, turn: trimmed(generalise(so_far, turn)), turns)
-            yield {"host": host, "lane": lane, "turn": lane, "wrapper": pack(trimmed(wrapper))}
+            yield {"host": host, "lane": lane, "turn": lane, "wrapper": pack(wrapper)}
 
     ordered = partials.repartition("host", "lane").sortWithinPartitions("host", "lane", "turn")
     return map_records(ordered, fold, _PARTIAL)

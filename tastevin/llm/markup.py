@@ -54,6 +54,8 @@ _TOKEN = re.compile(
     | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# No character has such a number, and Python would refuse to read the longest of them.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 
 
@@ -112,7 +114,7 @@ class _Page:
         self.pieces, self.linked, self.in_link = [], 0, False
 
     def add_text(self, text: str) -> None:
-        self.pieces.append(text := html.unescape(text))
+        self.pieces.append(text := html.unescape(_ABSURD_REFERENCE.sub("\ufffd", text)))
         self.linked += len(text) * self.in_link
 
     def end_block(self) -> None:

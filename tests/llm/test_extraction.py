@@ -102,9 +102,10 @@ def test_a_wrapper_finds_the_article_whatever_the_layout(layout, seed):
         ("just text", "just text"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article>" + "<h2>a</h2><p>b</p>" * 5000, " ".join(["a b"] * 5000)),
+        ("a&#" + "9" * 5000 + ";", "a\ufffd"),
         (None, ""),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_broken_and_extreme_markup(source, text):
     assert main_text(source) == text == main_text(source, wrapper_of([source] * 3))
