@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastevin.llm.lookups import by_core, summary_lookup
 from tastevin.runtime import materialize
 
 
@@ -11,38 +12,39 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes that are their own root have no row. Links to null or to the node itself are ignored.
     The number of steps grows with the logarithm of the longest chain, and a node's neighbours are
-    only ever reduced to their minimum, so no task holds a whole component.
+    only ever reduced to their minimum, so no task holds a whole component. The result is ready to
+    be joined as a lookup.
     """
     one, other = F.col("one"), F.col("other")
     links = links.toDF("one", "other").where(one != other)
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    while True:
+        edges = by_core(materialize(edges.distinct()))
+        n_nodes, n_unsettled = _census(edges)
+        if not n_unsettled:
+            return summary_lookup(edges, n_nodes)
+        edges = _small_star(_large_star(edges, n_nodes), n_nodes)
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a root has no other edge."""
+def _census(edges: DataFrame) -> tuple[int, int]:
+    """How many nodes point to a smaller one, and how many of those have a further edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
     degrees = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
-    return degrees.where("points = 1 AND degree > 1").count() == 0
+    return degrees.where("points = 1").selectExpr("count(*)", "count_if(degree > 1)").first()
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+def _least_neighbours(edges: DataFrame, n_nodes: int) -> DataFrame:
+    return summary_lookup(edges.groupBy("node").agg(F.min("root").alias("least")), n_nodes)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     """Hand every node's larger neighbours on to its least one."""
-    onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select(
-        "node", F.coalesce("least", "root").alias("root")
-    )
+    joined = edges.join(_least_neighbours(edges, n_nodes).toDF("root", "least"), "root", "left")
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     """Attach every node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_least_neighbours(edges), "node")
-    return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    joined = edges.join(_least_neighbours(edges, n_nodes), "node")
+    return joined.select(moved.alias("node"), F.col("least").alias("root"))

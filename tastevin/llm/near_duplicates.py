@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastevin.llm.components import connected_components
+from tastevin.llm.lookups import by_core, stored_lookup, summary_lookup
 from tastevin.llm.minhash import MinHash
-from tastevin.runtime import broadcast_if_small, materialize
+from tastevin.runtime import materialize
 
 BLOCK_SHINGLES = 500_000
 # Every document counts as this many further shingles, which bounds the rows of a block too.
@@ -42,22 +43,23 @@ def find_near_duplicates(
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     sketches = materialize(minhash.sketch(texts))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    originals = (
-        sketches.where(linkable)
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    copies = sketches.where(linkable).groupBy("digest")
+    copies = copies.agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
+    sketches = sketches.join(stored_lookup(copies.where("original < last")), "digest", "left")
+    sketches = sketches.withColumn("node", F.when(linkable, F.coalesce("original", "doc_id")))
+
+    # Sets are larger than their texts, so they are stored only for documents that share a band.
+    ids = _shared_bands(sketches.where("node = doc_id")).select("doc_id").distinct()
+    chosen = texts.join(stored_lookup(ids), "doc_id", "left_semi").distinct()
+    candidates = by_core(materialize(minhash.sketch(chosen, in_full=True)))
+    roots = _Linker(minhash, block_shingles, candidates.count()).components(candidates)
+
+    component = F.coalesce("root", "node", "doc_id")
+    return sketches.join(roots, "node", "left").select(
+        *("doc_id", "n_shingles"),
+        component.alias("component_id"),
+        F.equal_null("doc_id", component).alias("kept"),
     )
-    candidates = _with_enough_shared(_full_sketches(texts, originals, minhash), minhash)
-    roots = _Linker(minhash, block_shingles).components(candidates)
-
-    linked = (
-        sketches.where(linkable)
-        .join(originals.select("digest", F.col("doc_id").alias("node")), "digest")
-        .join(roots, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
-    )
-    alone = sketches.where(~linkable).select("doc_id", "n_shingles", "doc_id")
-    return linked.union(alone).withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -67,72 +69,43 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     """
     verdicts = find_near_duplicates(documents, minhash).where(F.col("doc_id").isNotNull())
     counts = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    affected = materialize(counts.where("NOT kept OR rows > 1"))
-    n_affected, n_repeated = affected.agg(F.count("*"), F.count_if("kept")).first()
-    all_ids = broadcast_if_small(affected.select("doc_id"), n_affected)
-    remaining = documents.join(all_ids, "doc_id", "left_anti")
-    if n_repeated:
-        repeated_ids = broadcast_if_small(affected.where("kept").select("doc_id"), n_repeated)
-        repeated = documents.join(repeated_ids, "doc_id", "left_semi").groupBy("doc_id")
+    affected = stored_lookup(counts.where("NOT kept OR rows > 1").select("doc_id", "kept"))
+    remaining = documents.join(affected, "doc_id", "left_anti")
+    if affected.where("kept").count():
+        repeated = documents.join(affected.where("kept"), "doc_id", "left_semi").groupBy("doc_id")
         firsts = repeated.agg(F.min_by(F.struct("*"), F.struct("text")).alias("row"))
         remaining = remaining.unionByName(firsts.select("row.*"))
     return remaining.to(documents.schema.toNullable())
 
 
-def _buckets(sketches: DataFrame) -> DataFrame:
+def _shared_bands(sketches: DataFrame) -> DataFrame:
     """``doc_id`` and ``hub``, the smallest id in the bucket, for every band that is shared."""
     entries = sketches.select("doc_id", F.explode("bands").alias("band"))
     hubs = entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
-    return entries.join(hubs.where("size > 1"), "band").select("doc_id", "hub")
-
-
-def _full_sketches(texts: DataFrame, originals: DataFrame, minhash: MinHash) -> DataFrame:
-    """Sets are larger than their texts, so they are only stored for documents that share a band."""
-    ids = materialize(_buckets(originals).select("doc_id").distinct())
-    chosen = texts.join(broadcast_if_small(ids, ids.count()), "doc_id", "left_semi")
-    return materialize(minhash.sketch(chosen.distinct(), in_full=True))
-
-
-def _with_enough_shared(sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """Leave out documents that would miss the threshold even if one held all they share."""
-    entries = sketches.select(F.xxhash64("digest").alias("set"), F.explode("shingles").alias("of"))
-    holders = entries.groupBy("of").agg(F.min("set").alias("set"), F.count("*").alias("holders"))
-    own = holders.where("holders = 1").groupBy("set").agg(F.count("*").alias("n_own"))
-    own = materialize(own)
-    counted = sketches.withColumn("set", F.xxhash64("digest")).join(
-        broadcast_if_small(own, own.count()), "set", "left"
-    )
-    shared = F.col("n_shingles") - F.zeroifnull("n_own")
-    return counted.where(minhash.reaches_threshold(shared, F.col("n_shingles"))).select(
-        "doc_id", "n_shingles", "bands", "signature", "shingles"
-    )
+    shared = stored_lookup(hubs.where("size > 1").drop("size"))
+    return entries.join(shared, "band").select("doc_id", "hub")
 
 
 def _with_root(sketches: DataFrame, roots: DataFrame, name: str) -> DataFrame:
-    lookup = broadcast_if_small(roots.toDF("doc_id", "root"), roots.count())
-    joined = sketches.join(lookup, "doc_id", "left")
+    joined = sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     return joined.withColumn(name, F.coalesce("root", "doc_id")).drop("root")
 
 
-def _with_summary(members: DataFrame, summary: DataFrame) -> DataFrame:
-    """Join members to a table that has one row for each neighbourhood that is to stay."""
-    summary = materialize(summary)
-    return members.join(broadcast_if_small(summary, summary.count()), "neighbourhood")
-
-
 @dataclass(frozen=True)
 class _Linker:
     minhash: MinHash
     block_shingles: int
+    n_candidates: int
 
     def components(self, candidates: DataFrame) -> DataFrame:
         """``node`` and ``root`` of the confirmed links among full sketches."""
-        neighbourhoods = connected_components(_buckets(candidates))
-        members = _with_root(candidates, neighbourhoods, "neighbourhood")
+        members = self._with_enough_shared(candidates)
+        members = _with_root(members, connected_components(_shared_bands(members)), "neighbourhood")
         sizes = members.groupBy("neighbourhood").agg(self._blocks(F.lit(True)).alias("size"))
-        members = _with_summary(members, sizes).withColumn("component", F.col("doc_id"))
+        members = members.join(stored_lookup(sizes), "neighbourhood")
         sampled = F.pmod(F.hash("doc_id"), F.col("size")) == 0
-        roots = connected_components(self._links(members.withColumn("probes", sampled)))
+        alone = members.withColumns({"component": F.col("doc_id"), "probes": sampled})
+        roots = connected_components(self._links(alone))
 
         # The sample of a neighbourhood of one block is all of it, so only larger ones remain.
         unsettled = _with_root(members.where("size > 1"), roots, "component")
@@ -140,11 +113,21 @@ class _Linker:
             return roots
         counts = unsettled.groupBy("neighbourhood", "component").count()
         largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-        unsettled = _with_summary(unsettled, counts.groupBy("neighbourhood").agg(largest))
+        largest = summary_lookup(counts.groupBy("neighbourhood").agg(largest), self.n_candidates)
         outside = F.col("component") != F.col("largest")
-        links = self._links(unsettled.withColumn("probes", outside))
+        links = self._links(unsettled.join(largest, "neighbourhood").withColumn("probes", outside))
         return connected_components(links.union(roots))
 
+    def _with_enough_shared(self, sketches: DataFrame) -> DataFrame:
+        """Leave out documents that would miss the threshold even if one held all they share."""
+        sketches = sketches.withColumn("set", F.xxhash64("digest"))
+        entries = sketches.select("set", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        holders = entries.agg(F.min("set").alias("set"), F.count("*").alias("holders"))
+        own = holders.where("holders = 1").groupBy("set").agg(F.count("*").alias("n_own"))
+        shared = F.col("n_shingles") - F.zeroifnull("n_own")
+        counted = sketches.join(stored_lookup(own), "set", "left")
+        return counted.where(self.minhash.reaches_threshold(shared, F.col("n_shingles")))
+
     def _blocks(self, included: Column) -> Column:
         weight = F.when(included, F.col("n_shingles") + _ROW_WEIGHT).otherwise(0)
         return F.ceil(F.sum(weight) / self.block_shingles)
@@ -155,12 +138,13 @@ class _Linker:
         layout = members.groupBy("neighbourhood").agg(
             self._blocks(probes).alias("n_probing"), self._blocks(~probes).alias("n_resting")
         )
+        layout = summary_lookup(layout.where(n_probing > 0), self.n_candidates)
         spread = F.xxhash64("doc_id")
         block = F.when(probes, F.pmod(spread, n_probing))
         block = block.otherwise(n_probing + F.pmod(spread, n_resting))
         last_partner = n_probing + F.when(probes, n_resting).otherwise(0) - 1
         visits = (
-            _with_summary(members, layout.where(n_probing > 0))
+            members.join(layout, "neighbourhood")
             .withColumn("block", block)
             .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         )
