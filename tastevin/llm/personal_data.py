@@ -143,6 +143,21 @@ RECOGNIZERS = (
         passes_mod_97,
         supporting=("iban", "account", "bank", "konto", "compte", "cuenta"),
     ),
+    # The patterns above run on into a neighbouring number, and the match then fails as a whole.
+    Recognizer(
+        "card_joined",
+        r"(?<![0-9])[0-9]{16}(?![0-9])(?:(?=[ -][0-9])|(?<=[0-9][ -][0-9]{16}))",
+        0.6,
+        passes_luhn(16, 16),
+        _CARD_WORDS,
+        _SERIAL_WORDS,
+    ),
+    Recognizer(
+        "phone_joined",
+        r"\+[0-9]{1,3} ?\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4}(?=(?:[ .-]++[0-9])(?:[ .-]*+[0-9]){4})",
+        0.6,
+        supporting=_PHONE_WORDS,
+    ),
     # These could be any number, and count only next to a supporting word.
     Recognizer(
         "ssn",
@@ -151,7 +166,7 @@ RECOGNIZERS = (
         supporting=("ssn", "social security"),
     ),
     Recognizer(
-        "shortcard",
+        "card_short",
         r"(?<![0-9][ -]?)[3-6](?:[ -]?[0-9])++",
         0.3,
         passes_luhn(13, 15),
@@ -159,7 +174,7 @@ RECOGNIZERS = (
         _SERIAL_WORDS,
     ),
     Recognizer(
-        "localphone",
+        "phone_local",
         r"(?<![0-9+][ (.-]{0,2})(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
         0.3,
         supporting=_PHONE_WORDS,
@@ -235,9 +250,10 @@ def _with_markers(text: Column, spans: Column) -> Column:
         covered = running(cuts.end, lambda furthest, end: F.greatest(furthest, end))
         return F.array_join(F.zip_with(cuts, covered, piece), "")
 
-    marked = F.transform(
-        spans, lambda span: cut(span.start, span.end, F.format_string("[%S]", span.kind))
-    )
+    def marker_of(span: Column) -> Column:
+        return F.format_string("[%S]", F.substring_index(span.kind, "_", 1))
+
+    marked = F.transform(spans, lambda span: cut(span.start, span.end, marker_of(span)))
     closing = F.array(cut(F.length(text), F.length(text), F.lit("")))
     # An array of characters is cut in constant time, while a string is walked from its start.
     return bind(

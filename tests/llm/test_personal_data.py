@@ -77,9 +77,9 @@ def test_checksums_and_context_decide(spark):
         "IBAN GB83WEST12345698765432": [],
         "SSN: 078-05-1120": [("ssn", 0.6)],
         "part 078-05-1120": [],
-        "Amex 3782 822463 10005": [("shortcard", 0.6)],
+        "Amex 3782 822463 10005": [("card_short", 0.6)],
         "3782 822463 10005": [],
-        "call (212) 555-0123": [("localphone", 0.6)],
+        "call (212) 555-0123": [("phone_local", 0.6)],
         "call +1 (212) 555-0123": [("phone", 1.0)],
         "version 1.2.3.4": [("ip", 0.5)],
     }
@@ -92,6 +92,8 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
         "😀 a@b.org, 10.0.0.1.": "😀 [EMAIL], [IP].",
         "root@10.0.0.1 x": "[EMAIL] x",
         f"{CARD}@bank.example!": "[CARD]!",
+        "+1 (212) 555-0123 4111111111111111": "[PHONE] [CARD]",
+        "4111111111111111 4111111111111112": "[CARD] 4111111111111112",
         "a@b.org+49 30 123456": "[EMAIL][PHONE]",
         **{text: text for text in ODD_TEXTS},
     }
