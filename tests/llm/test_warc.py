@@ -12,7 +12,7 @@ from tastevin.llm import jobs, jobs_sql
 from tastevin.llm.warc import Archive, resolve_revisits
 from tastevin.runtime import small_table
 from tests.llm.corpora import ODD_TEXTS, Writer, pages
-from tests.support import assert_matches_sql, lose_executor_data, tuples
+from tests.support import assert_matches_sql, lose_executor_data
 
 AT_LIMIT, BELOW_LIMIT = "é" * 500, "x" * 999
 ROWS = [
