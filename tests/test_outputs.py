@@ -90,7 +90,9 @@ def test_a_model_left_by_an_earlier_run_is_refused(spark, tmp_path):
     for name in ("earlier", "later"):
         with job_outputs(spark, "study", str(tmp_path)) as outputs:
             run_study(rows, features, outputs, {name: STANDARD_TUNINGS["lda"]})
-    assert score_with_winner(rows, str(tmp_path)).first().model == "later"
+    rows.write.parquet(str(tmp_path / "new"))
+    scored = cli.run(spark, cli.parse(["score", str(tmp_path), str(tmp_path / "new")]))
+    assert scored.first().model == "later"
     with pytest.raises(ValueError, match="left by a different run"):
         score_with_saved(rows, str(tmp_path), "earlier")
 
