@@ -1,17 +1,20 @@
 """Toxicity scores and offending spans from a conditional random field over words.
 
-It is fitted on a bounded sample of labelled documents. Scoring is one scan without a shuffle.
+One task fits it on a bounded sample of labelled documents. Scoring is a plain scan.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastevin.llm.crf import ChainCrf, Chains
+from tastevin.llm.lookups import by_core
+from tastevin.llm.records import map_records
 from tastevin.llm.symbols import Words, bounds_of, letter_alphabet, runs_of, segment_sums
 from tastevin.llm.token_labels import label_words
 from tastevin.runtime import materialize
@@ -23,6 +26,7 @@ PREFIXES = (3, 4, 5, 6, 7, 9)
 # Less likely words are not added up, or any text would become toxic by its length alone.
 _NOTABLE = 0.2
 _BATCH_BYTES = 1 << 17
+_FITTED = "weights binary, transitions array<double>, curve array<double>"
 _RESULT = "score double, spans array<struct<start:int,end:int>>"
 
 
@@ -81,32 +85,45 @@ class ToxicityTrainer:
         """
         known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
         known = known.agg((F.max("toxic") == 1).alias("toxic"))
-        known = materialize(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
-        texts, toxic = self._sample(documents, known)
-        alphabet = letter_alphabet(digits=True)
-        runs = (Words.of(texts[run], alphabet) for run in runs_of(texts, _BATCH_BYTES))
-        batches = [Chains.of(words.hashes(PREFIXES), words.bounds) for words in runs]
-        if not batches:
-            return ToxicityModel(ChainCrf.fit([]))
-        crf = ChainCrf.fit(list(zip(batches, _word_labels(batches, toxic))))
-        evidence = [_evidence(crf.marginals(chains)[0], chains.bounds) for chains in batches]
+        known = by_core(materialize(known.join(documents.select("doc_id"), "doc_id", "left_semi")))
         prevalence = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-        return ToxicityModel(crf, *_fit_curve(np.concatenate(evidence), toxic, prevalence))
+        fit = partial(self._fit_sample, prevalence)
+        if not (fitted := map_records(self._drawn(documents, known), fit, _FITTED).collect()):
+            return ToxicityModel(ChainCrf.fit([]))
+        ((weights, transitions, curve),) = fitted
+        crf = ChainCrf(np.frombuffer(weights, np.float32), np.array(transitions))
+        return ToxicityModel(crf, *curve)
 
-    def _sample(self, documents: DataFrame, known: DataFrame) -> tuple[pa.Array, np.ndarray]:
-        """Whole texts and their labels, drawn in the order of a seeded hash."""
+    def _drawn(self, documents: DataFrame, known: DataFrame) -> DataFrame:
+        """Up to ``max_documents`` of each class, as one partition in the order of a seeded hash."""
         order = [F.xxhash64(F.lit(self.seed), "doc_id"), "doc_id"]
         toxic, clean = (
             known.where(side).orderBy(*order).limit(self.max_documents)
             for side in ("toxic", "NOT toxic")
         )
-        usable = documents.select("doc_id", "text").where(F.length("text") <= self.max_chars)
+        usable = documents.select("doc_id", "text").where(F.octet_length("text") <= self.max_chars)
         drawn = usable.join(F.broadcast(toxic.union(clean)), "doc_id").groupBy("doc_id", "toxic")
-        chars = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(*order))
-        drawn = drawn.agg(F.min("text").alias("text")).withColumn("chars", chars)
-        drawn = drawn.where(F.col("chars") <= self.max_chars).withColumn("turn", order[0])
-        table = drawn.toArrow().sort_by("turn")
-        return table["text"].combine_chunks(), table["toxic"].to_numpy()
+        texts = drawn.agg(F.make_valid_utf8(F.min("text")).alias("text"))
+        return texts.repartition(1).sortWithinPartitions(*order)
+
+    def _fit_sample(self, prevalence: float, drawn: Iterator[dict]) -> Iterator[dict]:
+        """Take whole texts while their class has room, tag their words, and fit field and curve."""
+        room, sample = [self.max_chars, self.max_chars], []
+        for row in drawn:
+            if len(row["text"]) <= room[row["toxic"]]:
+                room[row["toxic"]] -= len(row["text"])
+                sample.append(row)
+        texts, alphabet = pa.array([row["text"] for row in sample]), letter_alphabet(digits=True)
+        toxic = np.array([row["toxic"] for row in sample])
+        runs = (Words.of(texts[run], alphabet) for run in runs_of(texts, _BATCH_BYTES))
+        batches = [Chains.of(words.hashes(PREFIXES), words.bounds) for words in runs]
+        crf = ChainCrf.fit(list(zip(batches, _word_labels(batches, toxic))))
+        evidence = [_evidence(crf.marginals(chains)[0], chains.bounds) for chains in batches]
+        yield {
+            "weights": crf.weights.tobytes(),
+            "transitions": crf.transitions,
+            "curve": _fit_curve(np.concatenate(evidence), toxic, prevalence),
+        }
 
 
 def drop_toxic(
