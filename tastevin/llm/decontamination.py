@@ -20,8 +20,8 @@ from tastevin.llm.expressions import bind, or_empty
 from tastevin.llm.lookups import stored_lookup
 from tastevin.runtime import materialize
 
-# After lower-casing: digits, a to z, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are made of ASCII letters and digits, and of everything beyond ASCII.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # Documents are matched in overlapping stretches, so that no row carries a whole long text.
 _STRETCH_WORDS = 256
 # What a broadcast row takes besides its words and item ids.
@@ -30,8 +30,9 @@ _ROW_BYTES = 256
 
 def words_of(text: Column | str) -> Column:
     """The words of a text, with A to Z lower-cased; none for null."""
-    lowered = F.translate(or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    replacements = string.ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate(or_empty(text), string.ascii_uppercase + _SEPARATORS, replacements)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 @dataclass(frozen=True)
