@@ -114,7 +114,7 @@ class Mixture:
         """Rake a few times over, then note each cell's largest relative ``miss`` of a goal."""
         dimensions = range(len(self.targets))
         for at in [*dimensions] * _SWEEPS_PER_JOB:
-            scaled = F.zeroifnull(F.col("weight") * F.try_divide(F.col(f"goal_{at}"), _reached(at)))
+            scaled = F.zeroifnull(F.col("weight") * _factor(at))
             cells = cells.withColumn("weight", F.least(scaled, F.lit(_MAX_WEIGHT)))
         misses = (F.abs(F.try_divide(_reached(at), F.col(f"goal_{at}")) - 1) for at in dimensions)
         return cells.withColumn("miss", F.greatest(F.lit(0.0), *misses))
@@ -151,6 +151,14 @@ def _reached(at: int) -> Column:
     return F.sum(F.col("tokens") * _probability()).over(Window.partitionBy(f"value_{at}"))
 
 
+def _factor(at: int) -> Column:
+    """What takes a value of a dimension to its goal. Cells that are taken whole cannot grow."""
+    goal, weight = F.col(f"goal_{at}"), F.col("weight")
+    free = F.sum(F.when(weight < 1, F.col("tokens") * weight))
+    growth = F.try_divide(goal - _reached(at), free.over(Window.partitionBy(f"value_{at}")))
+    return F.greatest(1 + growth, F.try_divide(goal, _reached(at)))
+
+
 def _goals(cells: DataFrame, at: int, target: Target, budget: float) -> DataFrame:
     """Share the budget among the levels of a dimension, giving none more than it has."""
     tokens, share = F.col("tokens"), F.col("share")
