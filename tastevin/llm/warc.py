@@ -30,7 +30,7 @@ RECORD = (
 _PAGE_URN = "urn:tastevin:page:"
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Records within so many bytes of a file are read by the same task.
-_STRETCH_BYTES = 1 << 18
+_STRETCH_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,9 @@ class Archive:
         Reading fails if a response's payload does not have the digest in its header.
         """
         stretch = F.floor(F.col("offset") / _STRETCH_BYTES)
-        places = captures.select("file", "offset", "length").repartition("file", stretch)
+        # Places are light in bytes but heavy in work, so their partitions must not be merged.
+        n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        places = captures.select("file", "offset", "length").repartition(n_tasks, "file", stretch)
         places = places.sortWithinPartitions("file", "offset")
         return map_records(places, partial(_read_records, f"{self.folder}/records"), RECORD)
 
