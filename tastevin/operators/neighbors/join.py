@@ -78,7 +78,10 @@ class NeighborJoin:
         """
         space = self._space(stored)
         first = self._at_home(queries, space)
-        visiting = self._sliced(self._onward(first, space.cells), space, one_slice=False)
+        # Visits are counted without their points, which are copied only into the shuffle.
+        sizes = _cell_sizes(self._onward(first, space.cells, ["row_id"]), space.cells.count)
+        visitors = self._onward(first, space.cells, [*_QUERY_COLUMNS, "point", "radius"])
+        visiting = self._sliced(visitors, sizes, space, one_slice=False)
         further = self._on_tiles(*visiting, self._match, _MATCHES)
         found = first.select(*further.columns).where("size(neighbors) > 0")
         return self._merged(found.union(further))
@@ -86,7 +89,7 @@ class NeighborJoin:
     def visits(self, queries: DataFrame, stored: DataFrame) -> DataFrame:
         """A row for each further ``cell`` that a query would be sent to: what the join costs."""
         space = self._space(stored)
-        return self._onward(self._at_home(queries, space), space.cells)
+        return self._onward(self._at_home(queries, space), space.cells, ["row_id", "metric"])
 
     def _space(self, stored: DataFrame) -> _Space:
         points = materialize(self._without_surplus_copies(_conformed(stored, -2)))
@@ -100,22 +103,22 @@ class NeighborJoin:
         """Each query's matches in its own cell, and the radius within which better ones may lie."""
         located = materialize(_conformed(queries, -1).withColumn("cell", space.cells.column()))
         asking = located.withColumn("metric", F.explode(F.lit(list(self.metrics))))
-        tiles = self._sliced(asking, space, one_slice=True)
+        tiles = self._sliced(asking, _cell_sizes(asking, space.cells.count), space, one_slice=True)
         return materialize(self._on_tiles(*tiles, self._match_at_home, f"{_MATCHES}, {_SEARCH}"))
 
-    def _onward(self, first: DataFrame, cells: Cells) -> DataFrame:
-        """A row per query and cell within its radius, but for the ``cell`` that it has settled."""
+    def _onward(self, first: DataFrame, cells: Cells, carried: list[str]) -> DataFrame:
+        """A query's ``carried`` columns with each unsettled ``cell`` within its radius."""
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, metric in ((batch, metric) for batch in batches for metric in self.metrics):
                 if len(asking := batch.filter(pc.equal(batch["metric"], metric))):
-                    settled, visitors = asking["cell"].to_numpy(), asking.drop_columns("cell")
+                    settled, visitors = asking["cell"].to_numpy(), asking.select(carried)
                     points, radii = matrix(asking["point"]), asking["radius"].to_numpy()
                     for cell, near in cells.within(points, self.reach * radii, METRICS[metric]):
                         rows = visitors.take(near[settled[near] != cell])
                         yield rows.append_column("cell", pa.repeat(np.int32(cell), len(rows)))
 
-        return first.drop("neighbors").mapInArrow(route, f"{_QUERY}, {_SEARCH}")
+        return first.drop("neighbors").mapInArrow(route, first.select(*carried, "cell").schema)
 
     def _without_surplus_copies(self, stored: DataFrame) -> DataFrame:
         copies = Window.partitionBy(F.xxhash64("point"), "point", "fold").orderBy("row_id")
@@ -127,13 +130,12 @@ class NeighborJoin:
         return min(self.tile_queries, max(FEWEST_TILE_QUERIES, math.ceil(n_queries / cores)))
 
     def _sliced(
-        self, queries: DataFrame, space: _Space, one_slice: bool
+        self, queries: DataFrame, query_sizes: np.ndarray, space: _Space, one_slice: bool
     ) -> tuple[DataFrame, DataFrame, int]:
         """Both sides with the slice counts and first tile number of their cell, and the tile count.
 
         An overfull cell has several ``parts``. With ``one_slice`` only the first of them is used.
         """
-        query_sizes = _cell_sizes(queries, space.cells.count)
         query_slices = -(-query_sizes // self._queries_per_tile(queries, query_sizes.sum()))
         parts = np.maximum(1, -(-space.sizes // (2 * self.cell_points)))
         stored_slices = np.ones_like(parts) if one_slice else parts
