@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tastevin.llm.tables import SCHEMAS
 from tastevin.runtime import small_table
-from tests.llm.corpora import Writer
+from tests.llm.corpora import ODD_TEXTS, Writer
+from tests.support import lose_executor_data, tuples
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Names that the operators give to columns and tables of their own.
+CLASHING = (
+    "cell component_id count digest document hit item_ids kept key level node root row rows score"
+    " shingles spans text_hash tokens toxic value_0 weight window"
+).split()
 TOXIC, COPIES, LEAKED, PRIVATE = set(range(0, 150, 5)), {201, 202}, {203}, 204
 
 
@@ -52,3 +58,16 @@ def test_a_stage_takes_an_empty_table_with_further_columns(spark, planted, name,
     docs = small_table(spark, [], SCHEMAS["documents"]).withColumns(extra)
     result = stage(spark, docs, planted[0])
     assert result.columns[: len(docs.columns)] == docs.columns and result.collect() == []
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_survives_odd_rows_clashing_columns_and_lost_executors(spark, planted, name, stage):
+    rows = [(at, text, None, "s" if at % 2 else None, None) for at, text in enumerate(ODD_TEXTS)]
+    rows += [rows[4], (None, None, None, None, None)]
+    extra = {column: F.lit("mine") for column in CLASHING}
+    docs = small_table(spark, rows, SCHEMAS["documents"]).repartition(3).withColumns(extra)
+    result = stage(spark, docs, planted[0]).select("doc_id", "text", *CLASHING)
+    before, given = tuples(result), set(tuples(docs.select(*result.columns)))
+    assert set(before) <= given if name == "mixing" else set(before) == given
+    lose_executor_data(spark)
+    assert tuples(result) == before
