@@ -17,7 +17,7 @@ from tastevin.llm.lookups import by_core
 from tastevin.llm.records import map_records
 from tastevin.llm.symbols import Words, bounds_of, letter_alphabet, runs_of, segment_sums
 from tastevin.llm.token_labels import label_words
-from tastevin.runtime import materialize
+from tastevin.runtime import materialize, small_table
 
 THRESHOLD = 0.3
 # A word's features are itself and its first so many characters. A stem that is seen with many
@@ -88,14 +88,18 @@ class ToxicityTrainer:
         known = by_core(materialize(known.join(documents.select("doc_id"), "doc_id", "left_semi")))
         prevalence = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
         fit = partial(self._fit_sample, prevalence)
-        if not (fitted := map_records(self._drawn(documents, known), fit, _FITTED).collect()):
+        if not (fitted := map_records(self.sample(documents, known), fit, _FITTED).collect()):
             return ToxicityModel(ChainCrf.fit([]))
         ((weights, transitions, curve),) = fitted
         crf = ChainCrf(np.frombuffer(weights, np.float32), np.array(transitions))
         return ToxicityModel(crf, *curve)
 
-    def _drawn(self, documents: DataFrame, known: DataFrame) -> DataFrame:
-        """Up to ``max_documents`` of each class, as one partition in the order of a seeded hash."""
+    def sample(self, documents: DataFrame, known: DataFrame) -> DataFrame:
+        """The training texts as one partition, given one boolean ``toxic`` per ``doc_id``.
+
+        Whole texts are taken in the order of a seeded hash while their class has room. The choice
+        rests on their lengths, so no text beyond the bounds is ever sent to the fitting task.
+        """
         order = [F.xxhash64(F.lit(self.seed), "doc_id"), "doc_id"]
         toxic, clean = (
             known.where(side).orderBy(*order).limit(self.max_documents)
@@ -103,16 +107,19 @@ class ToxicityTrainer:
         )
         usable = documents.select("doc_id", "text").where(F.octet_length("text") <= self.max_chars)
         drawn = usable.join(F.broadcast(toxic.union(clean)), "doc_id").groupBy("doc_id", "toxic")
-        texts = drawn.agg(F.make_valid_utf8(F.min("text")).alias("text"))
-        return texts.repartition(1).sortWithinPartitions(*order)
+        texts = by_core(materialize(drawn.agg(F.make_valid_utf8(F.min("text")).alias("text"))))
+        lengths = sorted(texts.select(*order, "toxic", F.length("text")).collect())
+        room, taken = [self.max_chars, self.max_chars], []
+        for _, doc_id, label, length in lengths:
+            if length <= room[label]:
+                room[label] -= length
+                taken.append([doc_id])
+        ids = F.broadcast(small_table(documents.sparkSession, taken, texts.select("doc_id").schema))
+        return texts.join(ids, "doc_id", "left_semi").repartition(1).sortWithinPartitions(*order)
 
     def _fit_sample(self, prevalence: float, drawn: Iterator[dict]) -> Iterator[dict]:
-        """Take whole texts while their class has room, tag their words, and fit field and curve."""
-        room, sample = [self.max_chars, self.max_chars], []
-        for row in drawn:
-            if len(row["text"]) <= room[row["toxic"]]:
-                room[row["toxic"]] -= len(row["text"])
-                sample.append(row)
+        """Tag the words of the texts, and fit field and curve."""
+        sample = list(drawn)
         texts, alphabet = pa.array([row["text"] for row in sample]), letter_alphabet(digits=True)
         toxic = np.array([row["toxic"] for row in sample])
         runs = (Words.of(texts[run], alphabet) for run in runs_of(texts, _BATCH_BYTES))

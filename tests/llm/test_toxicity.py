@@ -99,6 +99,15 @@ def test_dropping_keeps_clean_rows_with_their_columns(spark, model):
     assert drop_toxic(documents(spark, []), model).collect() == []
 
 
+@pytest.mark.parametrize(("max_documents", "expected"), [(2, 2), (50, 3)])
+def test_the_fitting_task_gets_whole_texts_within_both_bounds(spark, max_documents, expected):
+    rows = [(at, "é" * 30) for at in range(40)] + [(40, None)]
+    known = spark.range(40).selectExpr("id AS doc_id", "id % 2 = 0 AS toxic")
+    sample = ToxicityTrainer(max_documents, max_chars=100).sample(documents(spark, rows), known)
+    per_class = [(toxic, "é" * 30) for toxic in (False, True) for _ in range(expected)]
+    assert tuples(sample.select("toxic", "text")) == per_class
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 1)], [(1, 0)], [(2, 1), (3, 0)]])
 def test_without_words_of_both_classes_nothing_is_toxic(spark, marks):
     table = documents(spark, [(1, "some words"), (2, "!"), (3, "")])
