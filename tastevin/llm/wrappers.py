@@ -3,20 +3,27 @@
 A wrapper is a sequence of terms: text, an element around a further sequence, or a group. A single
 page is the wrapper that matches only itself. Two wrappers are generalised by aligning their token
 streams. Where texts differ, the term becomes a slot. Where tags differ, the extra terms either
-repeat their neighbours, and become a repeated group, or become optional.
+repeat their neighbours, and become a repeated group, or become optional. The rules are the same
+for sequences of any length.
 """
 
 import json
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence, Set
+from functools import reduce
+from itertools import accumulate, pairwise
 from operator import add
 from typing import NamedTuple
 
+import numpy as np
+
 TEXT = "#"
 MAX_TERMS = 2_000
-MAX_SIBLINGS = 48
 _LONGEST_GROUP = 3
 _ALIKE = 0.6
+# These two trade time against memory and set-up work; the alignment does not depend on them.
+_SCORES_IN_MEMORY = 1 << 23
+_FEW_PEERS = 8
 
 
 class Term(NamedTuple):
@@ -63,12 +70,7 @@ class Term(NamedTuple):
 
 
 def element(symbol: str, children: Sequence[Term]) -> Term:
-    """The term around a sequence. One too long to align is first reduced to its repetitions."""
-    if len(children) > MAX_SIBLINGS:
-        by_symbol: dict[str, list[Term]] = {}
-        for child in children:
-            by_symbol.setdefault(child.symbol, []).append(child)
-        children = [repetition(same) if len(same) > 1 else same[0] for same in by_symbol.values()]
+    """The term around a sequence."""
     return Term(
         symbol,
         tuple(children),
@@ -97,9 +99,8 @@ def trimmed(wrapper: Term, max_terms: int = MAX_TERMS) -> Term:
     floor = supports[max_terms] if len(supports) > max_terms else 0
 
     def cut(term: Term) -> Term:
-        ranked = sorted(range(len(term.children)), key=lambda at: -term.children[at].pages)
-        kept = (term.children[at] for at in sorted(ranked[: 2 * MAX_SIBLINGS]))
-        return term._replace(children=tuple(cut(child) for child in kept if child.pages > floor))
+        kept = (child for child in term.children if child.pages > floor)
+        return term._replace(children=tuple(map(cut, kept)))
 
     return cut(wrapper)
 
@@ -147,36 +148,60 @@ def _align(ones: Sequence[Term], others: Sequence[Term], count_pages: Callable)
 
 def _best_pairs(ones: Sequence[Term], others: Sequence[Term]) -> list[tuple]:
     """The order-keeping pairing of equal symbols that is most alike, with None against the rest."""
-    best = [[0.0] * (len(others) + 1)]
-    for one in ones:
-        above, row = best[-1], [0.0]
-        for at, other in enumerate(others):
-            paired = above[at] + 1 + _likeness(one, other) if one.symbol == other.symbol else 0
-            row.append(max(paired, above[at + 1], row[at]))
-        best.append(row)
-    pairs, i, j = [], len(ones), len(others)
-    while i or j:
-        if j and best[i][j] == best[i][j - 1]:
-            pairs.append((None, others[j := j - 1]))
-        elif i and best[i][j] == best[i - 1][j]:
-            pairs.append((ones[i := i - 1], None))
+    places: dict[str, list[int]] = {}
+    for at, other in enumerate(others):
+        places.setdefault(other.symbol, []).append(at)
+    crowds = {
+        symbol: (np.array(ats), _likeness_to([others[at] for at in ats]))
+        for symbol, ats in places.items()
+        if len(ats) > _FEW_PEERS
+    }
+
+    def next_row(above: np.ndarray, one: Term) -> np.ndarray:
+        row = above.copy()
+        if one.symbol in crowds:
+            ats, likenesses = crowds[one.symbol]
+            row[1:][ats] = np.maximum(above[1:][ats], above[ats] + 1 + likenesses(one))
         else:
-            pairs.append((ones[i := i - 1], others[j := j - 1]))
-    return pairs[::-1]
+            for at in places.get(one.symbol, ()):
+                row[at + 1] = max(above[at + 1], above[at] + 1 + _likeness(one, others[at]))
+        return np.maximum.accumulate(row)
+
+    pairs, j = [], len(others)
+    rows = _rows_backwards(np.zeros(j + 1), ones, next_row)
+    for one, (above, row) in zip(reversed(ones), rows):
+        while j and row[j] == row[j - 1]:
+            pairs.append((None, others[j := j - 1]))
+        pairs.append((one, None if row[j] == above[j] else others[j := j - 1]))
+    return [(None, other) for other in others[:j]] + pairs[::-1]
+
+
+def _rows_backwards(first: np.ndarray, terms: Sequence[Term], next_row: Callable) -> Iterator:
+    """The scores before and after each term, last first. Rows not held are computed again."""
+    if (half := len(terms) // 2) and len(terms) * len(first) > _SCORES_IN_MEMORY:
+        yield from _rows_backwards(reduce(next_row, terms[:half], first), terms[half:], next_row)
+        yield from _rows_backwards(first, terms[:half], next_row)
+    else:
+        yield from reversed(list(pairwise(accumulate(terms, next_row, initial=first))))
 
 
 def _resolved(terms: list[Term], extra: list[bool]) -> Iterator[Term]:
     """Fold the ``extra`` terms into the neighbours they repeat, or else make them optional."""
-    at = 0
+    at, ends = 0, {}
     while at < len(terms):
         for width in range(1, _LONGEST_GROUP + 1):
-            units = _units(terms, at, terms[at : at + width])
+            pattern, end = terms[at : at + width], ends.get((width, at % width), 0)
+            # A run without an extra unit is read again only by a pattern that gets past its end.
+            if not _matches(terms, max(end, at + width), pattern):
+                continue
+            units = _units(terms, at, pattern)
             starts = range(at, at + len(units) * width, width)
             unmatched = [all(extra[start : start + width]) for start in starts]
             if len(units) > 1 and any(unmatched):
                 yield repetition(units)._replace(optional=all(unmatched))
                 at = starts.stop
                 break
+            ends[width, at % width] = starts.stop
         else:
             yield terms[at]._replace(optional=True) if extra[at] else terms[at]
             at += 1
@@ -185,10 +210,12 @@ def _resolved(terms: list[Term], extra: list[bool]) -> Iterator[Term]:
 def _absorbed(terms: Sequence[Term], others: Sequence[Term]) -> list[Term]:
     """Fold the runs of ``terms`` that one of the repeated ``others`` matches."""
     patterns = [term.children if _is_group(term) else [term] for term in others if term.repeated]
-    patterns.sort(key=len, reverse=True)
-    folded, at = [], 0
+    by_opening: dict[tuple, list] = {}
+    for pattern in sorted(patterns, key=len, reverse=True):
+        by_opening.setdefault(tuple(_symbols(pattern) * 2)[:2], []).append(pattern)
+    folded, at, symbols = [], 0, tuple(_symbols(terms))
     while at < len(terms):
-        for pattern in patterns:
+        for pattern in by_opening.get(symbols[at : at + 2], ()):
             units = _units(terms, at, pattern)
             if len(units) * len(pattern) > 1:
                 folded.append(repetition(units))
@@ -203,21 +230,48 @@ def _absorbed(terms: Sequence[Term], others: Sequence[Term]) -> list[Term]:
 def _units(terms: Sequence[Term], at: int, pattern: Sequence[Term]) -> list[Term]:
     """The consecutive matches of a pattern from a position, each as one term."""
     units, width = [], len(pattern)
-    while width and _symbols(unit := terms[at : at + width]) == _symbols(pattern):
-        if any(_likeness(*pair) < _ALIKE for pair in zip(unit, pattern)):
-            break
+    while width and _matches(terms, at, pattern):
+        unit = terms[at : at + width]
         units.append(element(f"({' '.join(_symbols(unit))})", unit) if width > 1 else unit[0])
         at += width
     return units
 
 
+def _matches(terms: Sequence[Term], at: int, pattern: Sequence[Term]) -> bool:
+    unit = terms[at : at + len(pattern)]
+    return _symbols(unit) == _symbols(pattern) and min(map(_likeness, unit, pattern)) >= _ALIKE
+
+
 def _likeness(one: Term, other: Term) -> float:
     """From 0 to 1, by what two terms contain, their share of link text and their length."""
-    inner, other_inner = set(_symbols(one.children)), set(_symbols(other.children))
-    contents = (len(inner & other_inner) + 0.1) / (len(inner | other_inner) + 0.1)
-    links = abs(one.link_chars / (one.chars + 1) - other.link_chars / (other.chars + 1))
-    shorter, longer = sorted((one.chars / one.instances + 1, other.chars / other.instances + 1))
-    return contents * (1 - links) * (shorter / longer) ** 0.15
+    (inner, links, size), (other_inner, other_links, other_size) = _traits(one), _traits(other)
+    ratio = min(size, other_size) / max(size, other_size)
+    return _overlap(inner, other_inner) * (1 - abs(links - other_links)) * ratio
+
+
+def _likeness_to(others: Sequence[Term]) -> Callable[[Term], np.ndarray]:
+    """``_likeness`` to many terms at once."""
+    inners, *figures = zip(*map(_traits, others))
+    shares, sizes = np.array(figures)
+    kinds: dict[Set[str], int] = {}
+    kind_of = np.array([kinds.setdefault(inner, len(kinds)) for inner in inners])
+
+    def likenesses(one: Term) -> np.ndarray:
+        inner, links, size = _traits(one)
+        contents = np.array([_overlap(inner, kind) for kind in kinds])[kind_of]
+        ratios = np.minimum(size, sizes) / np.maximum(size, sizes)
+        return contents * (1 - np.abs(links - shares)) * ratios
+
+    return likenesses
+
+
+def _traits(term: Term) -> tuple[Set[str], float, float]:
+    size = (term.chars / term.instances + 1) ** 0.15
+    return frozenset(_symbols(term.children)), term.link_chars / (term.chars + 1), size
+
+
+def _overlap(one: Set[str], other: Set[str]) -> float:
+    return (len(one & other) + 0.1) / (len(one | other) + 0.1)
 
 
 def _symbols(terms: Sequence[Term]) -> list[str]:

@@ -111,6 +111,42 @@ def test_broken_and_extreme_markup(source, text):
     assert main_text(source) == text == main_text(source, wrapper_of([source] * 3))
 
 
+BOXES = {
+    "table": '<div class="table-wrap"><table><tr><td>{}</td><td>{}</td></tr></table></div>',
+    "example": '<div class="example"><h3>{}</h3><pre>{}</pre></div>',
+}
+
+
+def plain(source):
+    return " ".join(re.sub("<[^>]*>", " ", source).split())
+
+
+def boxed_article(sections, box, after, seed=0):
+    """An article with a box after each of some sections."""
+    writer = Writer(seed)
+    parts = [f"<h1>{writer.text(4)}</h1>"]
+    for at in range(sections):
+        parts.append(f"<h2>{writer.text(3)}</h2>")
+        parts += [f"<p>{writer.text(30)}</p>" for _ in range(1 + (at == 0))]
+        parts += [BOXES[box].format(writer.text(3), writer.text(8)) for _ in range(after.count(at))]
+    return f"<article>{''.join(parts)}</article>"
+
+
+@pytest.mark.parametrize("after", [(3, 15), (7, 7)], ids=["apart", "adjacent"])
+@pytest.mark.parametrize("box", BOXES)
+@pytest.mark.parametrize("sections", [20, 25, 200])
+def test_an_article_keeps_its_boxes_at_any_length(sections, box, after):
+    sources = [boxed_article(sections, box, after, seed) for seed in range(3)]
+    assert main_text(sources[0]) == plain(sources[0]) == main_text(sources[0], wrapper_of(sources))
+
+
+@pytest.mark.parametrize("box", BOXES)
+def test_a_long_article_does_not_cost_shorter_ones_their_boxes(box):
+    sources = [boxed_article(n, box, (3, n - 4), seed=n) for n in (200, 20, 12, 25, 1000)]
+    wrapper = trimmed(wrapper_of(sources))
+    assert [main_text(source, wrapper) == plain(source) for source in sources] == [True] * 5
+
+
 SOUP = st.lists(st.sampled_from("<div> </div> <p> <li> <h2> </h2> <td> <b> a bc <br>".split()))
 
 
@@ -122,6 +158,16 @@ def test_matching_any_page_against_any_wrapper_accounts_for_each_block_once(sour
     assert sorted(at for term in matched.walk() for at in term.blocks) == list(range(len(blocks)))
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(SOUP.map("".join), min_size=2, max_size=6))
+def test_saving_time_and_memory_does_not_change_an_alignment(sources):
+    expected = wrapper_of(sources)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tastevin.llm.wrappers._SCORES_IN_MEMORY", 1)
+        patch.setattr("tastevin.llm.wrappers._FEW_PEERS", 0)
+        assert wrapper_of(sources) == expected
+
+
 def test_each_host_gets_its_own_wrapper_and_odd_rows_stay(spark):
     rows, expected = [], []
     for layout in LAYOUTS:
