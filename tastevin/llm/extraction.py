@@ -13,7 +13,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastevin.llm.markup import ASIDE, HEADINGS, parse_page
+from tastevin.llm.markup import ASIDE, HEADINGS, PROSE_TAGS, parse_page
 from tastevin.llm.records import map_records
 from tastevin.llm.urls import host_of
 from tastevin.llm.wrappers import TEXT, Term, generalise, pack, trimmed, unpack
@@ -24,7 +24,6 @@ LANES = 512
 BROADCAST_BYTES = 64 << 20
 _LAYOUTS_IN_MEMORY = 300
 _PARTIAL = "host string, lane bigint, turn bigint, wrapper binary"
-_PROSE_TAGS = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
 _MOSTLY_LINKS = 0.7
 
 
@@ -153,7 +152,7 @@ def _main_part(region: Term) -> Term | None:
     part = max(region.children, key=_weight)
     prose = sum(_weight(child) for child in region.children if child.tag in ("p", "pre"))
     leads = _weight(part) > max(0.4 * _weight(region), 4 * prose)
-    return part if leads and not part.repeated and part.tag not in _PROSE_TAGS else None
+    return part if leads and not part.repeated and part.tag not in PROSE_TAGS else None
 
 
 def _weight(term: Term) -> float:

@@ -11,9 +11,13 @@ from tastevin.llm.wrappers import TEXT, Term, element, repetition
 
 # Ends the symbol of an element that declares itself to be something other than the article.
 ASIDE = "!"
-MAX_DEPTH = 60
+# Terms are walked by recursion, so between so many outer and inner levels of a page the elements
+# that say nothing new about their contents are unwrapped.
+_OUTER_LEVELS, _INNER_LEVELS = 60, 30
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
+_TELLING_TAGS = PROSE_TAGS | {"main", "article"}
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rb ruby s samp small"
     " span strike strong sub sup time tt u var".split()
@@ -63,7 +67,7 @@ def parse_page(source: str | None, numbered: bool = False) -> tuple[Term, list[s
     """The wrapper of one page, and its text blocks with references decoded and spaces tidied.
 
     With ``numbered``, each text term holds the position of its block. Elements without text are
-    left out, and those nested deeper than ``MAX_DEPTH`` give their text to their ancestor.
+    left out. Furniture, articles and prose keep their marking at any depth.
     """
     page = _Page()
     pieces = _TOKEN.split(source or "")
@@ -73,7 +77,7 @@ def parse_page(source: str | None, numbered: bool = False) -> tuple[Term, list[s
         if tag and (tag := tag.lower()) not in _IGNORED:
             page.end(tag) if slash else page.start(tag, attributes)
     page.add_text(pieces[-1])
-    page.end_block()
+    root = page.finish()
     story = _hash(max(page.blocks, key=len, default=""))
 
     def term_of(node: _Element | int) -> Term:
@@ -85,17 +89,30 @@ def parse_page(source: str | None, numbered: bool = False) -> tuple[Term, list[s
         symbol = f"{node.tag}.{node.name}{ASIDE * node.aside}".removesuffix(".")
         return element(symbol, _with_lists_folded(children) if len(children) > 1 else children)
 
-    return term_of(page.open[0]), page.blocks
+    return term_of(root), page.blocks
 
 
 class _Element:
-    __slots__ = ("aside", "children", "name", "tag")
+    __slots__ = ("aside", "children", "levels", "name", "tag")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.name, self.aside, self.children = tag, "", tag in _ASIDE_TAGS, []
+        self.levels = 0
         if attributes:
             self._read(dict(_ATTRIBUTE.findall(attributes.lower())))
 
+    @property
+    def marks(self) -> Set[str]:
+        """What the element says about its contents. A header, unlike other asides, has a title."""
+        if self.aside:
+            return {"header" if "header" in f"{self.tag}.{self.name}" else ASIDE}
+        return _TELLING_TAGS & {self.tag}
+
+    @property
+    def only_wraps(self) -> bool:
+        """Whether it is a neutral shell around one other element."""
+        return not self.marks and [type(child) for child in self.children] == [_Element]
+
     def _read(self, attributes: dict[str, str]) -> None:
         names = " ".join(attributes.get(key, "").strip("\"'") for key in ("class", "id", "role"))
         for name in names.split():
@@ -112,6 +129,17 @@ class _Page:
     def __init__(self):
         self.open, self.blocks, self.link_chars = [_Element("page")], [], []
         self.pieces, self.linked, self.in_link = [], 0, False
+        # Where each tag is open and how many outer elements are known as layout, to spare searches.
+        self.depths: dict[str, list[int]] = {}
+        self.acquitted = self.deepest = 0
+
+    def finish(self) -> _Element:
+        """The element around the whole page."""
+        self.end_block()
+        if self.deepest >= _OUTER_LEVELS:
+            _count_levels(self.open[0])
+            _unwrap_deep_elements(self.open[0])
+        return self.open[0]
 
     def add_text(self, text: str) -> None:
         self.pieces.append(text := html.unescape(_ABSURD_REFERENCE.sub("\ufffd", text)))
@@ -135,10 +163,12 @@ class _Page:
             return
         self.end_block()
         if tag not in _INLINE and self.open[-1].tag == "p":
-            self.open.pop()
+            self._close({"p"})
         if tag in _ENDS:
             self._close(*_ENDS[tag])
-        if tag != "hr" and not attributes.endswith("/") and len(self.open) < MAX_DEPTH:
+        if tag != "hr" and not attributes.endswith("/"):
+            self.depths.setdefault(tag, []).append(len(self.open))
+            self.deepest = max(self.deepest, len(self.open))
             self.open[-1].children.append(node)
             self.open.append(node)
             if tag in ("main", "article", "h1"):
@@ -153,22 +183,60 @@ class _Page:
 
     def _close(self, tags: Set[str], barriers: Set[str] = frozenset()) -> None:
         """End the innermost open element with one of the tags, and all within it."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in barriers:
-                break
-            if self.open[depth].tag in tags:
-                self.end_block()
-                del self.open[depth:]
-                break
+        depth = self._innermost(tags)
+        if depth and depth > self._innermost(barriers):
+            self.end_block()
+            while len(self.open) > depth:
+                self.depths[self.open.pop().tag].pop()
+            self.acquitted = min(self.acquitted, depth)
+
+    def _innermost(self, tags: Set[str]) -> int:
+        depth = 0
+        for tag in tags:
+            if (depths := self.depths.get(tag)) and depths[-1] > depth:
+                depth = depths[-1]
+        return depth
 
     def _acquit_surroundings(self, tag: str) -> None:
         """What encloses the main part of a page is layout, whatever it calls itself."""
-        tags = [node.tag for node in self.open]
         landmark = "main" if tag == "main" else "article" if tag == "h1" else None
-        depth = tags.index(landmark) if landmark in tags else 0
-        for at, node in enumerate(self.open):
-            if node.tag == "form" or (at <= depth and node.tag not in _ASIDE_TAGS):
-                node.aside = False
+        if depths := self.depths.get(landmark):
+            for node in self.open[self.acquitted : depths[0] + 1]:
+                node.aside &= node.tag in _ASIDE_TAGS
+            self.acquitted = max(self.acquitted, depths[0] + 1)
+        for depth in reversed(self.depths.get("form", ())):
+            if not self.open[depth].aside:
+                break
+            self.open[depth].aside = False
+
+
+def _count_levels(root: _Element) -> None:
+    """Drop the elements without text, and give the others their height without mere shells."""
+    nodes = [root]
+    for node in nodes:
+        nodes += [child for child in node.children if isinstance(child, _Element)]
+    for node in reversed(nodes):
+        node.children = [each for each in node.children if isinstance(each, int) or each.children]
+        below = (child.levels for child in node.children if isinstance(child, _Element))
+        node.levels = max(below, default=0) + (not node.only_wraps)
+
+
+def _unwrap_deep_elements(root: _Element) -> None:
+    """Below the outer levels, shells and tall elements with no new mark give way to their parts."""
+    pending = [(root, 1, frozenset())]
+    while pending:
+        node, depth, marks = pending.pop()
+        inner, node.children = node.children[::-1], []
+        while inner:
+            if isinstance(child := inner.pop(), _Element):
+                if depth < _OUTER_LEVELS:
+                    pending.append((child, depth + 1, marks))
+                elif child.only_wraps or (child.levels > _INNER_LEVELS and child.marks <= marks):
+                    inner += reversed(child.children)
+                    continue
+                else:
+                    pending.append((child, depth + 1, marks | child.marks))
+            node.children.append(child)
 
 
 def _with_lists_folded(terms: list[Term]) -> list[Term]:

@@ -147,6 +147,23 @@ def test_a_long_article_does_not_cost_shorter_ones_their_boxes(box):
     assert [main_text(source, wrapper) == plain(source) for source in sources] == [True] * 5
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<div><a href='/'>up</a>", "<ul><li>"])
+@pytest.mark.parametrize("depth", [5, 70, 5000])
+def test_furniture_is_told_from_the_article_at_any_depth(depth, opening):
+    source = f"""{opening * depth}<nav>menu</nav><article><h1>Title</h1><p>one</p>
+        <div class="advert">buy</div><p>two</p></article><div>weather</div><footer>ours</footer>"""
+    assert main_text(source) == "Title one two"
+    assert main_text(source, unpack(pack(wrapper_of([source] * 2)))) == "Title one two"
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<div>x"])
+@pytest.mark.parametrize("depth", [5, 70, 5000])
+def test_a_deep_box_does_not_close_what_surrounds_it(depth, opening):
+    box = f"<div class='comments'>{opening * depth}said{'</div>' * depth}more</div>"
+    source = f"<div><p>one two three</p><p>four five six</p>{box}<p>end</p></div><div>ours</div>"
+    assert main_text(source) == "one two three four five six end"
+
+
 SOUP = st.lists(st.sampled_from("<div> </div> <p> <li> <h2> </h2> <td> <b> a bc <br>".split()))
 
 
