@@ -94,15 +94,38 @@ def generalise(one: Term, other: Term) -> Term:
 
 
 def trimmed(wrapper: Term, max_terms: int = MAX_TERMS) -> Term:
-    """Forget the rarest terms of an oversized wrapper. A page that has them brings them back."""
-    supports = sorted((term.pages for term in wrapper.walk()), reverse=True)
-    floor = supports[max_terms] if len(supports) > max_terms else 0
+    """Keep what every page has, and ``max_terms`` more. A page that has the rest brings it back.
 
-    def cut(term: Term) -> Term:
-        kept = (child for child in term.children if child.pages > floor)
-        return term._replace(children=tuple(map(cut, kept)))
-
-    return cut(wrapper)
+    The site's constant texts have first claim to half of these. Otherwise the commonest terms stay,
+    and of equally common ones those that lead to text not yet seen to vary, then the upper ones.
+    A group that stays keeps its members, as it would otherwise stand for a different repetition.
+    """
+    if sum(term.pages < wrapper.pages for term in wrapper.walk()) <= max_terms:
+        return wrapper
+    ranks, constant = {}, set()
+
+    def rank(term: Term, path: tuple) -> tuple[int, bool]:
+        """No term ranks below one within it, so the way to a kept term is kept too."""
+        below = [rank(child, (*path, at)) for at, child in enumerate(term.children)]
+        pages = max([term.pages, *(pages for pages, _ in below)])
+        steady = term.text is not None or any(steady for _, steady in below)
+        if term.text is not None and term.story is None:
+            constant.update(path[: depth + 1] for depth in range(len(path)))
+        if pages < wrapper.pages:
+            ranks[path] = -pages, not steady, len(path), path
+        return pages, steady
+
+    rank(wrapper, ())
+    ranked = sorted(ranks, key=ranks.get)
+    claimed = set([path for path in ranked if path in constant][: max_terms // 2])
+    forgotten = set([path for path in ranked if path not in claimed][max_terms - len(claimed) :])
+
+    def cut(term: Term, path: tuple) -> Term:
+        parts = ((child, (*path, at)) for at, child in enumerate(term.children))
+        kept = [cut(child, at) for child, at in parts if _is_group(term) or at not in forgotten]
+        return term._replace(children=tuple(kept))
+
+    return cut(wrapper, ())
 
 
 def pack(wrapper: Term) -> bytes:

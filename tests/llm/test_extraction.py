@@ -199,6 +199,39 @@ def test_each_host_gets_its_own_wrapper_and_odd_rows_stay(spark):
     assert tuples(wrappers) == tuples(infer_wrappers(table.coalesce(1)))
 
 
+def large_article(seed, name="figures"):
+    """An article of over 2,500 terms."""
+    rows = [f"<tr><td>key {seed} {at}<td>value {seed} {at}" for at in range(500)]
+    parts = "".join(f"<tbody>{''.join(rows[at : at + 20])}</tbody>" for at in range(0, 500, 20))
+    return f"<article><p>{Writer(seed).text(40)}</p><table class='{name}'>{parts}</table>"
+
+
+NOTICE = "<div><div>Do tell your friends about us.</div></div>"
+
+
+def test_trimming_keeps_all_that_every_page_has():
+    wrapper = wrapper_of([large_article(seed) + NOTICE for seed in range(3)])
+    assert len(list(trimmed(wrapper).walk())) == len(list(wrapper.walk())) > 2500
+
+
+def test_trimming_equally_rare_terms_keeps_upper_levels_and_constant_text():
+    large = wrapper_of([large_article(seed) + NOTICE for seed in range(2)])
+    wrapper = trimmed(generalise(large, wrapper_of(["<h1>other</h1>"] * 2)), 10)
+    assert wrapper.expression() == "page[article[p[#] table.figures[tbody[]] div[div[=]]]? h1[=]?]"
+
+
+def test_hosts_of_large_pages_lose_their_notices(spark):
+    rows, expected = [], []
+    for at in range(8):
+        hosts = {"always": ("a", 1), "sometimes": ("a", at % 2), "two-layouts": ("ab"[at % 2], 1)}
+        for host, (name, noticed) in hosts.items():
+            article = large_article(at, name)
+            rows.append((len(rows), f"https://{host}.example/{at}", article + NOTICE * noticed))
+            expected.append(plain(article))
+    found = [row.text for row in sorted(extract_text(pages(spark, rows)).collect())]
+    assert sum(text == article for text, article in zip(found, expected, strict=True)) == len(rows)
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert extract_text(pages(spark, [])).collect() == []
 
