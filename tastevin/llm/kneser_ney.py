@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tastevin.llm.lookups import by_core, summary_lookup
 from tastevin.llm.symbols import letter_alphabet, runs_of, scramble, segment_sums, spell
-from tastevin.runtime import materialize
+from tastevin.runtime import materialize, small_table
 
 ORDER = 4
 RUN_BYTES = 1 << 20
@@ -104,14 +104,13 @@ def probabilities(
 def fit_models(examples: DataFrame, max_grams: int) -> dict[str, CharacterModel]:
     """A model for each ``lang``, counted over every ``text``; together at most ``max_grams``.
 
-    A language over its even share loses its rarest n-grams, whose mass goes to shorter ones.
+    A language over its even share loses its rarest n-grams, whose mass goes to shorter ones. Each
+    length has its own floor, as their counts are not comparable, and the longest give way first.
     """
     counts = _counts(examples)
-    shares = counts.groupBy("lang", "count").agg(F.count("*").alias("n_grams"))
-    from_top = F.sum("n_grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
-    n_languages = counts.select("lang").distinct().count()
-    fitting = shares.withColumn("size", from_top).where(F.col("size") * n_languages <= max_grams)
-    floors = fitting.groupBy("lang").agg(F.min("count").alias("floor"))
+    sizes: dict[str, list[int]] = {}
+    for lang, length, size in counts.groupBy("lang", "length").count().collect():
+        sizes.setdefault(lang, [0] * ORDER)[length - 1] = size
 
     ones, twos = (F.count_if(F.col("count") == n) for n in (1, 2))
     discount = (ones + 1) / (ones + 2 * twos + 2)
@@ -119,9 +118,8 @@ def fit_models(examples: DataFrame, max_grams: int) -> dict[str, CharacterModel]
     counts = counts.withColumn("context", F.shiftrightunsigned("gram", _BITS))
     totals = counts.groupBy("lang", "length", "context").agg(F.sum("count").alias("total"))
     kept = (
-        counts.join(summary_lookup(floors, n_languages), "lang")
-        .where("count >= floor")
-        .join(summary_lookup(discounts, ORDER * n_languages), ["lang", "length"])
+        _pruned(counts, sizes, max_grams)
+        .join(summary_lookup(discounts, ORDER * len(sizes)), ["lang", "length"])
         .join(summary_lookup(totals), ["lang", "length", "context"])
         .selectExpr("lang", "length", "gram", "(count - discount) / total AS chance")
         .toArrow()
@@ -131,6 +129,41 @@ def fit_models(examples: DataFrame, max_grams: int) -> dict[str, CharacterModel]
     return {lang: _model_of(kept.filter(pc.equal(kept["lang"], lang))) for lang in languages}
 
 
+def _pruned(counts: DataFrame, sizes: dict[str, list[int]], max_grams: int) -> DataFrame:
+    """The commonest n-grams that each language has room for at each length."""
+    if all(sum(own) * len(sizes) <= max_grams for own in sizes.values()):
+        return counts
+    keys = ["lang", "length"]
+    rows = [
+        (lang, length, room)
+        for lang, own in sizes.items()
+        for length, room in enumerate(_room_by_length(own, max_grams // len(sizes)), 1)
+    ]
+    rooms = small_table(counts.sparkSession, rows, "lang string, length int, room bigint")
+    from_top = F.sum("n_grams").over(Window.partitionBy(keys).orderBy(F.desc("floor")))
+    floors = (
+        counts.groupBy(*keys, F.col("count").alias("floor"))
+        .agg(F.count("*").alias("n_grams"))
+        .join(summary_lookup(rooms, len(rows)), keys)
+        .withColumn("spare", F.col("room") - from_top + F.col("n_grams"))
+        .where("spare BETWEEN 1 AND n_grams")
+    )
+    floored = counts.join(summary_lookup(materialize(floors), len(rows)), keys)
+    # The alphabet bounds the counts of shorter n-grams, so all of a length may tie at the floor.
+    turn = F.row_number().over(Window.partitionBy(keys).orderBy(F.xxhash64("gram"), "gram"))
+    tied = floored.where("count = floor").withColumn("turn", turn).where("turn <= spare")
+    return floored.where("count > floor").union(tied.drop("turn"))
+
+
+def _room_by_length(sizes: Sequence[int], share: int) -> list[int]:
+    """Take the excess from the longest n-grams first, but leave each length its even part."""
+    room = list(sizes)
+    for at in reversed(range(ORDER)):
+        others = sum(room) - room[at]
+        room[at] = min(room[at], max(share - others, share // ORDER))
+    return room
+
+
 def _counts(examples: DataFrame) -> DataFrame:
     """Occurrences of the longest n-grams; for shorter ones, the distinct symbols seen before."""
     partial = examples.select("lang", "text").mapInArrow(

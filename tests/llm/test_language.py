@@ -55,6 +55,18 @@ def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(spark):
         assert kneser_ney.probabilities([model], every_ending).sum() == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize(("share", "sizes"), [(300, [5, 24, 117, 154]), (120, [5, 24, 61, 30])])
+def test_pruning_a_large_language_leaves_it_every_order_to_back_off_to(spark, share, sizes):
+    # Made-up words, in which each 4-gram is more frequent than the alphabet is large.
+    letters = np.random.default_rng(0).choice(list("abcd "), (2, 100_000))
+    rows = [(lang, "".join(text)) for lang, text in zip("xy", letters)]
+    models = kneser_ney.fit_models(examples(spark, rows), 2 * share)
+    for model in (models["x"], models["y"]):
+        assert [len(level.hashes) for level in model.discounted] == sizes
+        packed, _ = kneser_ney.grams_of(pa.array([rows[0][1]]), kneser_ney.model_alphabet())
+        assert -np.log(kneser_ney.probabilities([model], packed).min()) < 5
+
+
 def test_rejection_ties_and_odd_rows(spark):
     north, south = Writer(1, "aeiklmn", 300), Writer(2, "aoprstu", 300)
     southern = [south.text(150) for _ in range(20)]
