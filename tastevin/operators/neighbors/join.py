@@ -6,7 +6,8 @@
 3. Each query finds the k best matches in its own cell. The farthest of them sets its radius.
 4. It is sent on to the other cells that this radius reaches, and all its matches are merged.
 
-The steps are the same at every size. Only one row per query is stored between them.
+The steps are the same at every size. Only one row per query is stored between them. The cells do
+all the pruning: a task compares each of its queries with each of its points.
 
 Work is done in *tiles*: a slice of a cell's queries with a slice of its stored points. A crowded
 cell gets more slices, so every task is bounded however the rows cluster. In very many dimensions a
@@ -62,7 +63,7 @@ class NeighborJoin:
     k: int
     metrics: Sequence[str] = ("euclidean",)
     reach: float = 1.0
-    cell_points: int = 2**17
+    cell_points: int = 2**14
     least_cells: int = 8
     tile_queries: int = 2**16
 

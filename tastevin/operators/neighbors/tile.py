@@ -1,27 +1,23 @@
-"""The search inside one task, between a bounded number of queries and stored points."""
+"""Blocked distances and the k best of them, for the bounded queries and points of one task."""
 
 from collections.abc import Iterator
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tastevin.functions.arrays import matrix
-from tastevin.operators.neighbors.cells import Cells, depth_for
 
 # Each distance, and the power to which it raises coordinate differences.
 METRICS = {"euclidean": 2, "manhattan": 1}
 
-BLOCK_POINTS = 1400
-# A first radius comes from this many neighbouring blocks.
-HOME_BLOCKS = 4
-# Pairs are screened in strips of at most this many rows and columns, which fit a processor cache.
-STRIP_ROWS, STRIP_COLUMNS = 12, 6000
+# So many queries meet so many stored points at a time, which fits a processor cache.
+BLOCK_QUERIES, BLOCK_POINTS = 12, 4096
 # Candidate pairs are measured exactly this many at a time.
 MEASURED_PAIRS = 2**13
 # Beyond this many candidate pairs, the best are kept and the radii shrink.
 PENDING_PAIRS = 2**21
+_UNDERFLOW = np.finfo(float).tiny
 
 
 class Pairs(NamedTuple):
@@ -33,10 +29,7 @@ class Pairs(NamedTuple):
 
 
 class Tile:
-    """Stored points, sorted into spatial blocks so that far blocks can be skipped.
-
-    A query never matches a stored point of its own fold.
-    """
+    """Stored points, each of which meets every query. None matches a query of its own fold."""
 
     def __init__(self, rows: pa.RecordBatch, k: int):
         self.k = k
@@ -44,22 +37,18 @@ class Tile:
         self.ids, self.labels, self.folds = (
             rows[name].to_numpy() for name in ("row_id", "label", "fold")
         )
-        self.blocks = Cells.of_matrix(self.points, depth_for(len(rows), BLOCK_POINTS))
-        self.homes = self.blocks.locate(self.points)
 
     def radii(self, queries: np.ndarray, folds: np.ndarray, power: int) -> np.ndarray:
         """For each query a distance that holds at least k matches, or infinity if none is known."""
         radii = np.full(len(queries), np.inf)
-        homes = self.blocks.locate(queries) // HOME_BLOCKS
-        for home in np.unique(homes):
-            members = np.flatnonzero(self.homes // HOME_BLOCKS == home)
-            for fold in np.unique(folds[homes == home]):
-                rows = (homes == home) & (folds == fold)
-                nearby = self.points[members[self.folds[members] != fold]]
-                if len(nearby) < self.k:
-                    nearby = self.points[self.folds != fold]
-                if len(nearby) >= self.k:
-                    radii[rows] = _radii_among(queries[rows], nearby, self.k, power)
+        for fold in np.unique(folds):
+            rows, allowed = np.flatnonzero(folds == fold), self.points[self.folds != fold]
+            if len(allowed) >= self.k:
+                sample = allowed[:: max(1, len(allowed) // max(self.k, BLOCK_POINTS))]
+                for block, bounds in _lower_bounds(queries[rows], sample, power):
+                    closest = sample[np.argpartition(bounds, self.k - 1)[:, : self.k]]
+                    own = rows[block]
+                    radii[own] = _norms(closest - queries[own, None], power).max(axis=1)
         return radii
 
     def nearest(
@@ -81,12 +70,11 @@ class Tile:
 
     def _candidates(self, queries: np.ndarray, radii: np.ndarray, power: int) -> Iterator[tuple]:
         """Batches of query and stored row numbers: all pairs within a radius, and a few more."""
-        for block, visitors in self.blocks.within(queries, radii, power):
-            hosts = _pieces(np.flatnonzero(self.homes == block), 2 * BLOCK_POINTS)
-            for rows, members in product(_pieces(visitors, STRIP_COLUMNS), hosts):
-                close = _close_pairs(queries[rows], self.points[members], radii[rows], power)
+        for members in _pieces(np.arange(len(self.points)), BLOCK_POINTS):
+            for block, bounds in _lower_bounds(queries, self.points[members], power):
+                close = np.flatnonzero(bounds <= radii[block, None] ** power + _UNDERFLOW)
                 for places in _pieces(close, MEASURED_PAIRS):
-                    yield rows[places % len(rows)], members[places // len(rows)]
+                    yield block.start + places // len(members), members[places % len(members)]
 
     def _best(self, found: list[Pairs], radii: np.ndarray) -> Pairs:
         """Keep the k best pairs of each query, and shrink its radius to the k-th of them."""
@@ -110,69 +98,25 @@ def _norms(differences: np.ndarray, power: int) -> np.ndarray:
     return np.sqrt(np.square(differences).sum(axis=-1))
 
 
-def _radii_among(queries: np.ndarray, stored: np.ndarray, k: int, power: int) -> np.ndarray:
-    """Per query, the true distance to the farthest of the k points that seem closest."""
-    centre, unit = _frame(stored)
-    radii = np.empty(len(queries))
-    sides = ((queries - centre) / unit, (stored - centre) / unit)
-    for strip, rough, _ in _ROUGH[power](*sides, np.zeros(len(stored))):
-        closest = stored[np.argpartition(np.float32(rough), k - 1)[:, :k]]
-        radii[strip] = _norms(closest - queries[strip, None], power).max(axis=1)
-    return radii
-
-
-def _close_pairs(
-    queries: np.ndarray, stored: np.ndarray, radii: np.ndarray, power: int
-) -> np.ndarray:
-    """The pairs that may lie within a radius, as places in a matrix with one column per query."""
-    centre, unit = _frame(stored)
-    close = np.empty((len(stored), len(queries)), bool)
-    sides = ((stored - centre) / unit, (queries - centre) / unit)
-    for strip, rough, limits in _ROUGH[power](*sides, radii / unit):
-        np.less_equal(rough, limits, out=close[strip])
-    # Nearly all pairs are far, so the mask is searched eight places at a time.
-    packed = np.packbits(close)
-    groups = np.flatnonzero(packed != 0)
-    bits = np.flatnonzero(np.unpackbits(packed[groups]).view(bool))
-    return groups[bits >> 3] << 3 | bits & 7
-
-
-def _frame(stored: np.ndarray) -> tuple[np.ndarray, float]:
-    """A centre and a unit in which low precision resolves the typical stored points."""
-    sample = stored[:: len(stored) // 64 + 1]
-    centre = np.median(sample, axis=0)
-    spreads = np.abs(sample - centre).sum(axis=1)
-    return centre, (np.quantile(spreads, 0.75) or spreads.max() or 1.0) / 1024
-
-
-def _rough_squares(rows: np.ndarray, columns: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
-    """Squared Euclidean distances from a single-precision matrix product."""
-    slack = 1e-6 * (rows.shape[1] + 4)
-    rows, columns = (np.float32(side.clip(-1e15, 1e15)) for side in (rows, columns))
-    row_terms, column_terms = (np.einsum("ij,ij->i", x, x) * (1 - slack) for x in (rows, columns))
-    column_terms -= np.float32(radii.clip(1e-9, 1e19) ** 2 * (1 + slack))
-    left = np.column_stack([-2 * rows, row_terms, np.ones_like(row_terms)])
-    right = np.array([*columns.T, np.ones_like(column_terms), column_terms])
-    rough = np.empty((STRIP_ROWS, len(columns)), np.float32)
-    for strip in (slice(at, at + STRIP_ROWS) for at in range(0, len(rows), STRIP_ROWS)):
-        yield strip, np.matmul(left[strip], right, out=rough[: len(left[strip])]), 0
-
-
-def _rough_sums(rows: np.ndarray, columns: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
-    """Manhattan distances in 16-bit integers. A sum that wraps around only gets smaller."""
-    rows, columns = (np.int16(np.rint(side).clip(-16383, 16383)) for side in (rows, columns))
-    limits = np.uint16(np.minimum(radii + rows.shape[1] + 1, 65535))
-    by_axis = columns.T.copy()
-    buffers = np.empty((2, STRIP_ROWS, len(columns)), np.int16)
-    for strip in (slice(at, at + STRIP_ROWS) for at in range(0, len(rows), STRIP_ROWS)):
-        rough, gaps = buffers[:, : len(rows[strip])]
-        rough[:] = 0
-        for ours, theirs in zip(rows[strip].T[:, :, None], by_axis):
-            rough += np.abs(np.subtract(ours, theirs, out=gaps), out=gaps)
-        yield strip, rough.view(np.uint16), limits
-
-
-# Each yields a strip of rows, its rough distances to all columns, and the columns' limits. A rough
-# distance gives away more than its worst rounding error, so a pair that truly lies within its
-# column's radius never exceeds the limit.
-_ROUGH = {2: _rough_squares, 1: _rough_sums}
+def _lower_bounds(queries: np.ndarray, stored: np.ndarray, power: int) -> Iterator[tuple]:
+    """Blocks of queries, with their distances to all stored points raised to the ``power``.
+
+    Each gives away more than its worst rounding error, so no pair within a radius is missed.
+    """
+    lowered = 1 - 1e-14 * (stored.shape[1] + 4)
+    blocks = (slice(at, at + BLOCK_QUERIES) for at in range(0, len(queries), BLOCK_QUERIES))
+    if power == 2:
+        centre = np.median(stored, axis=0)
+        queries, stored = queries - centre, stored - centre
+        ours, theirs = (np.square(side).sum(axis=1) * lowered for side in (queries, stored))
+        left = np.column_stack([-2 * queries, ours, np.ones_like(ours)])
+        right = np.array([*stored.T, np.ones_like(theirs), theirs])
+        yield from ((block, left[block] @ right) for block in blocks)
+        return
+    by_axis, buffer = stored.T.copy(), np.empty((BLOCK_QUERIES, len(stored)))
+    for block in blocks:
+        gaps = buffer[: len(queries[block])]
+        sums = np.zeros_like(gaps)
+        for ours, theirs in zip(queries[block].T[:, :, None], by_axis):
+            sums += np.abs(np.subtract(ours, theirs, out=gaps), out=gaps)
+        yield block, np.multiply(sums, lowered, out=sums)

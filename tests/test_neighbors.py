@@ -104,6 +104,20 @@ def test_low_precision_screening_never_loses_a_neighbour(points, metric):
     assert search.ids[pairs.stored].tolist() == expected.ravel().tolist()
 
 
+@pytest.mark.parametrize("metric", METRICS)
+@pytest.mark.parametrize("cloud", CLOUDS)
+def test_a_tile_is_exact_without_cutting_space_again(monkeypatch, cloud, metric):
+    monkeypatch.delattr(cells.Cells, "of_matrix")
+    monkeypatch.setattr(tile, "BLOCK_POINTS", 64)
+    queries, stored = np.split(np.random.default_rng(0).permutation(CLOUDS[cloud]), [200])
+    ids, folds = np.arange(len(stored)), np.full(200, -1)
+    rows = pa.table({"point": stored.tolist(), "row_id": ids, "label": ids, "fold": ids})
+    search, power = tile.Tile(rows, 5), METRICS[metric]
+    pairs = search.nearest(queries, folds, power, search.radii(queries, folds, power))
+    expected, _ = brute.nearest(queries, stored, ids, 5, metric)
+    assert pairs.stored.tolist() == expected.ravel().tolist()
+
+
 def test_a_short_reach_keeps_most_neighbours_and_true_distances(spark):
     queries, stored = np.split(np.random.default_rng(4).normal(size=(8300, 11)), [300])
     ids = np.arange(len(stored))
