@@ -13,6 +13,7 @@ from tastevin.operators.neighbors import METRICS, NeighborJoin, cells, tile
 from tastevin.runtime import small_table
 from tests import brute
 from tests.support import plan_of, training_set
+from tests.support import settings as session_settings
 
 SCHEMA = "row_id bigint, label int, point array<double>"
 RANDOM = np.random.default_rng(11)
@@ -118,6 +119,52 @@ def test_a_tile_is_exact_without_cutting_space_again(monkeypatch, cloud, metric)
     assert pairs.stored.tolist() == expected.ravel().tolist()
 
 
+@pytest.mark.parametrize("metric", METRICS)
+@pytest.mark.parametrize("cloud", CLOUDS)
+def test_a_tile_in_blocks_is_exact(cloud, metric):
+    queries, stored = np.split(np.random.default_rng(0).permutation(CLOUDS[cloud]), [200])
+    ids, folds = np.arange(len(stored))[::-1], np.full(200, -1)
+    rows = pa.table({"point": stored.tolist(), "row_id": ids, "label": ids, "fold": ids})
+    search, power = tile.Tile(rows, 5, cells.Cells.of_matrix(stored, 6)), METRICS[metric]
+    pairs = search.nearest(queries, folds, power, search.radii(queries, folds, power))
+    expected, _ = brute.nearest(queries, stored, ids, 5, metric)
+    assert pairs.stored.tolist() == expected.ravel().tolist()
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_a_query_meets_a_small_part_of_a_large_cell(monkeypatch, metric):
+    def counting(screen, queries, radii, close_pairs=tile._Screen.close_pairs):
+        met.append(len(queries) * screen.terms.shape[1])
+        return close_pairs(screen, queries, radii)
+
+    monkeypatch.setattr(tile._Screen, "close_pairs", counting)
+    queries, stored = np.split(np.random.default_rng(3).normal(size=(20_200, 4)), [200])
+    ids, folds, met = np.arange(len(stored)), np.full(200, -1), []
+    rows = pa.table({"point": stored.tolist(), "row_id": ids, "label": ids, "fold": ids})
+    search, power = tile.Tile(rows, 5, cells.Cells.of_matrix(stored, 8)), METRICS[metric]
+    search.nearest(queries, folds, power, search.radii(queries, folds, power))
+    assert sum(met) < 0.05 * len(queries) * len(stored)
+
+
+def test_blocks_subdivide_their_cells():
+    points = CLOUDS["smooth"]
+    blocks = cells.Cells.of_matrix(points, 5)
+    homes = blocks.coarsened(2).locate(points)
+    for cell in range(4):
+        inside = points[homes == cell]
+        assert (8 * cell + blocks.inside(cell, 2).locate(inside) == blocks.locate(inside)).all()
+
+
+def test_join_is_exact_with_small_blocks_and_many_tiles_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr("tastevin.operators.neighbors.join.MOST_TASKS", 3)
+    queries, stored = np.split(CLOUDS["smooth"], [200])
+    ids = np.arange(len(stored))
+    join = NeighborJoin(5, list(METRICS), tile_queries=150, block_points=8)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        matches = join.run(table(spark, queries, ids[:200]), table(spark, stored, ids)).collect()
+    assert_exact(matches, queries, stored, ids, 5)
+
+
 def test_a_short_reach_keeps_most_neighbours_and_true_distances(spark):
     queries, stored = np.split(np.random.default_rng(4).normal(size=(8300, 11)), [300])
     ids = np.arange(len(stored))
