@@ -51,6 +51,30 @@ def test_the_loss_covers_nine_tenths_and_penalises_weights_but_not_biases(spark)
     assert not model.converged
 
 
+def test_what_an_epoch_collects_does_not_grow_with_the_shards(spark, monkeypatch):
+    train, collected = training_set(spark, *rings(1280)), []
+
+    def measuring(frame, collect=type(train.rows).toArrow):
+        collected.append(collect(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(train.rows), "toArrow", measuring)
+    Perceptron(max_epochs=1, shard_rows=20).fit(train)
+    assert max(table.nbytes for table in collected) < 2**20
+
+
+def test_shards_that_share_a_task_stay_apart(spark):
+    def rows_by_shard(shard, tasks):
+        return (np.eye(100)[shard.number] * len(shard.labels) for _ in tasks)
+
+    train = training_set(spark, *rings(400))
+    dealt = train.rows.selectExpr(f"pmod(xxhash64({train.seed}, row_id), 100)").toArrow()[0]
+    with train.shards(2, count=100) as shards:
+        assert shards.blocks.rdd.getNumPartitions() == 34 * shards.lanes
+        sizes = shards.total(rows_by_shard, range(2), 200)
+    np.testing.assert_equal(sizes, [np.bincount(dealt, minlength=100)] * 2)
+
+
 def test_the_best_epoch_is_kept(spark):
     points, labels = rings(1000)
     labels = labels ^ (np.random.default_rng(1).random(1000) < 0.3)
