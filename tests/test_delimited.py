@@ -14,6 +14,7 @@ from tastevin import cli
 from tastevin.plans import folders, ingest
 from tastevin.runtime import small_table
 from tastevin.sources.delimited import DelimitedFormat, Field, accepted, rejected
+from tastevin.sources.folders import list_files, read_folder
 from tests.awkward_tables import MARK, delivered_files
 from tests.support import settings, tuples, write_table
 
@@ -88,6 +89,20 @@ def test_a_folder_reads_like_a_table_even_when_files_are_split(spark, tmp_path):
     assert tuples(rows) == tuples(ingest.load_and_label(spark, str(tmp_path)))
 
 
+def test_small_files_share_tasks(spark, tmp_path):
+    for number in range(640):
+        (tmp_path / f"lot {number}.csv").write_text(f"pH\n{number}")
+    text = read_folder(spark, str(tmp_path))
+    files, tracker = list_files(text), spark.sparkContext.statusTracker()
+    with settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        lines = TWO_FIELDS.lines_of_folder(text, files)
+    scan = tracker.getJobInfo(max(tracker.getJobIdsForGroup()))
+    assert tracker.getStageInfo(max(scan.stageIds)).numTasks <= 3
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+    assert files.count() == 640
+    assert sorted(row.ph for row in TWO_FIELDS.parse(lines, []).collect()) == list(range(640))
+
+
 def test_every_file_and_bad_line_of_a_folder_is_accounted_for(spark, tmp_path):
     long = ("pH;quality\n" + "".join(f"{at};7\n" for at in range(100_000))).encode()
     contents = {
