@@ -149,7 +149,7 @@ def test_a_query_meets_a_small_part_of_a_large_cell(monkeypatch, metric):
 def test_blocks_subdivide_their_cells():
     points = CLOUDS["smooth"]
     blocks = cells.Cells.of_matrix(points, 5)
-    homes = blocks.coarsened(2).locate(points)
+    homes = cells.Cells.of_matrix(points, 2).locate(points)
     for cell in range(4):
         inside = points[homes == cell]
         assert (8 * cell + blocks.inside(cell, 2).locate(inside) == blocks.locate(inside)).all()
@@ -165,6 +165,20 @@ def test_join_is_exact_with_small_blocks_and_many_tiles_in_a_task(spark, monkeyp
     assert_exact(matches, queries, stored, ids, 5)
 
 
+def test_a_task_holds_only_a_portion_of_its_queries(spark, monkeypatch):
+    class Bounded(NeighborJoin):
+        def _match(self, search, asking, power):
+            if len(asking) * self.k > 50:
+                raise MemoryError(f"{len(asking)} queries at once")
+            return NeighborJoin._match(self, search, asking, power)
+
+    monkeypatch.setattr("tastevin.operators.neighbors.join.SEARCHED_NEIGHBORS", 50)
+    queries, stored = np.split(CLOUDS["smooth"], [200])
+    ids = np.arange(len(stored))
+    asking, known = table(spark, queries, ids[:200]), table(spark, stored, ids)
+    assert_exact(Bounded(5, list(METRICS)).run(asking, known).collect(), queries, stored, ids, 5)
+
+
 def test_a_short_reach_keeps_most_neighbours_and_true_distances(spark):
     queries, stored = np.split(np.random.default_rng(4).normal(size=(8300, 11)), [300])
     ids = np.arange(len(stored))
