@@ -179,6 +179,12 @@ def test_a_task_holds_only_a_portion_of_its_queries(spark, monkeypatch):
     assert_exact(Bounded(5, list(METRICS)).run(asking, known).collect(), queries, stored, ids, 5)
 
 
+def test_a_large_search_gives_every_core_several_tiles(spark):
+    cores, join = spark.sparkContext.defaultParallelism, NeighborJoin(19)
+    assert join._queries_per_tile(spark.range(0), 240_000 * cores) == 40_000
+    assert join._queries_per_tile(spark.range(0), 1000 * cores) == 1000
+
+
 def test_a_short_reach_keeps_most_neighbours_and_true_distances(spark):
     queries, stored = np.split(np.random.default_rng(4).normal(size=(8300, 11)), [300])
     ids = np.arange(len(stored))
