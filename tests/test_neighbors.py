@@ -146,6 +146,26 @@ def test_a_query_meets_a_small_part_of_a_large_cell(monkeypatch, metric):
     assert sum(met) < 0.05 * len(queries) * len(stored)
 
 
+def test_a_manhattan_radius_skips_blocks_that_it_reaches_only_at_an_empty_corner(monkeypatch):
+    def counting(screen, queries, radii, close_pairs=tile._Screen.close_pairs):
+        met.append(len(queries))
+        return close_pairs(screen, queries, radii)
+
+    random = np.random.default_rng(3)
+    points = random.normal(size=(30_100, 11)) @ random.normal(size=(11, 11))
+    queries, stored = np.split(points, [100])
+    ids, folds, met = np.arange(len(stored)), np.full(100, -1), []
+    rows = pa.table({"point": stored.tolist(), "row_id": ids, "label": ids, "fold": ids})
+    search = tile.Tile(rows, 5, cells.Cells.of_matrix(stored, 9))
+    radii = search.radii(queries, folds, 1)
+    boxes = sum(len(near) for _, near in search.blocks.within(queries, radii, 1))
+    monkeypatch.setattr(tile._Screen, "close_pairs", counting)
+    pairs = search.nearest(queries, folds, 1, radii)
+    expected, _ = brute.nearest(queries, stored, ids, 5, "manhattan")
+    assert pairs.stored.tolist() == expected.ravel().tolist()
+    assert sum(met) < 0.5 * boxes
+
+
 def test_blocks_subdivide_their_cells():
     points = CLOUDS["smooth"]
     blocks = cells.Cells.of_matrix(points, 5)
