@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
 
+from tastevin.models import perceptron
 from tastevin.models.network import Backpropagation, Network, run_adam
 from tastevin.models.perceptron import Perceptron
+from tastevin.models.search import grid
+from tastevin.models.training import Shard, TrainingSet
 from tests import brute
 from tests.support import rings, training_set
 
@@ -39,6 +42,25 @@ def test_adam_follows_its_published_update_rule():
     assert state[0] == pytest.approx(network.parameters)
 
 
+def test_alike_networks_share_their_steps_and_learn_what_they_would_alone(monkeypatch):
+    def counting(backpropagation, points, labels, run=Backpropagation.run):
+        batches.append(len(labels))
+        return run(backpropagation, points, labels)
+
+    shard, batches = Shard(0, *rings(900), np.arange(900)), []
+    train = TrainingSet(None, ["x0", "x1"], (450, 450))
+    choices = {"alpha": [0, 0.1, 3], "learning_rate_init": [0.001, 0.05]}
+    epochs = [
+        perceptron._Run.start(candidate, train, fold).next_epoch(train.seed)
+        for fold in train.folds(3)
+        for candidate in grid(Perceptron, hidden_layer_sizes=[(7,), (8, 1, 4)], **choices)
+    ]
+    alone = [next(perceptron._validate_and_train(shard, [epoch])) for epoch in epochs]
+    monkeypatch.setattr(Backpropagation, "run", counting)
+    np.testing.assert_equal(list(perceptron._validate_and_train(shard, epochs)), alone)
+    assert batches == [200, 200, 140] * 6
+
+
 def test_the_loss_covers_nine_tenths_and_penalises_weights_but_not_biases(spark):
     points, labels = rings(500)
     frozen = Perceptron(alpha=2.0, hidden_layer_sizes=(5,), learning_rate_init=0.0, max_epochs=3)
