@@ -166,6 +166,41 @@ def test_a_manhattan_radius_skips_blocks_that_it_reaches_only_at_an_empty_corner
     assert sum(met) < 0.5 * boxes
 
 
+@pytest.mark.parametrize("metric", METRICS)
+def test_a_query_meets_no_block_twice(monkeypatch, metric):
+    def recording(screen, queries, radii, close_pairs=tile._Screen.close_pairs):
+        met.extend((id(screen), query.tobytes()) for query in queries)
+        return close_pairs(screen, queries, radii)
+
+    monkeypatch.setattr(tile._Screen, "close_pairs", recording)
+    queries, stored = np.split(np.random.default_rng(3).normal(size=(3050, 6)), [50])
+    ids, folds, met = np.arange(len(stored)), np.full(50, -1), []
+    rows = pa.table({"point": stored.tolist(), "row_id": ids, "label": ids, "fold": ids})
+    search, power = tile.Tile(rows, 5, cells.Cells.of_matrix(stored, 5)), METRICS[metric]
+    pairs = search.nearest(queries, folds, power, search.radii(queries, folds, power))
+    expected, _ = brute.nearest(queries, stored, ids, 5, metric)
+    assert pairs.stored.tolist() == expected.ravel().tolist()
+    assert len(met) == len(set(met))
+
+
+def test_both_metrics_share_the_outline_of_a_block():
+    ids = np.arange(len(CLOUDS["smooth"]))
+    rows = pa.table({"point": CLOUDS["smooth"].tolist(), "row_id": ids, "label": ids, "fold": ids})
+    search = tile.Tile(rows, 5)
+    assert search._parts(0, 1)[0][1] is search._parts(0, 2)[0][1]
+
+
+@pytest.mark.parametrize("scale", [1e-120, 1.0, 1e120])
+def test_an_outline_keeps_a_point_that_lies_exactly_at_the_radius(scale):
+    random = np.random.default_rng(3)
+    stored = scale * random.uniform(-1, 1, (200, 11))
+    queries = scale * random.choice([-1.0, 1.0], (500, 11))
+    radii = np.abs(queries[:, None] - stored).sum(axis=-1).min(axis=1)
+    outline, rows = tile._Outline(stored), np.arange(500)
+    assert len(outline.reached_by(queries.T, radii, rows, 1)) == 500
+    assert len(outline.reached_by(queries.T, 0.999 * radii, rows, 1)) == 0
+
+
 def test_blocks_subdivide_their_cells():
     points = CLOUDS["smooth"]
     blocks = cells.Cells.of_matrix(points, 5)
