@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -27,6 +29,21 @@ def test_backpropagation_matches_finite_differences():
         assert slope == pytest.approx((up - down) / 2e-6, abs=1e-7)
 
 
+def test_backpropagation_holds_one_number_per_row_and_unit():
+    points, labels = rings(400)
+    network = Network.initial((2, 100, 50, 1), seed=0)
+    used, fresh = Backpropagation(network), Backpropagation(network)
+    tracemalloc.start()
+    used.run(points[:200], labels[:200])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    # One buffer of numbers, one of the zeros to compare them with, and one of flags.
+    assert held < 2.3 * 200 * sum(network.widths) * network.parameters.itemsize
+    for backpropagation in (used, fresh):
+        backpropagation.run(points[200:], labels[200:])
+    np.testing.assert_equal(used.gradient, fresh.gradient)
+
+
 def test_adam_follows_its_published_update_rule():
     points, labels = rings(500)
     network = Network.initial((2, 4, 1), seed=0)
