@@ -1,3 +1,4 @@
+import gc
 import tracemalloc
 
 import numpy as np
@@ -7,7 +8,7 @@ from tastevin.models import perceptron
 from tastevin.models.network import Backpropagation, Network, run_adam
 from tastevin.models.perceptron import Perceptron
 from tastevin.models.search import grid
-from tastevin.models.training import Shard, TrainingSet
+from tastevin.models.training import Shard, Shards, TrainingSet
 from tests import brute
 from tests.support import rings, training_set
 
@@ -114,6 +115,29 @@ def test_shards_that_share_a_task_stay_apart(spark):
     np.testing.assert_equal(sizes, [np.bincount(dealt, minlength=100)] * 2)
 
 
+def test_a_light_epoch_takes_one_task_per_core_and_learns_the_same(spark, monkeypatch):
+    def counting(shards, *request, total=Shards.total):
+        tasks.append(shards.blocks.rdd.getNumPartitions())
+        return total(shards, *request)
+
+    train, tasks = training_set(spark, *rings(450)), []
+    settings = Perceptron(hidden_layer_sizes=(5,), max_epochs=1, shard_rows=50)
+    monkeypatch.setattr(Shards, "total", counting)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    on_few_cores = settings.fit(train)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 9)
+    assert settings.fit(train) == on_few_cores
+    assert tasks == [2, 2, 9, 9]
+
+
+def test_workers_do_not_search_their_modules_for_garbage(spark):
+    def searched(shard, tasks):
+        yield [float(any(each is np.__dict__ for each in gc.get_objects()))]
+
+    with training_set(spark, *rings(40)).shards(1) as shards:
+        np.testing.assert_equal(shards.total(searched, [0], 1), [[0]])
+
+
 def test_the_best_epoch_is_kept(spark):
     points, labels = rings(1000)
     labels = labels ^ (np.random.default_rng(1).random(1000) < 0.3)
