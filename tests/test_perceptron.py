@@ -1,4 +1,5 @@
 import gc
+import threading
 import tracemalloc
 
 import numpy as np
@@ -138,6 +139,21 @@ def test_workers_do_not_search_their_modules_for_garbage(spark):
         np.testing.assert_equal(shards.total(searched, [0], 1), [[0]])
 
 
+def test_folds_of_many_shards_train_side_by_side_and_score_the_same(spark, monkeypatch):
+    def meeting(*request, train=perceptron._train):
+        all_folds.wait()
+        train(*request)
+
+    train, all_folds = training_set(spark, *rings(600)), threading.Barrier(3, timeout=20)
+    rates = {"learning_rate_init": [0.001, 0.1], "max_epochs": [2], "shard_rows": [200]}
+    candidates = grid(Perceptron, hidden_layer_sizes=[(7,), (8, 4)], **rates)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    together = Perceptron.cross_validate(candidates, train, 3)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(perceptron, "_train", meeting)
+    np.testing.assert_equal(Perceptron.cross_validate(candidates, train, 3), together)
+
+
 def test_the_best_epoch_is_kept(spark):
     points, labels = rings(1000)
     labels = labels ^ (np.random.default_rng(1).random(1000) < 0.3)
