@@ -154,6 +154,26 @@ def test_folds_of_many_shards_train_side_by_side_and_score_the_same(spark, monke
     np.testing.assert_equal(Perceptron.cross_validate(candidates, train, 3), together)
 
 
+@pytest.mark.parametrize("patience, max_epochs", [(0, 500), (1, 500), (10, 500), (10, 3)])
+def test_no_epoch_is_trained_only_to_be_thrown_away(monkeypatch, patience, max_epochs):
+    def trained():
+        run, rows = perceptron._Run.start(settings, train, None), 0
+        while not run.finished:
+            (sums,) = perceptron._validate_and_train(shard, [run.next_epoch(train.seed)])
+            run.advance(sums.astype(float))
+            rows += sums[2]
+        return rows, (run.losses, run.accuracies, run.best.parameters.tolist())
+
+    shard = Shard(0, *rings(900), np.arange(900))
+    train = TrainingSet(None, ["x0", "x1"], (450, 450))
+    settings = Perceptron(hidden_layer_sizes=(7,), learning_rate_init=0.02, max_epochs=max_epochs)
+    monkeypatch.setattr(perceptron, "PATIENCE", patience)
+    rows, history = trained()
+    assert rows == 810 * len(history[0])
+    monkeypatch.setattr(perceptron._Run, "may_finish", False)
+    assert trained() == (rows + 810, history)
+
+
 def test_the_best_epoch_is_kept(spark):
     points, labels = rings(1000)
     labels = labels ^ (np.random.default_rng(1).random(1000) < 0.3)
