@@ -1,17 +1,26 @@
 """What whole jobs leave in their output folders, and how they are started."""
 
 import random
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastevin import cli, runtime
 from tastevin.plans import evaluation, ingest, scoring, studies
 from tastevin.runtime import small_table
 from tastevin.sources.catalog import DISPLAY_NAMES, read_table
 from tastevin.sources.outputs import Outputs, job_outputs
-from tastevin.study import STANDARD_TUNINGS, run_study, score_with_saved, score_with_winner
+from tastevin.study import (
+    STANDARD_TUNINGS,
+    Prepared,
+    Tuning,
+    run_study,
+    score_with_saved,
+    score_with_winner,
+)
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     assert_rows,
@@ -97,6 +106,30 @@ def test_a_model_left_by_an_earlier_run_is_refused(spark, tmp_path):
         score_with_saved(rows, str(tmp_path), "earlier")
 
 
+def test_a_model_is_tested_while_another_still_trains(spark, tmp_path, monkeypatch):
+    class Patient(Tuning):
+        def fit(self, train):
+            deadline = time.monotonic() + 60
+            while not scored.value and time.monotonic() < deadline:
+                time.sleep(0.1)
+            assert scored.value
+            return super().fit(train)
+
+    def counting(score):
+        scored.add(1)
+        return score
+
+    def predict(prepared, models, plain=Prepared.predict):
+        return plain(prepared, models).withColumn("score", F.udf(counting, "double")("score"))
+
+    scored, quick = spark.sparkContext.accumulator(0), STANDARD_TUNINGS["lda"]
+    monkeypatch.setattr(Prepared, "predict", predict)
+    with job_outputs(spark, "study", str(tmp_path)) as outputs:
+        tunings = {"quick": quick, "patient": Patient(quick.candidates)}
+        study = run_study(*labelled_points(spark, *rings(60)), outputs, tunings)
+    assert scored.value == sum(row.n_test for row in study.results.collect())
+
+
 def test_a_job_leaves_the_session_as_it_was(spark, data_root):
     name = "spark.sql.codegen.hugeMethodLimit"
     with settings(spark, {name: "8000"}):
