@@ -4,6 +4,7 @@ import bz2
 import csv
 import gzip
 import random
+import threading
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -89,6 +90,20 @@ def test_a_folder_reads_like_a_table_even_when_files_are_split(spark, tmp_path):
     assert tuples(rows) == tuples(ingest.load_and_label(spark, str(tmp_path)))
 
 
+def test_both_folders_are_tested_for_damage_side_by_side(spark, tmp_path, monkeypatch):
+    def meeting(text):
+        both.wait()
+        return list_files(text)
+
+    both, sizes = threading.Barrier(2, timeout=60), {"red": 1, "white": 2}
+    for kind, size in sizes.items():
+        (tmp_path / kind).mkdir()
+        (tmp_path / kind / "1.csv").write_text("pH;quality\n" + "3.1;7\n" * size)
+    monkeypatch.setattr(folders, "list_files", meeting)
+    audit = folders.load_folders(spark, *(str(tmp_path / name) for name in (*sizes, "out")))
+    assert {row.wine_type: row.n_rows for row in audit.collect()} == {"Tinto": 1, "Branco": 2}
+
+
 def test_small_files_share_tasks(spark, tmp_path):
     for number in range(640):
         (tmp_path / f"lot {number}.csv").write_text(f"pH\n{number}")
