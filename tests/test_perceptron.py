@@ -80,6 +80,25 @@ def test_alike_networks_share_their_steps_and_learn_what_they_would_alone(monkey
     assert batches == [200, 200, 140] * 6
 
 
+def test_networks_of_all_shapes_share_the_shuffled_rows_of_their_fold(monkeypatch):
+    def counting(shard, fold, outside=Shard.outside):
+        dealt.append(fold)
+        return outside(shard, fold)
+
+    shard, dealt = Shard(0, *rings(900), np.arange(900)), []
+    train = TrainingSet(None, ["x0", "x1"], (450, 450))
+    epochs = [
+        perceptron._Run.start(candidate, train, fold).next_epoch(train.seed)
+        for fold in train.folds(3)
+        for candidate in grid(Perceptron, hidden_layer_sizes=[(7,), (8, 4), (3,)])
+    ]
+    epochs[0] = epochs[0]._replace(only_validate=True)
+    alone = [next(perceptron._validate_and_train(shard, [epoch])) for epoch in epochs]
+    monkeypatch.setattr(Shard, "outside", counting)
+    np.testing.assert_equal(list(perceptron._validate_and_train(shard, epochs)), alone)
+    assert dealt == train.folds(3)
+
+
 def test_the_loss_covers_nine_tenths_and_penalises_weights_but_not_biases(spark):
     points, labels = rings(500)
     frozen = Perceptron(alpha=2.0, hidden_layer_sizes=(5,), learning_rate_init=0.0, max_epochs=3)
